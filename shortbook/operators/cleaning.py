@@ -61,9 +61,19 @@ def parse_disclosures(raw: DataFrame, threshold: float = LARGEST_PLAUSIBLE_POSIT
     )
 
 
+def _written_within(period: Period) -> Column:
+    """ISO days sort as text, and a range on the text itself lets the scan skip whole files and row groups."""
+    return F.col("datum").between(period.start.isoformat(), period.end.isoformat())
+
+
+def parse_period(raw: DataFrame, period: Period) -> DataFrame:
+    """`parse_disclosures` for the rows dated in `period`."""
+    return parse_disclosures(raw.where(_written_within(period)))
+
+
 def disclosures_between(raw: DataFrame, period: Period) -> DataFrame:
     """The raw rows whose day can be read and lies in `period`, whatever else they hold."""
-    return raw.where(parse_date(F.col("datum")).between(period.start, period.end))
+    return raw.where(_written_within(period) & parse_date(F.col("datum")).isNotNull())
 
 
 def dedupe_records(rows: DataFrame) -> DataFrame:

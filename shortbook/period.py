@@ -35,6 +35,11 @@ class Period:
         """Whether the day in `column` lies in this period."""
         return F.col(column).between(self.start, self.end)
 
+    @property
+    def before(self) -> "Period":
+        """All earlier days."""
+        return Period(date.min, self.start - timedelta(days=1))
+
     @property
     def is_empty(self) -> bool:
         return self.end < self.start

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.operators.cleaning import RECORD_COLUMNS, dedupe_records, parse_disclosures, rejected_disclosures
+from shortbook.operators.cleaning import RECORD_COLUMNS, dedupe_records, parse_period, rejected_disclosures
 from shortbook.operators.corrections import correction_audit, renamed_spellings
 from shortbook.operators.holders import (
     apply_name_map,
@@ -96,13 +96,13 @@ class Load(ABC):
 
     @built_once
     def late(self) -> DataFrame:
-        """The valid disclosures for days that are already loaded."""
-        return parse_disclosures(self.feeds.disclosures).where(F.col("date") <= F.lit(self.mark))
+        """The valid disclosures dated before the window."""
+        return parse_period(self.feeds.disclosures, self.window.before)
 
     @built_once
     def parsed(self) -> DataFrame:
         """The valid disclosures of the window, repeats included."""
-        return parse_disclosures(self.feeds.disclosures).where(self.window.covers("date"))
+        return parse_period(self.feeds.disclosures, self.window)
 
     @built_once
     def spellings(self) -> DataFrame:
@@ -197,7 +197,8 @@ class Load(ABC):
         """
         stocks, stocks_mark = self.stored(STOCKS), self._mark_of(STOCKS)
         prices = scan_prices(after_mark(self.bars, self.mark), listed_tickers(self.stored(ISSUERS)))
-        return price_panel_update(prices, latest_snapshot(stocks, stocks_mark), stocks_mark, self.markets)
+        new_days = price_panel_update(prices, latest_snapshot(stocks, stocks_mark), stocks_mark, self.markets)
+        return materialize(new_days, "extended-stocks")
 
     @built_once
     def backfilled_stocks(self) -> DataFrame:

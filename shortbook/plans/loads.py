@@ -46,6 +46,10 @@ WRITE_ORDER = ((HOLDERS, MARKETS), (RECORDS, STOCKS), (ISSUERS,), (POSITIONS,))
 AfterWrite = Callable[[Layout], None]
 
 
+class AlreadyLoaded(ValueError):
+    """A first load was asked to add days to a warehouse that has finished one."""
+
+
 def set_up(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     """Open the warehouse in a folder, creating whichever of its six base tables are missing."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -76,7 +80,7 @@ def initial_load(
     warehouse = set_up(feeds.spark, warehouse_dir)
     load = FirstLoad(feeds, end, stored_tables(warehouse), prefix_rule)
     if load.mark and load.mark < end:
-        raise ValueError(f"{warehouse_dir} is already loaded through {load.mark}; update it instead")
+        raise AlreadyLoaded(f"{warehouse_dir} is already loaded through {load.mark}; update it instead")
     return _run(load, warehouse, strict, after_write)
 
 

@@ -17,8 +17,13 @@ RECOMMENDED_SETTINGS = {
     # One holder or security can dominate a feed, so a hot join partition is always worth splitting.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A load compiles several hundred stages, and streams compile the same ones for every delivery.
+    # One open file per year spares a task from sorting the daily panel by partition before writing it.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A load compiles several hundred stages, and a stream needs the same ones again after every restart.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Describing plans and recording call sites is a large part of the cost of a short job.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

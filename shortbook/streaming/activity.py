@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shortbook.functions.names import name_key
-from shortbook.operators.cleaning import parse_disclosures
+from shortbook.operators.cleaning import parse_period
 from shortbook.operators.holders import raw_spellings
 from shortbook.period import Period
 from shortbook.scratch import materialize
@@ -31,17 +31,13 @@ FILING_BURSTS = Layout(
 )
 
 
-def _filings(raw: DataFrame, period: Period) -> DataFrame:
-    return parse_disclosures(raw).where(period.covers("date"))
-
-
 def weekly_activity(inbox: str, warehouse: Warehouse, period: Period, every: str | None = None) -> StreamingQuery:
     """Keep the filings per security and week, Monday to Sunday, in `weekly_activity`.
 
     This is a streaming aggregation in update mode. Its state is one row per security and week of `period`.
     """
     counts = (
-        _filings(stream_feed(warehouse.spark, inbox, "disclosures"), period)
+        parse_period(stream_feed(warehouse.spark, inbox, "disclosures"), period)
         .groupBy("isin", F.trunc("date", "week").alias("week_start"))
         .agg(
             F.count("*").alias("filing_count"),
@@ -50,7 +46,12 @@ def weekly_activity(inbox: str, warehouse: Warehouse, period: Period, every: str
             F.max("position").alias("max_position"),
         )
     )
-    return start_stream(counts, warehouse, "weekly-activity", warehouse[WEEKLY_ACTIVITY].upsert, every, "update")
+
+    def store(totals: DataFrame, _label: str) -> None:
+        """Totals can be written twice. A repeated batch must not be skipped, since running it commits the state."""
+        warehouse[WEEKLY_ACTIVITY].upsert(totals)
+
+    return start_stream(counts, warehouse, "weekly-activity", store, every, "update")
 
 
 def _burst_of(first_date: str, last_date: str, count: Column | str, least: str, greatest: str) -> list[Column]:
@@ -84,7 +85,7 @@ def filing_bursts(inbox: str, warehouse: Warehouse, period: Period, every: str |
     """
 
     def store(batch: DataFrame, label: str) -> None:
-        filings, table = _filings(batch, period), warehouse[FILING_BURSTS]
+        filings, table = parse_period(batch, period), warehouse[FILING_BURSTS]
         keys = raw_spellings(filings).select("raw_name", name_key(F.col("org_name")).alias("clr_name"))
         days = (
             filings.join(materialize(keys, "name-keys"), "raw_name", "left")

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shortbook.operators.cleaning import parse_disclosures
+from shortbook.operators.cleaning import parse_period
 from shortbook.operators.issuers import listed_tickers
+from shortbook.operators.marks import first_day
 from shortbook.operators.prices import BAR_KEY, home_bars, latest_versions, price_panel
 from shortbook.period import Period
-from shortbook.plans.merges import first_day, merge_rows
+from shortbook.plans.merges import merge_rows
 from shortbook.scratch import materialize
 from shortbook.session import concurrently
 from shortbook.sources.feeds import stream_feed
@@ -70,7 +71,7 @@ def priced_filings(
     """
     spark = warehouse.spark
     tickers = issuers.groupBy("isin").agg(F.min_by("ticker", "id_issuer").alias("ticker")).dropna()
-    filings = parse_disclosures(stream_feed(spark, disclosure_inbox, "disclosures")).where(period.covers("date"))
+    filings = parse_period(stream_feed(spark, disclosure_inbox, "disclosures"), period)
     bars = home_bars(stream_feed(spark, bar_inbox, "price_bars"), period)
 
     def store_filings(delivered: DataFrame, label: str) -> DataFrame:

@@ -60,7 +60,7 @@ class Table:
         return any(write.label == label for write in self._writes())
 
     def create(self) -> None:
-        """Make the table, empty, unless it exists."""
+        """Make the table, as one file without rows that states its columns, unless it exists."""
         if not self.exists():
             self._write(no_rows(self.spark, self.layout), "create", None)
 
@@ -149,5 +149,7 @@ class Table:
         number = max((write.number for write in self._attempts()), default=0) + 1
         name = "-".join(filter(None, (f"write={number:08d}", mode, label)))
         rows = rows.select(*self.layout.schema.names)
-        writer = rows.withColumn("year", F.year("date")).write.partitionBy("year") if self.layout.yearly else rows.write
+        writer = rows.write
+        if self.layout.yearly and mode != "create":
+            writer = rows.withColumn("year", F.year("date")).write.partitionBy("year")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")

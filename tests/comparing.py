@@ -1,5 +1,7 @@
 """Holding Spark results against the SQL definitions, which run in DuckDB."""
 
+from collections.abc import Sequence
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,12 @@ class Definitions:
     def __init__(self, data_dir: str):
         self.connection = duckdb.connect()
         for feed in SCHEMAS:
-            self.define(feed, f"FROM '{data_dir}/{feed}.parquet'")
+            self.redefine(feed, f"FROM '{data_dir}/{feed}.parquet'")
 
-    def define(self, name: str, sql: str) -> None:
+    def redefine(self, name: str, sql: str, uses: Sequence[str] = ()) -> None:
         """Put other rows in the place of a feed or a definition, before anything has used it."""
+        for used in uses:
+            self.table(used)
         self.connection.execute(f"CREATE OR REPLACE TABLE {name} AS {sql}")
 
     def table(self, name: str) -> pa.Table:
