@@ -7,6 +7,7 @@ from shortbook.functions.names import name_key
 from shortbook.operators.graphs import connected_components, link_groups, with_degrees
 from shortbook.operators.holders import canonical_by_key
 from shortbook.operators.issuers import lookup_tickers
+from shortbook.operators.joins import task_count
 from shortbook.operators.numbering import number_rows
 from shortbook.operators.transliteration import transliterate
 from shortbook.scratch import materialize
@@ -32,8 +33,8 @@ def _typo_links(keys: DataFrame) -> DataFrame:
     hashes, which keeps long names out of the shuffle; the few that do meet are then checked as text.
     """
     key, edit = F.col("clr_name"), F.col("edit")
-    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edits = keys.repartition(tasks, "id").withColumn("edit", F.explode(F.sequence(1 - F.length(key), F.length(key))))
+    all_edits = F.sequence(1 - F.length(key), F.length(key))
+    edits = keys.repartition(task_count(keys), "id").withColumn("edit", F.explode(all_edits))
     is_undone_by_other_key = (edit < 0) & (F.substring(key, -edit, 1) <= F.substring(key, 1 - edit, 1))
     hashed = edits.where(~is_undone_by_other_key).select("id", "edit", F.xxhash64(_variant(key, edit)).alias("hash"))
     hashed = materialize(hashed, "variants")

@@ -11,14 +11,7 @@ from shortbook.functions.numbers import TOLERANCE, differs, nan_to_null, snap_to
 from shortbook.operators.cleaning import failed_checks, is_blank
 from shortbook.operators.issuers import lookup_tickers, pricing_status
 from shortbook.operators.joins import union_all
-from shortbook.operators.positions import (
-    FLAGS,
-    PANEL_KEY,
-    along_series,
-    in_force_until,
-    span_days,
-    split_by_month,
-)
+from shortbook.operators.positions import FLAGS, PANEL_KEY, along_series, compare_panels, span_days, split_by_month
 from shortbook.operators.prices import along_ticker
 from shortbook.scratch import materialize
 from shortbook.warehouse.constraints import constraint_violations, is_not_flag
@@ -182,38 +175,17 @@ def landing_delay_report(arrivals: DataFrame) -> DataFrame:
 
 
 def reconcile_panels(full: DataFrame, split: DataFrame, end: date) -> DataFrame:
-    """Per month, how many daily rows two panels share, disagree on, or have alone. Both are given as spans.
-
-    Between the reported days of either side nothing changes, so whole stretches are compared and
-    their days counted, without expanding either panel.
-    """
-    sides = {"full": full, "split": split}
-    move = F.col("increase") - F.col("covering")
-    reports = union_all(
-        spans.select(*PANEL_KEY, "position", move.alias("move"), F.lit(side).alias("side"))
-        for side, spans in sides.items()
-    )
-    days = reports.groupBy(*PANEL_KEY).agg(
-        *(F.max(F.when(F.col("side") == side, F.col("position"))).alias(side) for side in sides),
-        F.sum(F.when(F.col("side") == "full", F.col("move")).otherwise(-F.col("move"))).alias("move_gap"),
-    )
-    so_far = along_series().rowsBetween(Window.unboundedPreceding, 0)
-    stretches = days.withColumns(
-        {
-            **{side: F.last(side, ignorenulls=True).over(so_far) for side in sides},
-            "valid_to": in_force_until(end),
-            "flags_differ_on": F.when(F.col("move_gap") != 0, F.col("date")),
-        }
-    )
-    shared_days = F.when(F.isnotnull("full") & F.isnotnull("split"), span_days()).otherwise(0)
+    """Per month, how many daily rows two panels share, disagree on, or have alone. Both are given as spans."""
+    in_full, in_split = F.col("position"), F.col("old_position")
+    shared_days = F.when(in_full.isNotNull() & in_split.isNotNull(), span_days()).otherwise(0)
     flagged_day = F.least(F.col("flags_differ_on").eqNullSafe(F.col("date")).cast("int"), shared_days)
-    different_days = F.when(differs(F.col("full"), F.col("split")), shared_days).otherwise(flagged_day)
+    different_days = F.when(differs(in_full, in_split), shared_days).otherwise(flagged_day)
     return (
-        split_by_month(stretches)
+        split_by_month(compare_panels(split, full, end))
         .groupBy("month")
         .agg(
-            F.sum(F.when(F.isnull("split"), span_days()).otherwise(0)).alias("only_full"),
-            F.sum(F.when(F.isnull("full"), span_days()).otherwise(0)).alias("only_split"),
+            F.sum(F.when(in_split.isNull(), span_days()).otherwise(0)).alias("only_full"),
+            F.sum(F.when(in_full.isNull(), span_days()).otherwise(0)).alias("only_split"),
             F.sum(different_days).alias("different"),
             F.sum(shared_days - different_days).alias("matching"),
         )

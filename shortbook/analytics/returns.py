@@ -1,7 +1,8 @@
 """Short positions set against prices: returns, betas, event studies and portfolio sorts.
 
-`issuers` is any frame with one `ticker` and `name` per `isin`. `markets` and the calendar made from
-it have at most one row per day, which is why they, and nothing else here, are broadcast.
+`issuers` is a stored table with one `ticker` and `name` per `isin`. `markets` and the calendar made
+from it have at most one row per day, so they are broadcast. The price panel never is: Spark
+estimates it by the bars that it grows from, so its joins ask for a sort-merge.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shortbook.analytics.short_interest import RANKING_DECIMALS, short_interest_on
 from shortbook.functions.dates import month_of
 from shortbook.functions.numbers import relative_change
-from shortbook.operators.issuers import lookup_tickers
+from shortbook.operators.joins import lookup
 from shortbook.operators.numbering import number_within
 from shortbook.operators.positions import FLAGS, PANEL_KEY, has_moved, is_held, split_by_month
 from shortbook.operators.prices import BAR_KEY, align_trading_days, along_ticker, trading_calendar
@@ -59,8 +60,8 @@ def short_interest_with_prices(daily: DataFrame, issuers: DataFrame, stocks: Dat
     """Daily short interest on trading days, with the security's ticker, name, price and volume, and the index."""
     index = markets.select("date", F.col("adj_close").alias("index_close"))
     return (
-        lookup_tickers(daily.join(F.broadcast(index), "date"), issuers)
-        .join(stocks.hint("shuffle_hash"), list(BAR_KEY), "left")
+        lookup(daily.join(F.broadcast(index), "date"), issuers, "isin")
+        .join(stocks.hint("merge"), list(BAR_KEY), "left")
         .select("isin", "date", "ticker", "name", "short_interest", "holder_count", "adj_close", "volume", "index_close")
     )
 
@@ -78,8 +79,8 @@ def disclosure_prices(
     )
     prices = stocks.select("ticker", F.col("date").alias("trading_day"), F.col("date").alias("price_date"), "adj_close")
     return (
-        lookup_tickers(observations.join(F.broadcast(in_force), "date", "left"), issuers)
-        .join(prices.hint("shuffle_hash"), ["ticker", "trading_day"], "left")
+        lookup(observations.join(F.broadcast(in_force), "date", "left"), issuers, "isin")
+        .join(prices.hint("merge"), ["ticker", "trading_day"], "left")
         .select(*PANEL_KEY, "position", *FLAGS, "ticker", "price_date", "adj_close")
     )
 
@@ -95,7 +96,7 @@ def disclosure_event_study(
 ) -> DataFrame:
     """Mean and cumulative excess returns on the trading days around increases and coverings.
 
-    Events are counted per security and day first. Each then meets its ticker's returns as one array,
+    Events are counted per ticker and day first. Each then meets its ticker's returns as one array,
     bounded by the calendar, so the offsets are generated after the join and never shuffled.
     """
     since = F.coalesce(F.date_add("previous_date", 1), F.lit(period.start))
@@ -103,9 +104,9 @@ def disclosure_event_study(
     day_zero = calendar.select(F.col("day_number").alias("day_zero"), F.explode(F.sequence(since, "date")).alias("date"))
     kind = F.when(F.col("increase") == 1, "increase").otherwise("covering")
     events = (
-        observations.where(has_moved())
+        lookup(observations.where(has_moved()), issuers, "isin", "inner")
         .join(F.broadcast(day_zero), "date")
-        .groupBy("isin", "day_zero", kind.alias("kind"))
+        .groupBy("ticker", "day_zero", kind.alias("kind"))
         .agg(F.count("*").alias("events"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("day_number", "excess_return")))
@@ -115,8 +116,7 @@ def disclosure_event_study(
         .agg(F.min("day_number").alias("first_number"), in_order["excess_return"].alias("history"))
     )
     means = (
-        lookup_tickers(events, issuers)
-        .join(histories.hint("shuffle_hash"), "ticker")
+        events.join(histories.hint("merge"), "ticker")
         .withColumn("day_offset", F.explode(F.sequence(F.lit(-days_before), F.lit(days_after))))
         .withColumn("excess", F.get("history", F.col("day_zero") + F.col("day_offset") - F.col("first_number")))
         .where(F.col("excess").isNotNull())
@@ -135,13 +135,13 @@ def holder_short_returns(spans: DataFrame, issuers: DataFrame, returns: DataFram
     Spans meet returns on ticker and month, so the daily rows exist only inside the join's tasks.
     """
     exposed = spans.where(is_held()).withColumns({name: F.date_add(name, 1) for name in ("date", "valid_to")})
-    pieces = split_by_month(lookup_tickers(exposed, issuers))
+    pieces = split_by_month(lookup(exposed, issuers, "isin", "inner"))
     trading_days = returns.where(F.col("excess_return").isNotNull()).select(
         "ticker", month_of("date").alias("month"), F.col("date").alias("day"), "stock_return", "excess_return"
     )
     weight = F.col("position")
     return (
-        pieces.join(trading_days.hint("shuffle_hash"), ["ticker", "month"])
+        pieces.join(trading_days.hint("merge"), ["ticker", "month"])
         .where(F.col("day").between(F.col("date"), F.col("valid_to")))
         .groupBy("holder", "month")
         .agg(
@@ -165,7 +165,7 @@ def short_interest_portfolios(
         .select("ticker", "day", relative_change(F.col("next.adj_close"), F.col("adj_close")).alias("forward_return"))
         .dropna()
     )
-    interest = lookup_tickers(short_interest_on(spans, month_ends), issuers)
+    interest = short_interest_on(spans, month_ends).join(issuers, "isin")
     members = interest.join(forward_returns, ["ticker", "day"]).select("day", "isin", "short_interest", "forward_return")
     ranked = number_within(members, "day", [F.round("short_interest", RANKING_DECIMALS), "isin"])
     quintile = F.floor(portfolios * F.col("place") / F.col("group_size")).cast("int") + 1

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shortbook.functions.names import fold_name, name_key, name_keys
 from shortbook.operators.cleaning import is_blank
+from shortbook.operators.joins import lookup
 from shortbook.scratch import materialize
 
 
@@ -89,12 +90,8 @@ def unknown_holders(names: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def apply_name_map(parsed: DataFrame, spellings: DataFrame, names: DataFrame) -> DataFrame:
-    """Set every row's `holder` to the `resolved_name` that `names` gives its spelling.
-
-    Only raw spellings that change are joined in, and they are measured first: a small map is
-    broadcast, and a large one is shuffled, where adaptive execution splits a hot holder.
-    """
+    """Set every row's `holder` to the `resolved_name` of its spelling. Only spellings that change are looked up."""
     changed = spellings.join(names, "org_name").where(F.col("raw_name") != F.col("resolved_name"))
     renames = materialize(changed.select("raw_name", "resolved_name"), "renames")
-    renamed = parsed.join(renames, "raw_name", "left").withColumn("holder", F.coalesce("resolved_name", "raw_name"))
+    renamed = lookup(parsed, renames, "raw_name").withColumn("holder", F.coalesce("resolved_name", "raw_name"))
     return renamed.drop("resolved_name")

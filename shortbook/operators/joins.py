@@ -1,13 +1,17 @@
 """Joins for which Spark's own handling of skew is not enough."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortbook import files
 from shortbook.scratch import materialize
 
+SALTS = 32
 TILE_SIZE = 256
 
 
@@ -16,6 +20,34 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def task_count(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, for spreading rows that are few but costly to process."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether the files behind `table` stay within the session's limit for a broadcast."""
+    spark = table.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
+    number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", setting).groups()
+    limit = int(number) * 1024 ** " kmgt".index(unit)
+    return all(total <= limit for total in accumulate(files.file_size(spark, uri) for uri in table.inputFiles()))
+
+
+def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join `facts`, in which one `key` may dominate, to a stored `table` with one row per key and far fewer rows.
+
+    A table that measures small is broadcast. A larger one is repeated `SALTS` times, and the facts
+    pick a copy by the partition that they come from. That spreads even identical rows, and a retried
+    task picks the same copy again. Adaptive execution splits what is still too large.
+    """
+    if _is_small(table):
+        return facts.join(F.broadcast(table), key, how)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size: int = TILE_SIZE) -> DataFrame:
     """An inner many-to-many join that spreads the matches of a busy key over many tasks.
 
@@ -32,7 +64,6 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size
     )
     busy = materialize(bands.where(F.greatest("left_bands", "right_bands") > 1), "busy-keys")
     tile = [*keys, "left_band", "right_band"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_bands, other_bands = (F.greatest(f"{side}_bands", F.lit(1)) for side in (own, other))
@@ -41,7 +72,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size
             .withColumn(f"{own}_band", F.pmod(F.xxhash64(*rows.columns), own_bands))
             .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), other_bands - 1)))
             .drop("left_bands", "right_bands")
-            .repartition(tasks, *tile)
+            .repartition(task_count(rows), *tile)
         )
 
     tiles = dealt(left, "left", "right").join(dealt(right, "right", "left").hint("merge"), tile)

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortbook.operators.joins import lookup
 from shortbook.scratch import materialize
 
 
@@ -35,7 +36,8 @@ def number_within(rows: DataFrame, group: str, order: Sequence[str | Column]) ->
     """
     numbered = number_rows(rows, [group, *order], "place")
     groups = numbered.groupBy(group).agg(F.min("place").alias("_first"), F.count("*").alias("group_size"))
-    return numbered.join(groups, group, "left").withColumn("place", F.col("place") - F.col("_first")).drop("_first")
+    placed = lookup(numbered, materialize(groups, "groups"), group)
+    return placed.withColumn("place", F.col("place") - F.col("_first")).drop("_first")
 
 
 def stamp_rows(rows: DataFrame, run_time: datetime) -> DataFrame:

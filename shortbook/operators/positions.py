@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shortbook.functions.dates import months_from
-from shortbook.functions.numbers import differs, exceeds, snap_to_zero
+from shortbook.functions.numbers import exceeds, snap_to_zero
 
 SERIES = ("holder", "isin")
 PANEL_KEY = (*SERIES, "date")
@@ -65,37 +65,33 @@ def change_flags(observations: DataFrame) -> DataFrame:
     )
 
 
-def _to_spans(observations: DataFrame, end: date) -> DataFrame:
+def position_spans(observations: DataFrame, end: date) -> DataFrame:
+    """The spans of `observations` through `end`. A series never expires: even a zero stays in force."""
     return change_flags(observations.where(F.col("date") <= end).withColumn("valid_to", in_force_until(end)))
 
 
-def position_spans(records: DataFrame, end: date) -> DataFrame:
-    """The spans of `records` through `end`. A series never expires: even a zero stays in force."""
-    return _to_spans(same_day_mean(records), end)
-
-
 def _starting_on(spans: DataFrame, day: Column) -> DataFrame:
     """Move the spans' start to `day`, clearing the flags of those that began earlier."""
     flags = {flag: F.when(day == F.col("date"), F.col(flag)).otherwise(0) for flag in FLAGS if flag in spans.columns}
     return spans.withColumns({**flags, "date": day})
 
 
-def spans_after(spans: DataFrame, mark: date) -> DataFrame:
-    """The parts of the spans that lie after `mark`."""
+def drop_seed_day(spans: DataFrame, mark: date) -> DataFrame:
+    """The parts of the spans that lie after `mark`, the day that is already stored."""
     return _starting_on(spans.where(F.col("valid_to") > mark), F.greatest("date", F.date_add(F.lit(mark), 1)))
 
 
-def continued_spans(records: DataFrame, snapshot: DataFrame, mark: date | None, end: date) -> DataFrame:
+def continued_spans(observations: DataFrame, snapshot: DataFrame, mark: date | None, end: date) -> DataFrame:
     """The spans after `mark`, going on from `snapshot`, the stored panel's rows of that day.
 
-    Every series in the snapshot continues, with or without new records, and its first new
-    observation is compared with the stored position. Records on or before the mark are ignored.
+    Every series in the snapshot continues, with or without new observations, and its first new one
+    is compared with the stored position. Observations on or before the mark are ignored.
     """
     if mark is None:
-        return position_spans(records, end)
-    observations = same_day_mean(records.where(F.col("date") > mark))
-    seeded = observations.unionByName(snapshot.select(*PANEL_KEY, "position"), allowMissingColumns=True)
-    return spans_after(_to_spans(seeded, end), mark)
+        return position_spans(observations, end)
+    seed = snapshot.select(*PANEL_KEY, "position")
+    seeded = observations.where(F.col("date") > mark).unionByName(seed, allowMissingColumns=True)
+    return drop_seed_day(position_spans(seeded, end), mark)
 
 
 def split_by_month(spans: DataFrame) -> DataFrame:
@@ -111,14 +107,30 @@ def span_days() -> Column:
     return F.datediff("valid_to", "date") + 1
 
 
-def expand_calendar(spans: DataFrame) -> DataFrame:
+def expand_calendar(spans: DataFrame, *further_columns: str) -> DataFrame:
     """The daily panel: one row for every day of every span, weekends included. Nothing is shuffled."""
     days = spans.withColumn("day", F.explode(F.sequence("date", "valid_to")))
-    return _starting_on(days, F.col("day")).select(*PANEL_COLUMNS)
+    return _starting_on(days, F.col("day")).select(*PANEL_COLUMNS, *further_columns)
+
 
+def compare_panels(old: DataFrame, new: DataFrame, end: date) -> DataFrame:
+    """Lay two panels side by side without expanding either. Each is given by the days on which it may change.
 
-def panel_values_differ(one: str, other: str) -> Column:
-    """Whether two struct columns of a position and its flags disagree."""
-    left, right = F.col(one), F.col(other)
-    flags_differ = (left["covering"] != right["covering"]) | (left["increase"] != right["increase"])
-    return flags_differ | differs(left["position"], right["position"])
+    The result is spans, cut at the days of both, with the values of `new`, the `old_position`, and
+    the first day as `flags_differ_on` if the flags differ there. A position is null before its series starts.
+    """
+    old_values = [F.col(name).alias(f"old_{name}") for name in ("position", *FLAGS)]
+    both = new.select(*PANEL_COLUMNS).unionByName(old.select(*PANEL_KEY, *old_values), allowMissingColumns=True)
+    values = [F.max(name).alias(name) for name in both.columns if name not in PANEL_KEY]
+    so_far = along_series().rowsBetween(Window.unboundedPreceding, 0)
+    carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("position", "old_position")}
+    old_flags = [f"old_{flag}" for flag in FLAGS]
+    return (
+        both.repartition(*SERIES)
+        .groupBy(*PANEL_KEY)
+        .agg(*values)
+        .withColumns({**carried, "valid_to": in_force_until(end)})
+        .fillna(0, [*FLAGS, *old_flags])
+        .withColumn("flags_differ_on", F.when(F.array(*FLAGS) != F.array(*old_flags), F.col("date")))
+        .drop(*old_flags)
+    )

@@ -24,7 +24,7 @@ from shortbook.operators.issuers import invalidate_tickers, listed_tickers, look
 from shortbook.operators.joins import union_all
 from shortbook.operators.marks import after_mark, high_water_mark, last_id, latest_snapshot
 from shortbook.operators.numbering import number_rows
-from shortbook.operators.positions import continued_spans
+from shortbook.operators.positions import continued_spans, same_day_mean
 from shortbook.operators.prices import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -147,7 +147,8 @@ class Load(ABC):
 
     def spans_of(self, records: DataFrame) -> DataFrame:
         """The spans by which `records` extend the stored panel to the end."""
-        return continued_spans(records, latest_snapshot(self.stored(POSITIONS), self.mark), self.mark, self.end)
+        snapshot = latest_snapshot(self.stored(POSITIONS), self.mark)
+        return continued_spans(same_day_mean(records), snapshot, self.mark, self.end)
 
     @built_once
     def spans(self) -> DataFrame:
@@ -166,7 +167,7 @@ class Load(ABC):
     @built_once
     def priced_directory(self) -> DataFrame:
         """The `ticker` and `name` that the issuer dimension gives any security, disclosed or not."""
-        return invalidate_tickers(self.feeds.directory, self.bars)
+        return materialize(invalidate_tickers(self.feeds.directory, self.bars), "directory")
 
     @built_once
     def new_issuers(self) -> DataFrame:

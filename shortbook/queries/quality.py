@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shortbook.analytics import quality
 from shortbook.operators.cleaning import first_arrivals
-from shortbook.operators.positions import position_spans
+from shortbook.operators.positions import position_spans, same_day_mean
 from shortbook.plans.derivation import records_of_split_load
 from shortbook.plans.inputs import EXPORTED_TABLES, Feeds, exported_table
 from shortbook.queries.common import FIRST_LOAD_END, MIDYEAR_END, REPORT_END, first_load
@@ -67,4 +67,4 @@ def split_load_reconciliation(spark: SparkSession, data_dir: str, end: date = RE
     load = first_load(spark, data_dir, end)
     ends = (min(FIRST_LOAD_END, end), min(MIDYEAR_END, end), end)
     full, split = concurrently(spark, lambda: load.spans, lambda: records_of_split_load(load.feeds, *ends))
-    return quality.reconcile_panels(full, position_spans(split, end), end)
+    return quality.reconcile_panels(full, position_spans(same_day_mean(split), end), end)

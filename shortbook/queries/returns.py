@@ -19,8 +19,8 @@ RESEARCH = Layout(
 )
 
 
-def _spans_and_stocks(load: Load) -> list[DataFrame]:
-    return concurrently(load.feeds.spark, lambda: load.spans, lambda: load.price_history)
+def _spans_issuers_and_stocks(load: Load) -> list[DataFrame]:
+    return concurrently(load.feeds.spark, lambda: load.spans, lambda: load.priced_directory, lambda: load.price_history)
 
 
 def stock_returns(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
@@ -37,35 +37,35 @@ def market_betas(spark: SparkSession, data_dir: str, end: date = REPORT_END) ->
 def short_interest_with_prices(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """Store short interest, issuers, stock prices and the index as one research table on trading days."""
     load, table = first_load(spark, data_dir, end), new_warehouse(spark)[RESEARCH]
-    spans, stocks = _spans_and_stocks(load)
-    table.replace(returns.short_interest_with_prices(short_interest_daily(spans), load.priced_directory, stocks, load.markets))
+    spans, issuers, stocks = _spans_issuers_and_stocks(load)
+    table.replace(returns.short_interest_with_prices(short_interest_daily(spans), issuers, stocks, load.markets))
     return table.read()
 
 
 def disclosure_prices(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """Every reported position with the stock price in force on its day."""
     load = first_load(spark, data_dir, end)
-    spans, stocks = _spans_and_stocks(load)
-    return returns.disclosure_prices(spans, load.priced_directory, stocks, load.markets, load.history)
+    spans, issuers, stocks = _spans_issuers_and_stocks(load)
+    return returns.disclosure_prices(spans, issuers, stocks, load.markets, load.history)
 
 
 def disclosure_event_study(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """How stocks move against the index before and after shorts are increased or covered."""
     load = first_load(spark, data_dir, end)
-    spans, stocks = _spans_and_stocks(load)
+    spans, issuers, stocks = _spans_issuers_and_stocks(load)
     daily = returns.stock_returns(stocks, load.markets)
-    return returns.disclosure_event_study(spans, load.lookups, daily, load.markets, load.history)
+    return returns.disclosure_event_study(spans, issuers, daily, load.markets, load.history)
 
 
 def holder_short_returns(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """How well each holder's disclosed shorts performed, month by month."""
     load = first_load(spark, data_dir, end)
-    spans, stocks = _spans_and_stocks(load)
-    return returns.holder_short_returns(spans, load.lookups, returns.stock_returns(stocks, load.markets))
+    spans, issuers, stocks = _spans_issuers_and_stocks(load)
+    return returns.holder_short_returns(spans, issuers, returns.stock_returns(stocks, load.markets))
 
 
 def short_interest_portfolios(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """Whether heavily shorted stocks do worse: the next month's return of each fifth by short interest."""
     load = first_load(spark, data_dir, end)
-    spans, stocks = _spans_and_stocks(load)
-    return returns.short_interest_portfolios(spans, load.lookups, stocks, load.markets)
+    spans, issuers, stocks = _spans_issuers_and_stocks(load)
+    return returns.short_interest_portfolios(spans, issuers, stocks, load.markets)

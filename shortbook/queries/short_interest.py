@@ -8,6 +8,7 @@ from shortbook.analytics import activity, short_interest
 from shortbook.operators.cleaning import first_arrivals
 from shortbook.operators.issuers import lookup_tickers
 from shortbook.queries.common import REPORT_END, first_load
+from shortbook.session import concurrently
 
 
 def open_positions_as_of(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
@@ -33,7 +34,8 @@ def short_interest_as_known(spark: SparkSession, data_dir: str, end: date = REPO
 def most_shorted_monthly(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """The ten most shorted securities of every month, with ticker and name."""
     load = first_load(spark, data_dir, end)
-    ranked = lookup_tickers(short_interest.most_shorted_monthly(load.spans), load.priced_directory)
+    spans, issuers = concurrently(spark, lambda: load.spans, lambda: load.priced_directory)
+    ranked = lookup_tickers(short_interest.most_shorted_monthly(spans), issuers)
     return ranked.select("month", "place", "isin", "ticker", "name", "mean_interest")
 
 

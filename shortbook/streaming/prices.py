@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shortbook.operators.cleaning import parse_period
 from shortbook.operators.issuers import listed_tickers
+from shortbook.operators.joins import lookup
 from shortbook.operators.marks import first_day
 from shortbook.operators.prices import BAR_KEY, home_bars, latest_versions, price_panel
 from shortbook.period import Period
@@ -76,7 +77,7 @@ def priced_filings(
 
     def store_filings(delivered: DataFrame, label: str) -> DataFrame:
         table = warehouse[FILINGS]
-        distinct = materialize(delivered.select(*FILING_KEY).distinct().join(tickers, "isin"), "filings")
+        distinct = materialize(lookup(delivered.select(*FILING_KEY).distinct(), tickers, "isin", "inner"), "filings")
         table.append(distinct.join(table.read(first_day(distinct)), list(FILING_KEY), "left_anti"), label)
         return distinct
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shortbook.operators.marks import latest_snapshot
-from shortbook.operators.positions import continued_spans, expand_calendar, position_spans
+from shortbook.operators.positions import continued_spans, expand_calendar, position_spans, same_day_mean
 from shortbook.operators.statistics import daily_stats
 from shortbook.plans.derivation import FirstLoad
 from shortbook.plans.inputs import Feeds
@@ -62,7 +62,7 @@ def test_worked_example_statistics_leave_out_the_close_to_zero(worked_example):
 def test_rounding_noise_sets_no_flag_and_opens_no_position(spark):
     values = {1: (0.2,), 2: (0.1, 0.2, 0.3), 3: (0.1, 0.2, -0.3), 4: (0.0,)}
     records = frame(spark, RECORD, [("A", "DE1", january(day), value) for day in values for value in values[day]])
-    spans = position_spans(records, january(4)).orderBy("date").collect()
+    spans = position_spans(same_day_mean(records), january(4)).orderBy("date").collect()
     assert [(span.covering, span.increase) for span in spans] == [(0, 1), (0, 0), (1, 0), (0, 0)]
     assert spans[2].position == 0
 
@@ -93,10 +93,10 @@ def test_panel_and_statistics_equal_a_day_by_day_walk_however_the_load_is_split(
     end = january(130)
     expected = panel_day_by_day(tenths, end)
     records, stored = frame(spark, RECORD, [(*row[:3], row[3] / 10) for row in tenths]), frame(spark, PANEL, expected)
-    spans = position_spans(records, end)
+    spans = position_spans(same_day_mean(records), end)
     assert_same_rows(expand_calendar(spans), stored)
 
-    continued = continued_spans(records, latest_snapshot(stored, mark), mark, end)
+    continued = continued_spans(same_day_mean(records), latest_snapshot(stored, mark), mark, end)
     assert_same_rows(expand_calendar(continued), arrow_table(PANEL, [row for row in expected if row[0] > mark]))
 
     held = defaultdict(list)
