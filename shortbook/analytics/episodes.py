@@ -11,9 +11,8 @@ from shortbook.operators.positions import SERIES, along_series, has_moved, in_fo
 def position_intervals(spans: DataFrame, end: date) -> DataFrame:
     """One validity range per run of days with an unchanged position; a value reported again starts none."""
     ranges = spans.where(has_moved()).withColumn("valid_to", in_force_until(end))
-    return ranges.select(
-        *SERIES, F.col("date").alias("valid_from"), "valid_to", "position", (F.col("valid_to") == end).alias("is_current")
-    )
+    is_current = (F.col("valid_to") == end).alias("is_current")
+    return ranges.select(*SERIES, F.col("date").alias("valid_from"), "valid_to", "position", is_current)
 
 
 def _opens_episode() -> Column:

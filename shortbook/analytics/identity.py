@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortbook.functions.names import name_key
 from shortbook.operators.graphs import connected_components, link_groups, with_degrees
-from shortbook.operators.holders import canonical_by_key
+from shortbook.operators.holders import canonical_by_key, spelling_counts
 from shortbook.operators.issuers import lookup_tickers
 from shortbook.operators.joins import task_count
 from shortbook.operators.numbering import number_rows
@@ -67,8 +67,8 @@ def holder_name_clusters(holders: DataFrame, min_length: int = MIN_TYPO_LENGTH)
 
 def security_families(disclosures: DataFrame, directory: DataFrame) -> DataFrame:
     """Each disclosed `isin` with the lowest ISIN and the size of its family, linked by ticker or by issuer name."""
-    named = disclosures.select("isin", "issuer").distinct().select("isin", name_key(F.col("issuer")).alias("issuer_key"))
-    named = materialize(named, "issuer-keys")
+    names = disclosures.select("isin", "issuer").distinct()
+    named = materialize(names.select("isin", name_key(F.col("issuer")).alias("issuer_key")), "issuer-keys")
     securities = lookup_tickers(named.select("isin").distinct(), directory)
     by_name = link_groups(named.where(F.col("issuer_key") != ""), "isin", "issuer_key")
     by_ticker = link_groups(securities.dropna(subset="ticker"), "isin", "ticker")
@@ -83,7 +83,7 @@ def match_across_scripts(spellings: DataFrame) -> DataFrame:
         {"clr_name": name_key(F.col("ascii_name")), "transliterated": F.col("ascii_name") != F.col("org_name")}
     )
     rendered = materialize(rendered, "ascii-names")
-    latin = rendered.where(~F.col("transliterated")).groupBy("clr_name", "org_name").agg(F.sum("row_count").alias("row_count"))
+    latin = spelling_counts(rendered.where(~F.col("transliterated")))
     return rendered.join(canonical_by_key(latin), "clr_name", "left").select(
         "raw_name", "ascii_name", "clr_name", "transliterated", F.col("key_name").alias("latin_name"), "row_count"
     )

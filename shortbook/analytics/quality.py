@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortbook.functions.dates import month_of
-from shortbook.functions.isin import isin_status
+from shortbook.functions.isin import ISIN_LENGTH, isin_status
+from shortbook.functions.names import name_stem
 from shortbook.functions.numbers import TOLERANCE, differs, nan_to_null, snap_to_zero
 from shortbook.operators.cleaning import failed_checks, is_blank
 from shortbook.operators.issuers import lookup_tickers, pricing_status
 from shortbook.operators.joins import union_all
 from shortbook.operators.positions import FLAGS, PANEL_KEY, along_series, compare_panels, span_days, split_by_month
-from shortbook.operators.prices import along_ticker
+from shortbook.operators.prices import BAR_KEY, along_ticker
 from shortbook.scratch import materialize
 from shortbook.warehouse.constraints import constraint_violations, is_not_flag
 
@@ -79,6 +80,32 @@ def isin_check(raw: DataFrame) -> DataFrame:
     return isins.select("isin", isin_status(F.col("isin")).alias("status"), "row_count")
 
 
+def isin_repairs(checked: DataFrame) -> DataFrame:
+    """For each invalid ISIN of `isin_check`, the valid one that it most likely stands for, or null.
+
+    Case and padding are undone first. Failing that, one character may be wrong or missing. Among
+    equally close candidates the most disclosed wins. Both sides meet on the ISIN with one place
+    blanked out, where place 0 stands for none, so they are never compared in pairs.
+    """
+    checked = materialize(checked, "isins")
+    isin, tidied, place = F.col("isin"), F.upper(F.trim("isin")), F.col("place")
+    by_place = checked.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(ISIN_LENGTH))))
+
+    def blanked(text: Column) -> Column:
+        is_whole = (place > 0) & (F.length(text) == ISIN_LENGTH)
+        return F.when(is_whole, F.overlay(text, F.lit(""), place, 1)).otherwise(text).alias("rest")
+
+    valid = by_place.where(F.col("status") == "valid").groupBy("place", blanked(isin))
+    candidates = valid.agg(F.min(F.struct(place > 0, -F.col("row_count"), isin)).alias("candidate"))
+    return (
+        by_place.where(F.col("status") != "valid")
+        .select("*", blanked(tidied))
+        .join(candidates, ["place", "rest"], "left")
+        .groupBy("isin", "status", "row_count")
+        .agg(F.min("candidate")["isin"].alias("suggested_isin"))
+    )
+
+
 def ticker_coverage(records: DataFrame, directory: DataFrame, bars: DataFrame) -> DataFrame:
     """How many securities, and how many of their records, are unmapped, unpriced or priced. Zero counts stay."""
     securities = pricing_status(lookup_tickers(records.groupBy("isin").count(), directory), bars)
@@ -112,6 +139,46 @@ def price_gap_report(stocks: DataFrame) -> DataFrame:
     )
 
 
+def price_spikes(prices: DataFrame, factor: float = 10.0) -> DataFrame:
+    """Bars whose adjusted close is at least `factor` times both neighbours': likely quotes in cents, not euros.
+
+    Bars without a positive adjusted close are neither reported nor used as neighbours.
+    """
+    neighbours = {"previous_close": F.lag, "next_close": F.lead}
+    return (
+        prices.where(F.col("adj_close") > 0)
+        .select(*BAR_KEY, "adj_close")
+        .withColumns({name: shift("adj_close").over(along_ticker()) for name, shift in neighbours.items()})
+        .dropna()
+        .where(F.col("adj_close") >= factor * F.greatest(*neighbours))
+    )
+
+
+def ticker_disagreements(listed: DataFrame, answered: DataFrame) -> DataFrame:
+    """The securities that two directories both know, but under different tickers or only once with a ticker."""
+    sides = [
+        directory.select("isin", F.col("ticker").alias(f"{side}_ticker"), F.col("name").alias(f"{side}_name"))
+        for side, directory in (("listed", listed), ("answered", answered))
+    ]
+    return sides[0].join(sides[1], "isin").where(~F.col("listed_ticker").eqNullSafe(F.col("answered_ticker")))
+
+
+def doubtful_name_merges(names: DataFrame, typo_edits: int = 2) -> DataFrame:
+    """The names that the prefix rule merges into one that is more than a typo and a legal form away.
+
+    `names` is a first load's name map. Each row is a name that would otherwise have been a holder,
+    with the rows of all its spellings.
+    """
+    merged = names.where(F.col("key_name") != F.col("resolved_name"))
+    edits = F.levenshtein(name_stem(F.col("key_name")), name_stem(F.col("resolved_name")))
+    return (
+        merged.groupBy("key_name", "resolved_name")
+        .agg(F.sum("row_count").alias("row_count"), edits.alias("edits"))
+        .where(F.col("edits") > typo_edits)
+        .withColumnsRenamed({"key_name": "merged_name", "resolved_name": "final_name"})
+    )
+
+
 def issuer_name_history(records: DataFrame) -> DataFrame:
     """Each issuer name under which a security was disclosed, and when. The most used one `is_main`."""
     names = records.groupBy("isin", "issuer").agg(

@@ -56,13 +56,14 @@ def market_betas(returns: DataFrame, min_days: int = 30) -> DataFrame:
     return fits.where((F.col("day_count") >= min_days) & F.col("index_varies")).drop("index_varies")
 
 
-def short_interest_with_prices(daily: DataFrame, issuers: DataFrame, stocks: DataFrame, markets: DataFrame) -> DataFrame:
+def short_interest_with_prices(
+    daily: DataFrame, issuers: DataFrame, stocks: DataFrame, markets: DataFrame
+) -> DataFrame:
     """Daily short interest on trading days, with the security's ticker, name, price and volume, and the index."""
     index = markets.select("date", F.col("adj_close").alias("index_close"))
-    return (
-        lookup(daily.join(F.broadcast(index), "date"), issuers, "isin")
-        .join(stocks.hint("merge"), list(BAR_KEY), "left")
-        .select("isin", "date", "ticker", "name", "short_interest", "holder_count", "adj_close", "volume", "index_close")
+    named = lookup(daily.join(F.broadcast(index), "date"), issuers, "isin")
+    return named.join(stocks.hint("merge"), list(BAR_KEY), "left").select(
+        "isin", "date", "ticker", "name", "short_interest", "holder_count", "adj_close", "volume", "index_close"
     )
 
 
@@ -101,7 +102,7 @@ def disclosure_event_study(
     """
     since = F.coalesce(F.date_add("previous_date", 1), F.lit(period.start))
     calendar = trading_calendar(markets)
-    day_zero = calendar.select(F.col("day_number").alias("day_zero"), F.explode(F.sequence(since, "date")).alias("date"))
+    day_zero = calendar.select("day_number", F.explode(F.sequence(since, "date"))).toDF("day_zero", "date")
     kind = F.when(F.col("increase") == 1, "increase").otherwise("covering")
     events = (
         lookup(observations.where(has_moved()), issuers, "isin", "inner")
@@ -126,7 +127,8 @@ def disclosure_event_study(
             (F.sum(F.col("events") * F.col("excess")) / F.sum("events")).alias("mean_excess"),
         )
     )
-    return means.withColumn("cumulative_excess", F.sum("mean_excess").over(Window.partitionBy("kind").orderBy("day_offset")))
+    by_offset = Window.partitionBy("kind").orderBy("day_offset")
+    return means.withColumn("cumulative_excess", F.sum("mean_excess").over(by_offset))
 
 
 def holder_short_returns(spans: DataFrame, issuers: DataFrame, returns: DataFrame) -> DataFrame:
@@ -166,7 +168,7 @@ def short_interest_portfolios(
         .dropna()
     )
     interest = short_interest_on(spans, month_ends).join(issuers, "isin")
-    members = interest.join(forward_returns, ["ticker", "day"]).select("day", "isin", "short_interest", "forward_return")
+    members = interest.join(forward_returns, ["ticker", "day"]).drop("ticker", "name")
     ranked = number_within(members, "day", [F.round("short_interest", RANKING_DECIMALS), "isin"])
     quintile = F.floor(portfolios * F.col("place") / F.col("group_size")).cast("int") + 1
     return ranked.groupBy(F.col("day").alias("formation_date"), quintile.alias("quintile")).agg(

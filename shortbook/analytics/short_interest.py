@@ -30,7 +30,7 @@ def short_interest_daily(spans: DataFrame) -> DataFrame:
     position = F.col("position")
     stretches = (
         split_by_month(spans.where(is_held()))
-        .groupBy("isin", "month", "date", "valid_to")
+        .groupBy("isin", "date", "valid_to")
         .agg(
             F.sum(position).alias("total"),
             F.count("*").alias("holders"),
@@ -38,17 +38,13 @@ def short_interest_daily(spans: DataFrame) -> DataFrame:
             F.sum(position * position).alias("squares"),
         )
     )
-    days = stretches.repartition("isin", "month").withColumn("date", F.explode(F.sequence("date", "valid_to")))
+    days = stretches.repartition("isin").withColumn("date", F.explode(F.sequence("date", "valid_to")))
     total = F.sum("total")
-    return (
-        days.groupBy("isin", "month", "date")
-        .agg(
-            total.alias("short_interest"),
-            F.sum("holders").alias("holder_count"),
-            F.max("largest").alias("largest_position"),
-            (F.sum("squares") / (total * total)).alias("concentration"),
-        )
-        .drop("month")
+    return days.groupBy("isin", "date").agg(
+        total.alias("short_interest"),
+        F.sum("holders").alias("holder_count"),
+        F.max("largest").alias("largest_position"),
+        (F.sum("squares") / (total * total)).alias("concentration"),
     )
 
 

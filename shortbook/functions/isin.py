@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ISIN_LENGTH = 12
 ISIN_FORMAT = r"\A[A-Z]{2}[A-Z0-9]{9}[0-9]\z"
 
 

@@ -35,6 +35,12 @@ PLAIN_FORMS = {
     "\N{NO-BREAK SPACE}": " ",
 }
 
+# Legal forms, without punctuation or spaces. One firm writes its form in several ways or leaves it out.
+LEGAL_FORMS = (
+    "ag aktiengesellschaft as bv corp corporation gmbh inc incorporated limited limitedliabilitycompany "
+    "limitedliabilitypartnership limitedpartnership llc llp lp ltd nv plc sa sarl"
+).split()
+
 # The Unicode blocks that hold accented Latin letters.
 LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 
@@ -77,3 +83,13 @@ def name_keys(column: str) -> dict[str, Column]:
     """Both matching keys of a name column, ready for `withColumns`."""
     key = name_key(F.col(column))
     return {"clr_name": key, "cut_name": name_prefix(key)}
+
+
+def name_words(name: Column) -> Column:
+    """The name's runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def name_stem(name: Column) -> Column:
+    """The name's words run together, without a legal form at the end: `Alpha Capital, L.P.` gives `alphacapital`."""
+    return F.regexp_replace(F.array_join(name_words(name), ""), rf"(?<=.)(?:{'|'.join(LEGAL_FORMS)})\z", "")

@@ -53,7 +53,8 @@ class CandidateModel:
         return holders.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("degree") + self.top - 1)))
 
     def _best(self, entries: DataFrame) -> DataFrame:
-        candidates = entries.groupBy(*SERIES).agg(F.max("score").alias("score")).join(self.history, list(SERIES), "left_anti")
+        unheld = entries.join(self.history, list(SERIES), "left_anti")
+        candidates = unheld.groupBy(*SERIES).agg(F.max("score").alias("score"))
         place = F.row_number().over(Window.partitionBy("holder").orderBy(F.desc("score"), "isin"))
         return candidates.select("holder", place.alias("place"), "isin", "score").where(F.col("place") <= self.top)
 

@@ -39,16 +39,22 @@ def _best_labels(holdings: DataFrame, side: str, neighbours: DataFrame, total: i
     return materialize(choices.select(side, "degree", "best.*"), f"{side}-labels")
 
 
+def _community_totals(holders: DataFrame, securities: DataFrame) -> DataFrame:
+    """Each `label` with its `totals`: the holdings `of_holders` and `in_securities` of it, after their sum."""
+    degrees = holders.withColumnRenamed("degree", "of_holders").unionByName(
+        securities.withColumnRenamed("degree", "in_securities"), allowMissingColumns=True
+    )
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("of_holders", "in_securities")]
+    size = (F.col("of_holders") + F.col("in_securities")).alias("size")
+    totals = F.struct(size, "label", "of_holders", "in_securities")
+    return degrees.groupBy("label").agg(*sums).select("label", totals.alias("totals"))
+
+
 def _merge_labels(holdings: DataFrame, holders: DataFrame, securities: DataFrame, total: int) -> DataFrame:
     """The securities' labels after every community has joined its best partner, if that is a larger one.
 
     Single nodes alone get stuck in many fragments, since no one of them gains by moving first.
     """
-    sides = holders.select("label", F.col("degree").alias("holds"), F.lit(0).alias("held")).union(
-        securities.select("label", F.lit(0), "degree")
-    )
-    totals = sides.groupBy("label").agg(F.sum("holds").alias("holds"), F.sum("held").alias("held"))
-    community = F.struct((F.col("holds") + F.col("held")).alias("size"), "label", "holds", "held")
     crossing = (
         holdings.join(holders.select("holder", F.col("label").alias("a")), "holder")
         .join(securities.select("isin", F.col("label").alias("b")), "isin")
@@ -56,18 +62,23 @@ def _merge_labels(holdings: DataFrame, holders: DataFrame, securities: DataFrame
         .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("label", "partner"))
         .groupBy("label", "partner")
         .count()
-        .join(totals.select("label", community.alias("own")), "label")
-        .join(totals.select(F.col("label").alias("partner"), community.alias("other")), "partner")
     )
-    by_chance = F.col("own.holds") * (F.col("other.held") / total) + F.col("other.holds") * (F.col("own.held") / total)
-    offer = F.struct((F.col("count") - by_chance).alias("gain"), (F.col("other") > F.col("own")).alias("is_larger"), "partner")
-    moves = crossing.groupBy("label").agg(F.max(offer).alias("best")).where((F.col("best.gain") > 0) & F.col("best.is_larger"))
-    merged = securities.join(moves, "label", "left").select("isin", "degree", F.coalesce("best.partner", "label").alias("label"))
-    return materialize(merged, "merged-labels")
+    totals, own, other = _community_totals(holders, securities), F.col("own"), F.col("other")
+    by_chance = own.of_holders * (other.in_securities / total) + other.of_holders * (own.in_securities / total)
+    offer = F.struct((F.col("count") - by_chance).alias("gain"), (other > own).alias("is_larger"), "partner")
+    moves = (
+        crossing.join(totals.toDF("label", "own"), "label")
+        .join(totals.toDF("partner", "other"), "partner")
+        .groupBy("label")
+        .agg(F.max(offer).alias("best"))
+        .where((F.col("best.gain") > 0) & F.col("best.is_larger"))
+    )
+    merged = securities.join(moves, "label", "left").withColumn("label", F.coalesce("best.partner", "label"))
+    return materialize(merged.select("isin", "degree", "label"), "merged-labels")
 
 
 def find_communities(holdings: DataFrame, min_gain: float = 0.02) -> Communities:
-    """Divide the holders of distinct (`holder`, `isin`) rows, until a pass adds less than `min_gain` to the modularity."""
+    """Divide the holders of distinct (`holder`, `isin`) rows, until a pass gains less modularity than `min_gain`."""
     holdings = materialize(with_degrees(holdings, "holder", "isin"), "holdings")
     total = max(holdings.count(), 1)
     alone = holdings.select("holder", F.col("holder_degree").alias("degree"), F.xxhash64("holder").alias("label"))

@@ -36,7 +36,7 @@ def covering_forecast(observations: DataFrame, cutoff: date) -> DataFrame:
     The model only learns from outcomes known before `cutoff`. `next_covering` is what then happened.
     """
     signals = {name: F.coalesce(signal.cast("int"), F.lit(0)) for name, signal in _signals().items()}
-    outcome = {"next_covering": F.lead("covering").over(along_series()), "next_date": F.lead("date").over(along_series())}
+    outcome = {f"next_{name}": F.lead(name).over(along_series()) for name in ("covering", "date")}
     examples = observations.withColumns(signals | outcome).where(is_held()).select(*PANEL_KEY, *signals, *outcome)
     examples = materialize(examples, "covering-examples")
     probability = fit_probability(examples.where(F.col("next_date") < cutoff), list(signals), "next_covering")

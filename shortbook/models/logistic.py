@@ -36,7 +36,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
 def prediction_quality(scored: DataFrame, probability: str, label: str) -> dict[str, float | None]:
     """The number of labelled rows, the accuracy at 0.5, and the area under the ROC curve if both labels occur."""
     labelled = scored.select(probability, label).dropna()
-    is_right = (F.col(probability) >= 0.5) == (F.col(label) == 1)
-    count, accuracy, has_both = labelled.agg(F.count("*"), F.avg(is_right.cast("int")), F.min(label) < F.max(label)).first()
+    is_right = ((F.col(probability) >= 0.5) == (F.col(label) == 1)).cast("int")
+    count, accuracy, has_both = labelled.agg(F.count("*"), F.avg(is_right), F.min(label) < F.max(label)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability, labelCol=label)
     return {"labelled_rows": count, "accuracy": accuracy, "roc_auc": evaluator.evaluate(labelled) if has_both else None}

@@ -5,31 +5,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.functions.names import fold_name, name_key
+from shortbook.functions.names import fold_name, name_key, name_stem, name_words
 from shortbook.models.logistic import fit_probability, prediction_quality
+from shortbook.operators.joins import task_count
 from shortbook.scratch import materialize
 
-# Legal forms, without punctuation or spaces. One firm writes its form in several ways or leaves it out.
-LEGAL_FORMS = (
-    "ag", "aktiengesellschaft", "as", "bv", "corp", "corporation", "gmbh", "inc", "incorporated", "limited",
-    "limitedliabilitycompany", "limitedliabilitypartnership", "limitedpartnership", "llc", "llp", "lp", "ltd",
-    "nv", "plc", "sa", "sarl",
-)
-
 # Beyond this many edits, two names are simply different.
 MANY_EDITS = 8
 
 
 def _forms(name: Column) -> Column:
-    """A name as its key, its words, its bare letters and its `stem`: those letters without a legal form."""
-    plain = F.lower(name)
-    letters = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "")
-    return F.struct(
-        name_key(name).alias("key"),
-        F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
-        letters.alias("letters"),
-        F.regexp_replace(letters, rf"(?<=.)(?:{'|'.join(LEGAL_FORMS)})\z", "").alias("stem"),
-    )
+    return F.struct(name_key(name).alias("key"), name_words(name).alias("words"), name_stem(name).alias("stem"))
 
 
 def _edits(one: Column, other: Column) -> Column:
@@ -43,14 +29,14 @@ def _share(part: Column, whole: Column) -> Column:
 def _similarities(a: Column, b: Column) -> dict[str, Column]:
     """Features of two names' forms. None of them changes when the names are swapped."""
     shorter = F.least(F.length(a.stem), F.length(b.stem))
-    longer = F.greatest(F.length(a.letters), F.length(b.letters))
+    longer = F.greatest(F.length(a.key), F.length(b.key))
     first_a, first_b = (F.coalesce(F.get(name.words, 0), F.lit("")) for name in (a, b))
     return {
         "same_key": (a.key == b.key).cast("int"),
         "stem_edits": _edits(a.stem, b.stem),
         "overlap_edits": _edits(F.left(a.stem, shorter), F.left(b.stem, shorter)),
         "first_word_edits": _edits(first_a, first_b),
-        "edited_share": _share(F.levenshtein(a.letters, b.letters), longer),
+        "edited_share": _share(F.levenshtein(a.key, b.key), longer),
         "shared_words": _share(F.size(F.array_intersect(a.words, b.words)), F.size(F.array_union(a.words, b.words))),
     }
 
@@ -59,7 +45,8 @@ def score_name_pairs(reviews: DataFrame, cutoff: date) -> DataFrame:
     """Train on the labelled pairs queued before `cutoff`, and give each later pair a `score` and `is_match`."""
     features = _similarities(F.col("a"), F.col("b"))
     described = (
-        reviews.withColumns({name: fold_name(F.col(name)) for name in ("name_a", "name_b")})
+        reviews.repartition(task_count(reviews), "review_id")
+        .withColumns({name: fold_name(F.col(name)) for name in ("name_a", "name_b")})
         .withColumns({"a": _forms(F.col("name_a")), "b": _forms(F.col("name_b"))})
         .withColumns(features)
     )

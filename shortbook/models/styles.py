@@ -28,12 +28,11 @@ def holder_profiles(observations: DataFrame) -> DataFrame:
     )
 
 
-def _standardized_point(profiles: DataFrame) -> Column:
-    """The traits' logarithms, each scaled to mean 0 and variance 1, or 0 where all holders agree."""
-    logs = [F.round(F.log(trait), 9) for trait in TRAITS]
-    moments = profiles.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
-    scaled = ((log - mean) / spread if varies else F.lit(0.0) for log, (mean, spread, varies) in zip(logs, moments, strict=True))
-    return F.array(*scaled)
+def _standardized(profiles: DataFrame, trait: str) -> Column:
+    """A trait's logarithm scaled to mean 0 and variance 1, or 0 if all holders agree in it."""
+    value = F.round(F.log(trait), 9)
+    mean, spread, varies = profiles.agg(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)).first()
+    return (value - mean) / spread if varies else F.lit(0.0)
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
@@ -48,7 +47,7 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
 def holder_styles(observations: DataFrame, styles: int = 4) -> DataFrame:
     """Each holder's profile with its `cluster`. Clusters are numbered from the least active to the most."""
     profiles = materialize(holder_profiles(observations), "profiles")
-    located = profiles.withColumn("point", _standardized_point(profiles))
+    located = profiles.withColumn("point", F.array(*(_standardized(profiles, trait) for trait in TRAITS)))
     points = materialize(located.groupBy("point").count().orderBy("point"), "points")
     clusters = min(styles, points.count())
     if clusters < 2:
@@ -58,4 +57,5 @@ def holder_styles(observations: DataFrame, styles: int = 4) -> DataFrame:
     model = _fit(points.withColumns(as_vector), clusters)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     ranks = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(located.withColumns(as_vector)).select(*profiles.columns, F.get(ranks, "prediction").alias("cluster"))
+    assigned = model.transform(located.withColumns(as_vector))
+    return assigned.select(*profiles.columns, F.get(ranks, "prediction").alias("cluster"))

@@ -78,8 +78,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     base, received = 1 / size, nodes.select("node", F.lit(0.0).alias("received")).limit(0)
     along_edges = F.coalesce("received", F.lit(0.0))
     for _ in range(iterations):
-        sent = shares.join(received, "node", "left").select("target", (F.col("share") * (along_edges + base)).alias("sent"))
-        received = materialize(sent.groupBy(F.col("target").alias("node")).agg(F.sum("sent").alias("received")), "scores")
+        sent = F.col("share") * (along_edges + base)
+        by_target = shares.join(received, "node", "left").groupBy(F.col("target").alias("node"))
+        received = materialize(by_target.agg(F.sum(sent).alias("received")), "scores")
         base = (1 - (received.agg(F.sum("received")).first()[0] or 0.0)) / size
     return nodes.join(received, "node", "left").select("node", (along_edges + base).alias("score"))
 

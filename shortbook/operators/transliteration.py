@@ -54,9 +54,10 @@ def transliterate(names: DataFrame, column: str) -> DataFrame:
         {"character": used, "reading": [_reading(character, to_latin) for character in used]},
         pa.schema([("character", pa.string()), ("reading", pa.string())]),
     )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "reading")))
     spelled = (
         characters.join(F.broadcast(spark.createDataFrame(readings)), "character")
         .groupBy(column)
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "reading")))["reading"], "").alias("ascii_name"))
+        .agg(F.array_join(in_order["reading"], "").alias("ascii_name"))
     )
     return spelled.unionByName(names.where(plain).withColumn("ascii_name", F.col(column)))

@@ -157,7 +157,8 @@ class Load(ABC):
     @built_once
     def lookups(self) -> DataFrame:
         """The `ticker` and `name` of each security that this load sees for the first time."""
-        return materialize(lookup_tickers(new_isins(self.parsed, self.stored(ISSUERS)), self.feeds.directory), "lookups")
+        isins = new_isins(self.parsed, self.stored(ISSUERS))
+        return materialize(lookup_tickers(isins, self.feeds.directory), "lookups")
 
     @built_once
     def bars(self) -> DataFrame:

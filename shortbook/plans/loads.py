@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from shortbook.operators.cleaning import RECORD_COLUMNS
 from shortbook.operators.issuers import unmapped_count
+from shortbook.operators.joins import task_count
 from shortbook.operators.marks import after_mark
 from shortbook.operators.numbering import stamp_rows
-from shortbook.operators.positions import PANEL_COLUMNS, expand_calendar
+from shortbook.operators.positions import PANEL_COLUMNS, SERIES, expand_calendar
 from shortbook.operators.prices import BAR_KEY
 from shortbook.operators.statistics import daily_stats
 from shortbook.plans.derivation import FirstLoad, Load, Update
@@ -137,6 +138,7 @@ def _append_all(load: Load, warehouse: Warehouse, strict: bool, after_write: Aft
 
 
 def _disclosure_tables(load: Load, run_time: datetime) -> dict[Layout, DataFrame]:
+    """The new records, holders and panel days. The spans are spread out again, as few bytes of them make many rows."""
     records = load.pending_records.union(load.new_records.select(*RECORD_COLUMNS))
     spans, holders = concurrently(
         load.feeds.spark,
@@ -146,7 +148,7 @@ def _disclosure_tables(load: Load, run_time: datetime) -> dict[Layout, DataFrame
     return {
         RECORDS: stamp_rows(load.new_records, run_time),
         HOLDERS: stamp_rows(holders, run_time),
-        POSITIONS: expand_calendar(spans),
+        POSITIONS: expand_calendar(spans.repartition(task_count(spans), *SERIES)),
     }
 
 

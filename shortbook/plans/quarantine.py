@@ -31,7 +31,9 @@ def unstorable_bars(tables: Mapping[Layout, DataFrame]) -> DataFrame:
 
 def require_none_rejected(quarantined: Mapping[Layout, DataFrame]) -> None:
     """Raise `ConstraintViolation`, with the counts per reason, if any of these frames has a row."""
-    reasons = union_all(rows.select(F.lit(layout.name).alias("table"), "reason") for layout, rows in quarantined.items())
+    reasons = union_all(
+        rows.select(F.lit(layout.name).alias("table"), "reason") for layout, rows in quarantined.items()
+    )
     counts = {(table, reason): count for table, reason, count in reasons.groupBy("table", "reason").count().collect()}
     if counts:
         raise ConstraintViolation(counts)

@@ -40,7 +40,8 @@ def issuer_dimension(spark: SparkSession, data_dir: str, end: date = REPORT_END)
 
 def new_issuers(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """Append the securities that an update sees for the first time to the stored issuers."""
-    return _store_issuers(update_of(spark, data_dir, end, ISSUERS, POSITIONS), copied_warehouse(spark, data_dir, ISSUERS))
+    update = update_of(spark, data_dir, end, ISSUERS, POSITIONS)
+    return _store_issuers(update, copied_warehouse(spark, data_dir, ISSUERS))
 
 
 def issuer_ticker_upsert(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:

@@ -23,7 +23,8 @@ from shortbook.scratch import materialize
 from shortbook.warehouse.layouts import HOLDERS, POSITIONS, STA_RECORDS, Layout
 
 POSITION_HISTORY = Layout(
-    "position_history", "holder string, isin string, valid_from date, valid_to date, position double, is_current boolean"
+    "position_history",
+    "holder string, isin string, valid_from date, valid_to date, position double, is_current boolean",
 )
 
 
@@ -40,7 +41,8 @@ def position_panel(spark: SparkSession, data_dir: str, end: date = REPORT_END) -
 
 def position_panel_update(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """Extend the stored panel from its last day, and return the appended days."""
-    update, warehouse = update_of(spark, data_dir, end, HOLDERS, POSITIONS), copied_warehouse(spark, data_dir, POSITIONS)
+    update = update_of(spark, data_dir, end, HOLDERS, POSITIONS)
+    warehouse = copied_warehouse(spark, data_dir, POSITIONS)
     return appended(warehouse, POSITIONS, expand_calendar(update.spans), update.window.label)
 
 

@@ -12,6 +12,7 @@ from shortbook.plans.inputs import EXPORTED_TABLES, Feeds, exported_table
 from shortbook.queries.common import FIRST_LOAD_END, MIDYEAR_END, REPORT_END, first_load
 from shortbook.session import concurrently
 from shortbook.sources.feeds import read_feed
+from shortbook.sources.identifier_service import latest_answers, mapping_responses
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,22 @@ def isin_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.isin_check(read_feed(spark, data_dir, "disclosures"))
 
 
+def isin_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which valid ISIN each mistyped one most likely stands for."""
+    return quality.isin_repairs(isin_check(spark, data_dir))
+
+
+def doubtful_name_merges(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
+    """The holders that a first load's prefix rule merges into what looks like another firm."""
+    return quality.doubtful_name_merges(first_load(spark, data_dir, end).names)
+
+
+def ticker_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The securities whose ticker in the listings differs from the identifier service's latest answer."""
+    feeds = Feeds.in_folder(spark, data_dir)
+    return quality.ticker_disagreements(feeds.directory, latest_answers(mapping_responses(feeds.read("mapping_calls"))))
+
+
 def ticker_coverage(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """How many disclosed securities, and how many records, have no ticker or no prices."""
     load = first_load(spark, data_dir, end)
@@ -42,6 +59,11 @@ def price_gap_report(spark: SparkSession, data_dir: str, end: date = REPORT_END)
     return quality.price_gap_report(first_load(spark, data_dir, end).price_history)
 
 
+def price_spikes(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
+    """Likely unit errors in the price feed, which would distort returns, betas and event studies."""
+    return quality.price_spikes(first_load(spark, data_dir, end).prices)
+
+
 def issuer_name_history(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """Under which issuer names each security was disclosed, which reveals renames and misspellings."""
     return quality.issuer_name_history(first_load(spark, data_dir, end).records)

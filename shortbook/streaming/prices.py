@@ -63,7 +63,12 @@ def live_price_panel(
 
 
 def priced_filings(
-    disclosure_inbox: str, bar_inbox: str, warehouse: Warehouse, issuers: DataFrame, period: Period, every: str | None = None
+    disclosure_inbox: str,
+    bar_inbox: str,
+    warehouse: Warehouse,
+    issuers: DataFrame,
+    period: Period,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Join the disclosure stream with the price stream into `priced_filings`, whichever side arrives first.
 

@@ -33,7 +33,9 @@ RECORD_FIELDS = (
 )
 _UPDATE_TIME = "update_time timestamp_ntz not null"
 
-RECORDS = Layout("records", f"id_record bigint not null, {RECORD_FIELDS}, {_UPDATE_TIME}", key=("id_record",), yearly=True)
+RECORDS = Layout(
+    "records", f"id_record bigint not null, {RECORD_FIELDS}, {_UPDATE_TIME}", key=("id_record",), yearly=True
+)
 HOLDERS = Layout(
     "holders",
     "id_holder bigint not null, org_name string not null, clr_name string not null, cut_name string not null, "

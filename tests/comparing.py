@@ -38,8 +38,9 @@ class Definitions:
         return self.connection.sql(sql).to_arrow_table()
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     """Sorted by the exact columns and then by the rounded doubles, so that noise does not change the order."""
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     rounded = [pc.round(column, 7) for column in table.columns if pa.types.is_floating(column.type)]
     keys = pa.table({str(number): column for number, column in enumerate(exact + rounded)})
@@ -48,8 +49,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any row order, with doubles equal to nine digits."""
-    actual, expected = (_in_order(rows if isinstance(rows, pa.Table) else rows.toArrow()) for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    actual, expected = _in_order(actual), _in_order(expected)
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns, strict=True):
         if pa.types.is_floating(got.type):

@@ -43,7 +43,7 @@ FIRMS = (
     ". ,",
     "Long " + "and winding " * 40 + "Partners",
 )
-ISINS = (*(f"DE00000000{number:02}" for number in range(12)), "de0000000001", " DE0000000002", 'X"\\1', "US0000000002")
+ISINS = (*(f"DE00000000{number:02}" for number in range(12)), "de0000000009 ", "DE000000009", 'X"\\1', "US0000000002")
 ISSUER_NAMES = ("Aero AG", "AERO AG.", "Bau SE", "Chem\nAG", "Düse\r\nKGaA", " Erz, AG ", "...")
 ODD_POSITIONS = (
     "57", "0.570", "0,57", "57,1", "0,571", "50,00", "6000,00", "49", " 0,61 ", "-0,52", "0,52", "-0,00", "0", "007,5",
@@ -90,7 +90,8 @@ def days(first: date, last: date) -> list[date]:
 
 def _spelling(draw: random.Random, firm: str) -> str:
     place = draw.randrange(len(firm))
-    forms = (firm, firm.upper(), firm.replace(".", ""), unicodedata.normalize("NFD", firm), firm[:place] + firm[place + 1 :])
+    typo = firm[:place] + firm[place + 1 :]
+    forms = (firm, firm.upper(), firm.replace(".", ""), unicodedata.normalize("NFD", firm), typo)
     return draw.choices(forms, (60, 20, 10, 10, 1.5))[0]
 
 
@@ -111,7 +112,8 @@ def _disclosures(draw: random.Random, count: int) -> list[tuple]:
             ]
             if draw.random() < 0.03:
                 row[draw.randrange(3)] = draw.choice(("", None))
-            rows += [(*row, day + timedelta(draw.choice((0, 1, 1, 2, -3, 40, 200)))) for _ in range(draw.choice((1, 1, 2)))]
+            for _ in range(draw.choice((1, 1, 2))):
+                rows.append((*row, day + timedelta(draw.choice((0, 1, 1, 2, -3, 40, 200)))))
     return rows
 
 
@@ -119,7 +121,7 @@ def _download(draw: random.Random) -> str:
     text = io.StringIO()
     line_end = draw.choice(("\n", "\r\n"))
     writer = csv.writer(text, lineterminator=line_end, quoting=draw.choice((csv.QUOTE_ALL, csv.QUOTE_MINIMAL)))
-    text.write(draw.choice(("", "﻿", line_end)))
+    text.write(draw.choice(("", "\ufeff", line_end)))
     writer.writerow(HEADER if draw.random() < 0.85 else [name.lower() for name in HEADER])
     for row in _disclosures(draw, 15):
         writer.writerow(draw.choices((row[:5], row[:3], row, (), HEADER), (30, 1, 1, 1, 1))[0])
@@ -130,7 +132,7 @@ def _bars(draw: random.Random, symbol: str, bar_days: Sequence[date]) -> list[tu
     rows = []
     for day in bar_days:
         for delay in draw.choices(((0,), (0, 300)), (9, 1))[0]:
-            values = draw.choices((round(draw.uniform(9, 11), 2), None, NAN, 0.0), (90, 2, 1, 1), k=2)
+            values = draw.choices((round(draw.uniform(9, 11), 2), None, NAN, 0.0, 1000.0), (90, 2, 1, 1, 0.3), k=2)
             rows += [bar(symbol, day, *values, day + timedelta(delay))] * draw.choices((1, 2), (9, 1))[0]
     return rows
 
@@ -148,10 +150,11 @@ def _price_bars(draw: random.Random) -> list[tuple]:
 
 def _listings(draw: random.Random) -> list[tuple]:
     tickers = ("T0", "T1", "T2", "T3", "T4", "T5", "T0", "SHARED", "SATURDAY", "FLAT", "OLD", None)
-    rows = [(isin, "GY", "Common Stock", 2, ticker, f"NAME {isin}") for isin, ticker in zip(ISINS, tickers, strict=False)]
+    home = ("GY", "Common Stock")
+    rows = [(isin, *home, 2, ticker, f"NAME {isin}") for isin, ticker in zip(ISINS, tickers, strict=False)]
     for isin in ISINS[:7]:
         rows.append((isin, draw.choice(("gy", "US", None)), "Common Stock", 0, "WRONG", "WRONG"))
-        rows.append((isin, "GY", "Common Stock", draw.choice((2, 3)), draw.choice(("T3", None)), draw.choice(("A", None))))
+        rows.append((isin, *home, draw.choice((2, 3)), draw.choice(("T3", None)), draw.choice(("A", None))))
     return rows + rows[:3]
 
 
@@ -165,7 +168,8 @@ def _mapping_calls(draw: random.Random) -> list[tuple]:
         body = json.dumps(results, indent=draw.choice((None, 1)))
         broken = (None, "busy", body[:-1], body + " x", json.dumps(results[1:]), json.dumps([None] * len(jobs)), "{}")
         response = body if call_id >= len(broken) else broken[call_id]
-        rows.append((call_id, datetime(2013, 1, 1 + call_id % 5), 429 if call_id == 9 else 200, json.dumps(jobs), response))
+        status = 429 if call_id == 9 else 200
+        rows.append((call_id, datetime(2013, 1, 1 + call_id % 5), status, json.dumps(jobs), response))
     return rows
 
 
@@ -177,18 +181,20 @@ def awkward_feeds(seed: int) -> dict[str, list[tuple]]:
     downloads = [_download(draw) for _ in range(14)]
     downloads += [downloads[0], None, "", "<html>\n<body>Bitte erneut suchen, danke.</body>", ",".join(HEADER)]
     weekdays = [day for day in days(date(2011, 12, 1), date(2013, 12, 30)) if day.weekday() < 5 and day.day != 25]
-    stored_names = ("ALPHA CAPITAL LP", "Alpha Capital, L.P.", "Alpha Capital, L.P.", "Muller Strasse GmbH", "Gone Ltd.")
+    stored_names = ("ALPHA CAPITAL LP", FIRMS[0], FIRMS[0], "Muller Strasse GmbH", "Gone Ltd.")
     stored_tickers = ((0, "T0"), (1, None), (1, "T1"), (2, None), (3, "SHARED"), (5, None), (10, "OLD"))
     stamp = datetime(2012, 4, 1, 12)
     return {
         "disclosures": disclosures,
-        "disclosure_files": [(3 * n, "download.csv", datetime(2013, 1, 1 + n), text) for n, text in enumerate(downloads)],
+        "disclosure_files": [(3 * n, "a.csv", datetime(2013, 1, 1 + n), text) for n, text in enumerate(downloads)],
         "price_bars": _price_bars(draw),
         "index_bars": _bars(draw, "^GDAXI", weekdays) + _bars(draw, "^OTHER", [date(2012, 12, 25)]),
         "listings": _listings(draw),
         "mapping_calls": _mapping_calls(draw),
         "stored_holders": [(7 * n + 3, name, stamp) for n, name in enumerate(stored_names)],
-        "stored_issuers": [(5 * n + 2, ISINS[at], ticker, "OLD", stamp) for n, (at, ticker) in enumerate(stored_tickers)],
+        "stored_issuers": [
+            (5 * n + 2, ISINS[at], ticker, "OLD", stamp) for n, (at, ticker) in enumerate(stored_tickers)
+        ],
         "stored_positions": [
             (day, holder, isin, draw.choice((0.0, 0.3, 0.61)), day.day % 2, 0)
             for holder in dict.fromkeys(stored_names)

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from shortbook.analytics.quality import doubtful_name_merges
 from shortbook.operators.cleaning import parse_disclosures, rejected_disclosures
 from shortbook.operators.holders import holder_name_map
 from shortbook.plans.derivation import Update
@@ -40,6 +41,12 @@ def test_prefix_rule_can_be_switched_off(spark):
     assert survivors(spark, counts, prefix_rule=False) == {"Gamma One", "Gamma Two"}
 
 
+def test_a_merge_is_doubtful_beyond_a_typo_and_a_legal_form(spark):
+    counts = {"Gamma One Ltd.": 9, "Gamma Onne Limited": 1, "Gamma Partners": 3, "GAMMA PARTNERS": 2, "Other": 1}
+    names = holder_name_map(frame(spark, "org_name string, row_count bigint", list(counts.items())))
+    assert doubtful_name_merges(names).collect() == [("Gamma Partners", "Gamma One Ltd.", 5, 6)]
+
+
 def test_update_matches_stored_keys_but_never_merges_new_spellings(spark):
     names = ("alpha capital lp", "ALPHA CAPITAL LP", "Alpha Capitol LP", "Delta Fund", "DELTA FUND")
     raw = frame(spark, "disclosures", [filing(name, "DE1", "0,5", date(2020, 1, 9)) for name in names])

@@ -16,7 +16,8 @@ from tests.made_up import frame
 
 
 def applied(spark, function, texts):
-    return dict(frame(spark, "text string", [(text,) for text in texts]).select("text", function(F.col("text"))).collect())
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return dict(rows.select("text", function(F.col("text"))).collect())
 
 
 def test_folding_strips_latin_accents_and_leaves_other_scripts(spark):
@@ -57,7 +58,8 @@ def test_repair_gives_the_double_nearest_to_the_decimal_result(spark, numbers):
 
 
 def test_only_real_iso_days_are_dates(spark):
-    bad = ["2013-02-29", "2013-1-6", "06.01.2013", "2013-01-06 ", "2013-01-06\n", "2013-01-06T00", "0000-01-01", "", None]
+    bad = ["2013-02-29", "2013-1-6", "06.01.2013", "2013-01-06 ", "2013-01-06\n", "2013-01-06T00"]
+    bad += ["0000-01-01", "", None]
     assert applied(spark, parse_date, ["2012-02-29", *bad]) == {"2012-02-29": date(2012, 2, 29), **dict.fromkeys(bad)}
 
 

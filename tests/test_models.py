@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shortbook.models.candidates import MARKET_WEIGHT, CandidateModel
 from shortbook.models.communities import describe_communities, find_communities
+from shortbook.models.covering import covering_forecast
 from shortbook.models.logistic import fit_probability, prediction_quality
 from shortbook.models.name_matching import matching_quality, score_name_pairs
 from shortbook.models.styles import holder_styles
@@ -38,7 +39,8 @@ def test_name_scores_ignore_the_order_of_names_and_later_labels(spark, awkward_d
     )
     scored = models.holder_match_model(spark, awkward_dir)
     assert_same_rows(score_name_pairs(altered, HOLDOUT_START).select(*scored.columns), scored)
-    assert scored.where(F.col("score").between(0, 1)).count() == altered.where(F.col("queued_on") >= HOLDOUT_START).count()
+    later = altered.where(F.col("queued_on") >= HOLDOUT_START)
+    assert scored.where(F.col("score").between(0, 1)).count() == later.count()
 
 
 @pytest.mark.parametrize(("rows", "expected"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
@@ -48,14 +50,15 @@ def test_examples_of_one_kind_give_a_constant(spark, rows, expected):
 
 
 def test_covering_forecast_has_skill_on_the_held_out_period(spark, medium_dir):
-    assert prediction_quality(models.covering_forecast(spark, medium_dir), "probability", "next_covering")["roc_auc"] > 0.7
+    forecast = models.covering_forecast(spark, medium_dir)
+    assert prediction_quality(forecast, "probability", "next_covering")["roc_auc"] > 0.7
 
 
 def test_covering_forecast_does_not_look_ahead(spark, awkward_dir, definitions):
     observations = spark.createDataFrame(definitions(awkward_dir).table("position_changes"))
     until_october = F.col("date") < date(2013, 10, 1)
     forecast = models.covering_forecast(spark, awkward_dir)
-    earlier = models.covering.covering_forecast(observations.where(until_october), HOLDOUT_START)
+    earlier = covering_forecast(observations.where(until_october), HOLDOUT_START)
     assert_same_rows(earlier.drop("next_covering"), forecast.where(until_october).drop("next_covering"))
 
     outcomes = definitions(awkward_dir).query(
@@ -142,7 +145,8 @@ def test_candidates_equal_scoring_every_security_for_every_holder(spark, sectors
         }
         best = sorted((-score, isin) for isin, score in scores.items())[:10]
         expected += [(holder, place, isin, -score) for place, (score, isin) in enumerate(best, 1)]
-    assert_same_rows(CandidateModel(history).by_community(), frame(spark, "holder string, place int, isin string, score double", expected))
+    columns = "holder string, place int, isin string, score double"
+    assert_same_rows(CandidateModel(history).by_community(), frame(spark, columns, expected))
 
 
 def test_candidates_beat_popularity_on_the_held_out_period(spark, medium_dir, definitions, caplog):
@@ -154,7 +158,8 @@ def test_candidates_beat_popularity_on_the_held_out_period(spark, medium_dir, de
             later.add((row["holder"], row["isin"]))
     holders_of = Counter(isin for isins in history.values() for isin in isins)
     popular = sorted(holders_of, key=lambda isin: (-holders_of[isin], isin))
-    baseline = {(holder, isin) for holder, held in history.items() for isin in [i for i in popular if i not in held][:10]}
+    unheld = {holder: [isin for isin in popular if isin not in held] for holder, held in history.items()}
+    baseline = {(holder, isin) for holder, isins in unheld.items() for isin in isins[:10]}
 
     with caplog.at_level("INFO", "shortbook"):
         found = {(row.holder, row.isin) for row in models.next_short_candidates(spark, medium_dir).collect()}

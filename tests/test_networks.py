@@ -40,7 +40,8 @@ def are_linked(one, other):
 def test_components_of_a_long_chain_a_hub_and_loners(spark, as_if_large):
     nodes = random.Random(1).sample(range(700), 700)
     links = list(zip(nodes[:399], nodes[1:400], strict=True)) + [(node, nodes[400]) for node in nodes[400:650]] * 2
-    found = connected_components(frame(spark, "id int", [(n,) for n in nodes]), "id", frame(spark, "a int, b int", links))
+    ids = frame(spark, "id int", [(node,) for node in nodes])
+    found = connected_components(ids, "id", frame(spark, "a int, b int", links))
     assert sorted(found.collect()) == sorted((node, min(group)) for node, group in groups_of(nodes, links).items())
 
 
@@ -51,7 +52,8 @@ def test_name_clusters_follow_every_kind_of_single_edit(spark):
     names |= {"ABC", "a.b.c", "ABD", "...", "Капитал Фонд", "Кпаитал Фонд", "qrstuvwxyz", "rstuvwxyzq", "qtsruvwxyz"}
     groups = groups_of(names, [pair for pair in combinations(names, 2) if are_linked(*map(key_of, pair))])
     found = holder_name_clusters(frame(spark, "holder string", [(name,) for name in names]))
-    assert sorted(found.collect()) == sorted((name, key_of(name), min(group), len(group)) for name, group in groups.items())
+    expected = [(name, key_of(name), min(group), len(group)) for name, group in groups.items()]
+    assert sorted(found.collect()) == sorted(expected)
 
 
 def test_security_families(spark, awkward_dir, definitions):

@@ -56,7 +56,8 @@ def test_worked_example_panel(worked_example):
 
 def test_worked_example_statistics_leave_out_the_close_to_zero(worked_example):
     expected = [(1, 1, 0, 1), (2, 1, 0, 2), (2, 1, 0, 0), (2, 1, 0, 0), (2, 2, 1, 1), (2, 2, 0, 0), (2, 2, 0, 0)]
-    assert sorted(daily_stats(worked_example.spans).collect()) == [(january(n), *row) for n, row in enumerate(expected, 2)]
+    statistics = sorted(daily_stats(worked_example.spans).collect())
+    assert statistics == [(january(day), *row) for day, row in enumerate(expected, 2)]
 
 
 def test_rounding_noise_sets_no_flag_and_opens_no_position(spark):
@@ -84,11 +85,11 @@ def panel_day_by_day(tenths, end):
 
 
 some_day = st.sampled_from([january(day) for day in (1, 2, 31, 32, 41, 42, 43, 60, 106, 107, 130, 131)])
-some_records = st.lists(st.tuples(st.sampled_from("AB"), st.sampled_from("XY"), some_day, st.integers(-1, 3)), min_size=9)
+some_record = st.tuples(st.sampled_from("AB"), st.sampled_from("XY"), some_day, st.integers(-1, 3))
 
 
 @settings(max_examples=6, deadline=None)
-@given(some_records, some_day)
+@given(st.lists(some_record, min_size=9), some_day)
 def test_panel_and_statistics_equal_a_day_by_day_walk_however_the_load_is_split(spark, tenths, mark):
     end = january(130)
     expected = panel_day_by_day(tenths, end)

@@ -8,7 +8,13 @@ from shortbook.period import Period
 from tests.comparing import assert_same_rows
 from tests.made_up import NAN, bar, frame
 
-BARS = [("AAA", 2, 10.0, 9.5), ("AAA", 4, 99.0, 99.0), ("AAA", 7, 11.0, 10.5), ("BBB", 6, 20.0, 19.0), ("BBB", 7, 21.0, NAN)]
+BARS = [
+    ("AAA", 2, 10.0, 9.5),
+    ("AAA", 4, 99.0, 99.0),
+    ("AAA", 7, 11.0, 10.5),
+    ("BBB", 6, 20.0, 19.0),
+    ("BBB", 7, 21.0, NAN),
+]
 
 
 def january(day: int) -> date:

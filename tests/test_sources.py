@@ -19,9 +19,9 @@ def test_downloads_read_as_with_the_standard_library(spark, awkward_dir, tmp_pat
     archive = read_feed(spark, awkward_dir, "disclosure_files")
     rows, refused = Counter(), Counter()
     for file in archive.dropna().collect():
-        records = [tuple(record) for record in csv.reader(io.StringIO(file.csv_text.lstrip("﻿"), newline="")) if record]
-        if records and records[0] != HEADER:
-            refused[file.file_id, "header"] += 1
+        records = [tuple(record) for record in csv.reader(io.StringIO(file.csv_text.lstrip("\ufeff"), newline="")) if record]
+        if records[:1] != [HEADER]:
+            refused[file.file_id, "header" if records else "empty"] += 1
             continue
         rows.update((file.file_id, *(field or None for field in record)) for record in records[1:] if len(record) == 5)
         refused.update((file.file_id, "field_count") for record in records[1:] if len(record) != 5)
@@ -30,11 +30,11 @@ def test_downloads_read_as_with_the_standard_library(spark, awkward_dir, tmp_pat
     downloads = scan_disclosures(spark, str(tmp_path))
     assert Counter(map(tuple, downloads.rows.collect())) == rows
     assert Counter(map(tuple, downloads.refused.select("file_id", "reason").collect())) == refused
-    assert {reason for _, reason in refused} == {"header", "field_count"}
+    assert {reason for _, reason in refused} == {"empty", "header", "field_count"}
 
 
 def test_plainly_named_files_keep_their_fields_unchanged(spark, tmp_path):
-    (tmp_path / "one.csv").write_bytes(f'﻿\r\n{HEADER_LINE}\n"a\r\nb"," ""c"", d",#e\\,"",\r\n\r\n,,,,'.encode())
+    (tmp_path / "one.csv").write_bytes(f'\ufeff\r\n{HEADER_LINE}\n"a\r\nb"," ""c"", d",#e\\,"",\r\n\r\n,,,,'.encode())
     (tmp_path / "two.csv").write_bytes(f"1,2,3,4,5\n{HEADER_LINE}\n1,2,3,4,5".encode())
     downloads = scan_disclosures(spark, str(tmp_path))
     assert {row[1:] for row in downloads.rows.collect()} == {("a\r\nb", ' "c", d', "#e\\", None, None), (None,) * 5}

@@ -29,7 +29,8 @@ def test_new_tables_are_empty_and_typed_and_creating_them_again_keeps_rows(spark
     for layout in BASE_TABLES:
         stored = spark.read.parquet(warehouse[layout].path).select(*layout.schema.names)
         assert stored.isEmpty()
-        assert stored.schema.simpleString() == warehouse[layout].read().schema.simpleString() == layout.schema.simpleString()
+        assert stored.dtypes == warehouse[layout].read().dtypes
+        assert stored.schema.simpleString() == layout.schema.simpleString()
     warehouse[POSITIONS].append(panel(spark, (OLD, "A", 1.0)))
     warehouse.create_tables()
     assert contents(warehouse[POSITIONS].read()) == [(OLD, "A", 1.0)]
@@ -46,7 +47,8 @@ def test_append_goes_by_column_name_and_refuses_other_schemas(spark, warehouse):
 
 def test_a_label_is_written_once_and_a_failed_write_leaves_no_rows(spark, warehouse):
     table, rows = warehouse[POSITIONS], panel(spark, (OLD, "A", 1.0), (NEW, "B", 2.0))
-    failing = rows.repartition(2).withColumn("position", F.when(F.col("holder") == "A", 1.0).otherwise(F.raise_error("x")))
+    fails_for_one_holder = F.when(F.col("holder") == "A", 1.0).otherwise(F.raise_error("power cut"))
+    failing = rows.repartition(2).withColumn("position", fails_for_one_holder)
     with pytest.raises(PySparkException):
         table.append(failing, "run")
     assert table.read().isEmpty()
