@@ -75,11 +75,15 @@ def _update(options: Namespace) -> None:
 
 
 def _revise(options: Namespace) -> None:
-    """Retry the securities without a ticker, and bring revised bars into the stored prices."""
+    """Up to the mark: retry the securities without a ticker, and bring revised bars into the stored prices."""
     feeds, warehouse = _feeds(options), _warehouse(options)
+    mark = warehouse.mark()
+    if mark is None:
+        raise SystemExit(f"{warehouse.root} is not loaded yet")
     with scratch_scope(warehouse.spark):
-        print("issuers changed:", merges.refresh_issuers(feeds, warehouse, options.end).count())
-        print("prices changed:", merges.merge_price_revisions(feeds, warehouse, options.end).count())
+        print("issuers changed:", merges.refresh_issuers(feeds, warehouse, mark).count())
+        print("prices changed:", merges.merge_price_revisions(feeds, warehouse, mark).count())
+        merges.backfill_prices(feeds, warehouse)
 
 
 def _watch(options: Namespace) -> None:
@@ -133,7 +137,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "setup": (_setup, ("warehouse", "--take-over")),
     "load": (_load, ("data", "warehouse", "end", "--downloads", "--strict", "--no-prefix-rule")),
     "update": (_update, ("data", "warehouse", "end", "--downloads", "--strict")),
-    "revise": (_revise, ("data", "warehouse", "end")),
+    "revise": (_revise, ("data", "warehouse")),
     "watch": (_watch, ("inbox", "warehouse", "end")),
     "compact": (_compact, ("warehouse",)),
     "summary": (_summary, ("warehouse",)),

@@ -1,7 +1,7 @@
 """How every table follows from the feeds and from what is already stored.
 
-A `Load` only describes rows. Each of its properties is built when first asked for, so a report can
-take one of them without paying for the rest; `shortbook.plans.loads` stores them all.
+A `Load` changes no stored table. Each of its properties is built when first asked for, so a report
+can take one of them without paying for the rest; `shortbook.plans.loads` stores them all.
 """
 
 from abc import ABC, abstractmethod
@@ -38,7 +38,7 @@ from shortbook.period import Period
 from shortbook.plans.inputs import Feeds
 from shortbook.scratch import materialize
 from shortbook.session import built_once
-from shortbook.warehouse.layouts import HOLDERS, ISSUERS, POSITIONS, RECORDS, STOCKS, Layout
+from shortbook.warehouse.layouts import HOLDERS, ISSUERS, MARKETS, POSITIONS, RECORDS, STOCKS, Layout
 from shortbook.warehouse.table import no_rows
 
 RECORD_ORDER = ("date", "holder", "isin", "issuer", "position")
@@ -71,6 +71,7 @@ class Load(ABC):
         self._given_mark = mark
 
     def stored(self, layout: Layout) -> DataFrame:
+        """A table as it was before this load."""
         return self._stored[layout] if layout in self._stored else no_rows(self.feeds.spark, layout)
 
     def _mark_of(self, layout: Layout) -> date | None:
@@ -106,6 +107,7 @@ class Load(ABC):
 
     @built_once
     def spellings(self) -> DataFrame:
+        """The window's raw holder spellings with their numbers of rows."""
         return materialize(raw_spellings(self.parsed), "spellings")
 
     @property
@@ -120,6 +122,7 @@ class Load(ABC):
 
     @built_once
     def corrections(self) -> DataFrame:
+        """The log of repaired positions and renamed spellings."""
         return correction_audit(self.parsed, self.renames)
 
     @built_once
@@ -139,10 +142,12 @@ class Load(ABC):
 
     @built_once
     def new_records(self) -> DataFrame:
+        """The records that are not stored yet, with their ids."""
         return number_records(self.records, self.pending_records, self._last_id_of(RECORDS))
 
     @built_once
     def new_holders(self) -> DataFrame:
+        """The holders that are not registered yet, with their ids."""
         return number_holders(self.names, self.stored(HOLDERS), self._last_id_of(HOLDERS))
 
     def spans_of(self, records: DataFrame) -> DataFrame:
@@ -152,6 +157,7 @@ class Load(ABC):
 
     @built_once
     def spans(self) -> DataFrame:
+        """The window's part of the position panel, as spans."""
         return self.spans_of(self.records)
 
     @built_once
@@ -172,6 +178,7 @@ class Load(ABC):
 
     @built_once
     def new_issuers(self) -> DataFrame:
+        """The new securities with their ids, and with their tickers only if there are prices."""
         issuers = invalidate_tickers(self.lookups, self.bars)
         return number_rows(issuers, ["isin"], "id_issuer", self._last_id_of(ISSUERS))
 
@@ -180,6 +187,11 @@ class Load(ABC):
         """The index's bars over the whole history. Their dates are the trading calendar."""
         return scan_market_index(self.feeds.read("index_bars"), self.history)
 
+    @built_once
+    def new_markets(self) -> DataFrame:
+        """The index's bars of the window that are not stored yet."""
+        return after_mark(self.markets, self.mark).join(self.stored(MARKETS), list(BAR_KEY), "left_anti")
+
     @built_once
     def prices(self) -> DataFrame:
         """The current bars of the new securities' tickers."""

@@ -1,12 +1,14 @@
 """The warehouse's life cycle: set it up, load the whole history once, then update it.
 
-A load can be stopped anywhere and simply run again. Each table only receives rows whose natural
-keys it lacks, and the tables are written in an order in which none runs ahead of what it needs.
+A load can be stopped anywhere, and the next one finishes it before going on. Each table only
+receives rows whose natural keys it lacks, and the tables are written in an order in which none
+runs ahead of what it needs.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from shortbook.operators.numbering import stamp_rows
 from shortbook.operators.positions import PANEL_COLUMNS, SERIES, expand_calendar
 from shortbook.operators.prices import BAR_KEY
 from shortbook.operators.statistics import daily_stats
+from shortbook.period import Period
 from shortbook.plans.derivation import FirstLoad, Load, Update
 from shortbook.plans.inputs import EXPORTED_TABLES, Feeds, exported_table
 from shortbook.plans.quarantine import log_cleaning, require_none_rejected, storable_bars, unstorable_bars
@@ -29,6 +32,7 @@ from shortbook.warehouse.layouts import (
     BASE_TABLES,
     HOLDERS,
     ISSUERS,
+    LOAD_RUNS,
     MARKETS,
     POSITIONS,
     RECORDS,
@@ -39,18 +43,33 @@ from shortbook.warehouse.layouts import (
     Layout,
 )
 from shortbook.warehouse.store import Warehouse
+from shortbook.warehouse.table import one_row
 
 # Holders precede the records that name them. Prices precede their issuers, because only an unknown
 # issuer gets its history. Positions come last: their latest day is the mark where the next run starts.
 WRITE_ORDER = ((HOLDERS, MARKETS), (RECORDS, STOCKS), (ISSUERS,), (POSITIONS,))
 
-AfterWrite = Callable[[Layout], None]
+AfterWrite = Callable[[Sequence[Layout]], None]
 
 
 class AlreadyLoaded(ValueError):
     """A first load was asked to add days to a warehouse that has finished one."""
 
 
+class _Run(NamedTuple):
+    """What a load sets out to do. It is noted in `load_runs` before the first row is stored."""
+
+    end: date
+    is_first: bool = False
+    prefix_rule: bool = False
+
+    def plan(self, feeds: Feeds, warehouse: Warehouse) -> Load:
+        stored = stored_tables(warehouse)
+        if self.is_first:
+            return FirstLoad(feeds, self.end, stored, self.prefix_rule)
+        return Update(feeds, self.end, stored)
+
+
 def set_up(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     """Open the warehouse in a folder, creating whichever of its six base tables are missing."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -76,13 +95,13 @@ def initial_load(
     """Build all seven tables from the start of the history through `end`.
 
     Rows that cannot be stored are quarantined with a reason; a `strict` run fails instead, before
-    it has written anything. `after_write` is told of each base table once it is stored.
+    it has written anything. `after_write` is called with each group of base tables once it is stored.
     """
     warehouse = set_up(feeds.spark, warehouse_dir)
-    load = FirstLoad(feeds, end, stored_tables(warehouse), prefix_rule)
-    if load.mark and load.mark < end:
-        raise AlreadyLoaded(f"{warehouse_dir} is already loaded through {load.mark}; update it instead")
-    return _run(load, warehouse, strict, after_write)
+    mark = warehouse.mark()
+    if mark and mark < end:
+        raise AlreadyLoaded(f"{warehouse_dir} is already loaded through {mark}; update it instead")
+    return _load(_Run(end, is_first=True, prefix_rule=prefix_rule), feeds, warehouse, strict, after_write)
 
 
 def incremental_load(
@@ -94,7 +113,7 @@ def incremental_load(
     `end` is not after the mark, only the statistics are rebuilt.
     """
     warehouse = set_up(feeds.spark, warehouse_dir)
-    return _run(Update(feeds, end, stored_tables(warehouse)), warehouse, strict, after_write)
+    return _load(_Run(end), feeds, warehouse, strict, after_write)
 
 
 def rebuild_statistics(warehouse: Warehouse) -> None:
@@ -108,65 +127,70 @@ def stored_tables(warehouse: Warehouse) -> dict[Layout, DataFrame]:
     return {**tables, POSITIONS: warehouse[POSITIONS].read_last_year()}
 
 
-def _run(load: Load, warehouse: Warehouse, strict: bool, after_write: AfterWrite | None) -> Warehouse:
-    if not load.window.is_empty:
-        with scratch_scope(warehouse.spark):
-            _append_all(load, warehouse, strict, after_write)
+def _load(run: _Run, feeds: Feeds, warehouse: Warehouse, strict: bool, after_write: AfterWrite | None) -> Warehouse:
+    """Finish a stopped run as it was begun, since some tables already reach its end; then load what is left."""
+    mark = warehouse.mark()
+    noted = warehouse[LOAD_RUNS].read().select(*_Run._fields).orderBy(F.desc("end")).first()
+    has_stopped = noted is not None and (mark is None or mark < noted.end)
+    steps = [_Run(*noted), _Run(run.end)] if has_stopped else [run]
+    for step in steps:
+        if not Period.until(step.end).after(mark).is_empty:
+            with scratch_scope(warehouse.spark):
+                _append_all(step, feeds, warehouse, strict, after_write)
+            mark = step.end
     rebuild_statistics(warehouse)
     return warehouse
 
 
-def _append_all(load: Load, warehouse: Warehouse, strict: bool, after_write: AfterWrite | None) -> None:
-    spark, run_time = warehouse.spark, datetime.now()
-    from_disclosures, bars = concurrently(spark, partial(_disclosure_tables, load, run_time), partial(_new_bars, load))
+def _append_all(run: _Run, feeds: Feeds, warehouse: Warehouse, strict: bool, after_write: AfterWrite | None) -> None:
+    spark, load, run_time = warehouse.spark, run.plan(feeds, warehouse), datetime.now()
+    positions, holders, issuers, stocks, markets = concurrently(
+        spark,
+        lambda: _new_positions(load),
+        lambda: load.new_holders,
+        lambda: load.new_issuers,
+        lambda: _not_yet_quarantined(load.extended_stocks.unionByName(load.backfilled_stocks), STOCKS, load),
+        lambda: _not_yet_quarantined(load.new_markets, MARKETS, load),
+    )
     additions = {
-        **from_disclosures,
-        ISSUERS: stamp_rows(load.new_issuers, run_time),
-        **{layout: storable_bars(rows) for layout, rows in bars.items()},
+        RECORDS: stamp_rows(load.new_records, run_time),
+        HOLDERS: stamp_rows(holders, run_time),
+        POSITIONS: positions,
+        ISSUERS: stamp_rows(issuers, run_time),
+        STOCKS: storable_bars(stocks),
+        MARKETS: storable_bars(markets),
     }
-    refused = {**load.feeds.refused, REJECTED_BARS: unstorable_bars(bars)}
-
+    refused = {**feeds.refused, REJECTED_BARS: unstorable_bars({STOCKS: stocks, MARKETS: markets})}
     if strict:
         require_none_rejected({REJECTED_DISCLOSURES: load.rejected, **refused})
     require_valid(additions)
 
-    _write_logs(load, warehouse, refused)
-    for step in WRITE_ORDER:
-        concurrently(spark, *(partial(warehouse[layout].append, additions[layout]) for layout in step))
-        for layout in step if after_write else ():
-            after_write(layout)
+    note = one_row(spark, **run._asdict())
+    _write_logs(load, warehouse, {**refused, LOAD_RUNS: stamp_rows(note, run_time)})
+    for layouts in WRITE_ORDER:
+        concurrently(spark, *(partial(warehouse[layout].append, additions[layout]) for layout in layouts))
+        if after_write:
+            after_write(layouts)
 
 
-def _disclosure_tables(load: Load, run_time: datetime) -> dict[Layout, DataFrame]:
-    """The new records, holders and panel days. The spans are spread out again, as few bytes of them make many rows."""
+def _new_positions(load: Load) -> DataFrame:
+    """The new panel days. They are checked and written from their spans, which are spread out to be expanded."""
     records = load.pending_records.union(load.new_records.select(*RECORD_COLUMNS))
-    spans, holders = concurrently(
-        load.feeds.spark,
-        lambda: materialize(load.spans_of(records).select(*PANEL_COLUMNS, "valid_to"), "spans"),
-        lambda: load.new_holders,
-    )
-    return {
-        RECORDS: stamp_rows(load.new_records, run_time),
-        HOLDERS: stamp_rows(holders, run_time),
-        POSITIONS: expand_calendar(spans.repartition(task_count(spans), *SERIES)),
-    }
-
+    spans = materialize(load.spans_of(records).select(*PANEL_COLUMNS, "valid_to"), "spans")
+    return expand_calendar(spans.repartition(task_count(spans), *SERIES))
 
-def _new_bars(load: Load) -> dict[Layout, DataFrame]:
-    """The rows for both price tables, less those that a stopped run already stored or quarantined."""
-    quarantined = after_mark(load.stored(REJECTED_BARS), load.mark)
 
-    def unsettled(layout: Layout, rows: DataFrame) -> DataFrame:
-        settled = quarantined.where(F.col("table_name") == layout.name)
-        return materialize(rows.join(settled, list(BAR_KEY), "left_anti"), layout.name)
+def _not_yet_quarantined(bars: DataFrame, layout: Layout, load: Load) -> DataFrame:
+    """The rows for a price table, less those that a stopped run has already set aside."""
+    set_aside = after_mark(load.stored(REJECTED_BARS), load.mark).where(F.col("table_name") == layout.name)
+    return materialize(bars.join(set_aside, list(BAR_KEY), "left_anti"), layout.name)
 
-    markets = after_mark(load.markets, load.mark).join(load.stored(MARKETS), list(BAR_KEY), "left_anti")
-    stocks = load.extended_stocks.unionByName(load.backfilled_stocks)
-    return {MARKETS: unsettled(MARKETS, markets), STOCKS: unsettled(STOCKS, stocks)}
 
-
-def _write_logs(load: Load, warehouse: Warehouse, refused: dict[Layout, DataFrame]) -> None:
-    run = load.window.label
-    logs = (partial(warehouse.log, layout, rows, run) for layout, rows in refused.items())
-    concurrently(warehouse.spark, partial(log_cleaning, load, warehouse), *logs)
-    warehouse.report(run, {"unmapped_isins": unmapped_count(load.lookups)})
+def _write_logs(load: Load, warehouse: Warehouse, further_logs: dict[Layout, DataFrame]) -> None:
+    label = load.window.label
+    concurrently(
+        warehouse.spark,
+        lambda: log_cleaning(load, warehouse),
+        lambda: warehouse.report(label, {"unmapped_isins": unmapped_count(load.lookups)}),
+        *(partial(warehouse.log, layout, rows, label) for layout, rows in further_logs.items()),
+    )

@@ -2,7 +2,7 @@
 
 The statements in `sql/` follow the plainest reading of each rule, with dense calendars and all
 pairs, where the Spark jobs use spans and shortcuts. The tests hold the two against each other. A
-statement names the others that it builds on in a line `-- uses: ...`.
+statement names the others that it builds on in lines `-- uses: ...`.
 """
 
 import re
@@ -23,8 +23,8 @@ def statement(name: str) -> str:
 
 def build_order(name: str) -> list[str]:
     """The statements that `name` needs, each after those that it uses, and finally `name` itself."""
-    uses = re.search(r"^-- uses: (.+)$", statement(name), re.MULTILINE)
-    needed = [step for used in (uses[1].split(", ") if uses else ()) for step in build_order(used)]
+    lines = re.findall(r"^-- uses: (.+)$", statement(name), re.MULTILINE)
+    needed = [step for line in lines for used in line.split(", ") for step in build_order(used)]
     return list(dict.fromkeys([*needed, name]))
 
 

@@ -1,5 +1,6 @@
 -- The summary of the warehouse after an update.
--- uses: stored_prices, price_panel_update, backfill_new_issuers, market_index_load, clean_update, new_holders, updated_positions, new_issuers, daily_stats_refresh, table_names
+-- uses: stored_prices, price_panel_update, backfill_new_issuers, market_index_load, clean_update
+-- uses: new_holders, updated_positions, new_issuers, daily_stats_refresh, table_names
 WITH stocks AS (
     FROM stored_prices UNION ALL FROM price_panel_update UNION ALL FROM backfill_new_issuers
 ), markets AS (

@@ -1,5 +1,6 @@
 -- The summary of the warehouse after a first load.
--- uses: record_arrivals, holder_registry, position_panel, issuer_dimension, price_panel, market_index_load, daily_stats, table_names
+-- uses: record_arrivals, holder_registry, position_panel, issuer_dimension, price_panel
+-- uses: market_index_load, daily_stats, table_names
 WITH stored(table_name, is_row, date, value) AS (
     SELECT 'records', 1, date, position FROM record_arrivals
     UNION ALL SELECT 'holders', 1, NULL, NULL FROM holder_registry

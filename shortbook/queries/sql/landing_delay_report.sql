@@ -2,7 +2,8 @@
 -- uses: record_arrivals
 WITH months AS (
     SELECT date_trunc('month', date)::DATE AS month, count(*) AS record_count,
-        count(*) FILTER (arrived_on > last_day(date)) AS missed_count, list_sort(list((arrived_on - date)::INT)) AS delays
+        count(*) FILTER (arrived_on > last_day(date)) AS missed_count,
+        list_sort(list((arrived_on - date)::INT)) AS delays
     FROM record_arrivals
     GROUP BY month
 )

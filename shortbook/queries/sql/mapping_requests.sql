@@ -5,7 +5,8 @@ WITH batches AS (
     FROM (SELECT DISTINCT isin FROM period_disclosures)
 )
 SELECT batch_id, count(*)::INT AS job_count,
-    to_json(list({idType: 'ID_ISIN', idValue: isin, exchCode: 'GY', securityType: 'Common Stock'} ORDER BY isin))::VARCHAR
-        AS request
+    to_json(
+        list({idType: 'ID_ISIN', idValue: isin, exchCode: 'GY', securityType: 'Common Stock'} ORDER BY isin)
+    )::VARCHAR AS request
 FROM batches
 GROUP BY batch_id

@@ -1,7 +1,8 @@
 -- The ten most shorted securities of each month.
 -- uses: short_interest_daily, issuer_dimension
 WITH means AS (
-    SELECT date_trunc('month', date)::DATE AS month, isin, fsum(short_interest) / day(last_day(max(date))) AS mean_interest
+    SELECT date_trunc('month', date)::DATE AS month, isin,
+        fsum(short_interest) / day(last_day(max(date))) AS mean_interest
     FROM short_interest_daily
     GROUP BY month, isin
 )

@@ -18,4 +18,6 @@ WITH new_days AS (
 SELECT date, high, low, open, close, volume,
     coalesce(last_value(adj_close IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY date), stored_close) AS adj_close,
     ticker
-FROM starts JOIN new_days ON date >= first_date LEFT JOIN new_bars USING (ticker, date) LEFT JOIN snapshot USING (ticker)
+FROM starts JOIN new_days ON date >= first_date
+LEFT JOIN new_bars USING (ticker, date)
+LEFT JOIN snapshot USING (ticker)

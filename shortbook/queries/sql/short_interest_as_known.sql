@@ -8,7 +8,10 @@ WITH month_ends AS (
     GROUP BY as_of, holder, isin, date
     QUALIFY date = max(date) OVER (PARTITION BY as_of, holder, isin)
 ), known AS (
-    SELECT as_of, isin, fsum(known) AS interest, count(*) AS holders FROM known_positions WHERE known >= 1e-9 GROUP BY ALL
+    SELECT as_of, isin, fsum(known) AS interest, count(*) AS holders
+    FROM known_positions
+    WHERE known >= 1e-9
+    GROUP BY ALL
 ), final AS (
     SELECT date AS as_of, isin, short_interest FROM short_interest_daily WHERE date = last_day(date)
 )

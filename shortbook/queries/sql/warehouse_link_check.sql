@@ -10,7 +10,8 @@ WITH links(rule, value, is_broken) AS (
     UNION ALL
     SELECT 'issuer_twice', isin, count(*) OVER (PARTITION BY isin) > 1 FROM stored_issuers
     UNION ALL
-    SELECT 'holder_twice', regexp_replace(lower(org_name), '[,. ]', '', 'g') AS key, count(*) OVER (PARTITION BY key) > 1
+    SELECT 'holder_twice', regexp_replace(lower(org_name), '[,. ]', '', 'g') AS key,
+        count(*) OVER (PARTITION BY key) > 1
     FROM stored_holders
 ), rules(rule) AS (
     SELECT unnest(['position_holder', 'position_isin', 'issuer_ticker', 'stock_ticker', 'issuer_twice', 'holder_twice'])

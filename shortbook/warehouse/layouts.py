@@ -90,6 +90,9 @@ CORRECTIONS = Layout(
     "rule string not null, old_name string, new_name string, old_position double, new_position double, "
     "isin string, date date",
 )
+LOAD_RUNS = Layout(
+    "load_runs", f"end date not null, is_first boolean not null, prefix_rule boolean not null, {_UPDATE_TIME}"
+)
 RUN_MEASURES = Layout("run_measures", "run string not null, measure string not null, value double")
 
 LOG_TABLES = (
@@ -99,5 +102,6 @@ LOG_TABLES = (
     REJECTED_CALLS,
     REJECTED_BARS,
     CORRECTIONS,
+    LOAD_RUNS,
     RUN_MEASURES,
 )

@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortbook.operators.joins import union_all
+from shortbook.operators.marks import high_water_mark
 from shortbook.session import concurrently
-from shortbook.warehouse.layouts import ALL_TABLES, BASE_TABLES, LOG_TABLES, RUN_MEASURES, Layout
-from shortbook.warehouse.table import Table
+from shortbook.warehouse.layouts import ALL_TABLES, BASE_TABLES, LOG_TABLES, POSITIONS, RUN_MEASURES, Layout
+from shortbook.warehouse.table import Table, one_row
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +33,10 @@ class Warehouse:
         """Create the base tables that are missing. Existing ones keep their rows."""
         concurrently(self.spark, *(self[layout].create for layout in BASE_TABLES))
 
+    def mark(self) -> date | None:
+        """The position panel's last day, through which the warehouse counts as loaded."""
+        return high_water_mark(self[POSITIONS].read_last_year())
+
     def log(self, layout: Layout, rows: DataFrame, run: str) -> None:
         """Append to a log table once per `run`. Spare columns are left out, and absent optional ones are null."""
         absent = {
@@ -43,8 +49,7 @@ class Warehouse:
     def report(self, run: str, measures: Mapping[str, float | None]) -> None:
         """Record a run's counts or scores in `run_measures`, and in the Python log."""
         logger.info("%s: %s", run, dict(measures))
-        values = [F.lit(value).cast("double").alias(name) for name, value in measures.items()]
-        row = self.spark.range(1, numPartitions=1).select(F.lit(run).alias("run"), *values)
+        row = one_row(self.spark, run=run, **{name: F.lit(value).cast("double") for name, value in measures.items()})
         self.log(RUN_MEASURES, row.unpivot("run", None, "measure", "value"), "-".join((run, *measures)))
 
     def register_views(self) -> None:

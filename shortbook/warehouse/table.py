@@ -40,6 +40,11 @@ def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.createDataFrame([], layout.schema).limit(0)
 
 
+def one_row(spark: SparkSession, **values) -> DataFrame:
+    """A frame with one row of the given constants."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 class Table:
     """One table of a warehouse.
 

@@ -15,6 +15,7 @@ from tests.made_up import awkward_feeds, write_feeds
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         # The jobs here are too short to repay the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

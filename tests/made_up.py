@@ -182,7 +182,7 @@ def awkward_feeds(seed: int) -> dict[str, list[tuple]]:
     downloads += [downloads[0], None, "", "<html>\n<body>Bitte erneut suchen, danke.</body>", ",".join(HEADER)]
     weekdays = [day for day in days(date(2011, 12, 1), date(2013, 12, 30)) if day.weekday() < 5 and day.day != 25]
     stored_names = ("ALPHA CAPITAL LP", FIRMS[0], FIRMS[0], "Muller Strasse GmbH", "Gone Ltd.")
-    stored_tickers = ((0, "T0"), (1, None), (1, "T1"), (2, None), (3, "SHARED"), (5, None), (10, "OLD"))
+    stored_tickers = ((0, "T0"), (1, None), (1, "T1"), (2, None), (3, "SHARED"), (5, None), (9, None), (10, "OLD"))
     stamp = datetime(2012, 4, 1, 12)
     return {
         "disclosures": disclosures,

@@ -19,7 +19,8 @@ def test_downloads_read_as_with_the_standard_library(spark, awkward_dir, tmp_pat
     archive = read_feed(spark, awkward_dir, "disclosure_files")
     rows, refused = Counter(), Counter()
     for file in archive.dropna().collect():
-        records = [tuple(record) for record in csv.reader(io.StringIO(file.csv_text.lstrip("\ufeff"), newline="")) if record]
+        text = io.StringIO(file.csv_text.removeprefix("\ufeff"), newline="")
+        records = [tuple(record) for record in csv.reader(text) if record]
         if records[:1] != [HEADER]:
             refused[file.file_id, "header" if records else "empty"] += 1
             continue
