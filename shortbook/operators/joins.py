@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shortbook import files
 from shortbook.scratch import materialize
 
+BROADCAST_ROWS = 500_000
 SALTS = 32
 TILE_SIZE = 256
 
@@ -34,6 +35,16 @@ def _is_small(table: DataFrame) -> bool:
     return all(total <= limit for total in accumulate(files.file_size(spark, uri) for uri in table.inputFiles()))
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """A stored table for a join, broadcast only if it also has few rows. A daily panel packs many into one byte."""
+    return F.broadcast(table) if _is_small(table) and table.count() <= BROADCAST_ROWS else table.hint("merge")
+
+
+def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is not in `stored`, a table of facts that is never broadcast however well it compresses."""
+    return rows.join(stored.select(*key).hint("merge"), list(key), "left_anti").select(*rows.columns)
+
+
 def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join `facts`, in which one `key` may dominate, to a stored `table` with one row per key and far fewer rows.
 

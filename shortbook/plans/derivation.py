@@ -21,12 +21,11 @@ from shortbook.operators.holders import (
     unknown_holders,
 )
 from shortbook.operators.issuers import invalidate_tickers, listed_tickers, lookup_tickers, new_isins
-from shortbook.operators.joins import union_all
+from shortbook.operators.joins import not_stored, union_all
 from shortbook.operators.marks import after_mark, high_water_mark, last_id, latest_snapshot
 from shortbook.operators.numbering import number_rows
 from shortbook.operators.positions import continued_spans, same_day_mean
 from shortbook.operators.prices import (
-    BAR_COLUMNS,
     BAR_KEY,
     home_bars,
     price_panel,
@@ -48,7 +47,7 @@ StoredTables = Mapping[Layout, DataFrame]
 
 def number_records(records: DataFrame, stored: DataFrame, last: int) -> DataFrame:
     """The records that `stored` lacks, with ids that go on from `last` in a reproducible order."""
-    return number_rows(records.join(stored, list(RECORD_COLUMNS), "left_anti"), RECORD_ORDER, "id_record", last)
+    return number_rows(not_stored(records, stored, RECORD_COLUMNS), RECORD_ORDER, "id_record", last)
 
 
 def number_holders(names: DataFrame, stored: DataFrame, last: int) -> DataFrame:
@@ -190,7 +189,7 @@ class Load(ABC):
     @built_once
     def new_markets(self) -> DataFrame:
         """The index's bars of the window that are not stored yet."""
-        return after_mark(self.markets, self.mark).join(self.stored(MARKETS), list(BAR_KEY), "left_anti")
+        return not_stored(after_mark(self.markets, self.mark), self.stored(MARKETS), BAR_KEY)
 
     @built_once
     def prices(self) -> DataFrame:
@@ -219,7 +218,7 @@ class Load(ABC):
         """`price_history` without the days that a ticker already has through another security."""
         keys = self.stored(STOCKS).select(*BAR_KEY).union(self.extended_stocks.select(*BAR_KEY))
         shared = keys.join(self.lookups, "ticker", "left_semi")
-        return self.price_history.join(shared, list(BAR_KEY), "left_anti").select(*BAR_COLUMNS)
+        return not_stored(self.price_history, shared, BAR_KEY)
 
 
 class FirstLoad(Load):

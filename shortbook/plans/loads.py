@@ -124,7 +124,7 @@ def rebuild_statistics(warehouse: Warehouse) -> None:
 def stored_tables(warehouse: Warehouse) -> dict[Layout, DataFrame]:
     """The state that a load starts from. Its own writes stay invisible to these frames."""
     tables = {layout: warehouse[layout].read() for layout in (*BASE_TABLES, REJECTED_BARS) if layout != POSITIONS}
-    return {**tables, POSITIONS: warehouse[POSITIONS].read_last_year()}
+    return {**tables, POSITIONS: warehouse[POSITIONS].read(since=warehouse.mark())}
 
 
 def _load(run: _Run, feeds: Feeds, warehouse: Warehouse, strict: bool, after_write: AfterWrite | None) -> Warehouse:

@@ -46,7 +46,7 @@ def log_cleaning(load: Load, warehouse: Warehouse, run: str | None = None) -> No
     def set_aside_late() -> None:
         if load.mark:
             warehouse.log(LATE_DISCLOSURES, load.late, run)
-            warehouse.report(run, {"late_disclosures": warehouse[LATE_DISCLOSURES].read_write(run).count()})
+            warehouse.report(run, {"late_disclosures": warehouse[LATE_DISCLOSURES].read_labelled(run).count()})
 
     concurrently(
         warehouse.spark,

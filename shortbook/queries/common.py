@@ -44,4 +44,4 @@ def copied_warehouse(spark: SparkSession, data_dir: str, *exported: Layout) -> W
 def appended(warehouse: Warehouse, layout: Layout, rows: DataFrame, run: str) -> DataFrame:
     """Append `rows` to a table, and return just them as they read back."""
     warehouse[layout].append(rows, run)
-    return warehouse[layout].read_write(run)
+    return warehouse[layout].read_labelled(run)

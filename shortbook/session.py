@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     # One holder or security can dominate a feed, so a hot join partition is always worth splitting.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Names and ISINs repeat so much that a file's size says little about the memory a broadcast of it needs.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # One open file per year spares a task from sorting the daily panel by partition before writing it.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A load compiles several hundred stages, and a stream needs the same ones again after every restart.

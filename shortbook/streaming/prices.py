@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shortbook.operators.cleaning import parse_period
 from shortbook.operators.issuers import listed_tickers
-from shortbook.operators.joins import lookup
+from shortbook.operators.joins import lookup, not_stored
 from shortbook.operators.marks import first_day
 from shortbook.operators.prices import BAR_KEY, home_bars, latest_versions, price_panel
 from shortbook.period import Period
@@ -39,7 +39,7 @@ def _store_latest_bars(table: Table, versions: DataFrame, tickers: DataFrame, la
     A version equal to the stored one is returned too, so a batch that is handed over again redoes
     whatever follows from its bars.
     """
-    stored = table.read().select(*BAR_KEY, F.col("fetched_at").alias("stored_at"))
+    stored = table.read().select(*BAR_KEY, F.col("fetched_at").alias("stored_at")).hint("merge")
     delivered = latest_versions(versions).join(tickers, "ticker", "left_semi").join(stored, list(BAR_KEY), "left")
     current = delivered.where(F.col("stored_at").isNull() | (F.col("stored_at") <= F.col("fetched_at")))
     current = materialize(current.drop("stored_at"), "bars")
@@ -83,7 +83,7 @@ def priced_filings(
     def store_filings(delivered: DataFrame, label: str) -> DataFrame:
         table = warehouse[FILINGS]
         distinct = materialize(lookup(delivered.select(*FILING_KEY).distinct(), tickers, "isin", "inner"), "filings")
-        table.append(distinct.join(table.read(first_day(distinct)), list(FILING_KEY), "left_anti"), label)
+        table.append(not_stored(distinct, table.read(first_day(distinct)), FILING_KEY), label)
         return distinct
 
     def store(batch: DataFrame, label: str) -> None:
@@ -93,10 +93,10 @@ def priced_filings(
             lambda: store_filings(batch.where(~is_bar), label),
             lambda: _store_latest_bars(warehouse[FILING_BARS], batch.where(is_bar), tickers, label),
         )
-        touched = new_filings.select(*BAR_KEY).union(new_bars.select(*BAR_KEY))
+        touched = new_filings.select(*BAR_KEY).union(new_bars.select(*BAR_KEY)).distinct()
         since = first_day(touched)
-        touched_bars = warehouse[FILING_BARS].read(since).join(touched.distinct(), list(BAR_KEY), "left_semi")
-        matches = warehouse[FILINGS].read(since).join(touched_bars, list(BAR_KEY))
+        touched_bars = warehouse[FILING_BARS].read(since).join(touched.hint("merge"), list(BAR_KEY), "left_semi")
+        matches = warehouse[FILINGS].read(since).join(touched_bars.hint("merge"), list(BAR_KEY))
         warehouse[PRICED_FILINGS].upsert(matches.select(*PRICED_FILINGS.schema.names), label)
 
     both = filings.select(*FILING_KEY).unionByName(bars, allowMissingColumns=True)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortbook.operators.joins import union_all
-from shortbook.operators.marks import high_water_mark
 from shortbook.session import concurrently
 from shortbook.warehouse.layouts import ALL_TABLES, BASE_TABLES, LOG_TABLES, POSITIONS, RUN_MEASURES, Layout
 from shortbook.warehouse.table import Table, one_row
@@ -35,7 +34,7 @@ class Warehouse:
 
     def mark(self) -> date | None:
         """The position panel's last day, through which the warehouse counts as loaded."""
-        return high_water_mark(self[POSITIONS].read_last_year())
+        return self[POSITIONS].last_day()
 
     def log(self, layout: Layout, rows: DataFrame, run: str) -> None:
         """Append to a log table once per `run`. Spare columns are left out, and absent optional ones are null."""

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortbook import files
+from shortbook.operators.joins import broadcast_if_few
+from shortbook.operators.marks import high_water_mark
 from shortbook.warehouse.layouts import Layout
 
 
@@ -107,16 +109,17 @@ class Table:
         if len(upserts) > 1:
             age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("write")))
             latest = revisions.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.join(revisions, key, "left_anti").select(*columns).union(latest.select(*columns))
+        return rows.join(broadcast_if_few(revisions), key, "left_anti").select(*columns).union(latest.select(*columns))
 
-    def read_last_year(self) -> DataFrame:
-        """The latest partition of a yearly table, which is enough to find its mark and that day's rows."""
-        folders = {write.folder for write in self._current_writes()}
+    def last_day(self) -> date | None:
+        """The latest `date` of a table that has it in its key. Of a yearly table, only the last year is read."""
+        writes = self._current_writes()
+        folders = {write.folder for write in writes}
         partitions = (path.rpartition("/year=") for path in files.glob(self.spark, f"{self.path}/write=*/year=*"))
         years = [int(year) for folder, _, year in partitions if folder in folders]
-        return self.read(since=date(max(years), 1, 1) if years else None)
+        return high_water_mark(self._scan(writes, date(max(years), 1, 1) if years else None))
 
-    def read_write(self, label: str) -> DataFrame:
+    def read_labelled(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
         writes = [write for write in self._writes() if write.label == label]
         return self._scan(writes).select(*self.layout.schema.names)

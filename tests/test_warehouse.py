@@ -67,7 +67,8 @@ def test_upserts_win_in_order_and_earlier_reads_stay_as_they_were(spark, warehou
 
     assert contents(before) == [(OLD, "A", 1.0), (OLD, "B", 1.0)]
     assert contents(table.read()) == [(OLD, "A", 4.0), (OLD, "B", 1.0), (OLD, "C", 2.0), (NEW, "A", 3.0)]
-    assert contents(table.read(since=NEW)) == contents(table.read_last_year()) == [(NEW, "A", 3.0)]
+    assert contents(table.read(since=NEW)) == [(NEW, "A", 3.0)]
+    assert table.last_day() == NEW
 
 
 def test_compacting_keeps_the_rows_and_deletes_nothing(spark, warehouse):
