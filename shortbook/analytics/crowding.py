@@ -15,32 +15,47 @@ from shortbook.operators.positions import SERIES
 from shortbook.scratch import materialize
 
 
+def _double_holdings(crowded: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each `crowded` holding once for every `other` security of its holder."""
+    others = holdings.select("holder", F.col("isin").alias("other"))
+    doubles = tiled_join(crowded, others, ["holder"]).where(F.col("isin") != F.col("other"))
+    return materialize(doubles, "double-holdings")
+
+
+def _tightly_knit(doubles: DataFrame) -> DataFrame:
+    """The securities whose holders share so many others that, on average, two of them would meet more than once."""
+    size, degree = F.col("count").cast("double"), F.max("isin_degree").cast("double")
+    groups = doubles.groupBy("isin", "isin_degree", "other").count()
+    securities = groups.groupBy("isin").agg((F.sum(size * (size - 1)) > degree * degree).alias("is_tight"))
+    return materialize(securities.where("is_tight").select("isin"), "tightly-knit")
+
+
 def _shared_holdings(holdings: DataFrame) -> DataFrame:
     """Rows of an `isin` and two of its holdings `a` and `b`, complete for all holders that share at least two.
 
     Every holding is followed from its less busy end, as in the four-cycle search of Chiba and
     Nishizeki (1985). If the security has no more holders than the holder has securities, the holder
-    meets those other holders. Otherwise the holder pairs the security with each of its own others,
-    and only meets holders of both. A crowded security thus only yields pairs that qualify.
+    meets those other holders directly. Otherwise the holder pairs the security with each of its own
+    others and only meets holders of both, so that every meeting qualifies. That detour is left out
+    where it would yield more meetings than the direct way.
     """
     holdings = materialize(with_degrees(holdings, *SERIES), "holdings")
     holding = F.struct("holder", *(name for name in holdings.columns if name not in (*SERIES, "isin_degree")))
     is_crowded = F.col("isin_degree") > F.col("holder_degree")
+    doubles = _double_holdings(holdings.where(is_crowded), holdings)
+    tight = _tightly_knit(doubles)
+    direct = holdings.where(~is_crowded).unionByName(holdings.where(is_crowded).join(tight, "isin", "left_semi"))
+    detour = doubles.join(tight, "isin", "left_anti")
 
-    def as_side(side: str, rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.select(*keys, holding.alias(side))
-
-    met = tiled_join(as_side("a", holdings.where(~is_crowded), "isin"), as_side("b", holdings, "isin"), ["isin"])
-
-    others = holdings.select("holder", F.col("isin").alias("other"))
-    doubles = tiled_join(holdings.where(is_crowded), others, ["holder"]).where(F.col("isin") != F.col("other"))
-    doubles = materialize(doubles, "double-holdings")
-    both = ("isin", "other")
-    matched = tiled_join(as_side("a", doubles, *both), as_side("b", doubles, *both), both)
+    def meetings(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        met = tiled_join(left.select(*keys, holding.alias("a")), right.select(*keys, holding.alias("b")), keys)
+        return met.select("isin", "a", "b")
 
+    one, other = F.col("a.holder"), F.col("b.holder")
     return (
-        met.where(F.col("a.holder") != F.col("b.holder"))
-        .unionByName(matched.where(F.col("a.holder") < F.col("b.holder")).drop("other"))
+        meetings(direct, holdings, "isin")
+        .where(one != other)
+        .union(meetings(detour, detour, "isin", "other").where(one < other))
         .select("isin", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )

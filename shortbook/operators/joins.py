@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from shortbook import files
 from shortbook.scratch import materialize
 
+# The most rows of facts that are ever broadcast.
 BROADCAST_ROWS = 500_000
+
+# Over how many tasks a lookup spreads each key.
 SALTS = 32
+
+# How many rows of one key, from each side, meet in one tile.
 TILE_SIZE = 256
 
 
@@ -27,12 +32,13 @@ def task_count(rows: DataFrame) -> int:
 
 
 def _is_small(table: DataFrame) -> bool:
-    """Whether the files behind `table` stay within the session's limit for a broadcast."""
+    """Whether `table` comes from files that together stay within the session's limit for a broadcast."""
     spark = table.sparkSession
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
     number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", setting).groups()
     limit = int(number) * 1024 ** " kmgt".index(unit)
-    return all(total <= limit for total in accumulate(files.file_size(spark, uri) for uri in table.inputFiles()))
+    uris = table.inputFiles()
+    return bool(uris) and all(total <= limit for total in accumulate(files.file_size(spark, uri) for uri in uris))
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:

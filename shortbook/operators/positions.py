@@ -21,6 +21,8 @@ PANEL_KEY = (*SERIES, "date")
 FLAGS = ("covering", "increase")
 PANEL_COLUMNS = ("date", *SERIES, "position", *FLAGS)
 
+MEAN_DECIMALS = 14
+
 
 def along_series() -> WindowSpec:
     """One holder's rows for one security, in date order."""
@@ -43,10 +45,13 @@ def in_force_until(end: date) -> Column:
 
 
 def same_day_mean(records: DataFrame) -> DataFrame:
-    """One observation per holder, security and day: the mean of its records and their `record_count`."""
-    return records.groupBy(*PANEL_KEY).agg(
-        snap_to_zero(F.avg("position")).alias("position"), F.count("*").alias("record_count")
-    )
+    """One observation per holder, security and day: the mean of its records and their `record_count`.
+
+    The last bits of a sum of three or more depend on the order of the rows, so such a mean is rounded.
+    """
+    count, mean = F.count("*"), F.avg("position")
+    position = snap_to_zero(F.when(count > 2, F.round(mean, MEAN_DECIMALS)).otherwise(mean))
+    return records.groupBy(*PANEL_KEY).agg(position.alias("position"), count.alias("record_count"))
 
 
 def move_flags() -> dict[str, Column]:

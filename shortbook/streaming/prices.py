@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shortbook.operators.cleaning import parse_period
-from shortbook.operators.issuers import listed_tickers
 from shortbook.operators.joins import lookup, not_stored
-from shortbook.operators.marks import first_day
-from shortbook.operators.prices import BAR_KEY, home_bars, latest_versions, price_panel
+from shortbook.operators.prices import BAR_COLUMNS, BAR_KEY, home_bars, latest_versions, price_panel, trading_calendar
 from shortbook.period import Period
 from shortbook.plans.merges import merge_rows
 from shortbook.scratch import materialize
@@ -34,30 +32,38 @@ FILINGS = Layout("filings", _FILING, key=FILING_KEY, yearly=True)
 
 
 def _store_latest_bars(table: Table, versions: DataFrame, tickers: DataFrame, label: str) -> DataFrame:
-    """Upsert and return the delivered bars of `tickers` for which no later version is stored.
+    """Upsert the delivered bars of `tickers` that are newer than the stored ones.
 
-    A version equal to the stored one is returned too, so a batch that is handed over again redoes
-    whatever follows from its bars.
+    They are returned as they read back, so a batch that is handed over again gets the same ones.
     """
-    stored = table.read().select(*BAR_KEY, F.col("fetched_at").alias("stored_at")).hint("merge")
-    delivered = latest_versions(versions).join(tickers, "ticker", "left_semi").join(stored, list(BAR_KEY), "left")
-    current = delivered.where(F.col("stored_at").isNull() | (F.col("stored_at") <= F.col("fetched_at")))
-    current = materialize(current.drop("stored_at"), "bars")
+    delivered = materialize(latest_versions(versions).join(tickers, "ticker", "left_semi"), "delivered-bars")
+    stored = table.read_near(delivered, BAR_KEY).select(*BAR_KEY, F.col("fetched_at").alias("stored_at"))
+    is_current = F.col("stored_at").isNull() | (F.col("stored_at") < F.col("fetched_at"))
+    current = delivered.join(stored.hint("merge"), list(BAR_KEY), "left").where(is_current).drop("stored_at")
     table.upsert(current, label)
-    return current
+    return table.read_labelled(label)
 
 
 def live_price_panel(
     inbox: str, warehouse: Warehouse, tickers: DataFrame, markets: DataFrame, period: Period, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the trading-day panel of `tickers` in `live_stocks`. A revised bar also corrects the days that carry it."""
+    """Keep the trading-day panel of `tickers` in `live_stocks`. A revised bar also corrects the days that carry it.
+
+    Each ticker is rebuilt from its stored row on the `eve` of its earliest changed bar.
+    """
+    tables = (PANEL_BARS, LIVE_STOCKS)
+    day_before = F.coalesce("previous_date", F.date_sub("date", 1))
+    calendar = F.broadcast(trading_calendar(markets).select("date", day_before.alias("eve")))
 
     def store(batch: DataFrame, label: str) -> None:
         changed = _store_latest_bars(warehouse[PANEL_BARS], home_bars(batch, period), tickers, label)
-        since = first_day(changed)
-        if since:
-            bars = warehouse[PANEL_BARS].read().join(listed_tickers(changed), "ticker", "left_semi")
-            merge_rows(warehouse[LIVE_STOCKS], price_panel(bars, markets).where(F.col("date") >= since), since)
+        starts = changed.join(calendar, "date").groupBy("ticker").agg(F.min_by("eve", "date").alias("eve"))
+        starts = materialize(starts, "starts")
+        since = starts.agg(F.min("eve")).first()[0]
+        bars, stored = (lookup(warehouse[layout].read(since), starts, "ticker", "inner") for layout in tables)
+        day, eve = F.col("date"), F.col("eve")
+        seeded = bars.where(day > eve).select(*BAR_COLUMNS).union(stored.where(day == eve).select(*BAR_COLUMNS))
+        merge_rows(warehouse[LIVE_STOCKS], price_panel(seeded, markets), stored.where(day >= eve))
 
     return start_stream(stream_feed(warehouse.spark, inbox, "price_bars"), warehouse, "price-panel", store, every)
 
@@ -83,7 +89,7 @@ def priced_filings(
     def store_filings(delivered: DataFrame, label: str) -> DataFrame:
         table = warehouse[FILINGS]
         distinct = materialize(lookup(delivered.select(*FILING_KEY).distinct(), tickers, "isin", "inner"), "filings")
-        table.append(not_stored(distinct, table.read(first_day(distinct)), FILING_KEY), label)
+        table.append(not_stored(distinct, table.read_near(distinct, FILING_KEY), FILING_KEY), label)
         return distinct
 
     def store(batch: DataFrame, label: str) -> None:
@@ -93,10 +99,10 @@ def priced_filings(
             lambda: store_filings(batch.where(~is_bar), label),
             lambda: _store_latest_bars(warehouse[FILING_BARS], batch.where(is_bar), tickers, label),
         )
-        touched = new_filings.select(*BAR_KEY).union(new_bars.select(*BAR_KEY)).distinct()
-        since = first_day(touched)
-        touched_bars = warehouse[FILING_BARS].read(since).join(touched.hint("merge"), list(BAR_KEY), "left_semi")
-        matches = warehouse[FILINGS].read(since).join(touched_bars.hint("merge"), list(BAR_KEY))
+        touched = new_filings.select(*BAR_KEY).union(new_bars.select(*BAR_KEY))
+        their_bars = warehouse[FILING_BARS].read_near(touched, BAR_KEY)
+        matches = warehouse[FILINGS].read_near(touched, BAR_KEY).join(their_bars.hint("merge"), list(BAR_KEY))
+        matches = matches.join(touched.distinct().hint("merge"), list(BAR_KEY), "left_semi")
         warehouse[PRICED_FILINGS].upsert(matches.select(*PRICED_FILINGS.schema.names), label)
 
     both = filings.select(*FILING_KEY).unionByName(bars, allowMissingColumns=True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortbook import files
-from shortbook.operators.joins import broadcast_if_few
+from shortbook.operators.joins import BROADCAST_ROWS, broadcast_if_few
 from shortbook.operators.marks import high_water_mark
 from shortbook.warehouse.layouts import Layout
 
@@ -111,6 +111,18 @@ class Table:
             latest = revisions.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.join(broadcast_if_few(revisions), key, "left_anti").select(*columns).union(latest.select(*columns))
 
+    def read_near(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """At least those rows that share their `key`, which includes `date`, with a row of the stored frame `batch`.
+
+        Earlier days are not read. For a small batch the rest is filtered by the hashes of its keys,
+        so that a following join shuffles about as much as the batch and not the table.
+        """
+        size, since = batch.agg(F.count("*"), F.min("date")).first()
+        if size > BROADCAST_ROWS:
+            return self.read(since)
+        hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("_hash")))
+        return self.read(since).join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+
     def last_day(self) -> date | None:
         """The latest `date` of a table that has it in its key. Of a yearly table, only the last year is read."""
         writes = self._current_writes()

@@ -87,10 +87,11 @@ def test_influence_is_twenty_steps_of_page_rank(spark, awkward_dir, definitions)
 
 @pytest.fixture(scope="module")
 def books():
-    """Holders' sets of securities, with one security that most hold and one holder that holds most."""
+    """Holders' sets of securities, with one security that most hold, broad holders and a tight circle."""
     draw = random.Random(3)
     weights = [1 / (rank + 1) for rank in range(30)]
     sets = {f"H{n:03}": set(draw.choices(range(30), weights, k=draw.randint(1, 12))) for n in range(120)}
+    sets |= {f"Circle {n}": {0, *draw.sample(range(30, 37), 5)} for n in range(20)}
     return sets | {"Broad": set(range(25)), "Broad too": set(range(8, 30))}
 
 

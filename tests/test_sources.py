@@ -36,10 +36,11 @@ def test_downloads_read_as_with_the_standard_library(spark, awkward_dir, tmp_pat
 
 def test_plainly_named_files_keep_their_fields_unchanged(spark, tmp_path):
     (tmp_path / "one.csv").write_bytes(f'\ufeff\r\n{HEADER_LINE}\n"a\r\nb"," ""c"", d",#e\\,"",\r\n\r\n,,,,'.encode())
-    (tmp_path / "two.csv").write_bytes(f"1,2,3,4,5\n{HEADER_LINE}\n1,2,3,4,5".encode())
+    (tmp_path / "two.csv").write_bytes(f"<script>{'1,' * 30_000}\n{HEADER_LINE}\n1,2,3,4,5".encode())
+    (tmp_path / "three.csv").write_bytes(b"")
     downloads = scan_disclosures(spark, str(tmp_path))
     assert {row[1:] for row in downloads.rows.collect()} == {("a\r\nb", ' "c", d', "#e\\", None, None), (None,) * 5}
-    assert [row.reason for row in downloads.refused.collect()] == ["header"]
+    assert sorted(row.reason for row in downloads.refused.collect()) == ["empty", "header"]
 
 
 def test_extract_round_trips_and_counts_undated_rows(spark, tmp_path):
