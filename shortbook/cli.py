@@ -16,7 +16,7 @@ from shortbook.scratch import scratch_scope
 from shortbook.session import build_session
 from shortbook.streaming.records import update_warehouse
 from shortbook.warehouse.constraints import ConstraintViolation
-from shortbook.warehouse.layouts import ALL_TABLES
+from shortbook.warehouse.layouts import ALL_TABLES, POSITIONS
 from shortbook.warehouse.store import Warehouse
 
 _ARGUMENTS = {
@@ -32,6 +32,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result as Parquet to this new folder, instead of showing its first rows"},
     "--take-over": {"dest": "data", "help": "copy in the stored_* tables that this folder holds"},
     "--downloads": {"help": "read disclosures from the CSV files in this folder, and tickers from the logged calls"},
+    "--every": {"help": "keep watching at this interval, such as '1 minute', instead of ending once caught up"},
     "--strict": {"action": "store_true", "help": "fail instead of quarantining rows"},
     "--no-prefix-rule": {"action": "store_true", "help": "do not merge spellings that only share their first letters"},
 }
@@ -43,7 +44,11 @@ def _feeds(options: Namespace) -> Feeds:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse)
+    """An existing warehouse. A mistyped folder would otherwise just look like an empty one."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    if not warehouse[POSITIONS].exists():
+        raise SystemExit(f"there is no warehouse in {warehouse.root}; run setup or load first")
+    return warehouse
 
 
 def _hand_out(result: DataFrame, options: Namespace) -> None:
@@ -70,7 +75,7 @@ def _load(options: Namespace) -> None:
 
 def _update(options: Namespace) -> None:
     """Append the days after a warehouse's mark."""
-    loads.incremental_load(_feeds(options), options.warehouse, options.end, strict=options.strict)
+    loads.incremental_load(_feeds(options), _warehouse(options).root, options.end, strict=options.strict)
     _summary(options)
 
 
@@ -87,8 +92,8 @@ def _revise(options: Namespace) -> None:
 
 
 def _watch(options: Namespace) -> None:
-    """Keep a warehouse current from arriving disclosures, until it has caught up."""
-    update_warehouse(options.inbox, _warehouse(options), options.end).awaitTermination()
+    """Keep a warehouse current from arriving disclosures."""
+    update_warehouse(options.inbox, _warehouse(options), options.end, options.every).awaitTermination()
     _summary(options)
 
 
@@ -138,7 +143,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "load": (_load, ("data", "warehouse", "end", "--downloads", "--strict", "--no-prefix-rule")),
     "update": (_update, ("data", "warehouse", "end", "--downloads", "--strict")),
     "revise": (_revise, ("data", "warehouse")),
-    "watch": (_watch, ("inbox", "warehouse", "end")),
+    "watch": (_watch, ("inbox", "warehouse", "end", "--every")),
     "compact": (_compact, ("warehouse",)),
     "summary": (_summary, ("warehouse",)),
     "sql": (_sql, ("warehouse", "statement", "--output")),

@@ -79,7 +79,7 @@ def _merge_labels(holdings: DataFrame, holders: DataFrame, securities: DataFrame
 
 def find_communities(holdings: DataFrame, min_gain: float = 0.02) -> Communities:
     """Divide the holders of distinct (`holder`, `isin`) rows, until a pass gains less modularity than `min_gain`."""
-    holdings = materialize(with_degrees(holdings, "holder", "isin"), "holdings")
+    holdings = materialize(with_degrees(materialize(holdings, "pairs"), "holder", "isin"), "holdings")
     total = max(holdings.count(), 1)
     alone = holdings.select("holder", F.col("holder_degree").alias("degree"), F.xxhash64("holder").alias("label"))
     best = Communities(alone.distinct(), -1.0)

@@ -57,7 +57,7 @@ def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataF
 
 
 def with_degrees(edges: DataFrame, *sides: str) -> DataFrame:
-    """Add `<side>_degree` for each named column: the number of rows that share the row's value in it."""
+    """Add to stored `edges`, for each named column, `<side>_degree`: the number of rows with that value in it."""
     counted = edges
     for side in sides:
         counted = counted.join(edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), side, "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shortbook.functions.names import fold_name, name_key, name_keys
 from shortbook.operators.cleaning import is_blank
-from shortbook.operators.joins import lookup
+from shortbook.operators.joins import counted_lookup
 from shortbook.scratch import materialize
 
 
@@ -90,8 +90,7 @@ def unknown_holders(names: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def apply_name_map(parsed: DataFrame, spellings: DataFrame, names: DataFrame) -> DataFrame:
-    """Set every row's `holder` to the `resolved_name` of its spelling. Only spellings that change are looked up."""
-    changed = spellings.join(names, "org_name").where(F.col("raw_name") != F.col("resolved_name"))
-    renames = materialize(changed.select("raw_name", "resolved_name"), "renames")
-    renamed = lookup(parsed, renames, "raw_name").withColumn("holder", F.coalesce("resolved_name", "raw_name"))
-    return renamed.drop("resolved_name")
+    """Set every row's `holder` to the `resolved_name` of its spelling."""
+    resolved = spellings.join(names.select("org_name", F.col("resolved_name").alias("holder")), "org_name")
+    name_map = materialize(resolved.select("raw_name", "row_count", "holder"), "name-map")
+    return counted_lookup(parsed.drop("holder"), name_map, "raw_name")

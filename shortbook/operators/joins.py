@@ -17,6 +17,9 @@ BROADCAST_ROWS = 500_000
 # Over how many tasks a lookup spreads each key.
 SALTS = 32
 
+# Once this many of the busiest keys are taken out, no key has more than one in this many rows.
+BUSIEST_KEYS = 10_000
+
 # How many rows of one key, from each side, meet in one tile.
 TILE_SIZE = 256
 
@@ -65,6 +68,21 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def counted_lookup(facts: DataFrame, table: DataFrame, key: str, busiest_keys: int = BUSIEST_KEYS) -> DataFrame:
+    """`lookup` in a stored `table` that has every `key` of `facts`, with its `row_count` there.
+
+    Of a large table only the busiest keys are broadcast. Their facts skip the shuffle and go straight
+    into the next aggregation; all others are joined as usual, and none of their keys is hot.
+    """
+    values = table.drop("row_count")
+    if _is_small(table):
+        return facts.join(F.broadcast(values), key, "left")
+    by_count = table.orderBy(F.desc("row_count"), key).select(*values.columns)
+    busiest = F.broadcast(materialize(by_count.limit(busiest_keys), "busiest-keys"))
+    others = facts.join(busiest, key, "left_anti").join(values.hint("merge"), key, "left")
+    return facts.join(busiest, key).unionByName(others)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size: int = TILE_SIZE) -> DataFrame:
     """An inner many-to-many join that spreads the matches of a busy key over many tasks.
 

@@ -78,9 +78,13 @@ def set_up(spark: SparkSession, warehouse_dir: str) -> Warehouse:
 
 
 def take_over(feeds: Feeds, warehouse: Warehouse, layouts: Sequence[Layout] = EXPORTED_TABLES) -> None:
-    """Copy the tables exported from an earlier store into the warehouse, once, with their ids and times."""
-    copies = (partial(warehouse[layout].append, exported_table(feeds, layout), "taken-over") for layout in layouts)
-    concurrently(feeds.spark, *copies)
+    """Copy the tables exported from an earlier store, with their ids and times. A table that has rows is left alone."""
+
+    def copy(layout: Layout) -> None:
+        if warehouse[layout].read().isEmpty():
+            warehouse[layout].append(exported_table(feeds, layout))
+
+    concurrently(feeds.spark, *(partial(copy, layout) for layout in layouts))
 
 
 def initial_load(

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shortbook.functions.names import name_key
 from shortbook.operators.cleaning import parse_period
 from shortbook.operators.holders import raw_spellings
-from shortbook.operators.joins import lookup
+from shortbook.operators.joins import counted_lookup
 from shortbook.period import Period
 from shortbook.scratch import materialize
 from shortbook.sources.feeds import stream_feed
@@ -87,9 +87,9 @@ def filing_bursts(inbox: str, warehouse: Warehouse, period: Period, every: str |
 
     def store(batch: DataFrame, label: str) -> None:
         filings, table = parse_period(batch, period), warehouse[FILING_BURSTS]
-        keys = raw_spellings(filings).select("raw_name", name_key(F.col("org_name")).alias("clr_name"))
+        keys = raw_spellings(filings).select("raw_name", "row_count", name_key(F.col("org_name")).alias("clr_name"))
         days = (
-            lookup(filings, materialize(keys, "name-keys"), "raw_name")
+            counted_lookup(filings, materialize(keys, "name-keys"), "raw_name")
             .groupBy(*BURST_GROUP, "date")
             .agg(*_burst_of("date", "date", F.lit(1), "position", "position"))
         )

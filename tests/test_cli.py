@@ -9,7 +9,10 @@ from tests.comparing import assert_same_rows
 
 def test_set_up_update_and_query_a_warehouse(spark, awkward_dir, definitions, tmp_path):
     warehouse, output = str(tmp_path / "warehouse"), str(tmp_path / "output")
-    main(["setup", warehouse, "--take-over", awkward_dir])
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["update", awkward_dir, warehouse, "2013-12-31"])
+    for _ in range(2):
+        main(["setup", warehouse, "--take-over", awkward_dir])
     with pytest.raises(SystemExit, match="already loaded through 2012-04-01"):
         main(["load", awkward_dir, warehouse, "2013-12-31"])
     main(["update", awkward_dir, warehouse, "2013-12-31"])

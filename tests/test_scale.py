@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortbook.analytics.crowding import holder_overlap, similar_holders
-from shortbook.operators.joins import lookup, tiled_join
+from shortbook.operators.joins import counted_lookup, lookup, tiled_join
 from shortbook.operators.numbering import number_rows, number_within
 from shortbook.queries.catalog import all_queries
 from shortbook.scratch import materialize
@@ -49,6 +49,13 @@ def test_a_large_lookup_spreads_a_hot_key(skewed, capsys):
     assert largest_share(joined) < 0.2
 
 
+def test_a_counted_lookup_leaves_the_busiest_keys_where_they_are(skewed):
+    table = materialize(skewed.groupBy("key").agg(F.count("*").alias("row_count"), F.max("id").alias("last")), "table")
+    joined = counted_lookup(skewed, table, "key", busiest_keys=3)
+    assert sorted(joined.collect()) == sorted(skewed.join(table.drop("row_count"), "key").collect())
+    assert largest_share(joined) < 0.1
+
+
 def test_a_small_lookup_is_broadcast(spark, capsys):
     facts = spark.range(10)
     assert "BroadcastHashJoin" in plan_of(lookup(facts, materialize(facts, "table"), "id"), capsys)
