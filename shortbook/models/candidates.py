@@ -8,7 +8,7 @@ from shortbook.operators.numbering import number_rows, number_within
 from shortbook.operators.positions import SERIES
 
 # The weight of a security's overall popularity; the rest goes to its popularity in the holder's community.
-MARKET_WEIGHT = 0.25
+MARKET_WEIGHT = 0.5
 
 
 class CandidateModel:
