@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cached_property
 from threading import Lock
@@ -19,8 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Names and ISINs repeat so much that a file's size says little about the memory a broadcast of it needs.
     "spark.sql.sources.fileCompressionFactor": "8",
-    # One open file per year spares a task from sorting the daily panel by partition before writing it.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A load compiles several hundred stages, and a stream needs the same ones again after every restart.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -38,6 +37,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of the block, unless the session has a value of its own."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable) -> list:
     """Run independent Spark actions at once, so that one's short stages fill the gaps in another's.
 
