@@ -99,7 +99,7 @@ def initial_load(
     """Build all seven tables from the start of the history through `end`.
 
     Rows that cannot be stored are quarantined with a reason; a `strict` run fails instead, before
-    it has written anything. `after_write` is called with each group of base tables once it is stored.
+    it has stored a row. `after_write` is called with each group of base tables once it is stored.
     """
     warehouse = set_up(feeds.spark, warehouse_dir)
     mark = warehouse.mark()
