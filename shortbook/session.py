@@ -1,8 +1,7 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cached_property
 from threading import Lock
@@ -37,17 +36,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-@contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of the block, unless the session has a value of its own."""
-    is_unset = spark.conf.get(name, None) is None
-    if is_unset:
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Give the session a setting unless it has its own. It stays, as undoing it would break jobs that are running."""
+    if spark.conf.get(name, None) is None:
         spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if is_unset:
-            spark.conf.unset(name)
 
 
 def concurrently(spark: SparkSession, *jobs: Callable) -> list:

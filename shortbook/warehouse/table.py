@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shortbook import files
 from shortbook.operators.joins import BROADCAST_ROWS, broadcast_if_few
 from shortbook.operators.marks import high_water_mark
-from shortbook.session import default_setting
+from shortbook.session import set_default
 from shortbook.warehouse.layouts import Layout
 
 
@@ -172,7 +172,7 @@ class Table:
         rows = rows.select(*self.layout.schema.names)
         writer = rows.write
         if self.layout.yearly and mode != "create":
+            # With one open file per year, a task need not sort its part of a daily panel before writing it.
+            set_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "16")
             writer = rows.withColumn("year", F.year("date")).write.partitionBy("year")
-        # With one open file per year, a task need not sort its part of a daily panel before writing it.
-        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "16"):
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")

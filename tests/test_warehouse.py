@@ -1,5 +1,6 @@
 """Stored tables and their rules, on made-up rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shortbook.warehouse.constraints import ConstraintViolation, require_valid
 from shortbook.warehouse.layouts import BASE_TABLES, POSITIONS, RUN_MEASURES
-from shortbook.warehouse.table import SchemaMismatch
+from shortbook.warehouse.table import SchemaMismatch, Table
 from tests.made_up import frame
 
 PANEL = POSITIONS.columns.replace(" not null", "")
@@ -57,6 +58,18 @@ def test_a_label_is_written_once_and_a_failed_write_leaves_no_rows(spark, wareho
     assert contents(table.read()) == contents(rows)
 
 
+def test_unsorted_years_can_be_written_to_many_tables_at_once(spark, tmp_path):
+    rows = panel(spark, *((day, holder, 1.0) for holder in "ABCDEFGH" for day in (OLD, NEW))).repartition(2, "holder")
+
+    def write(number):
+        table = Table(spark, str(tmp_path / str(number)), POSITIONS)
+        table.append(rows)
+        return table.read().count()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        assert set(pool.map(write, range(30))) == {16}
+
+
 def test_upserts_win_in_order_and_earlier_reads_stay_as_they_were(spark, warehouse):
     table = warehouse[POSITIONS]
     table.append(panel(spark, (OLD, "A", 1.0), (OLD, "B", 1.0)))
