@@ -1,7 +1,5 @@
 """The few folder operations that jobs need, on any file system that Spark can read."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -32,13 +30,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder with a new random name inside `parent`, and remove that folder alone afterwards."""
-    path = f"{parent}/temporary-{uuid4().hex}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        system.delete(location, True)
+class TemporaryFolder:
+    """A folder with a new random name inside `parent`. Only a folder that was made this way can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/temporary-{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)

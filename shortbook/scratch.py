@@ -44,15 +44,42 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
 
 
+@contextmanager
+def _writing_to(folder: files.TemporaryFolder) -> Iterator[None]:
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block when it ends, for jobs that store their results."""
-    with files.temporary_folder(spark, _application_folder(spark)) as folder:
-        outer = _scope.set(folder)
-        try:
+    folder = files.TemporaryFolder(spark, _application_folder(spark))
+    try:
+        with _writing_to(folder):
+            yield
+    finally:
+        folder.remove()
+
+
+class ScratchSteps:
+    """Scratch space for a loop in which each step reads only the tables of the step before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: files.TemporaryFolder | None = None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """When the block has ended, the tables made in the previous one are freed. Those of the last one stay."""
+        folder = files.TemporaryFolder(self._spark, _scope.get() or _application_folder(self._spark))
+        with _writing_to(folder):
             yield
-        finally:
-            _scope.reset(outer)
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
