@@ -1,66 +1,75 @@
 """Iterative graph algorithms.
 
-Each iteration is aggregations and equi-joins, so a node with very many edges is pre-aggregated or
-split and never gathered in one task. Each ends in a scratch table, so a lost executor costs at most
-one iteration.
+Whatever is known about nodes is aggregated and written first, and only then joined to the edges, by
+a lookup that leaves the edges of the busiest nodes where they are. Each iteration ends in a scratch
+table, so a lost executor costs at most one iteration, and frees the tables of the one before.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.scratch import materialize
+from shortbook.operators.joins import broadcast_if_few, counted_lookup
+from shortbook.scratch import ScratchSteps, materialize
 
 
 def link_groups(members: DataFrame, node: str, *group: str) -> DataFrame:
     """Edges `a`, `b` that connect all nodes of a group by linking each to its lowest, not to one another."""
-    lowest = members.groupBy(*group).agg(F.min(node).alias("b"), F.max(node).alias("highest"))
-    shared = lowest.where(F.col("b") != F.col("highest"))
-    return members.join(shared, list(group)).select(F.col(node).alias("a"), "b").where(F.col("a") != F.col("b"))
+    members = members.dropna(subset=list(group))
+    groups = members.groupBy(*group).agg(F.min(node).alias("b"), F.count("*").alias("row_count"))
+    shared = materialize(groups.where(F.col("row_count") > 1), "groups")
+    return counted_lookup(members, shared, group).select(F.col(node).alias("a"), "b").where(F.col("a") != F.col("b"))
 
 
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Per `node`: its `lowest` lower neighbour, and how many neighbours lie `below` and `above` it."""
+    ends = F.array(
+        F.struct(F.col("high").alias("node"), F.col("low").alias("lower")),
+        F.struct(F.col("low").alias("node"), F.lit(None).alias("lower")),
+    )
+    totals = F.min("lower").alias("lowest"), F.count("lower").alias("below"), F.count_if(F.isnull("lower")).alias("above")
+    return materialize(edges.select(F.inline(ends)).groupBy("node").agg(*totals), "neighbourhoods")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that node's own lowest neighbour."""
-    joined = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved"))
+    lower_ends = neighbourhoods.where("above > 0").selectExpr("node AS low", "lowest", "above AS row_count")
+    return counted_lookup(edges, lower_ends, "low").select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Hand each node's lower neighbours over to the lowest of them."""
-    moves = F.col("low") != F.col("lowest")
-    high = F.when(moves, F.col("low")).otherwise(F.col("high"))
-    return (
-        edges.join(_lowest_neighbours(edges, "high"), "high")
-        .select(high.alias("high"), F.col("lowest").alias("low"), (moves | F.col("moved")).alias("moved"))
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    upper_ends = neighbourhoods.where("below > 1").selectExpr("node AS high", "lowest", "below AS row_count")
+    high = F.when(F.col("low") != F.col("lowest"), F.col("low")).otherwise(F.col("high"))
+    return counted_lookup(edges, upper_ends, "high").select(high.alias("high"), F.coalesce("lowest", "low").alias("low"))
 
 
 def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`: the lowest node that column `node` reaches over the undirected `links` (`a`, `b`).
 
     This alternates the two star operations of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). They shorten a chain geometrically and never add edges.
+    Beyond" (2014), and skips one that would change nothing. They shorten a chain geometrically and never add edges.
     """
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), "edges")
+    edges, around, star = ordered.where(F.col("high") != F.col("low")), None, None
+    steps = ScratchSteps(nodes.sparkSession)
     while True:
-        edges = materialize(_small_star(_large_star(edges.select("high", "low"))), "edges")
-        if edges.where("moved").isEmpty():
+        with steps.step():
+            edges = materialize((star(edges, around) if star else edges).distinct(), "edges")
+            around = _neighbourhoods(edges)
+        chained, forked = around.selectExpr("bool_or(below > 0 AND above > 0)", "bool_or(below > 1)").first()
+        if not chained and not forked:
             break
+        star = _large_star if chained and not (forked and star is _large_star) else _small_star
     roots = edges.select(F.col("high").alias(node), F.col("low").alias("component"))
-    return nodes.join(roots, node, "left").withColumn("component", F.coalesce("component", node))
+    return nodes.join(broadcast_if_few(roots), node, "left").withColumn("component", F.coalesce("component", node))
 
 
 def with_degrees(edges: DataFrame, *sides: str) -> DataFrame:
     """Add to stored `edges`, for each named column, `<side>_degree`: the number of rows with that value in it."""
     counted = edges
     for side in sides:
-        counted = counted.join(edges.groupBy(side).agg(F.count("*").alias(f"{side}_degree")), side, "left")
+        degrees = materialize(edges.groupBy(side).agg(F.count("*").alias("row_count")), "degrees")
+        counted = counted_lookup(counted, degrees.withColumn(f"{side}_degree", F.col("row_count")), side)
     return counted
 
 

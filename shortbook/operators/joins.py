@@ -5,13 +5,14 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shortbook import files
 from shortbook.scratch import materialize
 
-# The most rows of facts that are ever broadcast.
+# A table of facts with more rows is not worth measuring for a broadcast.
 BROADCAST_ROWS = 500_000
 
 # Over how many tasks a lookup spreads each key.
@@ -34,19 +35,41 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row: a slot of eight bytes, and whatever that points to."""
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_decoded_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _decoded_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys = _decoded_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _decoded_bytes(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return F.expr("8L")
+    return F.coalesce(content, F.lit(0)) + F.expr("8L")
+
+
 def _is_small(table: DataFrame) -> bool:
-    """Whether `table` comes from files that together stay within the session's limit for a broadcast."""
+    """Whether `table` comes from files and, once decoded, stays within the session's limit for a broadcast.
+
+    Large files settle the question. Small ones are read, since repeated values compress to almost nothing.
+    """
     spark = table.sparkSession
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
     number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", setting).groups()
     limit = int(number) * 1024 ** " kmgt".index(unit)
     uris = table.inputFiles()
-    return bool(uris) and all(total <= limit for total in accumulate(files.file_size(spark, uri) for uri in uris))
+    if not uris or any(total > limit for total in accumulate(files.file_size(spark, uri) for uri in uris)):
+        return False
+    row_bytes = sum(_decoded_bytes(table[field.name], field.dataType) for field in table.schema)
+    return (table.coalesce(1).agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """A stored table for a join, broadcast only if it also has few rows. A daily panel packs many into one byte."""
-    return F.broadcast(table) if _is_small(table) and table.count() <= BROADCAST_ROWS else table.hint("merge")
+    """A stored table for a join, broadcast only if it measures small. A daily panel packs many rows into one byte."""
+    return F.broadcast(table) if _is_small(table) else table.hint("merge")
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -68,19 +91,32 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
-def counted_lookup(facts: DataFrame, table: DataFrame, key: str, busiest_keys: int = BUSIEST_KEYS) -> DataFrame:
-    """`lookup` in a stored `table` that has every `key` of `facts`, with its `row_count` there.
+def counted_lookup(
+    facts: DataFrame, table: DataFrame, key: str | Sequence[str], busiest_keys: int = BUSIEST_KEYS
+) -> DataFrame:
+    """Left-join `facts` to a stored `table` that has one row per `key`, with the key's `row_count` in `facts`.
 
     Of a large table only the busiest keys are broadcast. Their facts skip the shuffle and go straight
     into the next aggregation; all others are joined as usual, and none of their keys is hot.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     values = table.drop("row_count")
-    if _is_small(table):
-        return facts.join(F.broadcast(values), key, "left")
-    by_count = table.orderBy(F.desc("row_count"), key).select(*values.columns)
+    if _is_small(values):
+        return facts.join(F.broadcast(values), keys, "left")
+    by_count = table.where(F.col("row_count") > 1).orderBy(F.desc("row_count"), *keys).select(*values.columns)
     busiest = F.broadcast(materialize(by_count.limit(busiest_keys), "busiest-keys"))
-    others = facts.join(busiest, key, "left_anti").join(values.hint("merge"), key, "left")
-    return facts.join(busiest, key).unionByName(others)
+    others = facts.join(busiest, keys, "left_anti").join(values.hint("merge"), keys, "left")
+    return facts.join(busiest, keys).unionByName(others)
+
+
+def with_totals(rows: DataFrame, key: str | Sequence[str], *totals: Column) -> DataFrame:
+    """Add to every row the aggregates `totals` over all rows of its `key`.
+
+    A window, or a join straight to the aggregation, would bring all rows of a hot key into one task.
+    `rows` is read more than once, so it should be cheap to read.
+    """
+    table = rows.groupBy(key if isinstance(key, str) else list(key)).agg(F.count("*").alias("row_count"), *totals)
+    return counted_lookup(rows, materialize(table, "totals"), key)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_size: int = TILE_SIZE) -> DataFrame:
