@@ -165,12 +165,17 @@ def _declaration_likelihoods(by_declaration: np.ndarray, strength: float) -> np.
 def _host_table(
     evidence: DataFrame, languages: tuple[str, ...], corpus: np.ndarray, strength: float, suffixes: Mapping[str, str]
 ) -> DataFrame:
-    """For each `host`: its summed beliefs `in_host`, and the prior that the rest of the corpus gives it."""
+    """For each `host`: its summed beliefs `in_host`, and the prior that the rest of the corpus gives it.
+
+    However many pages a host has, its `vote` on the levels above counts for less than `strength` of them.
+    """
     count = len(languages)
     by_host = evidence.where(F.isnotnull("host")).groupBy("suffix", "domain", "host")
-    hosts = materialize(by_host.agg(_summed("belief", count).alias("in_host"), F.count("*").alias("pages")), "hosts")
-    in_domains = materialize(with_totals(hosts, "domain", _summed("in_host", count).alias("in_domain")), "hosts")
-    in_suffixes = with_totals(in_domains, "suffix", _summed("in_host", count).alias("in_suffix"))
+    hosts = by_host.agg(_summed("belief", count).alias("in_host"), F.count("*").alias("pages"))
+    vote = F.transform("in_host", lambda pages: pages * strength / (strength + F.col("pages")))
+    hosts = materialize(hosts.withColumn("vote", vote), "hosts")
+    in_domains = materialize(with_totals(hosts, "domain", _summed("vote", count).alias("in_domain")), "hosts")
+    in_suffixes = with_totals(in_domains, "suffix", _summed("vote", count).alias("in_suffix"))
 
     expected = doubles(corpus)
     for number, language in enumerate(languages):
@@ -178,7 +183,7 @@ def _host_table(
             tilted = (1 - SUFFIX_TRUST) * corpus + SUFFIX_TRUST * np.eye(count)[number]
             expected = F.when(F.col("suffix").isin(own), doubles(tilted)).otherwise(expected)
     by_suffix = _smoothed("in_suffix", "in_domain", expected, strength)
-    by_domain = _smoothed("in_domain", "in_host", by_suffix, strength)
+    by_domain = _smoothed("in_domain", "vote", by_suffix, strength)
     table = in_suffixes.select("host", "in_host", by_domain.alias("by_domain"), F.col("pages").alias("row_count"))
     return materialize(table, "host-priors")
 
