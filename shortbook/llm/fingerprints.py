@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.llm.columns import WORD, let, text_or_empty
+from shortbook.llm.columns import WORD, text_or_empty
 
 # Hexadecimal digits for each sample. Different samples look alike once in 65,536 times.
 SAMPLE_DIGITS = 4
@@ -83,4 +83,5 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of equal samples in two fingerprints, which estimates the texts' generalised Jaccard similarity."""
     samples = [F.regexp_extract_all(fingerprint, F.lit("." * SAMPLE_DIGITS), 0) for fingerprint in (first, second)]
     agreements = F.zip_with(*samples, lambda mine, theirs: mine == theirs)
-    return let(agreements, lambda agree: F.try_divide(F.array_size(F.filter(agree, lambda same: same)), F.array_size(agree)))
+    equal = F.array_size(F.filter(agreements, lambda same: same))
+    return F.try_divide(equal * SAMPLE_DIGITS, F.length(first))

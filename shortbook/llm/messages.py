@@ -39,5 +39,5 @@ def messages_in(table: pa.Table) -> list[Message]:
 
 
 def by_address(messages: DataFrame, address: str) -> GroupedData:
-    """Group by `part` or `block`. These are dealt to the tasks in turn; hashing so few keys would deal them unevenly."""
+    """Group by `part` or `block`. These go to the tasks in turn; hashing so few keys would deal them unevenly."""
     return messages.repartitionById(task_count(messages), address).groupBy(address)

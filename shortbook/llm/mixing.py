@@ -60,7 +60,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, budgets: Sequence[float], max
     """For each source and budget: the `target`, the whole `epochs` in it, and the words still `missing` after those."""
     totals = sizes.groupBy(_source_key()).agg(F.sum("size").alias("source_size"))
     weight = F.col("weight").cast("double")
-    given = weights.where((weight > 0) & (weight < float("inf"))).groupBy(_source_key()).agg(F.max(weight).alias("weight"))
+    usable = weights.where((weight > 0) & (weight < float("inf")))
+    given = usable.groupBy(_source_key()).agg(F.max(weight).alias("weight"))
     joined = totals.join(given, "source_key", "left").fillna({"weight": 0.0})
     sources = materialize(joined.withColumn("cap", F.col("source_size") * max_epochs), "sources")
 

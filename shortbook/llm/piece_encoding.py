@@ -119,6 +119,11 @@ def _segment(received: pa.Table, model: bytes) -> pa.Table:
     return as_table(answers)
 
 
+def _decode(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+    texts = (processor.decode(row.values.drop_null().to_numpy().tolist()) if row.is_valid else None for row in ids)
+    return pa.array(texts, pa.string(), size=len(ids))
+
+
 def _join_by_position(received: pa.Table, parts: int) -> pa.Table:
     *answers, note = sorted(messages_in(received), key=lambda message: (message.is_note, message.part))
     doc_ids, no_id, lengths, codes = unpack(note.payload, np.int64, np.bool_, np.int32, np.int64)
@@ -131,7 +136,7 @@ def _join_by_position(received: pa.Table, parts: int) -> pa.Table:
 
 
 def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20) -> DataFrame:
-    """`doc_id` and the `ids` of the whole text for every row, exactly as the model encodes it, without begin or end ids.
+    """`doc_id` and the `ids` of each row's whole text, exactly as the model encodes it, without begin or end ids.
 
     A null or empty text has no ids. Ids of documents are only carried along, so null and repeated ones
     come back as they were. An empty table gives an empty result. A task holds about `block_bytes` at a time.
@@ -145,10 +150,11 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20) ->
             yield from as_table(_ask_for_chunks(block, parts, TaskContext.get().partitionId(), first)).to_batches()
             first += len(block)
 
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    size, chunks = F.octet_length("text").cast("long") + 16, F.split("text", CHUNK_BREAK)
     # In a fixed order, so that a task which is run again makes the same blocks.
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).sortWithinPartitions("doc_id", "text")
-    size = F.octet_length("text").cast("long") + 16
-    requests = texts.select("doc_id", size.alias("size"), F.split("text", CHUNK_BREAK).alias("chunks")).mapInArrow(ask, MESSAGE)
+    chunked = texts.sortWithinPartitions("doc_id", "text").select("doc_id", size.alias("size"), chunks.alias("chunks"))
+    requests = chunked.mapInArrow(ask, MESSAGE)
     answers = by_address(requests, "part").applyInArrow(lambda received: _segment(received, model), MESSAGE)
     by_block = answers.repartition(tasks, "block", "first").groupBy("block", "first")
     return by_block.applyInArrow(lambda received: _join_by_position(received, parts), "doc_id long, ids array<int>")
@@ -160,8 +166,6 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for rows in batches:
-            texts = (processor.decode(row.values.drop_null().to_numpy().tolist()) if row.is_valid else None for row in rows)
-            yield pa.array(texts, pa.string(), size=len(rows))
+        return (_decode(rows, processor) for rows in batches)
 
     return decode(ids)

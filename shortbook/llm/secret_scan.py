@@ -9,6 +9,7 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
+from operator import sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,8 +97,8 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     counts = {True: [0] * _STATES**2, False: [0] * _STATES**2}
     for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
         counts[is_random][step] = count
-    ratios = enumerate(zip(_log_probabilities(counts[True]), _log_probabilities(counts[False])))
-    return RandomnessModel(tuple(round(random - plain, 3) if step % _STATES else 0.0 for step, (random, plain) in ratios))
+    ratios = map(sub, _log_probabilities(counts[True]), _log_probabilities(counts[False]))
+    return RandomnessModel(tuple(round(ratio, 3) if step % _STATES else 0.0 for step, ratio in enumerate(ratios)))
 
 
 def _one_of(choices: Column, *draw: Column | str) -> Column:

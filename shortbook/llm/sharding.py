@@ -40,7 +40,8 @@ def _range_of(key: str, splitters: set[str]) -> Column:
 
     @F.arrow_udf("long")
     def search(keys: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(ascending, keys.to_numpy(zero_copy_only=False).astype(ascending.dtype), "right"))
+        fixed_width = keys.to_numpy(zero_copy_only=False).astype(ascending.dtype)
+        return pa.array(np.searchsorted(ascending, fixed_width, "right"))
 
     return search(key) if splitters else F.lit(0).cast("long")
 
@@ -54,7 +55,7 @@ def _subdivide(lowest: str, highest: str, sample: pd.DataFrame | None, aim: floa
     quantiles = Counter([highest[:digits]])
     if sample is not None:
         reached = sample["weight"].cumsum().to_numpy()
-        chosen = sample["key"].iloc[np.searchsorted(reached, np.arange(aim, reached[-1], aim)).clip(max=len(sample) - 1)]
+        chosen = sample["key"].iloc[np.searchsorted(reached[:-1], np.arange(aim, reached[-1], aim))]
         quantiles.update(key[:digits] for key in chosen)
     # What spans several quantiles gets a range of its own: "~" sorts after all keys that begin with it.
     return {*quantiles, *(key + "~" for key, times in quantiles.items() if times > 1)}

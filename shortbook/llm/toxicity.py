@@ -157,7 +157,8 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 counts[example["toxic"]].update(_entries_in(example["text"].split()))
             for toxic, found in counts.items():
                 if found:
-                    yield pa.record_batch({"entry": [*found], "toxic": [toxic] * len(found), "texts": [*found.values()]})
+                    columns = {"entry": [*found], "toxic": [toxic] * len(found), "texts": [*found.values()]}
+                    yield pa.record_batch(columns)
 
 
 def _telling_entries(examples: DataFrame, min_precision: float, min_evidence: float, limit: int) -> dict[str, float]:

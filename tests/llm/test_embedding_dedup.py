@@ -76,7 +76,8 @@ def test_the_query_agrees_with_its_sql_on_chains(spark, tmp_path):
     start, across = pairs_at(0.0, 20, seed=5)
     steps = [np.cos(angle) * start + np.sin(angle) * across for angle in (0.0, 0.25, 0.5, 0.75, 1.6)]
     vectors = np.vstack(steps).astype(np.float32).tolist()
-    table = pa.table({"vec_id": range(102), "embedding": pa.array([*vectors, None, vectors[0]], pa.list_(pa.float32()))})
+    embeddings = pa.array([*vectors, None, vectors[0]], pa.list_(pa.float32()))
+    table = pa.table({"vec_id": range(102), "embedding": embeddings})
     pq.write_table(table, tmp_path / "embeddings.parquet")
     expected = duckdb.connect().register("embeddings", table).sql(NEAR_DUPLICATE_EMBEDDINGS).to_arrow_table()
     assert_same_rows(near_duplicate_embeddings(spark, str(tmp_path)), expected)

@@ -24,7 +24,8 @@ def model(documents):
 
 
 def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(documents, model, as_if_large):
-    known = [("http://a.site.com/", "de")] * 12 + [("http://b.site.com/", "fr")] * 5 + [("http://x.shop.co.uk", "fr")] * 12
+    known = [("http://a.site.com/", "de")] * 12 + [("http://b.site.com/", "fr")] * 5
+    known += [("http://x.shop.co.uk", "fr")] * 12
     known += [(f"http://other{number}.com/", "en") for number in range(40)]
     asked = [
         ("HTTPS://user@A.site.com.:8080/page", "", "de"),
@@ -46,9 +47,9 @@ def test_each_kind_of_evidence_decides_where_the_stronger_ones_are_silent(docume
 
 
 def test_odd_rows(documents, odd_rows, model):
-    addresses = [None, "", "not an address", "http://10.0.0.1/", "//[::1]:80/", "http://" + "a." * 2000, "http://localhost"]
+    addresses = [None, "", "not an address", "http://10.0.0.1/", "//[::1]:80/", "//" + "a." * 2000, "http://localhost"]
     rows = [(doc_id, addresses[number % 7], text) for number, (doc_id, text) in enumerate(odd_rows)]
-    rows += [(60, None, "<script>" * 5000), (60, None, "<script>" * 5000), (61, None, '<html lang="xx">' + "<a " * 5000)]
+    rows += [(60, None, "<script>" * 5000)] * 2 + [(61, None, '<html lang="xx">' + "<a " * 5000)]
     found = identify_languages(documents(rows, PAGES), model).collect()
     assert Counter(row.page_id for row in found) == Counter(row[0] for row in rows)
     assert all(row.language in TEXTS and 1 / 3 <= row.confidence <= 1 for row in found)
@@ -68,5 +69,5 @@ def test_no_pages_and_no_labels(documents):
 def test_the_query_names_the_language_in_each_address(spark, medium_dir):
     truth = read_table(spark, medium_dir, "pages").select("page_id", F.split("url", "/")[3].alias("truth"))
     found = page_languages(spark, medium_dir).join(truth, "page_id").collect()
-    by_text, fused = (sum(row[name] == row.truth for row in found) / len(found) for name in ("text_language", "language"))
-    assert len(found) == truth.count() and 0.95 <= by_text <= fused
+    by_text, fused = (sum(row[name] == row.truth for row in found) for name in ("text_language", "language"))
+    assert len(found) == truth.count() and 0.95 * len(found) <= by_text <= fused

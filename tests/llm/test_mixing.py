@@ -47,7 +47,8 @@ def test_budgets_are_met_and_nested_with_a_hot_source(documents, as_if_large):
     sources = ["hot", "hot", "hot", None, "", "Z", "￿", "😀"]
     rows = [(doc_id, "w " * (doc_id % 13), sources[doc_id % 8]) for doc_id in range(2000)]
     sizes = measure_documents(documents([*rows, (2000, "w w", "tiny"), (2001, None, "wordless")], SCHEMA))
-    mixed = with_copies(sizes, plan_mix(sizes, cyclic_weights(sizes, (3, 1, 2)), [0.2, 1.5, 9], 2, buckets=16)).collect()
+    plan = plan_mix(sizes, cyclic_weights(sizes, (3, 1, 2)), [0.2, 1.5, 9], 2, buckets=16)
+    mixed = with_copies(sizes, plan).collect()
     copies = {}
     for budget in 0.2, 1.5, 9:
         own = [row for row in mixed if row.budget == budget]
@@ -57,7 +58,8 @@ def test_budgets_are_met_and_nested_with_a_hot_source(documents, as_if_large):
 
 
 def test_odd_rows_are_repeated_unchanged(spark, documents, odd_rows):
-    docs = documents([*((*row, None) for row in odd_rows), (70, "no weight", "other"), (71, "bad weight", "bad")], SCHEMA)
+    unweighted = [(70, "no weight", "other"), (71, "bad weight", "bad")]
+    docs = documents([*((*row, None) for row in odd_rows), *unweighted], SCHEMA)
     weights = spark.createDataFrame([(None, 1.0), ("bad", float("nan")), ("absent", 5.0)], WEIGHTS)
     mixed = mix_documents(docs, weights, budget=3.0, max_epochs=2)
     assert mixed.columns == docs.columns

@@ -18,7 +18,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, medium_dir, documents, odd_rows):
     labelled = read_table(spark, medium_dir, "documents").join(read_table(spark, medium_dir, "labels"), "doc_id")
     clean = [row.text for row in labelled.where("toxic = 0 AND n_chars > 900").orderBy("doc_id").take(2)]
-    texts = {100: clean[0], 101: clean[0].replace(" ", "\n"), 102: clean[1] + " password=made-up-1234", 103: "idiot moron " * 9}
+    texts = {100: clean[0], 101: clean[0].replace(" ", "\n"), 102: clean[1] + " password=made-up-1234"}
+    texts[103] = "idiot moron " * 9
     rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in texts.items()]
     docs = documents([*rows, *((*row, None, None, None) for row in odd_rows)], SCHEMA)
 

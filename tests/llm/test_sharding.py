@@ -21,7 +21,7 @@ def shard_bytes(rows):
 
 
 def test_a_text_that_is_a_third_of_the_rows_is_subdivided_and_small_groups_are_not(documents):
-    rows = [(doc_id, prose(doc_id // 3 if doc_id % 3 else -1, doc_id // 3 % 20 + 5 if doc_id % 3 else 15)) for doc_id in range(9000)]
+    rows = [(n, prose(n // 3, n // 3 % 20 + 5) if n % 3 else prose(-1, 15)) for n in range(9000)]
     assigned = assign_shards(documents(rows), 8).collect()
     sizes = shard_bytes(assigned)
     assert sorted(row[:2] for row in assigned) == rows

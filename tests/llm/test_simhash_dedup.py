@@ -53,7 +53,8 @@ def test_pivots_keep_every_close_pair_and_hardly_any_other():
 @pytest.mark.parametrize("radius, cells", [(0, 4), (4, 1), (4, 10**6), (4, 10**8), (7, 1000)])
 def test_close_fingerprints_agree_under_some_mask(radius, cells):
     draw, masks = random.Random(1), [mask % 2**64 for mask in cell_masks(radius, cells)]
-    assert all(any(not difference & mask for mask in masks) for difference in (flipped(0, radius, draw) for _ in range(999)))
+    differences = [flipped(0, radius, draw) for _ in range(999)]
+    assert all(any(not difference & mask for mask in masks) for difference in differences)
 
 
 def test_chains_and_crowds_lose_no_link(spark, as_if_large):

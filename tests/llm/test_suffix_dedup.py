@@ -40,7 +40,10 @@ def assert_exact(documents, rows, length=50, **shape):
     assert Counter(found) == Counter(by_brute_force(rows, length))
 
 
-@given(st.lists(st.lists(st.text("ab\x00", min_size=5, max_size=5).map(str.encode), max_size=9), min_size=1, max_size=9))
+STRINGS = st.text("ab\x00", min_size=5, max_size=5).map(str.encode)
+
+
+@given(st.lists(st.lists(STRINGS, max_size=9), min_size=1, max_size=9))
 def test_the_loser_tree_sorts_and_knows_the_common_prefixes(runs):
     strings = [string for run in runs for string in sorted(run)]
     coded = [front_code(np.frombuffer(b"".join(sorted(run)), np.uint8).reshape(-1, 5)) for run in runs]
@@ -78,7 +81,8 @@ def test_patchworks_of_shared_passages_in_many_blocks(documents, length, crowd):
     def patchwork():
         return "".join(source[draw.randrange(1500) :][: draw.randrange(3 * length)] for _ in range(draw.randrange(6)))
 
-    assert_exact(documents, [(draw.randrange(200), patchwork()) for _ in range(80)], length, block_bytes=1500, crowd=crowd)
+    rows = [(draw.randrange(200), patchwork()) for _ in range(80)]
+    assert_exact(documents, rows, length, block_bytes=1500, crowd=crowd)
 
 
 def test_a_block_with_more_suffixes_than_one_batch(documents):

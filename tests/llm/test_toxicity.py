@@ -9,7 +9,7 @@ from shortbook.llm.queries import read_table, toxicity_scores
 from shortbook.llm.toxicity import LENGTH_PRIOR, Lexicon, Matcher, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.conftest import prose
 
-LEXICON = Lexicon({"idiot": 1.0, "loser": 1.0, "scum": 1.0, "trash": 0.5, "stupid*": 0.25, "stupidest": 2.0, "shut up": 4.0})
+LEXICON = Lexicon({"idiot": 1, "loser": 1, "scum": 1, "trash": 0.5, "stupid*": 0.25, "stupidest": 2, "shut up": 4})
 LABELS = "doc_id long, toxic int"
 
 
@@ -38,7 +38,8 @@ def test_words_stems_phrases_and_exceptions(text, weight):
 
 
 def test_odd_rows(documents, odd_rows):
-    docs = documents([*odd_rows, (20, "you 1diot"), (21, prose(0, 5000) + " idiot"), (22, prose(0, 5000) + " idiot" * 99)])
+    long = prose(0, 5000)
+    docs = documents([*odd_rows, (20, "you 1diot"), (21, long + " idiot"), (22, long + " idiot" * 99)])
     scores = {row.doc_id: row.score for row in score_toxicity(docs, LEXICON).collect()}
     assert 0 < scores[21] < 0.7 < min(scores[20], scores[22]) and max(scores.values()) <= 1
     assert not any(scores[doc_id] for doc_id, _ in odd_rows)
@@ -53,7 +54,9 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(documents):
     assert lexicon.weights.keys() == {"grumbo", "grum*", "grumb*", "grumbo*"}
 
 
-@pytest.mark.parametrize("rows, labels", [([], []), ([(1, "all bad")], [(1, 1)]), ([(1, None), (2, "")], [(1, 1), (2, 0)])])
+@pytest.mark.parametrize(
+    "rows, labels", [([], []), ([(1, "all bad")], [(1, 1)]), ([(1, None), (2, "")], [(1, 1), (2, 0)])]
+)
 def test_nothing_to_learn_from(documents, rows, labels):
     lexicon = learn_lexicon(documents(rows), documents(labels, LABELS), exceptions=())
     assert [row.score for row in score_toxicity(documents(rows), lexicon).collect()] == [0.0] * len(rows)
