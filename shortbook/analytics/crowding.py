@@ -9,17 +9,16 @@ from pyspark.sql import functions as F
 
 from shortbook.functions.numbers import TOLERANCE
 from shortbook.operators.graphs import bipartite_core, with_degrees
-from shortbook.operators.joins import tiled_join
+from shortbook.operators.joins import lookup, tiled_join
 from shortbook.operators.numbering import number_within
 from shortbook.operators.positions import SERIES
 from shortbook.scratch import materialize
 
 
 def _double_holdings(crowded: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Each `crowded` holding once for every `other` security of its holder."""
-    others = holdings.select("holder", F.col("isin").alias("other"))
-    doubles = tiled_join(crowded, others, ["holder"]).where(F.col("isin") != F.col("other"))
-    return materialize(doubles, "double-holdings")
+    """Each `crowded` holding once for every `other` security that its holder does not hold alone."""
+    others = holdings.where(F.col("isin_degree") > 1).select("holder", F.col("isin").alias("other"))
+    return tiled_join(crowded, others, ["holder"]).where(F.col("isin") != F.col("other"))
 
 
 def _tightly_knit(doubles: DataFrame) -> DataFrame:
@@ -42,10 +41,10 @@ def _shared_holdings(holdings: DataFrame) -> DataFrame:
     holdings = materialize(with_degrees(holdings, *SERIES), "holdings")
     holding = F.struct("holder", *(name for name in holdings.columns if name not in (*SERIES, "isin_degree")))
     is_crowded = F.col("isin_degree") > F.col("holder_degree")
-    doubles = _double_holdings(holdings.where(is_crowded), holdings)
-    tight = _tightly_knit(doubles)
-    direct = holdings.where(~is_crowded).unionByName(holdings.where(is_crowded).join(tight, "isin", "left_semi"))
-    detour = doubles.join(tight, "isin", "left_anti")
+    crowded = holdings.where(is_crowded)
+    tight = _tightly_knit(_double_holdings(crowded.select(*SERIES, "isin_degree"), holdings))
+    direct = holdings.where(~is_crowded).unionByName(lookup(crowded, tight, "isin", "left_semi"))
+    detour = materialize(_double_holdings(lookup(crowded, tight, "isin", "left_anti"), holdings), "double-holdings")
 
     def meetings(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
         met = tiled_join(left.select(*keys, holding.alias("a")), right.select(*keys, holding.alias("b")), keys)
@@ -108,7 +107,7 @@ def similar_holders(holdings: DataFrame, threshold: float = 0.5, min_size: int =
     partners = ranked.select(F.col("holder").alias("partner"), "isin")
     shared = F.count("*")
     return (
-        candidates.join(ranked.select(*SERIES), "holder")
+        tiled_join(materialize(candidates, "candidates"), ranked.select(*SERIES), ["holder"])
         .join(partners, ["partner", "isin"], "left_semi")
         .groupBy(F.least("holder", "partner").alias("holder_a"), F.greatest("holder", "partner").alias("holder_b"))
         .agg(shared.alias("shared_count"), (shared / (F.max("sizes") - shared)).alias("jaccard"))

@@ -17,11 +17,16 @@ def _with_reach(openings: DataFrame, days: int) -> DataFrame:
     return materialize(openings.withColumn("reach", F.least(until_next, F.lit(days))), "openings")
 
 
-def _follower_pairs(openings: DataFrame) -> DataFrame:
+def _leading_and_following(openings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each `isin` and `day`: the `leader`s that an opening then would follow, and the `follower`s that open."""
     leading = openings.withColumn("lag", F.explode(F.sequence(F.lit(1), "reach"))).select(
         "isin", F.date_add("opened_on", "lag").alias("day"), F.col("holder").alias("leader"), "lag"
     )
-    following = openings.select("isin", F.col("opened_on").alias("day"), F.col("holder").alias("follower"))
+    return leading, openings.select("isin", F.col("opened_on").alias("day"), F.col("holder").alias("follower"))
+
+
+def _follower_pairs(openings: DataFrame) -> DataFrame:
+    leading, following = _leading_and_following(openings)
     return (
         tiled_join(leading, following, ["isin", "day"])
         .where(F.col("leader") != F.col("follower"))
@@ -44,10 +49,17 @@ def follower_pairs(openings: DataFrame, days: int = FOLLOW_DAYS) -> DataFrame:
 
 
 def influence_rank(openings: DataFrame, days: int = FOLLOW_DAYS) -> DataFrame:
-    """Each holder's PageRank `score` in the graph from followers to leaders, and its number of followers."""
+    """Each holder's PageRank `score` in the graph from followers to leaders, and its number of followers.
+
+    Scores travel by way of the security and day at which holders meet. Pairs are formed once, to count followers.
+    """
     openings = _with_reach(openings, days)
-    pairs = _follower_pairs(openings).select("follower", "leader", "follow_count")
-    edges = materialize(pairs.toDF("source", "target", "weight"), "followers")
-    followers = edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("follower_count"))
-    scores = page_rank(openings.select(F.col("holder").alias("node")).distinct(), edges)
+    leading, following = _leading_and_following(openings)
+    hub = F.struct("isin", "day").alias("hub")
+    scores = page_rank(
+        senders=following.select(F.col("follower").alias("node"), hub),
+        receivers=leading.select(F.col("leader").alias("node"), hub),
+    )
+    leaders = _follower_pairs(openings).groupBy(F.col("leader").alias("node"))
+    followers = leaders.agg(F.count("*").alias("follower_count"))
     return scores.join(followers, "node", "left").fillna({"follower_count": 0}).withColumnRenamed("node", "holder")

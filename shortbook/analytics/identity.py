@@ -7,7 +7,7 @@ from shortbook.functions.names import name_key
 from shortbook.operators.graphs import connected_components, link_groups, with_degrees
 from shortbook.operators.holders import canonical_by_key, spelling_counts
 from shortbook.operators.issuers import lookup_tickers
-from shortbook.operators.joins import task_count
+from shortbook.operators.joins import counted_lookup, lookup, task_count, with_totals
 from shortbook.operators.numbering import number_rows
 from shortbook.operators.transliteration import transliterate
 from shortbook.scratch import materialize
@@ -39,8 +39,9 @@ def _typo_links(keys: DataFrame) -> DataFrame:
     hashed = edits.where(~is_undone_by_other_key).select("id", "edit", F.xxhash64(_variant(key, edit)).alias("hash"))
     hashed = materialize(hashed, "variants")
 
-    shared = hashed.groupBy("hash").agg((F.min("id") < F.max("id")).alias("is_shared")).where("is_shared")
-    met = hashed.join(shared, "hash", "left_semi").join(keys, "id")
+    totals = F.count("*").alias("row_count"), (F.min("id") < F.max("id")).alias("is_shared")
+    shared = materialize(hashed.groupBy("hash").agg(*totals).where("is_shared"), "shared-hashes")
+    met = counted_lookup(hashed, shared, "hash").where("is_shared").join(keys, "id")
     variants = materialize(met.select("id", "edit", _variant(key, edit).alias("text")), "shared-variants")
 
     unedited = variants.where(edit == 0).select(F.col("id").alias("b"), "text")
@@ -54,15 +55,11 @@ def holder_name_clusters(holders: DataFrame, min_length: int = MIN_TYPO_LENGTH)
     per_key = names.groupBy("clr_name").agg(F.min("holder").alias("lowest"), F.count("*").alias("holders"))
     keys = number_rows(per_key, ["clr_name"], "id")
     links = _typo_links(keys.where(F.length("clr_name") >= min_length).select("id", "clr_name"))
-    linked = connected_components(keys, "id", links)
-    clusters = linked.groupBy("component").agg(
-        F.min("lowest").alias("cluster_name"), F.sum("holders").alias("cluster_size")
-    )
-    return (
-        names.join(linked, "clr_name")
-        .join(clusters, "component")
-        .select("holder", "clr_name", "cluster_name", "cluster_size")
-    )
+    linked = materialize(connected_components(keys, "id", links), "linked-keys")
+    totals = F.min("lowest").alias("cluster_name"), F.sum("holders").alias("cluster_size")
+    clustered = with_totals(linked, "component", *totals).withColumnRenamed("holders", "row_count")
+    by_key = materialize(clustered.select("clr_name", "row_count", "cluster_name", "cluster_size"), "clusters")
+    return counted_lookup(names, by_key, "clr_name").select("holder", "clr_name", "cluster_name", "cluster_size")
 
 
 def security_families(disclosures: DataFrame, directory: DataFrame) -> DataFrame:
@@ -73,8 +70,8 @@ def security_families(disclosures: DataFrame, directory: DataFrame) -> DataFrame
     by_name = link_groups(named.where(F.col("issuer_key") != ""), "isin", "issuer_key")
     by_ticker = link_groups(securities.dropna(subset="ticker"), "isin", "ticker")
     families = connected_components(named.select("isin").distinct(), "isin", by_name.union(by_ticker))
-    sized = with_degrees(families, "component").select("isin", "component", "component_degree")
-    return sized.toDF("isin", "family_isin", "family_size")
+    sized = with_degrees(materialize(families, "families"), "component")
+    return sized.select("isin", "component", "component_degree").toDF("isin", "family_isin", "family_size")
 
 
 def match_across_scripts(spellings: DataFrame) -> DataFrame:
@@ -84,6 +81,6 @@ def match_across_scripts(spellings: DataFrame) -> DataFrame:
     )
     rendered = materialize(rendered, "ascii-names")
     latin = spelling_counts(rendered.where(~F.col("transliterated")))
-    return rendered.join(canonical_by_key(latin), "clr_name", "left").select(
+    return lookup(rendered, materialize(canonical_by_key(latin), "latin-names"), "clr_name").select(
         "raw_name", "ascii_name", "clr_name", "transliterated", F.col("key_name").alias("latin_name"), "row_count"
     )

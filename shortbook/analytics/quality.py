@@ -11,7 +11,7 @@ from shortbook.functions.names import name_stem
 from shortbook.functions.numbers import TOLERANCE, differs, nan_to_null, snap_to_zero
 from shortbook.operators.cleaning import failed_checks, is_blank
 from shortbook.operators.issuers import lookup_tickers, pricing_status
-from shortbook.operators.joins import union_all
+from shortbook.operators.joins import union_all, with_totals
 from shortbook.operators.positions import FLAGS, PANEL_KEY, along_series, compare_panels, span_days, split_by_month
 from shortbook.operators.prices import BAR_KEY, along_ticker
 from shortbook.scratch import materialize
@@ -185,8 +185,8 @@ def issuer_name_history(records: DataFrame) -> DataFrame:
         F.count("*").alias("record_count"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
     names = materialize(names, "issuer-names")
-    main = names.groupBy("isin").agg(F.min(F.struct(-F.col("record_count"), "issuer"))["issuer"].alias("main"))
-    return names.join(main, "isin", "left").withColumn("is_main", F.col("issuer") == F.col("main")).drop("main")
+    main = F.min(F.struct(-F.col("record_count"), "issuer"))["issuer"].alias("main")
+    return with_totals(names, "isin", main).withColumn("is_main", F.col("issuer") == F.col("main")).drop("main")
 
 
 def same_day_conflicts(records: DataFrame) -> DataFrame:

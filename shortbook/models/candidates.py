@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortbook.models.communities import find_communities
+from shortbook.models.communities import find_communities, with_labels, with_volumes
+from shortbook.operators.joins import lookup, task_count
 from shortbook.operators.numbering import number_rows, number_within
 from shortbook.operators.positions import SERIES
+from shortbook.scratch import materialize
 
 # The weight of a security's overall popularity; the rest goes to its popularity in the holder's community.
 MARKET_WEIGHT = 0.5
@@ -28,29 +30,31 @@ class CandidateModel:
     def by_popularity(self) -> DataFrame:
         """The baseline: each holder's most widely shorted candidates."""
         holders = self.history.groupBy("holder").agg(F.count("*").alias("degree"))
-        return self._best(self._places(holders).join(self.market.withColumnRenamed("share", "score"), "place"))
+        return self._best(self.leading_entries(holders, self.market.withColumnRenamed("share", "score")))
 
     def by_community(self) -> DataFrame:
         """Each holder's candidates by the chance that a short of its community, or of the market, is in them."""
         members = find_communities(self.history).members
-        volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
         from_market = MARKET_WEIGHT * F.col("share")
         from_community = (1 - MARKET_WEIGHT) * F.col("count") / F.col("volume")
-        scored = (
-            self.history.join(members, "holder")
-            .groupBy("label", "isin")
-            .count()
-            .join(volumes, "label")
-            .join(self.market, "isin")
-            .select("label", "isin", (from_community + from_market).alias("score"))
-        )
-        places = self._places(members)
-        local = places.join(number_within(scored, "label", [F.desc("score"), "isin"]), ["label", "place"])
-        general = places.join(self.market.withColumn("score", from_market), "place")
-        return self._best(local.select(*SERIES, "score").union(general.select(*SERIES, "score")))
+        counts = with_volumes(with_labels(self.history, "holder", members).groupBy("label", "isin").count(), members)
+        scored = lookup(counts, self.market, "isin").withColumn("score", from_community + from_market)
+        ranked = number_within(scored.select("label", "isin", "score"), "label", [F.desc("score"), "isin"])
+        local = self.leading_entries(members, ranked, "label")
+        general = self.leading_entries(members, self.market.withColumn("score", from_market))
+        return self._best(local.union(general))
 
-    def _places(self, holders: DataFrame) -> DataFrame:
-        return holders.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("degree") + self.top - 1)))
+    def leading_entries(self, holders: DataFrame, ranking: DataFrame, *group: str) -> DataFrame:
+        """For each holder, the `isin` and `score` at the first `degree` + `top` places of its group's `ranking`.
+
+        Every holder asks for the first places, so these are looked up and not joined on.
+        """
+        deepest = (holders.agg(F.max("degree")).first()[0] or 0) + self.top
+        leading = ranking.where(F.col("place") < deepest)
+        entries = materialize(leading.select(*group, "place", "isin", "score"), "entries")
+        spread = holders.repartition(task_count(holders), "holder")
+        places = spread.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("degree") + self.top - 1)))
+        return lookup(places, entries, [*group, "place"], "inner").select(*SERIES, "score")
 
     def _best(self, entries: DataFrame) -> DataFrame:
         unheld = entries.join(self.history, list(SERIES), "left_anti")

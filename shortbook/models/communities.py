@@ -11,8 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortbook.functions.numbers import TOLERANCE
 from shortbook.operators.graphs import with_degrees
-from shortbook.scratch import materialize
+from shortbook.operators.joins import counted_lookup, with_totals
+from shortbook.scratch import ScratchSteps, materialize
 
 
 class Communities(NamedTuple):
@@ -22,17 +24,25 @@ class Communities(NamedTuple):
     modularity: float
 
 
-def _volumes(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy("label").agg(F.sum("degree").alias("volume"))
+def with_labels(holdings: DataFrame, side: str, labelled: DataFrame, name: str = "label") -> DataFrame:
+    """Add to each holding the label that the stored `labelled` gives its `side`."""
+    labels = labelled.select(side, F.col("label").alias(name), F.col("degree").alias("row_count"))
+    return counted_lookup(holdings, labels, side)
+
+
+def with_volumes(rows: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add the `volume` of each row's `label`: the number of holdings of the nodes that carry it."""
+    volumes = materialize(labelled.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
+    return counted_lookup(rows, volumes.withColumn("row_count", F.col("volume")), "label")
 
 
 def _best_labels(holdings: DataFrame, side: str, neighbours: DataFrame, total: int) -> DataFrame:
     """For each node of `side`, the label among its `neighbours` with the greatest `gain` in modularity."""
     (other,) = {"holder", "isin"} - {side}
-    votes = holdings.join(neighbours.select(other, "label"), other).groupBy(side, f"{side}_degree", "label").count()
+    votes = with_labels(holdings, other, neighbours).groupBy(side, f"{side}_degree", "label").count()
     gain = F.col("count") - F.col(f"{side}_degree") * (F.col("volume") / total)
     choices = (
-        votes.join(_volumes(neighbours), "label")
+        with_volumes(votes, neighbours)
         .groupBy(side, F.col(f"{side}_degree").alias("degree"))
         .agg(F.max(F.struct(gain.alias("gain"), "label")).alias("best"))
     )
@@ -40,14 +50,14 @@ def _best_labels(holdings: DataFrame, side: str, neighbours: DataFrame, total: i
 
 
 def _community_totals(holders: DataFrame, securities: DataFrame) -> DataFrame:
-    """Each `label` with its `totals`: the holdings `of_holders` and `in_securities` of it, after their sum."""
+    """Each `label` with its `totals`, the holdings `of_holders` and `in_securities` of it, and their sum `size`."""
     degrees = holders.withColumnRenamed("degree", "of_holders").unionByName(
         securities.withColumnRenamed("degree", "in_securities"), allowMissingColumns=True
     )
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("of_holders", "in_securities")]
     size = (F.col("of_holders") + F.col("in_securities")).alias("size")
     totals = F.struct(size, "label", "of_holders", "in_securities")
-    return degrees.groupBy("label").agg(*sums).select("label", totals.alias("totals"))
+    return materialize(degrees.groupBy("label").agg(*sums).select("label", totals.alias("totals"), size), "totals")
 
 
 def _merge_labels(holdings: DataFrame, holders: DataFrame, securities: DataFrame, total: int) -> DataFrame:
@@ -56,8 +66,7 @@ def _merge_labels(holdings: DataFrame, holders: DataFrame, securities: DataFrame
     Single nodes alone get stuck in many fragments, since no one of them gains by moving first.
     """
     crossing = (
-        holdings.join(holders.select("holder", F.col("label").alias("a")), "holder")
-        .join(securities.select("isin", F.col("label").alias("b")), "isin")
+        with_labels(with_labels(holdings, "holder", holders, "a"), "isin", securities, "b")
         .where(F.col("a") != F.col("b"))
         .select(F.stack(F.lit(2), "a", "b", "b", "a").alias("label", "partner"))
         .groupBy("label", "partner")
@@ -66,37 +75,38 @@ def _merge_labels(holdings: DataFrame, holders: DataFrame, securities: DataFrame
     totals, own, other = _community_totals(holders, securities), F.col("own"), F.col("other")
     by_chance = own.of_holders * (other.in_securities / total) + other.of_holders * (own.in_securities / total)
     offer = F.struct((F.col("count") - by_chance).alias("gain"), (other > own).alias("is_larger"), "partner")
+    for end, name in ("label", "own"), ("partner", "other"):
+        crossing = counted_lookup(crossing, totals.toDF(end, name, "row_count"), end)
     moves = (
-        crossing.join(totals.toDF("label", "own"), "label")
-        .join(totals.toDF("partner", "other"), "partner")
-        .groupBy("label")
-        .agg(F.max(offer).alias("best"))
+        crossing.groupBy("label")
+        .agg(F.max(offer).alias("best"), F.max("own.size").alias("row_count"))
         .where((F.col("best.gain") > 0) & F.col("best.is_larger"))
     )
-    merged = securities.join(moves, "label", "left").withColumn("label", F.coalesce("best.partner", "label"))
-    return materialize(merged.select("isin", "degree", "label"), "merged-labels")
+    moved = counted_lookup(securities, materialize(moves, "moves"), "label")
+    return materialize(moved.select("isin", "degree", F.coalesce("best.partner", "label").alias("label")), "merged")
 
 
-def find_communities(holdings: DataFrame, min_gain: float = 0.02) -> Communities:
-    """Divide the holders of distinct (`holder`, `isin`) rows, until a pass gains less modularity than `min_gain`."""
+def find_communities(holdings: DataFrame) -> Communities:
+    """Divide the holders of distinct (`holder`, `isin`) rows, until a pass no longer raises the modularity."""
     holdings = materialize(with_degrees(materialize(holdings, "pairs"), "holder", "isin"), "holdings")
     total = max(holdings.count(), 1)
     alone = holdings.select("holder", F.col("holder_degree").alias("degree"), F.xxhash64("holder").alias("label"))
-    best = Communities(alone.distinct(), -1.0)
+    steps = ScratchSteps(holdings.sparkSession)
+    with steps.step():
+        best = Communities(materialize(alone.distinct(), "holder-labels"), -1.0)
     while True:
-        securities = _best_labels(holdings, "isin", best.members, total)
-        members = _best_labels(holdings, "holder", _merge_labels(holdings, best.members, securities, total), total)
-        found = Communities(members, (members.agg(F.sum("gain")).first()[0] or 0.0) / total)
-        if found.modularity < best.modularity + min_gain:
-            return max(best, found, key=lambda division: round(division.modularity, 9))
-        best = found
+        with steps.step():
+            securities = _best_labels(holdings, "isin", best.members, total)
+            members = _best_labels(holdings, "holder", _merge_labels(holdings, best.members, securities, total), total)
+            modularity = (members.agg(F.sum("gain")).first()[0] or 0.0) / total
+            if modularity < best.modularity + TOLERANCE:
+                return best._replace(members=materialize(best.members, "communities"))
+        best = Communities(members, modularity)
 
 
 def describe_communities(members: DataFrame) -> DataFrame:
     """Each holder with its community, named after its broadest member, and that community's size."""
-    communities = members.groupBy("label").agg(
-        F.min(F.struct(-F.col("degree"), "holder"))["holder"].alias("community"), F.count("*").alias("community_size")
-    )
-    return members.join(communities, "label").select(
+    broadest = F.min(F.struct(-F.col("degree"), "holder"))["holder"]
+    return with_totals(members, "label", broadest.alias("community"), F.count("*").alias("community_size")).select(
         "holder", "community", "community_size", F.col("degree").alias("isin_count")
     )

@@ -36,12 +36,13 @@ def _standardized(profiles: DataFrame, trait: str) -> Column:
 
 
 def _fit(points: DataFrame, clusters: int) -> KMeansModel:
-    """K-means on weighted points. A start that leaves a cluster empty is tried again with the next seed."""
+    """K-means on weighted points, until the centres settle. A start that leaves a cluster empty is tried again."""
+    means = KMeans(featuresCol="point", weightCol="count", k=clusters, maxIter=2**31 - 1, tol=1e-3)
     for seed in SEEDS:
-        model = KMeans(featuresCol="point", weightCol="count", k=clusters, maxIter=100, tol=1e-3, seed=seed).fit(points)
+        model = means.setSeed(seed).fit(points)
         if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"none of {len(SEEDS)} starts of k-means filled all {clusters} clusters")
 
 
 def holder_styles(observations: DataFrame, styles: int = 4) -> DataFrame:

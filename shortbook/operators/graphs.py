@@ -5,10 +5,10 @@ a lookup that leaves the edges of the busiest nodes where they are. Each iterati
 table, so a lost executor costs at most one iteration, and frees the tables of the one before.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.operators.joins import broadcast_if_few, counted_lookup
+from shortbook.operators.joins import broadcast_if_few, counted_lookup, lookup, with_totals
 from shortbook.scratch import ScratchSteps, materialize
 
 
@@ -26,7 +26,8 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
         F.struct(F.col("high").alias("node"), F.col("low").alias("lower")),
         F.struct(F.col("low").alias("node"), F.lit(None).alias("lower")),
     )
-    totals = F.min("lower").alias("lowest"), F.count("lower").alias("below"), F.count_if(F.isnull("lower")).alias("above")
+    below = F.count("lower")
+    totals = F.min("lower").alias("lowest"), below.alias("below"), (F.count("*") - below).alias("above")
     return materialize(edges.select(F.inline(ends)).groupBy("node").agg(*totals), "neighbourhoods")
 
 
@@ -40,7 +41,8 @@ def _small_star(edges: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Hand each node's lower neighbours over to the lowest of them."""
     upper_ends = neighbourhoods.where("below > 1").selectExpr("node AS high", "lowest", "below AS row_count")
     high = F.when(F.col("low") != F.col("lowest"), F.col("low")).otherwise(F.col("high"))
-    return counted_lookup(edges, upper_ends, "high").select(high.alias("high"), F.coalesce("lowest", "low").alias("low"))
+    low = F.coalesce("lowest", "low")
+    return counted_lookup(edges, upper_ends, "high").select(high.alias("high"), low.alias("low"))
 
 
 def connected_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -73,40 +75,68 @@ def with_degrees(edges: DataFrame, *sides: str) -> DataFrame:
     return counted
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The `score` of each `node` over weighted edges (`source`, `target`, `weight`). The scores sum to 1.
+def page_rank(senders: DataFrame, receivers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The `score` of each `node` of `senders`, in a graph that is given by its hubs. The scores sum to 1.
+
+    Both frames hold distinct rows of `node` and `hub`, and every receiver is a sender too. Each sender
+    of a hub has an edge to each other node that receives from it. Scores are gathered at the hubs and
+    handed out from there, less what a node sent itself, so those edges are never listed.
 
     A node without outgoing edges spreads its score over all nodes. So a score is what the node
     `received` along edges plus a base that is the same for all: whatever is missing to 1, divided evenly.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = materialize(edges.join(totals, "source").select(F.col("source").alias("node"), "target", share), "shares")
-
+    roles = senders.withColumn("sends", F.lit(True)).unionByName(receivers.withColumn("sends", F.lit(False)))
+    sends, receives = F.bool_or("sends").alias("sends"), F.count_if(~F.col("sends")).alias("receives")
+    roles = materialize(roles.groupBy("node", "hub").agg(sends, receives), "roles")
+    roles = with_totals(roles, "hub", F.sum("receives").alias("audience"), F.bool_or("sends").alias("is_fed"))
+    roles = materialize(roles.where("is_fed"), "roles")
+    sending, receiving = roles.where("sends AND audience > receives"), roles.where("receives > 0")
+
+    passes_on = F.col("audience") > F.col("receives")
+    nodes = roles.where("sends").groupBy("node").agg(
+        F.sum(F.col("audience") - F.col("receives")).alias("edges"),
+        F.count_if(passes_on & (F.col("receives") > 0)).alias("echoes"),
+        F.count_if(passes_on).alias("row_count"),
+    )
+    nodes = materialize(nodes.withColumn("received", F.lit(0.0)), "nodes")
     size = max(nodes.count(), 1)
-    base, received = 1 / size, nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    along_edges = F.coalesce("received", F.lit(0.0))
+    base, steps = 1 / size, ScratchSteps(nodes.sparkSession)
     for _ in range(iterations):
-        sent = F.col("share") * (along_edges + base)
-        by_target = shares.join(received, "node", "left").groupBy(F.col("target").alias("node"))
-        received = materialize(by_target.agg(F.sum(sent).alias("received")), "scores")
-        base = (1 - (received.agg(F.sum("received")).first()[0] or 0.0)) / size
-    return nodes.join(received, "node", "left").select("node", (along_edges + base).alias("score"))
+        per_edge = F.coalesce(F.try_divide(damping * (F.col("received") + base), "edges"), F.lit(0.0))
+        with steps.step():
+            sent = counted_lookup(sending, nodes.select("node", "row_count", per_edge.alias("sent")), "node")
+            at_hubs = sent.groupBy("hub").agg(F.sum("sent").alias("sent"), F.max("audience").alias("row_count"))
+            handed_out = counted_lookup(receiving, materialize(at_hubs, "hubs"), "hub")
+            gathered = handed_out.groupBy("node").agg(F.sum("sent").alias("gathered"))
+            received = F.coalesce("gathered", F.lit(0.0)) - F.col("echoes") * per_edge
+            updated = nodes.join(gathered, "node", "left").withColumn("received", received).drop("gathered")
+            nodes = materialize(updated, "scores")
+        base = (1 - (nodes.agg(F.sum("received")).first()[0] or 0.0)) / size
+    return nodes.select("node", (F.col("received") + base).alias("score"))
 
 
 def bipartite_core(edges: DataFrame, left: str, right: str, degree: int) -> DataFrame:
     """The largest set of edges in which every node on either side has at least `degree` of them.
 
-    Nodes with fewer are peeled off until none is left, however many passes that takes.
+    Nodes with fewer are peeled off until none is left, however many passes that takes. The edges are
+    written once. A pass follows only those of the nodes just peeled, and lowers their neighbours' degrees.
     """
 
-    def too_few(side: str) -> DataFrame:
-        return edges.groupBy(side).count().where(F.col("count") < degree)
-
-    edges = materialize(edges, "core")
-    previous, size = None, edges.count()
-    while size and size != previous:
-        peeled = edges.join(too_few(left), left, "left_anti").join(too_few(right), right, "left_anti")
-        edges = materialize(peeled, "core")
-        previous, size = size, edges.count()
+    def node_of(side: str) -> Column:
+        return F.struct(*(F.when(F.lit(side == name), F.col(name)).alias(name) for name in (left, right)))
+
+    edges = materialize(edges, "edges")
+    both_ways = F.stack(F.lit(2), node_of(left), node_of(right), node_of(right), node_of(left))
+    arcs = edges.select(both_ways.alias("node", "neighbour"))
+    steps = ScratchSteps(edges.sparkSession)
+    with steps.step():
+        degrees = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
+    while not (peeled := degrees.where(F.col("degree") < degree)).isEmpty():
+        cut = lookup(arcs, peeled.select("node"), "node", "left_semi")
+        losses = cut.groupBy(F.col("neighbour").alias("node")).agg(F.count("*").alias("lost"))
+        staying = degrees.where(F.col("degree") >= degree).join(losses, "node", "left")
+        with steps.step():
+            degrees = materialize(staying.selectExpr("node", "degree - coalesce(lost, 0) AS degree"), "degrees")
+    for side in left, right:
+        edges = lookup(edges, degrees.select(F.col("node")[side].alias(side)).dropna(), side, "left_semi")
     return edges

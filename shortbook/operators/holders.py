@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shortbook.functions.names import fold_name, name_key, name_keys
 from shortbook.operators.cleaning import is_blank
-from shortbook.operators.joins import counted_lookup
+from shortbook.operators.joins import counted_lookup, lookup
 from shortbook.scratch import materialize
 
 
@@ -35,55 +35,60 @@ def _most_frequent() -> Column:
 
 
 def canonical_by_key(counts: DataFrame) -> DataFrame:
-    """The winning spelling `key_name` of every `clr_name`."""
-    return counts.groupBy("clr_name").agg(_most_frequent().alias("key_name"))
+    """The winning spelling `key_name` of every `clr_name`, and its number of `spellings`."""
+    return counts.groupBy("clr_name").agg(_most_frequent().alias("key_name"), F.count("*").alias("spellings"))
 
 
 def canonical_by_prefix(counts: DataFrame) -> DataFrame:
-    """The winning spelling `prefix_name` of every `cut_name` that has several, one of them used only once."""
+    """The winning spelling `prefix_name` of every `cut_name` that has several `spellings`, one used only once."""
     has_one_off = (F.count("*") > 1) & (F.min("row_count") == 1)
-    blocks = counts.groupBy("cut_name").agg(F.when(has_one_off, _most_frequent()).alias("prefix_name"))
-    return blocks.where(F.col("prefix_name").isNotNull())
+    winner = F.when(has_one_off, _most_frequent()).alias("prefix_name")
+    return counts.groupBy("cut_name").agg(winner, F.count("*").alias("spellings")).where(F.isnotnull("prefix_name"))
 
 
 def holder_name_map(spellings: DataFrame, prefix_rule: bool = True) -> DataFrame:
     """Each folded spelling with the `resolved_name` under which a first load stores it.
 
     The prefix rule moves a whole block to one name, even if unrelated firms share the prefix, so it
-    can be switched off. Winners are aggregated and joined back because a block can be very large.
+    can be switched off. A block can be very large, so the winners are written and then looked up.
     """
     counts = spelling_counts(spellings)
-    return (
-        counts.join(canonical_by_key(counts), "clr_name", "left")
-        .join(canonical_by_prefix(counts).where(F.lit(prefix_rule)), "cut_name", "left")
-        .withColumn("resolved_name", F.coalesce("prefix_name", "key_name"))
-    )
+    by_key, by_prefix = canonical_by_key(counts).where("spellings > 1"), canonical_by_prefix(counts)
+    winners = by_key.unionByName(by_prefix.where(F.lit(prefix_rule)), allowMissingColumns=True)
+    winners = materialize(winners.withColumnRenamed("spellings", "row_count"), "winning-spellings")
+    for key, winner in ("clr_name", "key_name"), ("cut_name", "prefix_name"):
+        counts = counted_lookup(counts, winners.select(key, winner, "row_count").dropna(), key)
+    named = counts.withColumn("key_name", F.coalesce("key_name", "org_name"))
+    return named.withColumn("resolved_name", F.coalesce("prefix_name", "key_name"))
 
 
-def match_known_holders(spellings: DataFrame, holders: DataFrame) -> DataFrame:
+def match_known_holders(spellings: DataFrame, holders: DataFrame, seniority: str = "id_holder") -> DataFrame:
     """Each folded spelling with its `match_kind` in the register, `id_holder` and `resolved_name`.
 
     The kind is `exact`, else `key` if only the name keys agree, else `new`. Among several stored
-    holders that match in the same way, the one registered first wins.
+    holders that match in the same way, the lowest in the column `seniority` wins, and then the lowest name.
     """
-    first_registered = F.min(F.struct("id_holder", "org_name"))
+    first_registered = F.min(F.struct(F.col(seniority).alias("seniority"), "org_name", "id_holder"))
     by_name = holders.groupBy("org_name").agg(first_registered.alias("exact"))
     by_key = holders.groupBy("clr_name").agg(first_registered.alias("key"))
     names = spellings.select("org_name").distinct().withColumn("clr_name", name_key(F.col("org_name")))
     match = F.coalesce("exact", "key")
     kind = F.when(F.col("exact").isNotNull(), "exact").when(F.col("key").isNotNull(), "key").otherwise("new")
-    return (
-        names.join(by_name, "org_name", "left")
-        .join(by_key, "clr_name", "left")
-        .select(
-            "org_name",
-            kind.alias("match_kind"),
-            match["id_holder"].alias("id_holder"),
-            F.coalesce(match["org_name"], "org_name").alias("resolved_name"),
-        )
+    return lookup(names.join(by_name, "org_name", "left"), materialize(by_key, "holder-keys"), "clr_name").select(
+        "org_name",
+        kind.alias("match_kind"),
+        match["id_holder"].alias("id_holder"),
+        F.coalesce(match["org_name"], "org_name").alias("resolved_name"),
     )
 
 
+def follow_merges(names: DataFrame, merges: DataFrame) -> DataFrame:
+    """Replace each `resolved_name` that the stored `merges` list as an `org_name` by its `new_name`."""
+    moves = merges.select(F.col("org_name").alias("resolved_name"), "new_name")
+    moved = lookup(names, moves, "resolved_name").withColumn("resolved_name", F.coalesce("new_name", "resolved_name"))
+    return moved.select(*names.columns)
+
+
 def unknown_holders(names: DataFrame, holders: DataFrame) -> DataFrame:
     """The `org_name`s that the register lacks, with their matching keys."""
     return names.select("org_name").join(holders, "org_name", "left_anti").withColumns(name_keys("org_name"))

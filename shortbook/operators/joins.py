@@ -77,7 +77,11 @@ def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFr
     return rows.join(stored.select(*key).hint("merge"), list(key), "left_anti").select(*rows.columns)
 
 
-def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def _as_list(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts`, in which one `key` may dominate, to a stored `table` with one row per key and far fewer rows.
 
     A table that measures small is broadcast. A larger one is repeated `SALTS` times, and the facts
@@ -85,10 +89,10 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "left") -> D
     task picks the same copy again. Adaptive execution splits what is still too large.
     """
     if _is_small(table):
-        return facts.join(F.broadcast(table), key, how)
+        return facts.join(F.broadcast(table), _as_list(key), how)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    return salted.join(copies.hint("merge"), [*_as_list(key), "_salt"], how).drop("_salt")
 
 
 def counted_lookup(
@@ -99,8 +103,7 @@ def counted_lookup(
     Of a large table only the busiest keys are broadcast. Their facts skip the shuffle and go straight
     into the next aggregation; all others are joined as usual, and none of their keys is hot.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    values = table.drop("row_count")
+    keys, values = _as_list(key), table.drop("row_count")
     if _is_small(values):
         return facts.join(F.broadcast(values), keys, "left")
     by_count = table.where(F.col("row_count") > 1).orderBy(F.desc("row_count"), *keys).select(*values.columns)
@@ -115,7 +118,7 @@ def with_totals(rows: DataFrame, key: str | Sequence[str], *totals: Column) -> D
     A window, or a join straight to the aggregation, would bring all rows of a hot key into one task.
     `rows` is read more than once, so it should be cheap to read.
     """
-    table = rows.groupBy(key if isinstance(key, str) else list(key)).agg(F.count("*").alias("row_count"), *totals)
+    table = rows.groupBy(*_as_list(key)).agg(F.count("*").alias("row_count"), *totals)
     return counted_lookup(rows, materialize(table, "totals"), key)
 
 

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shortbook.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from shortbook.scratch import CHECKPOINT_SETTING, ScratchSteps, materialize, scratch_folder, scratch_scope
 from shortbook.session import concurrently
 
 
@@ -28,3 +28,13 @@ def test_a_scope_frees_its_own_tables_and_nothing_else(spark):
         assert is_there(inside)
     assert is_there(outside)
     assert not is_there(inside)
+
+
+def test_a_loop_keeps_only_the_tables_of_its_last_step(spark):
+    steps, rows, files = ScratchSteps(spark), spark.range(3), []
+    for _ in range(3):
+        with steps.step():
+            rows = materialize(rows.selectExpr("id + 1 AS id"), "step")
+        files.append(Path(urlparse(rows.inputFiles()[0]).path))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert sorted(rows.collect()) == [(3,), (4,), (5,)]
