@@ -91,5 +91,9 @@ def name_words(name: Column) -> Column:
 
 
 def name_stem(name: Column) -> Column:
-    """The name's words run together, without a legal form at the end: `Alpha Capital, L.P.` gives `alphacapital`."""
-    return F.regexp_replace(F.array_join(name_words(name), ""), rf"(?<=.)(?:{'|'.join(LEGAL_FORMS)})\z", "")
+    """The name's words run together, without a legal form at the end: `Alpha Capital, L.P.` gives `alphacapital`.
+
+    Only whole words make a legal form, so `Omega Zinc` keeps its ending.
+    """
+    legal_form = "|".join(" ?".join(form) for form in LEGAL_FORMS)
+    return F.replace(F.regexp_replace(F.array_join(name_words(name), " "), rf" (?:{legal_form})\z", ""), F.lit(" "))

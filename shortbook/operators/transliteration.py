@@ -1,20 +1,33 @@
 """Names in any script as ASCII.
 
-The readings come from the ICU library that ships with Spark, one character at a time. Only the
-distinct characters are collected for that, and Unicode itself bounds their number.
+Names are cut into *units*: the few characters that are read together, or else single ones. The
+readings come from the ICU library that ships with Spark. Only the distinct units are collected for
+that, and the scripts' alphabets bound their number, however many names there are.
 """
 
 import unicodedata
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortbook.functions.names import is_ascii
+from shortbook.operators.joins import lookup
+from shortbook.scratch import materialize
 
 ICU_RULES = "Any-Latin; Latin-ASCII"
 
+_UNITS = (
+    # A kana with the doubling mark before it, and its voicing mark, small kana and length mark after it.
+    "[っッｯ]?[ぁ-ゖァ-ヺｦ-ﾝ][\u3099\u309aﾞﾟ]?[ぁぃぅぇぉゃゅょァィゥェォャュョｧ-ｮ]?[ーｰ]?",
+    # A letter of an Indic script with its vowel sign, nasal sign or vowel killer.
+    r"[\u0900-\u0dff&&\p{L}][\u0900-\u0dff&&\p{M}]{1,2}",
+    # Greek diphthongs, and gamma before a guttural.
+    "(?iu:[αεηο][υύ](?!\u0308)|γ[γκξχ])",
+    "(?s:.)",
+)
+
 # The usual Latin spellings of the Cyrillic letters that ICU renders with an accent or a mark.
 CYRILLIC_READINGS = {
     "ж": "zh",
@@ -31,14 +44,25 @@ CYRILLIC_READINGS = {
 }
 
 
-def _reading(character: str, to_latin: Callable[[str], str]) -> str:
-    """A character's ASCII form. A letter without one keeps its code point, so different names stay different."""
-    usual = CYRILLIC_READINGS.get(character.lower())
+def _reading(unit: str, to_latin: Callable[[str], str]) -> str:
+    """A unit's ASCII form. A letter without one keeps its code point, so different names stay different."""
+    usual = CYRILLIC_READINGS.get(unit.lower())
     if usual is not None:
-        return usual.capitalize() if character.isupper() else usual
-    plain = unicodedata.normalize("NFKD", to_latin(character)).encode("ascii", "ignore").decode()
-    is_letter = unicodedata.category(character) in ("Lu", "Ll", "Lo")
-    return plain or (f"U{ord(character):04X}" if is_letter else "")
+        return usual.capitalize() if unit.isupper() else usual
+    plain = unicodedata.normalize("NFKD", to_latin(unicodedata.normalize("NFC", unit)))
+    is_letter = unicodedata.category(unit[0]) in ("Lu", "Ll", "Lo")
+    plain = plain.encode("ascii", "ignore").decode()
+    # ICU marks a small kana that follows nothing it could join with a tilde.
+    return (plain.replace("~", "") or f"U{ord(unit[0]):04X}") if is_letter else plain
+
+
+def _in_capitals(units: Column, place: Column) -> Column:
+    """Whether a unit is a capital among capitals, so that all letters of its reading are."""
+
+    def starts_with(shift: int, category: str) -> Column:
+        return F.coalesce(F.get(units, place + shift), F.lit("")).rlike(rf"\A\p{{{category}}}")
+
+    return starts_with(0, "Lu") & (starts_with(1, "Lu") | (starts_with(-1, "Lu") & ~starts_with(1, "Ll")))
 
 
 def transliterate(names: DataFrame, column: str) -> DataFrame:
@@ -46,17 +70,23 @@ def transliterate(names: DataFrame, column: str) -> DataFrame:
     spark = names.sparkSession
     names = names.select(column).distinct()
     plain = is_ascii(F.col(column))
-    characters = names.where(~plain).select(column, F.posexplode(F.split(column, "")).alias("place", "character"))
+    units = (
+        names.where(~plain)
+        .withColumn("units", F.regexp_extract_all(column, F.lit("|".join(_UNITS)), 0))
+        .select(column, "units", F.posexplode("units").alias("place", "unit"))
+        .select(column, "place", "unit", _in_capitals(F.col("units"), F.col("place")).alias("in_capitals"))
+    )
 
-    used = [row.character for row in characters.select("character").distinct().collect()]
+    used = [row.unit for row in units.select("unit").distinct().collect()]
     to_latin = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(ICU_RULES).transliterate
     readings = pa.table(
-        {"character": used, "reading": [_reading(character, to_latin) for character in used]},
-        pa.schema([("character", pa.string()), ("reading", pa.string())]),
+        {"unit": used, "reading": [_reading(unit, to_latin) for unit in used]},
+        pa.schema([("unit", pa.string()), ("reading", pa.string())]),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "reading")))
+    reading = F.when(F.col("in_capitals"), F.upper("reading")).otherwise(F.col("reading"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", reading.alias("reading"))))
     spelled = (
-        characters.join(F.broadcast(spark.createDataFrame(readings)), "character")
+        lookup(units, materialize(spark.createDataFrame(readings), "readings"), "unit")
         .groupBy(column)
         .agg(F.array_join(in_order["reading"], "").alias("ascii_name"))
     )

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 from itertools import combinations
 
 import pytest
@@ -11,7 +12,7 @@ from shortbook.analytics.identity import holder_name_clusters, match_across_scri
 from shortbook.operators.graphs import connected_components
 from shortbook.operators.holders import raw_spellings
 from shortbook.queries import networks
-from tests.made_up import frame
+from tests.made_up import filing, frame, write_feeds
 
 HOLDING = "holder string, isin string, position double"
 
@@ -144,3 +145,18 @@ def test_every_spelling_is_rendered_as_ascii(spark, awkward_dir, definitions):
     found = networks.transliterate_all_scripts(spark, awkward_dir).collect()
     assert sorted(row.raw_name for row in found) == sorted(folded)
     assert all(row.ascii_name.isascii() and row.transliterated != folded[row.raw_name].isascii() for row in found)
+
+
+def test_scripts_are_read_in_context(spark, tmp_path):
+    expected = {
+        "キャピタル": "kyapitaru",
+        "きゃひ\u309aたる": "kyapitaru",
+        "ニッポン": "nippon",
+        "भारत": "bharata",
+        "Ευρώπη": "Europe",
+        "ΘΕΟΣ": "THEOS",
+        "ЖУКОВ": "ZHUKOV",
+        "БОРЩ Ж. Жук": "BORSHCH Zh. Zhuk",
+    }
+    data_dir = write_feeds(tmp_path, disclosures=[filing(name, "DE1", "1", date(2013, 1, 2)) for name in expected])
+    assert dict(row[:2] for row in networks.transliterate_all_scripts(spark, data_dir).collect()) == expected
