@@ -12,7 +12,9 @@ ID_TYPE = "ID_ISIN"
 HTTP_OK = 200
 
 REQUEST_SCHEMA = "array<struct<idValue: string>>"
-RESPONSE_SCHEMA = "array<struct<data: array<struct<ticker: string, name: string>>>>"
+# Matches stay text at first, so that an odd later one cannot void the first.
+RESPONSE_SCHEMA = "array<struct<data: array<string>>>"
+MATCH_SCHEMA = "ticker string, name string"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -73,7 +75,7 @@ def unusable_calls(calls: DataFrame) -> DataFrame:
 def mapping_responses(calls: DataFrame) -> DataFrame:
     """One row per job of every usable call, with the first match of the result at the same place."""
     paired = F.when(F.col("reason").isNull(), F.arrays_zip("jobs", "results"))
-    first_match = F.get("pair.results.data", 0)
+    first_match = F.from_json(F.get("pair.results.data", 0), MATCH_SCHEMA, _STANDARD_JSON)
     return (
         _checked_calls(calls)
         .select("call_id", "called_at", F.posexplode(paired).alias("job_index", "pair"))
