@@ -4,21 +4,35 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from shortbook.market import Market
 from shortbook.plans import loads, merges
+from shortbook.plans.catch_up import catch_up
 from shortbook.plans.extracts import extract_disclosures
 from shortbook.plans.inputs import DownloadedFeeds, Feeds
+from shortbook.plans.reviews import merge_reviewed_holders
 from shortbook.queries.catalog import all_queries
 from shortbook.scratch import scratch_scope
 from shortbook.session import build_session
-from shortbook.streaming.records import update_warehouse
+from shortbook.streaming import activity, downloads, prices, records
+from shortbook.streaming.runner import Pace
+from shortbook.warehouse import layouts
 from shortbook.warehouse.constraints import ConstraintViolation
-from shortbook.warehouse.layouts import ALL_TABLES, POSITIONS
+from shortbook.warehouse.layouts import POSITIONS, Layout
 from shortbook.warehouse.store import Warehouse
 
+_MARKET_ARGUMENTS = {
+    "--exchange": {"help": "the exchange code under which tickers are looked up"},
+    "--security-type": {"help": "the kind of security under which tickers are looked up"},
+    "--suffix": {"help": "what follows a ticker in the price feed's symbols"},
+    "--index-symbol": {"help": "the feed's symbol of the index whose days are the trading calendar"},
+    "--index-label": {"help": "the ticker under which that index is stored"},
+    "--history-start": {"type": date.fromisoformat, "help": "the first day of the history, as yyyy-MM-dd"},
+}
 _ARGUMENTS = {
     "data": {"help": "the folder that holds the feeds"},
     "warehouse": {"help": "the warehouse's folder"},
@@ -35,6 +49,9 @@ _ARGUMENTS = {
     "--every": {"help": "keep watching at this interval, such as '1 minute', instead of ending once caught up"},
     "--strict": {"action": "store_true", "help": "fail instead of quarantining rows"},
     "--no-prefix-rule": {"action": "store_true", "help": "do not merge spellings that only share their first letters"},
+    "--new-days-only": {"action": "store_true", "help": "compute only the new days' statistics instead of all"},
+    "--max-files": {"type": int, "help": "take at most this many files at a time, and the others afterwards"},
+    **_MARKET_ARGUMENTS,
 }
 
 
@@ -43,6 +60,11 @@ def _feeds(options: Namespace) -> Feeds:
     return DownloadedFeeds(feeds, options.downloads) if getattr(options, "downloads", None) else feeds
 
 
+def _market(options: Namespace) -> Market:
+    given = {field.name: getattr(options, field.name) for field in fields(Market)}
+    return Market(**{name: value for name, value in given.items() if value is not None})
+
+
 def _warehouse(options: Namespace) -> Warehouse:
     """An existing warehouse. A mistyped folder would otherwise just look like an empty one."""
     warehouse = Warehouse(build_session(), options.warehouse)
@@ -68,39 +90,54 @@ def _setup(options: Namespace) -> None:
 
 def _load(options: Namespace) -> None:
     """Load the whole history into an empty warehouse, or resume doing so."""
-    prefix_rule = not options.no_prefix_rule
-    loads.initial_load(_feeds(options), options.warehouse, options.end, strict=options.strict, prefix_rule=prefix_rule)
+    choices = {"market": _market(options), "strict": options.strict, "prefix_rule": not options.no_prefix_rule}
+    loads.initial_load(_feeds(options), options.warehouse, options.end, **choices)
     _summary(options)
 
 
 def _update(options: Namespace) -> None:
     """Append the days after a warehouse's mark."""
-    loads.incremental_load(_feeds(options), _warehouse(options).root, options.end, strict=options.strict)
+    choices = {"market": _market(options), "strict": options.strict, "all_statistics": not options.new_days_only}
+    loads.incremental_load(_feeds(options), _warehouse(options).root, options.end, **choices)
+    _summary(options)
+
+
+def _catch_up(options: Namespace) -> None:
+    """Take in newly arrived disclosures of any date, restating the days that late ones change."""
+    catch_up(_feeds(options), _warehouse(options).root, options.end, market=_market(options))
+    _summary(options)
+
+
+def _merge_holders(options: Namespace) -> None:
+    """Merge the holders that the name reviews find to be one firm."""
+    merge_reviewed_holders(_warehouse(options).root, _feeds(options).read("name_reviews"))
     _summary(options)
 
 
 def _revise(options: Namespace) -> None:
     """Up to the mark: retry the securities without a ticker, and bring revised bars into the stored prices."""
-    feeds, warehouse = _feeds(options), _warehouse(options)
+    feeds, warehouse, market = _feeds(options), _warehouse(options), _market(options)
     mark = warehouse.mark()
     if mark is None:
         raise SystemExit(f"{warehouse.root} is not loaded yet")
     with scratch_scope(warehouse.spark):
-        print("issuers changed:", merges.refresh_issuers(feeds, warehouse, mark).count())
-        print("prices changed:", merges.merge_price_revisions(feeds, warehouse, mark).count())
-        merges.backfill_prices(feeds, warehouse)
+        print("issuers changed:", merges.refresh_issuers(feeds, warehouse, mark, market).count())
+        print("prices changed:", merges.merge_price_revisions(feeds, warehouse, mark, market).count())
+        merges.backfill_prices(feeds, warehouse, market)
 
 
 def _watch(options: Namespace) -> None:
-    """Keep a warehouse current from arriving disclosures."""
-    update_warehouse(options.inbox, _warehouse(options), options.end, options.every).awaitTermination()
+    """Keep all tables of a warehouse current from arriving disclosures."""
+    feeds, warehouse, pace = _feeds(options), _warehouse(options), Pace(options.every, options.max_files)
+    records.keep_current(options.inbox, feeds, warehouse, options.end, _market(options), pace).awaitTermination()
     _summary(options)
 
 
 def _compact(options: Namespace) -> None:
     """Fold each table's writes into one, and print the folders that are no longer needed."""
     warehouse = _warehouse(options)
-    for layout in ALL_TABLES:
+    declared = (value for module in (layouts, activity, downloads, prices, records) for value in vars(module).values())
+    for layout in dict.fromkeys(value for value in declared if isinstance(value, Layout)):
         warehouse[layout].compact()
         for folder in warehouse[layout].superseded():
             print(folder)
@@ -140,10 +177,12 @@ def _list(_options: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], Sequence[str]]] = {
     "setup": (_setup, ("warehouse", "--take-over")),
-    "load": (_load, ("data", "warehouse", "end", "--downloads", "--strict", "--no-prefix-rule")),
-    "update": (_update, ("data", "warehouse", "end", "--downloads", "--strict")),
-    "revise": (_revise, ("data", "warehouse")),
-    "watch": (_watch, ("inbox", "warehouse", "end", "--every")),
+    "load": (_load, ("data", "warehouse", "end", "--downloads", "--strict", "--no-prefix-rule", *_MARKET_ARGUMENTS)),
+    "update": (_update, ("data", "warehouse", "end", "--downloads", "--strict", "--new-days-only", *_MARKET_ARGUMENTS)),
+    "catch-up": (_catch_up, ("data", "warehouse", "end", "--downloads", *_MARKET_ARGUMENTS)),
+    "watch": (_watch, ("data", "inbox", "warehouse", "end", "--every", "--max-files", *_MARKET_ARGUMENTS)),
+    "revise": (_revise, ("data", "warehouse", *_MARKET_ARGUMENTS)),
+    "merge-holders": (_merge_holders, ("data", "warehouse")),
     "compact": (_compact, ("warehouse",)),
     "summary": (_summary, ("warehouse",)),
     "sql": (_sql, ("warehouse", "statement", "--output")),
@@ -167,5 +206,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("shortbook").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (ConstraintViolation, loads.AlreadyLoaded) as refusal:
+    except (ConstraintViolation, loads.AlreadyLoaded, loads.UnfinishedLoad) as refusal:
         raise SystemExit(str(refusal)) from None

@@ -3,7 +3,7 @@
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -23,6 +23,24 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The length in bytes of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a scan, even of those without a byte, which give no row.
+
+    The list goes from Spark's file index straight to the executors, and never into Python or a plan.
+    """
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = spark._jsc.sc().parallelize(listed, spark.sparkContext.defaultParallelism, strings.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)

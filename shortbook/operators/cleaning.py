@@ -36,6 +36,22 @@ def failed_checks() -> dict[str, Column]:
     }
 
 
+def is_valid() -> Column:
+    """Whether a raw row passes every check."""
+    return ~reduce(or_, failed_checks().values())
+
+
+def tally_days(raw: DataFrame) -> DataFrame:
+    """Per `date`, null where none can be read: how many raw rows there are, and a `digest` that changes with them."""
+    is_repaired = parse_decimal_comma(F.col("position_text")) > LARGEST_PLAUSIBLE_POSITION
+    return raw.groupBy(parse_date(F.col("datum")).alias("date")).agg(
+        F.count("*").alias("fetched_rows"),
+        F.count_if(~is_valid()).alias("rejected_rows"),
+        F.count_if(is_valid() & is_repaired).alias("repaired_rows"),
+        F.try_sum(F.hash(*raw.columns)).alias("digest"),
+    )
+
+
 def rejected_disclosures(raw: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, unchanged, with the first check they fail as `reason`."""
     reason = F.coalesce(*(F.when(failed, name) for name, failed in failed_checks().items()))
@@ -48,7 +64,7 @@ def parse_disclosures(raw: DataFrame, threshold: float = LARGEST_PLAUSIBLE_POSIT
     `raw_name` and `written_position` keep what `holder` and `position` were made from.
     """
     text = F.col("position_text")
-    return raw.where(~reduce(or_, failed_checks().values())).select(
+    return raw.where(is_valid()).select(
         fold_name(F.col("positionsinhaber")).alias("holder"),
         F.col("emittent").alias("issuer"),
         "isin",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shortbook.functions.dates import months_from
 from shortbook.functions.numbers import exceeds, snap_to_zero
+from shortbook.operators.joins import task_count
 
 SERIES = ("holder", "isin")
 PANEL_KEY = (*SERIES, "date")
@@ -118,6 +119,12 @@ def expand_calendar(spans: DataFrame, *further_columns: str) -> DataFrame:
     return _starting_on(days, F.col("day")).select(*PANEL_COLUMNS, *further_columns)
 
 
+def spread_and_expand(spans: DataFrame, *further_columns: str) -> DataFrame:
+    """`expand_calendar` in all tasks. Left to itself, Spark gives few tasks to the few bytes that spans take."""
+    needed = spans.select(*PANEL_COLUMNS, "valid_to", *further_columns)
+    return expand_calendar(needed.repartition(task_count(spans), *SERIES), *further_columns)
+
+
 def compare_panels(old: DataFrame, new: DataFrame, end: date) -> DataFrame:
     """Lay two panels side by side without expanding either. Each is given by the days on which it may change.
 

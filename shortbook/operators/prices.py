@@ -17,6 +17,8 @@ HOME_SUFFIX = ".DE"
 INDEX_SYMBOL = "^GDAXI"
 INDEX_TICKER = "DAX"
 
+SIEVE_SLOTS = 1 << 20
+
 BAR_KEY = ("ticker", "date")
 DAILY_VALUES = ("high", "low", "open", "close", "volume")
 BAR_VALUES = (*DAILY_VALUES, "adj_close")
@@ -48,8 +50,14 @@ def latest_versions(bars: DataFrame) -> DataFrame:
 
 
 def scan_prices(bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The current bars of `tickers`, from the versions in `bars`."""
-    return latest_versions(bars).join(tickers, "ticker", "left_semi").select(*BAR_COLUMNS)
+    """The current bars of `tickers`, from the versions in `bars`.
+
+    Other tickers' bars are dropped before the first shuffle, by a sieve of at most `SIEVE_SLOTS` hashes.
+    """
+    slot = F.pmod(F.hash("ticker"), F.lit(SIEVE_SLOTS))
+    sieve = F.broadcast(tickers.select(slot.alias("wanted_slot")).distinct())
+    likely = bars.join(sieve, slot == F.col("wanted_slot"), "left_semi")
+    return latest_versions(likely).join(tickers, "ticker", "left_semi").select(*BAR_COLUMNS)
 
 
 def scan_market_index(

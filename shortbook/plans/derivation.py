@@ -11,10 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.operators.cleaning import RECORD_COLUMNS, dedupe_records, parse_period, rejected_disclosures
+from shortbook.market import HOME_MARKET, Market
+from shortbook.operators.cleaning import RECORD_COLUMNS, dedupe_records, parse_period, rejected_disclosures, tally_days
 from shortbook.operators.corrections import correction_audit, renamed_spellings
 from shortbook.operators.holders import (
     apply_name_map,
+    follow_merges,
     holder_name_map,
     match_known_holders,
     raw_spellings,
@@ -37,12 +39,12 @@ from shortbook.period import Period
 from shortbook.plans.inputs import Feeds
 from shortbook.scratch import materialize
 from shortbook.session import built_once
-from shortbook.warehouse.layouts import HOLDERS, ISSUERS, MARKETS, POSITIONS, RECORDS, STOCKS, Layout
-from shortbook.warehouse.table import no_rows
+from shortbook.warehouse.layouts import HOLDER_MERGES, HOLDERS, ISSUERS, MARKETS, POSITIONS, RECORDS, STOCKS, Layout
+from shortbook.warehouse.table import Table, no_rows
 
 RECORD_ORDER = ("date", "holder", "isin", "issuer", "position")
 
-StoredTables = Mapping[Layout, DataFrame]
+StoredTables = Mapping[Layout, DataFrame | Table]
 
 
 def number_records(records: DataFrame, stored: DataFrame, last: int) -> DataFrame:
@@ -62,28 +64,75 @@ class Load(ABC):
     A table that is not given is empty. `mark` can stand in for the stored position panel's last day.
     """
 
-    def __init__(self, feeds: Feeds, end: date, stored: StoredTables | None = None, mark: date | None = None):
+    def __init__(
+        self,
+        feeds: Feeds,
+        end: date,
+        stored: StoredTables | None = None,
+        mark: date | None = None,
+        market: Market = HOME_MARKET,
+    ):
         self.feeds = feeds
         self.end = end
-        self.history = Period.until(end)
+        self.market = market
+        self.history = Period(market.history_start, end)
         self._stored = dict(stored or {})
         self._given_mark = mark
 
-    def stored(self, layout: Layout) -> DataFrame:
-        """A table as it was before this load."""
-        return self._stored[layout] if layout in self._stored else no_rows(self.feeds.spark, layout)
+    def stored(self, layout: Layout, since: date | None = None) -> DataFrame:
+        """A table as it was before this load. The days before `since` may be left out."""
+        table = self._stored.get(layout)
+        if table is None:
+            return no_rows(self.feeds.spark, layout)
+        return table.read(since) if isinstance(table, Table) else table
 
     def _mark_of(self, layout: Layout) -> date | None:
-        return high_water_mark(self._stored[layout]) if layout in self._stored else None
+        table = self._stored.get(layout)
+        if table is None:
+            return None
+        return table.last_day() if isinstance(table, Table) else high_water_mark(table)
 
     def _last_id_of(self, layout: Layout) -> int:
-        return last_id(self._stored[layout], *layout.key) if layout in self._stored else 0
+        table = self._stored.get(layout)
+        if layout == RECORDS and isinstance(table, Table):
+            return table.last_appended_id()
+        return 0 if table is None else last_id(self.stored(layout), *layout.key)
 
     @built_once
     def mark(self) -> date | None:
         """The last day that is already loaded."""
         return self._given_mark or self._mark_of(POSITIONS)
 
+    @built_once
+    def stocks_mark(self) -> date | None:
+        """The stored price panel's last day, which is before `mark` if the previous load ended on a weekend."""
+        return self._mark_of(STOCKS)
+
+    @built_once
+    def snapshot(self) -> DataFrame:
+        """The position panel's rows on its last day, which is all of it that the new days need."""
+        return latest_snapshot(self.stored(POSITIONS, self.mark), self.mark)
+
+    @built_once
+    def stocks_snapshot(self) -> DataFrame:
+        """The price panel's rows on its last day."""
+        return latest_snapshot(self.stored(STOCKS, self.stocks_mark), self.stocks_mark)
+
+    @built_once
+    def disclosures(self) -> DataFrame:
+        """The raw disclosures that this load is given."""
+        return self.feeds.disclosures
+
+    @built_once
+    def feed_days(self) -> DataFrame:
+        """Their tally by day."""
+        return materialize(tally_days(self.disclosures), "feed-days")
+
+    @built_once
+    def directory(self) -> DataFrame:
+        """At most one `ticker` and `name` per `isin`."""
+        return self.feeds.directory(self.market)
+
     @built_once
     def window(self) -> Period:
         """The days that this load takes in."""
@@ -92,17 +141,17 @@ class Load(ABC):
     @built_once
     def rejected(self) -> DataFrame:
         """The raw disclosures that cannot be loaded, whatever their date."""
-        return rejected_disclosures(self.feeds.disclosures)
+        return rejected_disclosures(self.disclosures)
 
     @built_once
     def late(self) -> DataFrame:
         """The valid disclosures dated before the window."""
-        return parse_period(self.feeds.disclosures, self.window.before)
+        return parse_period(self.disclosures, self.window.before)
 
     @built_once
     def parsed(self) -> DataFrame:
         """The valid disclosures of the window, repeats included."""
-        return parse_period(self.feeds.disclosures, self.window)
+        return parse_period(self.disclosures, self.window)
 
     @built_once
     def spellings(self) -> DataFrame:
@@ -137,7 +186,7 @@ class Load(ABC):
     @built_once
     def pending_records(self) -> DataFrame:
         """Stored records that have not reached the panel, because the run that stored them stopped."""
-        return after_mark(self.stored(RECORDS), self.mark).select(*RECORD_COLUMNS)
+        return after_mark(self.stored(RECORDS, self.mark), self.mark).select(*RECORD_COLUMNS)
 
     @built_once
     def new_records(self) -> DataFrame:
@@ -151,8 +200,7 @@ class Load(ABC):
 
     def spans_of(self, records: DataFrame) -> DataFrame:
         """The spans by which `records` extend the stored panel to the end."""
-        snapshot = latest_snapshot(self.stored(POSITIONS), self.mark)
-        return continued_spans(same_day_mean(records), snapshot, self.mark, self.end)
+        return continued_spans(same_day_mean(records), self.snapshot, self.mark, self.end)
 
     @built_once
     def spans(self) -> DataFrame:
@@ -163,28 +211,39 @@ class Load(ABC):
     def lookups(self) -> DataFrame:
         """The `ticker` and `name` of each security that this load sees for the first time."""
         isins = new_isins(self.parsed, self.stored(ISSUERS))
-        return materialize(lookup_tickers(isins, self.feeds.directory), "lookups")
+        return materialize(lookup_tickers(isins, self.directory), "lookups")
 
     @built_once
     def bars(self) -> DataFrame:
         """All versions of the home exchange's bars over the whole history."""
-        return home_bars(self.feeds.read("price_bars"), self.history)
+        return home_bars(self.feeds.read("price_bars"), self.history, self.market.suffix)
+
+    @built_once
+    def settling_bars(self) -> DataFrame:
+        """The bars that decide whether a new security keeps its ticker."""
+        return self.bars
+
+    @built_once
+    def has_new_tickers(self) -> bool:
+        """Whether any new security has a ticker. If none has, the earlier prices are not read at all."""
+        return not self.lookups.dropna(subset="ticker").isEmpty()
 
     @built_once
     def priced_directory(self) -> DataFrame:
         """The `ticker` and `name` that the issuer dimension gives any security, disclosed or not."""
-        return materialize(invalidate_tickers(self.feeds.directory, self.bars), "directory")
+        return materialize(invalidate_tickers(self.directory, self.bars), "directory")
 
     @built_once
     def new_issuers(self) -> DataFrame:
         """The new securities with their ids, and with their tickers only if there are prices."""
-        issuers = invalidate_tickers(self.lookups, self.bars)
+        issuers = invalidate_tickers(self.lookups, self.settling_bars) if self.has_new_tickers else self.lookups
         return number_rows(issuers, ["isin"], "id_issuer", self._last_id_of(ISSUERS))
 
     @built_once
     def markets(self) -> DataFrame:
         """The index's bars over the whole history. Their dates are the trading calendar."""
-        return scan_market_index(self.feeds.read("index_bars"), self.history)
+        index = self.market.index_symbol, self.market.index_label
+        return scan_market_index(self.feeds.read("index_bars"), self.history, *index)
 
     @built_once
     def new_markets(self) -> DataFrame:
@@ -208,14 +267,15 @@ class Load(ABC):
         Two marks apply. The calendar goes on from the price panel's own last day, while bars count
         from the position panel's, which is later if the previous load ended on a weekend.
         """
-        stocks, stocks_mark = self.stored(STOCKS), self._mark_of(STOCKS)
         prices = scan_prices(after_mark(self.bars, self.mark), listed_tickers(self.stored(ISSUERS)))
-        new_days = price_panel_update(prices, latest_snapshot(stocks, stocks_mark), stocks_mark, self.markets)
+        new_days = price_panel_update(prices, self.stocks_snapshot, self.stocks_mark, self.markets)
         return materialize(new_days, "extended-stocks")
 
     @built_once
     def backfilled_stocks(self) -> DataFrame:
         """`price_history` without the days that a ticker already has through another security."""
+        if not self.has_new_tickers:
+            return no_rows(self.feeds.spark, STOCKS)
         keys = self.stored(STOCKS).select(*BAR_KEY).union(self.extended_stocks.select(*BAR_KEY))
         shared = keys.join(self.lookups, "ticker", "left_semi")
         return not_stored(self.price_history, shared, BAR_KEY)
@@ -224,8 +284,15 @@ class Load(ABC):
 class FirstLoad(Load):
     """A load of the whole history, which resolves spellings among themselves by how often they occur."""
 
-    def __init__(self, feeds: Feeds, end: date, stored: StoredTables | None = None, prefix_rule: bool = True):
-        super().__init__(feeds, end, stored)
+    def __init__(
+        self,
+        feeds: Feeds,
+        end: date,
+        stored: StoredTables | None = None,
+        prefix_rule: bool = True,
+        market: Market = HOME_MARKET,
+    ):
+        super().__init__(feeds, end, stored, market=market)
         self.prefix_rule = prefix_rule
 
     @built_once
@@ -241,9 +308,18 @@ class FirstLoad(Load):
 class Update(Load):
     """A load of the days after the mark, which resolves spellings against the stored holders only."""
 
+    def match(self, holders: DataFrame) -> DataFrame:
+        """The window's spellings with their matches among `holders`."""
+        return match_known_holders(self.spellings, holders)
+
     @built_once
     def names(self) -> DataFrame:
-        return match_known_holders(self.spellings, self.stored(HOLDERS))
+        """A holder that a review has merged away still matches, and stands for the one that absorbed it."""
+        holders = self.stored(HOLDERS)
+        if HOLDER_MERGES not in self._stored:
+            return self.match(holders)
+        merges = self.stored(HOLDER_MERGES)
+        return follow_merges(self.match(holders.unionByName(merges.drop("new_name"))), merges)
 
     @built_once
     def renames(self) -> DataFrame:

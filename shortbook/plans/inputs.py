@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shortbook.functions.names import name_keys
+from shortbook.market import HOME_MARKET, Market
 from shortbook.operators.issuers import first_listings
 from shortbook.operators.prices import FEED_NAMES
 from shortbook.session import built_once
@@ -37,10 +38,13 @@ class Feeds:
         """Raw disclosures."""
         return self.read("disclosures")
 
-    @built_once
-    def directory(self) -> DataFrame:
+    def directory(self, market: Market = HOME_MARKET) -> DataFrame:
         """At most one `ticker` and `name` per `isin`."""
-        return first_listings(self.read("listings"))
+        return first_listings(self.read("listings"), market.exchange, market.security_type)
+
+    def replacing(self, **feeds: DataFrame) -> "Feeds":
+        """These feeds with other rows in the place of some, such as one delivery for the `disclosures`."""
+        return Feeds(self.spark, lambda name: feeds[name] if name in feeds else self.read(name))
 
     @property
     def refused(self) -> dict[Layout, DataFrame]:
@@ -63,8 +67,8 @@ class DownloadedFeeds(Feeds):
     def disclosures(self) -> DataFrame:
         return self._downloads.rows
 
-    @built_once
-    def directory(self) -> DataFrame:
+    def directory(self, market: Market = HOME_MARKET) -> DataFrame:
+        """The calls were made for one market already."""
         return latest_answers(mapping_responses(self.read("mapping_calls")))
 
     @property

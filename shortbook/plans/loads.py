@@ -13,23 +13,25 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortbook.market import HOME_MARKET, Market
 from shortbook.operators.cleaning import RECORD_COLUMNS
 from shortbook.operators.issuers import unmapped_count
-from shortbook.operators.joins import task_count
 from shortbook.operators.marks import after_mark
 from shortbook.operators.numbering import stamp_rows
-from shortbook.operators.positions import PANEL_COLUMNS, SERIES, expand_calendar
+from shortbook.operators.positions import PANEL_COLUMNS, spread_and_expand
 from shortbook.operators.prices import BAR_KEY
-from shortbook.operators.statistics import daily_stats
 from shortbook.period import Period
-from shortbook.plans.derivation import FirstLoad, Load, Update
+from shortbook.plans.derivation import FirstLoad, Load, StoredTables, Update
 from shortbook.plans.inputs import EXPORTED_TABLES, Feeds, exported_table
-from shortbook.plans.quarantine import log_cleaning, require_none_rejected, storable_bars, unstorable_bars
+from shortbook.plans.quarantine import require_none_rejected, set_aside_once, storable_bars, unstorable_bars
+from shortbook.plans.statistics import rebuild_statistics, restate_statistics
 from shortbook.scratch import materialize, scratch_scope
 from shortbook.session import concurrently
 from shortbook.warehouse.constraints import require_valid
 from shortbook.warehouse.layouts import (
     BASE_TABLES,
+    CORRECTIONS,
+    HOLDER_MERGES,
     HOLDERS,
     ISSUERS,
     LOAD_RUNS,
@@ -38,17 +40,20 @@ from shortbook.warehouse.layouts import (
     RECORDS,
     REJECTED_BARS,
     REJECTED_DISCLOSURES,
-    STA_RECORDS,
     STOCKS,
+    UPDATE_LOG,
     Layout,
 )
 from shortbook.warehouse.store import Warehouse
-from shortbook.warehouse.table import one_row
+from shortbook.warehouse.table import typed_row
 
 # Holders precede the records that name them. Prices precede their issuers, because only an unknown
 # issuer gets its history. Positions come last: their latest day is the mark where the next run starts.
 WRITE_ORDER = ((HOLDERS, MARKETS), (RECORDS, STOCKS), (ISSUERS,), (POSITIONS,))
 
+# The label of the rows that came from an earlier store.
+TAKEN_OVER = "taken-over"
+
 AfterWrite = Callable[[Sequence[Layout]], None]
 
 
@@ -56,6 +61,10 @@ class AlreadyLoaded(ValueError):
     """A first load was asked to add days to a warehouse that has finished one."""
 
 
+class UnfinishedLoad(ValueError):
+    """A job cannot start, because a stopped load has left some tables ahead of the others."""
+
+
 class _Run(NamedTuple):
     """What a load sets out to do. It is noted in `load_runs` before the first row is stored."""
 
@@ -63,11 +72,11 @@ class _Run(NamedTuple):
     is_first: bool = False
     prefix_rule: bool = False
 
-    def plan(self, feeds: Feeds, warehouse: Warehouse) -> Load:
+    def plan(self, feeds: Feeds, warehouse: Warehouse, market: Market) -> Load:
         stored = stored_tables(warehouse)
         if self.is_first:
-            return FirstLoad(feeds, self.end, stored, self.prefix_rule)
-        return Update(feeds, self.end, stored)
+            return FirstLoad(feeds, self.end, stored, self.prefix_rule, market)
+        return Update(feeds, self.end, stored, market=market)
 
 
 def set_up(spark: SparkSession, warehouse_dir: str) -> Warehouse:
@@ -82,7 +91,7 @@ def take_over(feeds: Feeds, warehouse: Warehouse, layouts: Sequence[Layout] = EX
 
     def copy(layout: Layout) -> None:
         if warehouse[layout].read().isEmpty():
-            warehouse[layout].append(exported_table(feeds, layout))
+            warehouse[layout].append(exported_table(feeds, layout), TAKEN_OVER)
 
     concurrently(feeds.spark, *(partial(copy, layout) for layout in layouts))
 
@@ -92,11 +101,12 @@ def initial_load(
     warehouse_dir: str,
     end: date,
     *,
+    market: Market = HOME_MARKET,
     strict: bool = False,
     prefix_rule: bool = True,
     after_write: AfterWrite | None = None,
 ) -> Warehouse:
-    """Build all seven tables from the start of the history through `end`.
+    """Build all seven tables from the start of the `market`'s history through `end`.
 
     Rows that cannot be stored are quarantined with a reason; a `strict` run fails instead, before
     it has stored a row. `after_write` is called with each group of base tables once it is stored.
@@ -105,51 +115,71 @@ def initial_load(
     mark = warehouse.mark()
     if mark and mark < end:
         raise AlreadyLoaded(f"{warehouse_dir} is already loaded through {mark}; update it instead")
-    return _load(_Run(end, is_first=True, prefix_rule=prefix_rule), feeds, warehouse, strict, after_write)
+    _load(_Run(end, is_first=True, prefix_rule=prefix_rule), feeds, warehouse, market, strict, after_write)
+    rebuild_statistics(warehouse)
+    return warehouse
 
 
 def incremental_load(
-    feeds: Feeds, warehouse_dir: str, end: date, *, strict: bool = False, after_write: AfterWrite | None = None
+    feeds: Feeds,
+    warehouse_dir: str,
+    end: date,
+    *,
+    market: Market = HOME_MARKET,
+    strict: bool = False,
+    all_statistics: bool = True,
+    after_write: AfterWrite | None = None,
 ) -> Warehouse:
-    """Append the days after the warehouse's mark through `end`, and rebuild the statistics.
+    """Append the days after the mark through `end`, log the run in `update_log`, and rebuild the statistics.
 
     Stored rows never change: disclosures for days already loaded are counted and set aside. If
-    `end` is not after the mark, only the statistics are rebuilt.
+    `end` is not after the mark, only the statistics are rebuilt. Without `all_statistics` just those
+    of the new days are computed, and of each panel only the last stored day is read.
     """
     warehouse = set_up(feeds.spark, warehouse_dir)
-    return _load(_Run(end), feeds, warehouse, strict, after_write)
+    _load(_Run(end), feeds, warehouse, market, strict, after_write)
+    (rebuild_statistics if all_statistics else restate_statistics)(warehouse)
+    warehouse.tidy()
+    return warehouse
 
 
-def rebuild_statistics(warehouse: Warehouse) -> None:
-    """Replace `sta_records` by the statistics of the whole stored panel."""
-    warehouse[STA_RECORDS].replace(daily_stats(warehouse[POSITIONS].read()))
+def stored_tables(warehouse: Warehouse) -> StoredTables:
+    """The state that a load starts from. Its own writes stay invisible to these tables."""
+    tables = (warehouse[layout].as_of_now() for layout in (*BASE_TABLES, REJECTED_BARS, HOLDER_MERGES))
+    return {table.layout: table for table in tables if table.exists()}
 
 
-def stored_tables(warehouse: Warehouse) -> dict[Layout, DataFrame]:
-    """The state that a load starts from. Its own writes stay invisible to these frames."""
-    tables = {layout: warehouse[layout].read() for layout in (*BASE_TABLES, REJECTED_BARS) if layout != POSITIONS}
-    return {**tables, POSITIONS: warehouse[POSITIONS].read(since=warehouse.mark())}
+def _stopped_run(warehouse: Warehouse, mark: date | None) -> _Run | None:
+    """The load that was begun but whose end the panel has not reached, if there is one."""
+    noted = warehouse[LOAD_RUNS].read().select(*_Run._fields).orderBy(F.desc("end")).first()
+    return _Run(*noted) if noted and (mark is None or mark < noted.end) else None
+
 
+def require_finished(warehouse: Warehouse) -> None:
+    """Raise `UnfinishedLoad` after a stopped load. One that found no holder has no panel, and that is no stop."""
+    if _stopped_run(warehouse, warehouse.mark()) and not warehouse[HOLDERS].read().isEmpty():
+        raise UnfinishedLoad(f"a load of {warehouse.root} has stopped; run it again first")
 
-def _load(run: _Run, feeds: Feeds, warehouse: Warehouse, strict: bool, after_write: AfterWrite | None) -> Warehouse:
+
+def _load(
+    run: _Run, feeds: Feeds, warehouse: Warehouse, market: Market, strict: bool, after_write: AfterWrite | None
+) -> None:
     """Finish a stopped run as it was begun, since some tables already reach its end; then load what is left."""
     mark = warehouse.mark()
-    noted = warehouse[LOAD_RUNS].read().select(*_Run._fields).orderBy(F.desc("end")).first()
-    has_stopped = noted is not None and (mark is None or mark < noted.end)
-    steps = [_Run(*noted), _Run(run.end)] if has_stopped else [run]
-    for step in steps:
-        if not Period.until(step.end).after(mark).is_empty:
+    if mark and run.end <= mark:
+        return
+    stopped = _stopped_run(warehouse, mark)
+    for step in [stopped, _Run(run.end)] if stopped else [run]:
+        if not Period(market.history_start, step.end).after(mark).is_empty:
             with scratch_scope(warehouse.spark):
-                _append_all(step, feeds, warehouse, strict, after_write)
+                _append_all(step, step.plan(feeds, warehouse, market), warehouse, strict, after_write)
             mark = step.end
-    rebuild_statistics(warehouse)
-    return warehouse
 
 
-def _append_all(run: _Run, feeds: Feeds, warehouse: Warehouse, strict: bool, after_write: AfterWrite | None) -> None:
-    spark, load, run_time = warehouse.spark, run.plan(feeds, warehouse), datetime.now()
+def derive_additions(load: Load, run_time: datetime) -> tuple[dict[Layout, DataFrame], dict[Layout, DataFrame]]:
+    """The rows that a load appends to each base table, and the files, calls and bars that it refuses, by their log."""
     positions, holders, issuers, stocks, markets = concurrently(
-        spark,
+        load.feeds.spark,
         lambda: _new_positions(load),
         lambda: load.new_holders,
         lambda: load.new_issuers,
@@ -164,24 +194,44 @@ def _append_all(run: _Run, feeds: Feeds, warehouse: Warehouse, strict: bool, aft
         STOCKS: storable_bars(stocks),
         MARKETS: storable_bars(markets),
     }
-    refused = {**feeds.refused, REJECTED_BARS: unstorable_bars({STOCKS: stocks, MARKETS: markets})}
-    if strict:
-        require_none_rejected({REJECTED_DISCLOSURES: load.rejected, **refused})
-    require_valid(additions)
+    return additions, {**load.feeds.refused, REJECTED_BARS: unstorable_bars({STOCKS: stocks, MARKETS: markets})}
+
 
-    note = one_row(spark, **run._asdict())
-    _write_logs(load, warehouse, {**refused, LOAD_RUNS: stamp_rows(note, run_time)})
-    for layouts in WRITE_ORDER:
-        concurrently(spark, *(partial(warehouse[layout].append, additions[layout]) for layout in layouts))
+def append_tables(
+    warehouse: Warehouse,
+    additions: dict[Layout, DataFrame],
+    groups: Sequence[Sequence[Layout]],
+    after_write: AfterWrite | None = None,
+) -> None:
+    """Append to the tables of one group after another, and to those of a group side by side."""
+    for layouts in groups:
+        concurrently(warehouse.spark, *(partial(warehouse[layout].append, additions[layout]) for layout in layouts))
         if after_write:
             after_write(layouts)
 
 
+def _append_all(run: _Run, load: Load, warehouse: Warehouse, strict: bool, after_write: AfterWrite | None) -> None:
+    spark, run_time, label = warehouse.spark, datetime.now(), load.window.label
+    (additions, refused), _ = concurrently(spark, partial(derive_additions, load, run_time), lambda: load.feed_days)
+    if strict:
+        require_none_rejected({REJECTED_DISCLOSURES: load.rejected, **refused})
+    added = require_valid(additions)
+
+    concurrently(
+        spark,
+        partial(set_aside_once, load, warehouse),
+        partial(_report, run, load, warehouse, added),
+        lambda: warehouse.log(CORRECTIONS, load.corrections, label),
+        lambda: warehouse.log(LOAD_RUNS, typed_row(spark, LOAD_RUNS, **run._asdict(), update_time=run_time), label),
+        *(partial(warehouse.log_new, layout, rows) for layout, rows in refused.items()),
+    )
+    append_tables(warehouse, additions, WRITE_ORDER, after_write)
+
+
 def _new_positions(load: Load) -> DataFrame:
-    """The new panel days. They are checked and written from their spans, which are spread out to be expanded."""
+    """The new panel days. They are checked and written from their spans."""
     records = load.pending_records.union(load.new_records.select(*RECORD_COLUMNS))
-    spans = materialize(load.spans_of(records).select(*PANEL_COLUMNS, "valid_to"), "spans")
-    return expand_calendar(spans.repartition(task_count(spans), *SERIES))
+    return spread_and_expand(materialize(load.spans_of(records).select(*PANEL_COLUMNS, "valid_to"), "spans"))
 
 
 def _not_yet_quarantined(bars: DataFrame, layout: Layout, load: Load) -> DataFrame:
@@ -190,11 +240,24 @@ def _not_yet_quarantined(bars: DataFrame, layout: Layout, load: Load) -> DataFra
     return materialize(bars.join(set_aside, list(BAR_KEY), "left_anti"), layout.name)
 
 
-def _write_logs(load: Load, warehouse: Warehouse, further_logs: dict[Layout, DataFrame]) -> None:
-    label = load.window.label
-    concurrently(
+def _report(run: _Run, load: Load, warehouse: Warehouse, added: dict[str, int]) -> None:
+    """Log what the run found and is about to add. If it stops and is resumed, these first figures stand."""
+    unmapped, label = unmapped_count(load.lookups), load.window.label
+    warehouse.report(label, {"unmapped_isins": unmapped})
+    if run.is_first:
+        return
+    tallies = "fetched_rows", "rejected_rows", "repaired_rows"
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies]
+    row = typed_row(
         warehouse.spark,
-        lambda: log_cleaning(load, warehouse),
-        lambda: warehouse.report(label, {"unmapped_isins": unmapped_count(load.lookups)}),
-        *(partial(warehouse.log, layout, rows, label) for layout, rows in further_logs.items()),
+        UPDATE_LOG,
+        end_date=run.end,
+        positions_mark=load.mark,
+        stocks_mark=load.stocks_mark,
+        seed_positions=load.snapshot.count(),
+        seed_stocks=load.stocks_snapshot.count(),
+        **{f"added_{table}": count for table, count in added.items()},
+        **load.feed_days.where(load.window.covers("date")).agg(*sums).first().asDict(),
+        unmapped_isins=unmapped,
     )
+    warehouse.log(UPDATE_LOG, row, label)

@@ -1,16 +1,28 @@
 """Telling rows that can be stored from rows that must be set aside."""
 
 from collections.abc import Mapping
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.operators.joins import union_all
+from shortbook.functions.names import name_keys
+from shortbook.operators.cleaning import RAW_COLUMNS, disclosures_between, is_valid, parse_period, rejected_disclosures
+from shortbook.operators.joins import not_stored, union_all
+from shortbook.period import Period
 from shortbook.plans.derivation import Load
 from shortbook.session import concurrently
 from shortbook.warehouse.constraints import ConstraintViolation
-from shortbook.warehouse.layouts import CORRECTIONS, LATE_DISCLOSURES, REJECTED_DISCLOSURES, Layout
+from shortbook.warehouse.layouts import (
+    CORRECTIONS,
+    FEED_DAYS,
+    LATE_DISCLOSURES,
+    RECORDS,
+    REJECTED_DISCLOSURES,
+    WAITING_DISCLOSURES,
+    Layout,
+)
 from shortbook.warehouse.store import Warehouse
 
 
@@ -39,8 +51,51 @@ def require_none_rejected(quarantined: Mapping[Layout, DataFrame]) -> None:
         raise ConstraintViolation(counts)
 
 
+def early_disclosures(raw: DataFrame, end: date) -> DataFrame:
+    """The valid raw rows dated after `end`, which wait for a later run."""
+    return disclosures_between(raw, Period(end + timedelta(days=1), date.max)).where(is_valid()).select(*RAW_COLUMNS)
+
+
+def _not_loaded(late: DataFrame, records: DataFrame) -> DataFrame:
+    """The parsed rows that are not among `records`. Resolving a spelling never changes its prefix."""
+    late, records = (rows.withColumns(name_keys("holder")) for rows in (late, records))
+    return not_stored(late, records, ["cut_name", "issuer", "isin", "position", "date"])
+
+
+def set_aside_once(load: Load, warehouse: Warehouse) -> None:
+    """Set aside the invalid, late and early disclosures of a feed that earlier runs may have seen in part or whole.
+
+    All valid rows up to the mark are counted as late. But only those days are looked at again whose
+    tally differs from the last run's, and of their rows only those are stored that no run has loaded
+    or set aside yet.
+    """
+    changed = {row.date for row in load.feed_days.subtract(warehouse[FEED_DAYS].read()).select("date").collect()}
+    days = sorted(changed - {None})
+    late_days = [day for day in days if load.mark and day <= load.mark]
+
+    def rows_of(chosen: list[date]) -> DataFrame:
+        return load.disclosures.where(F.expr(f"datum IN ({', '.join(repr(day.isoformat()) for day in chosen)})"))
+
+    def count_late() -> None:
+        loaded_days = load.feed_days.where(F.col("date") <= load.mark)
+        count = loaded_days.agg(F.sum(F.col("fetched_rows") - F.col("rejected_rows"))).first()[0]
+        warehouse.report(load.window.label, {"late_disclosures": count or 0})
+
+    found = {}
+    if changed:
+        found[REJECTED_DISCLOSURES] = load.rejected if None in changed else rejected_disclosures(rows_of(days))
+    if late_days:
+        late = parse_period(rows_of(late_days), load.window.before)
+        found[LATE_DISCLOSURES] = _not_loaded(late, load.stored(RECORDS, since=late_days[0]))
+    if early_days := [day for day in days if day > load.end]:
+        found[WAITING_DISCLOSURES] = early_disclosures(rows_of(early_days), load.end)
+    jobs = [partial(warehouse.log_new, layout, rows) for layout, rows in found.items()]
+    concurrently(warehouse.spark, *jobs, *([count_late] if load.mark else []))
+    warehouse[FEED_DAYS].replace(load.feed_days)
+
+
 def log_cleaning(load: Load, warehouse: Warehouse, run: str | None = None) -> None:
-    """Store the invalid disclosures and the corrections, and count and set aside those for days already loaded."""
+    """For rows that are delivered just once: store the corrections, and set aside the invalid and the late ones."""
     run = run or load.window.label
 
     def set_aside_late() -> None:

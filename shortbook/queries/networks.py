@@ -49,7 +49,7 @@ def holder_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def security_families(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """The ISINs of one company, linked across identifier changes, renames and typos."""
     load = first_load(spark, data_dir, end)
-    return identity.security_families(load.parsed, load.feeds.directory)
+    return identity.security_families(load.parsed, load.directory)
 
 
 def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shortbook.analytics import episodes
 from shortbook.operators import statistics
 from shortbook.operators.cleaning import first_arrivals
-from shortbook.operators.positions import expand_calendar
+from shortbook.operators.positions import spread_and_expand
 from shortbook.plans.merges import add_statistics, merge_records
 from shortbook.queries.common import (
     MIDYEAR_END,
@@ -36,14 +36,14 @@ def position_changes(spark: SparkSession, data_dir: str, end: date = REPORT_END)
 def position_panel(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """Store the daily panel of every holder and security, with its increase and covering flags."""
     load = first_load(spark, data_dir, end)
-    return appended(new_warehouse(spark), POSITIONS, expand_calendar(load.spans), load.window.label)
+    return appended(new_warehouse(spark), POSITIONS, spread_and_expand(load.spans), load.window.label)
 
 
 def position_panel_update(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """Extend the stored panel from its last day, and return the appended days."""
     update = update_of(spark, data_dir, end, HOLDERS, POSITIONS)
     warehouse = copied_warehouse(spark, data_dir, POSITIONS)
-    return appended(warehouse, POSITIONS, expand_calendar(update.spans), update.window.label)
+    return appended(warehouse, POSITIONS, spread_and_expand(update.spans), update.window.label)
 
 
 def daily_stats(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:

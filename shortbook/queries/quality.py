@@ -45,13 +45,14 @@ def doubtful_name_merges(spark: SparkSession, data_dir: str, end: date = REPORT_
 def ticker_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The securities whose ticker in the listings differs from the identifier service's latest answer."""
     feeds = Feeds.in_folder(spark, data_dir)
-    return quality.ticker_disagreements(feeds.directory, latest_answers(mapping_responses(feeds.read("mapping_calls"))))
+    answered = latest_answers(mapping_responses(feeds.read("mapping_calls")))
+    return quality.ticker_disagreements(feeds.directory(), answered)
 
 
 def ticker_coverage(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """How many disclosed securities, and how many records, have no ticker or no prices."""
     load = first_load(spark, data_dir, end)
-    return quality.ticker_coverage(load.records, load.feeds.directory, load.bars)
+    return quality.ticker_coverage(load.records, load.directory, load.bars)
 
 
 def price_gap_report(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:

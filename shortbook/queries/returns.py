@@ -15,7 +15,7 @@ RESEARCH = Layout(
     "research",
     "isin string, date date, ticker string, name string, short_interest double, holder_count bigint, "
     "adj_close double, volume double, index_close double",
-    yearly=True,
+    monthly=True,
 )
 
 

@@ -19,6 +19,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Names and ISINs repeat so much that a file's size says little about the memory a broadcast of it needs.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # With one open file per month, a task need not sort its part of a daily panel before writing it.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Streaming state that no watermark releases belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load compiles several hundred stages, and a stream needs the same ones again after every restart.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -36,12 +43,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def set_default(spark: SparkSession, name: str, value: str) -> None:
-    """Give the session a setting unless it has its own. It stays, as undoing it would break jobs that are running."""
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
-
-
 def concurrently(spark: SparkSession, *jobs: Callable) -> list:
     """Run independent Spark actions at once, so that one's short stages fill the gaps in another's.
 

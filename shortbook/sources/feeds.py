@@ -38,6 +38,12 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_feed(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere below `inbox`, with the columns of feed `name`."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(inbox, recursiveFileLookup=True)
+def empty_feed(spark: SparkSession, name: str) -> DataFrame:
+    """A feed without rows, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
+
+def stream_feed(spark: SparkSession, inbox: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that arrive anywhere below `inbox`, at most `max_files` of them at a time."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(inbox, recursiveFileLookup=True)

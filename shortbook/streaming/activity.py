@@ -11,7 +11,7 @@ from shortbook.operators.joins import counted_lookup
 from shortbook.period import Period
 from shortbook.scratch import materialize
 from shortbook.sources.feeds import stream_feed
-from shortbook.streaming.runner import start_stream
+from shortbook.streaming.runner import UNTIL_CAUGHT_UP, Pace, start_stream
 from shortbook.warehouse.layouts import Layout
 from shortbook.warehouse.store import Warehouse
 
@@ -32,13 +32,13 @@ FILING_BURSTS = Layout(
 )
 
 
-def weekly_activity(inbox: str, warehouse: Warehouse, period: Period, every: str | None = None) -> StreamingQuery:
+def weekly_activity(inbox: str, warehouse: Warehouse, period: Period, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep the filings per security and week, Monday to Sunday, in `weekly_activity`.
 
     This is a streaming aggregation in update mode. Its state is one row per security and week of `period`.
     """
     counts = (
-        parse_period(stream_feed(warehouse.spark, inbox, "disclosures"), period)
+        parse_period(stream_feed(warehouse.spark, inbox, "disclosures", pace.max_files), period)
         .groupBy("isin", F.trunc("date", "week").alias("week_start"))
         .agg(
             F.count("*").alias("filing_count"),
@@ -52,7 +52,7 @@ def weekly_activity(inbox: str, warehouse: Warehouse, period: Period, every: str
         """Totals can be written twice. A repeated batch must not be skipped, since running it commits the state."""
         warehouse[WEEKLY_ACTIVITY].upsert(totals)
 
-    return start_stream(counts, warehouse, "weekly-activity", store, every, "update")
+    return start_stream(counts, warehouse, "weekly-activity", store, pace, "update")
 
 
 def _burst_of(first_date: str, last_date: str, count: Column | str, least: str, greatest: str) -> list[Column]:
@@ -78,7 +78,7 @@ def join_bursts(bursts: DataFrame, gap_days: int = BURST_GAP_DAYS) -> DataFrame:
     )
 
 
-def filing_bursts(inbox: str, warehouse: Warehouse, period: Period, every: str | None = None) -> StreamingQuery:
+def filing_bursts(inbox: str, warehouse: Warehouse, period: Period, pace: Pace = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep each holder's runs of filings in one security in `filing_bursts`.
 
     Spark's session windows need a watermark, which would drop late filings. Instead each new day is
@@ -97,4 +97,5 @@ def filing_bursts(inbox: str, warehouse: Warehouse, period: Period, every: str |
         stored = table.read().join(days.select(*BURST_GROUP).distinct(), list(BURST_GROUP), "left_semi")
         table.upsert(join_bursts(days.unionByName(stored)), label)
 
-    return start_stream(stream_feed(warehouse.spark, inbox, "disclosures"), warehouse, "filing-bursts", store, every)
+    arriving = stream_feed(warehouse.spark, inbox, "disclosures", pace.max_files)
+    return start_stream(arriving, warehouse, "filing-bursts", store, pace)

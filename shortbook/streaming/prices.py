@@ -12,7 +12,7 @@ from shortbook.plans.merges import merge_rows
 from shortbook.scratch import materialize
 from shortbook.session import concurrently
 from shortbook.sources.feeds import stream_feed
-from shortbook.streaming.runner import start_stream
+from shortbook.streaming.runner import UNTIL_CAUGHT_UP, Pace, start_stream
 from shortbook.warehouse.layouts import Layout
 from shortbook.warehouse.store import Warehouse
 from shortbook.warehouse.table import Table
@@ -21,14 +21,14 @@ _BAR = "date date, high double, low double, open double, close double, volume do
 _FILING = "holder string, isin string, position double, date date, ticker string"
 FILING_KEY = ("holder", "isin", "position", "date")
 
-LIVE_STOCKS = Layout("live_stocks", _BAR, key=BAR_KEY, yearly=True)
-PANEL_BARS = Layout("panel_bars", f"{_BAR}, fetched_at timestamp_ntz", key=BAR_KEY, yearly=True)
+LIVE_STOCKS = Layout("live_stocks", _BAR, key=BAR_KEY, monthly=True)
+PANEL_BARS = Layout("panel_bars", f"{_BAR}, fetched_at timestamp_ntz", key=BAR_KEY, monthly=True)
 
 PRICED_FILINGS = Layout(
-    "priced_filings", f"{_FILING}, close double, volume double, adj_close double", key=FILING_KEY, yearly=True
+    "priced_filings", f"{_FILING}, close double, volume double, adj_close double", key=FILING_KEY, monthly=True
 )
-FILING_BARS = Layout("filing_bars", PANEL_BARS.columns, key=BAR_KEY, yearly=True)
-FILINGS = Layout("filings", _FILING, key=FILING_KEY, yearly=True)
+FILING_BARS = Layout("filing_bars", PANEL_BARS.columns, key=BAR_KEY, monthly=True)
+FILINGS = Layout("filings", _FILING, key=FILING_KEY, monthly=True)
 
 
 def _store_latest_bars(table: Table, versions: DataFrame, tickers: DataFrame, label: str) -> DataFrame:
@@ -45,7 +45,12 @@ def _store_latest_bars(table: Table, versions: DataFrame, tickers: DataFrame, la
 
 
 def live_price_panel(
-    inbox: str, warehouse: Warehouse, tickers: DataFrame, markets: DataFrame, period: Period, every: str | None = None
+    inbox: str,
+    warehouse: Warehouse,
+    tickers: DataFrame,
+    markets: DataFrame,
+    period: Period,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep the trading-day panel of `tickers` in `live_stocks`. A revised bar also corrects the days that carry it.
 
@@ -65,7 +70,8 @@ def live_price_panel(
         seeded = bars.where(day > eve).select(*BAR_COLUMNS).union(stored.where(day == eve).select(*BAR_COLUMNS))
         merge_rows(warehouse[LIVE_STOCKS], price_panel(seeded, markets), stored.where(day >= eve))
 
-    return start_stream(stream_feed(warehouse.spark, inbox, "price_bars"), warehouse, "price-panel", store, every)
+    arriving = stream_feed(warehouse.spark, inbox, "price_bars", pace.max_files)
+    return start_stream(arriving, warehouse, "price-panel", store, pace)
 
 
 def priced_filings(
@@ -74,7 +80,7 @@ def priced_filings(
     warehouse: Warehouse,
     issuers: DataFrame,
     period: Period,
-    every: str | None = None,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Join the disclosure stream with the price stream into `priced_filings`, whichever side arrives first.
 
@@ -83,8 +89,8 @@ def priced_filings(
     """
     spark = warehouse.spark
     tickers = issuers.groupBy("isin").agg(F.min_by("ticker", "id_issuer").alias("ticker")).dropna()
-    filings = parse_period(stream_feed(spark, disclosure_inbox, "disclosures"), period)
-    bars = home_bars(stream_feed(spark, bar_inbox, "price_bars"), period)
+    filings = parse_period(stream_feed(spark, disclosure_inbox, "disclosures", pace.max_files), period)
+    bars = home_bars(stream_feed(spark, bar_inbox, "price_bars", pace.max_files), period)
 
     def store_filings(delivered: DataFrame, label: str) -> DataFrame:
         table = warehouse[FILINGS]
@@ -106,4 +112,4 @@ def priced_filings(
         warehouse[PRICED_FILINGS].upsert(matches.select(*PRICED_FILINGS.schema.names), label)
 
     both = filings.select(*FILING_KEY).unionByName(bars, allowMissingColumns=True)
-    return start_stream(both, warehouse, "priced-filings", store, every)
+    return start_stream(both, warehouse, "priced-filings", store, pace)

@@ -10,14 +10,14 @@ from pyspark.sql.types import StructType
 class Layout:
     """A table's name and columns. `key` identifies a row, and `flags` may only hold 0 or 1.
 
-    A `yearly` table is partitioned by the year of its `date`.
+    A `monthly` table is partitioned by the month of its `date`.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
     flags: tuple[str, ...] = ()
-    yearly: bool = False
+    monthly: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -34,7 +34,7 @@ RECORD_FIELDS = (
 _UPDATE_TIME = "update_time timestamp_ntz not null"
 
 RECORDS = Layout(
-    "records", f"id_record bigint not null, {RECORD_FIELDS}, {_UPDATE_TIME}", key=("id_record",), yearly=True
+    "records", f"id_record bigint not null, {RECORD_FIELDS}, {_UPDATE_TIME}", key=("id_record",), monthly=True
 )
 HOLDERS = Layout(
     "holders",
@@ -48,14 +48,14 @@ POSITIONS = Layout(
     "covering int not null, increase int not null",
     key=("holder", "isin", "date"),
     flags=("covering", "increase"),
-    yearly=True,
+    monthly=True,
 )
 ISSUERS = Layout(
     "issuers",
     f"id_issuer bigint not null, isin string not null, ticker string, name string, {_UPDATE_TIME}",
     key=("id_issuer",),
 )
-STOCKS = Layout("stocks", _BAR, key=("ticker", "date"), yearly=True)
+STOCKS = Layout("stocks", _BAR, key=("ticker", "date"), monthly=True)
 MARKETS = Layout("markets", _BAR, key=("ticker", "date"))
 STA_RECORDS = Layout(
     "sta_records",
@@ -94,6 +94,14 @@ LOAD_RUNS = Layout(
     "load_runs", f"end date not null, is_first boolean not null, prefix_rule boolean not null, {_UPDATE_TIME}"
 )
 RUN_MEASURES = Layout("run_measures", "run string not null, measure string not null, value double")
+UPDATE_LOG = Layout(
+    "update_log",
+    "end_date date not null, positions_mark date, stocks_mark date, seed_positions bigint, seed_stocks bigint, "
+    + "".join(f"added_{layout.name} bigint, " for layout in BASE_TABLES)
+    + "fetched_rows bigint, rejected_rows bigint, repaired_rows bigint, unmapped_isins bigint",
+)
+# The register's row of each holder that a review has merged into the holder `new_name`.
+HOLDER_MERGES = Layout("holder_merges", f"{HOLDERS.columns}, new_name string not null", key=("org_name",))
 
 LOG_TABLES = (
     REJECTED_DISCLOSURES,
@@ -104,4 +112,17 @@ LOG_TABLES = (
     CORRECTIONS,
     LOAD_RUNS,
     RUN_MEASURES,
+    UPDATE_LOG,
+    HOLDER_MERGES,
+)
+
+# What one run leaves for the next: a tally of the feed by day (null: no readable day), valid disclosures
+# dated after the end, days whose statistics are out of date, and the current phase of catching up.
+FEED_DAYS = Layout(
+    "feed_days", "date date, fetched_rows bigint, rejected_rows bigint, repaired_rows bigint, digest bigint"
+)
+WAITING_DISCLOSURES = Layout(
+    "waiting_disclosures", "positionsinhaber string, emittent string, isin string, position_text string, datum string"
 )
+STALE_DAYS = Layout("stale_days", "date date not null")
+CATCH_UP_PHASE = Layout("catch_up_phase", f"kind string not null, end date not null, {_UPDATE_TIME}, taken_over date")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,29 @@ logger = logging.getLogger(__name__)
 SUMMED_COLUMNS = ("position", "adj_close", "num_holder")
 
 
+def _fitted(rows: DataFrame, layout: Layout) -> DataFrame:
+    absent = {
+        field.name: F.lit(None).cast(field.dataType)
+        for field in layout.schema
+        if field.nullable and field.name not in rows.columns
+    }
+    return rows.withColumns(absent).select(*layout.schema.names)
+
+
 class Warehouse:
     """The tables below `root`, reached by their layout: `warehouse[POSITIONS].read()`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._opened: dict[Layout, Table] = {}
 
     def __getitem__(self, layout: Layout) -> Table:
-        return Table(self.spark, self.root, layout)
+        return self._opened.setdefault(layout, Table(self.spark, self.root, layout))
+
+    def tidy(self) -> None:
+        """`Table.tidy` for every table that has been opened here."""
+        concurrently(self.spark, *(table.tidy for table in list(self._opened.values())))
 
     def create_tables(self) -> None:
         """Create the base tables that are missing. Existing ones keep their rows."""
@@ -38,12 +53,12 @@ class Warehouse:
 
     def log(self, layout: Layout, rows: DataFrame, run: str) -> None:
         """Append to a log table once per `run`. Spare columns are left out, and absent optional ones are null."""
-        absent = {
-            field.name: F.lit(None).cast(field.dataType)
-            for field in layout.schema
-            if field.nullable and field.name not in rows.columns
-        }
-        self[layout].append(rows.withColumns(absent).select(*layout.schema.names), label=run)
+        self[layout].append(_fitted(rows, layout), label=run)
+
+    def log_new(self, layout: Layout, rows: DataFrame) -> None:
+        """`log` for rows that earlier runs may have met too. A row is added only beyond the copies already logged."""
+        table, rows = self[layout], _fitted(rows, layout)
+        table.append(rows.exceptAll(table.read()) if table.exists() else rows)
 
     def report(self, run: str, measures: Mapping[str, float | None]) -> None:
         """Record a run's counts or scores in `run_measures`, and in the Python log."""
@@ -56,14 +71,16 @@ class Warehouse:
         for layout in (*ALL_TABLES, *LOG_TABLES):
             self[layout].read().createOrReplaceTempView(layout.name)
 
-    def summary(self, layouts: Sequence[Layout] = ALL_TABLES) -> DataFrame:
+    def summary(self, layouts: Sequence[Layout] = ALL_TABLES, with_tickers: bool = False) -> DataFrame:
         """One row per table as it is stored now: its size, its range of dates and a control total."""
-        return union_all(self._summary_of(layout) for layout in layouts)
+        summary = union_all(concurrently(self.spark, *(partial(self._summary_of, layout) for layout in layouts)))
+        return summary if with_tickers else summary.drop("ticker_count", "lowest_ticker")
 
     def _summary_of(self, layout: Layout) -> DataFrame:
         columns = layout.schema.names
         day = F.col("date") if "date" in columns else F.lit(None).cast("date")
         value = next((F.col(name) for name in SUMMED_COLUMNS if name in columns), F.lit(None))
+        ticker = F.col("ticker") if "ticker" in columns else F.lit(None).cast("string")
         rows = self[layout].read()
         return rows.agg(
             F.lit(layout.name).alias("table_name"),
@@ -71,4 +88,6 @@ class Warehouse:
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
             F.sum(value.cast("double")).alias("value_sum"),
+            F.count_distinct(ticker).alias("ticker_count"),
+            F.min(ticker).alias("lowest_ticker"),
         )

@@ -1,6 +1,6 @@
 """A stored table: plain Parquet, with a new folder for every write.
 
-    positions/write=00000002-append/year=2012/part-....parquet
+    positions/write=00000002-append/month=201204/part-....parquet
 
 A folder counts once Spark has marked it with `_SUCCESS`. So a job that dies leaves no half-written
 rows behind, a DataFrame keeps seeing the table as it was when it was read, and nothing ever has to
@@ -9,6 +9,7 @@ be deleted or overwritten. One job at a time may write to a table.
 
 import re
 from collections.abc import Sequence
+from copy import copy
 from datetime import date
 from typing import NamedTuple
 
@@ -17,10 +18,15 @@ from pyspark.sql import functions as F
 
 from shortbook import files
 from shortbook.operators.joins import BROADCAST_ROWS, broadcast_if_few
-from shortbook.operators.marks import high_water_mark
-from shortbook.session import set_default
+from shortbook.operators.marks import high_water_mark, last_id
 from shortbook.warehouse.layouts import Layout
 
+# `Table.tidy` leaves a table alone that is read from at most this many folders.
+TIDY_WRITES = 8
+
+# The label of a write that stands for the earlier ones of its mode, from the number that follows.
+_FOLDS_FROM = "folds-from-"
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns and types of the table they were meant for."""
@@ -48,6 +54,12 @@ def one_row(spark: SparkSession, **values) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
+def typed_row(spark: SparkSession, layout: Layout, **values) -> DataFrame:
+    """`one_row` in the types of a layout. Values go by way of text, so no time zone touches them."""
+    texts = one_row(spark, **{name: None if value is None else str(value) for name, value in values.items()})
+    return texts.select(*(texts[field.name].cast(field.dataType) for field in layout.schema))
+
+
 class Table:
     """One table of a warehouse.
 
@@ -59,6 +71,13 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.path = f"{root.rstrip('/')}/{layout.name}"
+        self._pinned: list[_Write] | None = None
+
+    def as_of_now(self) -> "Table":
+        """A view for reading that does not see later writes."""
+        view = copy(self)
+        view._pinned = self._writes()
+        return view
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -91,6 +110,27 @@ class Table:
         if len(self._current_writes()) > 1:
             self.replace(self.read())
 
+    def tidy(self) -> None:
+        """Keep the folders that a read opens few, at a cost that follows the new rows and not the table's size.
+
+        Recent appends are folded into one, and so are recent upserts, back to a write that is larger than
+        all after it. Only once the upserts are a quarter of the table is all of it rewritten.
+        """
+        writes = self._current_writes()
+        if len(writes) <= TIDY_WRITES:
+            return
+        sizes = {write: files.folder_size(self.spark, write.folder) for write in writes}
+        if 4 * sum(sizes[write] for write in writes[1:] if write.mode == "upsert") >= sum(sizes.values()):
+            self.compact()
+            return
+        for mode, read in ("append", self._scan), ("upsert", self._latest):
+            pile = [write for write in writes[1:] if write.mode == mode]
+            while pile and sizes[pile[0]] > sum(sizes[write] for write in pile[1:]):
+                del pile[0]
+            if len(pile) > 1:
+                label = f"{_FOLDS_FROM}{pile[0].number}"
+                self._write(read(pile).select(*self.layout.schema.names), mode, label)
+
     def superseded(self) -> list[str]:
         """The folders that later writes have replaced or left unfinished, for a retention job to clear."""
         current = self._current_writes()
@@ -105,12 +145,9 @@ class Table:
         columns = self.layout.schema.names
         if not upserts:
             return rows.select(*columns)
-        key = list(self.layout.key)
-        revisions = latest = self._scan(upserts, since)
-        if len(upserts) > 1:
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("write")))
-            latest = revisions.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.join(broadcast_if_few(revisions), key, "left_anti").select(*columns).union(latest.select(*columns))
+        revised = broadcast_if_few(self._scan(upserts, since).select(*self.layout.key))
+        kept = rows.join(revised, list(self.layout.key), "left_anti")
+        return kept.select(*columns).union(self._latest(upserts, since).select(*columns))
 
     def read_near(self, batch: DataFrame, key: Sequence[str]) -> DataFrame:
         """At least those rows that share their `key`, which includes `date`, with a row of the stored frame `batch`.
@@ -125,12 +162,17 @@ class Table:
         return self.read(since).join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
 
     def last_day(self) -> date | None:
-        """The latest `date` of a table that has it in its key. Of a yearly table, only the last year is read."""
+        """The latest `date` of a table that has it in its key. Of a monthly table, only the last month is read."""
         writes = self._current_writes()
-        folders = {write.folder for write in writes}
-        partitions = (path.rpartition("/year=") for path in files.glob(self.spark, f"{self.path}/write=*/year=*"))
-        years = [int(year) for folder, _, year in partitions if folder in folders]
-        return high_water_mark(self._scan(writes, date(max(years), 1, 1) if years else None))
+        folders = [path for write in writes for path in files.glob(self.spark, f"{write.folder}/month=*")]
+        month = max((int(folder.rpartition("=")[2]) for folder in folders), default=None)
+        since = date(*divmod(month, 100), 1) if month else None
+        return high_water_mark(self._scan(writes, since))
+
+    def last_appended_id(self) -> int:
+        """The greatest id, or 0, of a table that is never upserted. Only the latest write with a row is read."""
+        ids = (last_id(self._scan([write]), *self.layout.key) for write in reversed(self._current_writes()))
+        return next(filter(None, ids), 0)
 
     def read_labelled(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
@@ -141,22 +183,36 @@ class Table:
         return [_Write.of(folder) for folder in files.glob(self.spark, f"{self.path}/write=*")]
 
     def _writes(self) -> list[_Write]:
+        if self._pinned is not None:
+            return self._pinned
         markers = files.glob(self.spark, f"{self.path}/write=*/_SUCCESS")
         return [_Write.of(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def _current_writes(self) -> list[_Write]:
         writes = [write for write in self._writes() if write.mode != "create"]
         start = max((write.number for write in writes if write.mode == "replace"), default=0)
-        return [write for write in writes if write.number >= start]
+        current: list[_Write] = []
+        for write in (write for write in writes if write.number >= start):
+            if write.label and write.label.startswith(_FOLDS_FROM):
+                first = int(write.label.removeprefix(_FOLDS_FROM))
+                current = [earlier for earlier in current if earlier.number < first or earlier.mode != write.mode]
+            current.append(write)
+        return current
+
+    def _latest(self, upserts: Sequence[_Write], since: date | None = None) -> DataFrame:
+        """For each key, its rows in the last of `upserts` that has it."""
+        rows = self._scan(upserts, since)
+        age = F.rank().over(Window.partitionBy(*self.layout.key).orderBy(F.desc("write")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1) if len(upserts) > 1 else rows
 
     def _scan(self, writes: Sequence[_Write], since: date | None = None) -> DataFrame:
         if not writes:
             return no_rows(self.spark, self.layout)
-        partitions = "write string, year int" if self.layout.yearly else "write string"
+        partitions = "write string, month int" if self.layout.monthly else "write string"
         reader = self.spark.read.schema(f"{self.layout.columns}, {partitions}").option("basePath", self.path)
         rows = reader.parquet(*(write.folder for write in writes))
-        if since and self.layout.yearly:
-            rows = rows.where(F.col("year") >= since.year)
+        if since and self.layout.monthly:
+            rows = rows.where(F.col("month") >= since.year * 100 + since.month)
         return rows.where(F.col("date") >= since) if since else rows
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> None:
@@ -171,8 +227,6 @@ class Table:
         name = "-".join(filter(None, (f"write={number:08d}", mode, label)))
         rows = rows.select(*self.layout.schema.names)
         writer = rows.write
-        if self.layout.yearly and mode != "create":
-            # With one open file per year, a task need not sort its part of a daily panel before writing it.
-            set_default(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "16")
-            writer = rows.withColumn("year", F.year("date")).write.partitionBy("year")
+        if self.layout.monthly and mode != "create":
+            writer = rows.withColumn("month", F.year("date") * 100 + F.month("date")).write.partitionBy("month")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self.path}/{name}")

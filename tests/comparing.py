@@ -1,6 +1,6 @@
 """Holding Spark results against the SQL definitions, which run in DuckDB."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import duckdb
 import numpy as np
@@ -13,9 +13,13 @@ from shortbook.sources.feeds import SCHEMAS
 
 
 class Definitions:
-    """The SQL definitions over one folder of feeds. Each is computed once, when it is first needed."""
+    """The SQL definitions over one folder of feeds. Each is computed once, when it is first needed.
 
-    def __init__(self, data_dir: str):
+    `constants` replaces pieces of their text, such as the end date or the exchange code.
+    """
+
+    def __init__(self, data_dir: str, constants: Mapping[str, str] | None = None):
+        self.constants = constants or {}
         self.connection = duckdb.connect()
         for feed in SCHEMAS:
             self.redefine(feed, f"FROM '{data_dir}/{feed}.parquet'")
@@ -28,7 +32,10 @@ class Definitions:
 
     def table(self, name: str) -> pa.Table:
         for step in build_order(name):
-            self.connection.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {statement(step)}")
+            sql = statement(step)
+            for old, new in self.constants.items():
+                sql = sql.replace(old, new)
+            self.connection.execute(f"CREATE TABLE IF NOT EXISTS {step} AS {sql}")
         return self.query(f"FROM {name}")
 
     def rows(self, name: str) -> list[dict]:

@@ -213,3 +213,23 @@ def awkward_feeds(seed: int) -> dict[str, list[tuple]]:
             for other in [draw.choice((one, draw.choice(FIRMS)))]
         ],
     }
+
+
+def write_hostile_downloads(folder: Path) -> list[tuple]:
+    """Write downloads with a million fields on a line, quoted carriage returns or no byte. Returns the good rows."""
+    header, wide = ",".join(HEADER), "1," * 1_000_000
+    texts = {
+        1: f'{header}\r\nA,B,C,1,2013-01-02\r\n{wide}\r\nD 5",E,F,2,"2013-01-03"\r\nG,H,I,3,"2013-01-04\r"\r\n',
+        2: f"<script>{wide}\n{header}\nA,B,C,1,2013-01-02",
+        3: "",
+        4: f'{header}\n"J\n\n""K""\nL",M,N,4,"2013-01-05\r"\n',
+    }
+    for file_id, text in texts.items():
+        (folder / f"file_id={file_id}").mkdir(parents=True)
+        (folder / f"file_id={file_id}" / "a file.csv").write_bytes(text.encode())
+    return [
+        (1, "A", "B", "C", "1", "2013-01-02"),
+        (1, 'D 5"', "E", "F", "2", "2013-01-03"),
+        (1, "G", "H", "I", "3", "2013-01-04\r"),
+        (4, 'J\n\n"K"\nL', "M", "N", "4", "2013-01-05\r"),
+    ]

@@ -7,6 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortbook.analytics.crowding import holder_overlap, similar_holders
+from shortbook.models.candidates import CandidateModel
+from shortbook.models.communities import describe_communities, with_labels, with_volumes
+from shortbook.operators import graphs
+from shortbook.operators.holders import holder_name_map
 from shortbook.operators.joins import counted_lookup, lookup, tiled_join
 from shortbook.operators.numbering import number_rows, number_within
 from shortbook.queries.catalog import all_queries
@@ -20,7 +24,7 @@ def plan_of(rows, capsys):
 
 def largest_share(rows):
     """The share of the rows that the busiest task produces."""
-    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id()).collect())
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
@@ -61,6 +65,65 @@ def test_a_small_lookup_is_broadcast(spark, capsys):
     assert "BroadcastHashJoin" in plan_of(lookup(facts, materialize(facts, "table"), "id"), capsys)
 
 
+def test_a_table_that_only_compresses_small_is_not_broadcast(spark, capsys):
+    names = spark.range(20_000).withColumn("holder", F.repeat(F.lit("long "), 200))
+    joined = lookup(spark.range(5), materialize(names, "table"), "id")
+    assert "Broadcast" not in plan_of(joined, capsys)
+    assert sorted(joined.collect()) == [(number, "long " * 200) for number in range(5)]
+
+
+def labelled(rows):
+    """Holders of one security each, half of them with the same label."""
+    return materialize(rows.selectExpr("string(id) AS holder", "key AS label", "1L AS degree"), "labels")
+
+
+def star(step, high, low):
+    def run(rows):
+        edges = rows.selectExpr(f"{high} AS high", f"{low} AS low")
+        return step(edges, graphs._neighbourhoods(edges))
+
+    return run
+
+
+def name_map(rows):
+    spellings = rows.selectExpr("concat(lpad(string(key), 5, '0'), id) AS org_name", "1L AS row_count")
+    return holder_name_map(spellings)
+
+
+def security_labels(rows):
+    securities = rows.groupBy(F.col("key").alias("isin")).agg(F.count("*").alias("degree"), F.min("id").alias("label"))
+    return with_labels(rows.toDF("holder", "isin"), "isin", materialize(securities, "labels"))
+
+
+def leading_places(rows):
+    model = CandidateModel(rows.toDF("holder", "isin"), top=1)
+    return model.leading_entries(labelled(rows), model.market.withColumnRenamed("share", "score"))
+
+
+HOT_JOINS = {
+    "degrees": lambda rows: graphs.with_degrees(rows, "key"),
+    "groups": lambda rows: graphs.link_groups(rows, "id", "key"),
+    "large star": star(graphs._large_star, "id + 1000", "key"),
+    "small star": star(graphs._small_star, "key + 8000", "id"),
+    "name map": name_map,
+    "labels": security_labels,
+    "volumes": lambda rows: with_volumes(rows.toDF("id", "label"), labelled(rows)),
+    "communities": lambda rows: describe_communities(labelled(rows).repartition(16)),
+    "places": leading_places,
+}
+
+
+@pytest.mark.parametrize("name", HOT_JOINS)
+def test_no_task_gets_the_half_of_the_rows_that_share_a_key(skewed, name):
+    assert largest_share(HOT_JOINS[name](skewed)) < 0.2
+
+
+def test_unwanted_tickers_are_dropped_before_bars_are_shuffled(spark, small_dir, as_if_large, capsys):
+    all_queries()["ticker_prices"](spark, small_dir).explain()
+    above_the_bars = capsys.readouterr().out.partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_the_bars.rpartition("Exchange hashpartitioning")[2]
+
+
 def test_a_tiled_join_spreads_the_matches_of_a_hot_key(skewed):
     left = skewed.where("id < 400")
     right = skewed.where("id BETWEEN 1000 AND 1300").withColumnRenamed("id", "other")

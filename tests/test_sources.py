@@ -10,7 +10,7 @@ from shortbook.plans.extracts import extract_disclosures
 from shortbook.sources.csv_files import HEADER, land_files, read_disclosures, scan_disclosures
 from shortbook.sources.feeds import read_feed
 from shortbook.sources.identifier_service import latest_answers, mapping_requests, mapping_responses, unusable_calls
-from tests.made_up import frame
+from tests.made_up import frame, write_hostile_downloads
 
 HEADER_LINE = ",".join(HEADER)
 
@@ -43,6 +43,14 @@ def test_plainly_named_files_keep_their_fields_unchanged(spark, tmp_path):
     assert sorted(row.reason for row in downloads.refused.collect()) == ["empty", "header"]
 
 
+def test_a_million_fields_cost_only_their_own_record_or_file(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "500k"})
+    good = write_hostile_downloads(tmp_path)
+    downloads = scan_disclosures(spark, str(tmp_path))
+    assert sorted(downloads.rows.collect()) == good
+    assert sorted(row[:2] for row in downloads.refused.collect()) == [(1, "field_count"), (2, "header"), (3, "empty")]
+
+
 def test_extract_round_trips_and_counts_undated_rows(spark, tmp_path):
     texts = [" padded ", 'a "b", c', "line\nbreak", "line\r\nbreak\r", "back\\slash\\", '""', "#", "Düse 資本", None]
     kept = [(text, text, text, text, "2013-01-31") for text in texts]
@@ -84,3 +92,9 @@ def test_the_latest_answer_counts_even_if_it_is_empty(spark):
     ]
     directory = latest_answers(mapping_responses(frame(spark, "mapping_calls", calls)))
     assert sorted(directory.collect()) == [("DE1", None, None), ("DE2", "AAA", "AERO AG")]
+
+
+def test_odd_later_matches_do_not_void_the_first(spark):
+    answer = '[{"data": [{"ticker": "X", "name": "Y", "other": [1]}, 5, [], "text"]}]'
+    calls = frame(spark, "mapping_calls", [(1, datetime(2013, 1, 1), 200, '[{"idValue": "DE1"}]', answer)])
+    assert mapping_responses(calls).select("isin", "ticker", "name").collect() == [("DE1", "X", "Y")]

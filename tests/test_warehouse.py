@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shortbook.warehouse.constraints import ConstraintViolation, require_valid
 from shortbook.warehouse.layouts import BASE_TABLES, POSITIONS, RUN_MEASURES
-from shortbook.warehouse.table import SchemaMismatch, Table
+from shortbook.warehouse.table import TIDY_WRITES, SchemaMismatch, Table
 from tests.made_up import frame
 
 PANEL = POSITIONS.columns.replace(" not null", "")
@@ -58,7 +58,7 @@ def test_a_label_is_written_once_and_a_failed_write_leaves_no_rows(spark, wareho
     assert contents(table.read()) == contents(rows)
 
 
-def test_unsorted_years_can_be_written_to_many_tables_at_once(spark, tmp_path):
+def test_unsorted_months_can_be_written_to_many_tables_at_once(spark, tmp_path):
     rows = panel(spark, *((day, holder, 1.0) for holder in "ABCDEFGH" for day in (OLD, NEW))).repartition(2, "holder")
 
     def write(number):
@@ -97,6 +97,19 @@ def test_compacting_keeps_the_rows_and_deletes_nothing(spark, warehouse):
     assert files < set(Path(table.path).rglob("*"))
 
 
+def test_tidying_folds_recent_writes_and_leaves_a_large_old_one_alone(spark, warehouse):
+    table, expected = warehouse[POSITIONS], {(OLD, f"H{number}"): number / 7 for number in range(20_000)}
+    table.append(panel(spark, *((*key, position) for key, position in expected.items())).coalesce(1))
+    for number in range(10):
+        table.append(panel(spark, (NEW, f"H{number}", 1.0)), f"batch-{number}")
+        table.upsert(panel(spark, (NEW, f"H{number // 2}", 2.0 + number)))
+        expected |= {(NEW, f"H{number}"): 1.0, (NEW, f"H{number // 2}"): 2.0 + number}
+        table.tidy()
+    folders = {Path(path).parents[1].name for path in table.read().inputFiles()}
+    assert len(folders) <= TIDY_WRITES and "write=00000001-append" in folders and table.has("batch-0")
+    assert contents(table.read()) == sorted((*key, position) for key, position in expected.items())
+
+
 def test_rules_are_counted_before_a_write(spark):
     good = (OLD, "A", "DE1", 1.0, 0, 1)
     require_valid({POSITIONS: frame(spark, PANEL, [good, (NEW, *good[1:])])})
