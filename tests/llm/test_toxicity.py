@@ -43,7 +43,8 @@ def test_odd_rows(documents, odd_rows):
     scores = {row.doc_id: row.score for row in score_toxicity(docs, LEXICON).collect()}
     assert 0 < scores[21] < 0.7 < min(scores[20], scores[22]) and max(scores.values()) <= 1
     assert not any(scores[doc_id] for doc_id, _ in odd_rows)
-    assert Counter(drop_toxic(docs, LEXICON).collect()) == Counter(row for row in docs.collect() if row[0] not in (20, 22))
+    harmless = Counter(row for row in docs.collect() if row.doc_id not in (20, 22))
+    assert Counter(drop_toxic(docs, LEXICON).collect()) == harmless
 
 
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(documents):
