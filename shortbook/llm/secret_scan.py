@@ -90,15 +90,19 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     """Fit both Markov models to the rows of `token` and `is_random`.
 
     Rows with a null or an empty token are ignored. Without samples the models are equal and find
-    nothing. Only the transition counts are collected, a few thousand numbers.
+    nothing. Only the transition counts are collected, a few thousand numbers. Padding says nothing, and
+    a repeated character never speaks for randomness, since rulers and placeholders consist of those.
     """
     usable = samples.where((F.length("token") > 0) & F.isnotnull("is_random"))
     steps = usable.select(F.col("is_random").cast("boolean"), F.explode(_transitions(F.col("token"))).alias("step"))
     counts = {True: [0] * _STATES**2, False: [0] * _STATES**2}
     for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
         counts[is_random][step] = count
-    ratios = map(sub, _log_probabilities(counts[True]), _log_probabilities(counts[False]))
-    return RandomnessModel(tuple(round(ratio, 3) if step % _STATES else 0.0 for step, ratio in enumerate(ratios)))
+    ratios = list(map(sub, _log_probabilities(counts[True]), _log_probabilities(counts[False])))
+    for state in range(_STATES):
+        ratios[state * _STATES] = 0.0
+        ratios[state * _STATES + state] = min(ratios[state * _STATES + state], 0.0)
+    return RandomnessModel(tuple(round(ratio, 3) for ratio in ratios))
 
 
 def _one_of(choices: Column, *draw: Column | str) -> Column:
