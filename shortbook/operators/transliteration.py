@@ -28,7 +28,7 @@ _UNITS = (
     "(?s:.)",
 )
 
-# The usual Latin spellings of the Cyrillic letters that ICU renders with an accent or a mark.
+# The passport spellings of the Cyrillic letters that ICU renders with an accent or a mark.
 CYRILLIC_READINGS = {
     "ж": "zh",
     "й": "i",
@@ -39,8 +39,8 @@ CYRILLIC_READINGS = {
     "щ": "shch",
     "ъ": "",
     "ь": "",
-    "ю": "yu",
-    "я": "ya",
+    "ю": "iu",
+    "я": "ia",
 }
 
 

@@ -52,7 +52,15 @@ def security_families(spark: SparkSession, data_dir: str, end: date = REPORT_END
     return identity.security_families(load.parsed, load.directory)
 
 
+def _matched_across_scripts(raw: DataFrame) -> DataFrame:
+    return identity.match_across_scripts(materialize(raw_spellings(raw_names(raw)), "spellings"))
+
+
 def transliterate_all_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holder names in any script as ASCII, each with the Latin spelling that it then matches."""
-    spellings = raw_spellings(raw_names(read_feed(spark, data_dir, "disclosures")))
-    return identity.match_across_scripts(materialize(spellings, "spellings"))
+    return _matched_across_scripts(read_feed(spark, data_dir, "disclosures"))
+
+
+def foreign_holder_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the filings of foreign holders, the Latin spelling under which each native one also files."""
+    return _matched_across_scripts(read_feed(spark, data_dir, "foreign_disclosures"))

@@ -6,11 +6,13 @@ _BARS = (
     "symbol string, bar_date date, high double, low double, open_price double, close_price double, "
     "volume double, adj_close double, fetched_at timestamp_ntz"
 )
+_DISCLOSURES = (
+    "positionsinhaber string, emittent string, isin string, position_text string, datum string, landed_on date"
+)
 
 SCHEMAS = {
-    "disclosures": (
-        "positionsinhaber string, emittent string, isin string, position_text string, datum string, landed_on date"
-    ),
+    "disclosures": _DISCLOSURES,
+    "foreign_disclosures": _DISCLOSURES,
     "disclosure_files": "file_id bigint, file_name string, downloaded_at timestamp_ntz, csv_text string",
     "price_bars": _BARS,
     "index_bars": _BARS,

@@ -160,3 +160,10 @@ def test_scripts_are_read_in_context(spark, tmp_path):
     }
     data_dir = write_feeds(tmp_path, disclosures=[filing(name, "DE1", "1", date(2013, 1, 2)) for name in expected])
     assert dict(row[:2] for row in networks.transliterate_all_scripts(spark, data_dir).collect()) == expected
+
+
+def test_foreign_holders_meet_their_most_used_latin_spelling(spark, tmp_path):
+    names = ["Самялев Капитал", "Samialev Kapital", "Samialev Kapital", "SAMIALEV KAPITAL", "ミハケク ストック"]
+    data_dir = write_feeds(tmp_path, foreign_disclosures=[filing(name, "DE1", "1", date(2013, 1, 2)) for name in names])
+    found = {row.raw_name: row.latin_name for row in networks.foreign_holder_matches(spark, data_dir).collect()}
+    assert found == dict.fromkeys(names[:4], "Samialev Kapital") | {names[4]: None}
