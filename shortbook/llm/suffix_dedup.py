@@ -14,7 +14,7 @@ Texts are shuffled once, and all else travels as packed arrays, one row for each
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -218,7 +218,12 @@ def _sample_splitters(texts: DataFrame, total_bytes: int, ranges: int, width: in
     return np.array(sample[SAMPLES_PER_SPLITTER::SAMPLES_PER_SPLITTER][:MAX_SPLITTERS], f"S{width}")
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 6 << 20, crowd: int = 10_000) -> DataFrame:
+def _block_bytes_for(total_bytes: int) -> int:
+    """Blocks of 6 to 64 MB. Every block writes to every part, so they grow until a run stands for 40 kB of text."""
+    return min(max(isqrt(total_bytes * 40_000), 6 << 20), 64 << 20)
+
+
+def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int | None = None, crowd: int = 10_000) -> DataFrame:
     """Cut out every byte that lies in `length` bytes which a document with a smaller `doc_id` also has.
 
     Returns a row for each input row: `doc_id`, `n_bytes`, `removed` (the maximal removed runs, as byte
@@ -229,13 +234,14 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = 6 << 20
     A null `doc_id` counts as the largest. An empty table gives an empty result.
 
     The other parameters only shape the work. A task holds the texts or the suffixes of about
-    `block_bytes` at a time, and an anchor that occurs more than `crowd` times is spread over all tasks.
+    `block_bytes` at a time; beyond a terabyte, give it as much as memory allows, since the runs get
+    short. An anchor that occurs more than `crowd` times is spread over all tasks.
     """
     if not 4 <= length <= 200:
         raise ValueError("length must be from 4 to 200 bytes")
     windows, total_bytes = Windows(length), text_bytes(docs)
     tasks = task_count(docs)
-    blocks = max(ceil(total_bytes / block_bytes / tasks), 1) * tasks
+    blocks = max(ceil(total_bytes / (block_bytes or _block_bytes_for(total_bytes)) / tasks), 1) * tasks
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("data"))
     splitters = _sample_splitters(texts, total_bytes, min(blocks, MAX_SPLITTERS), windows.anchor)
     job = _SuffixSort(windows, splitters, spread=max(round(blocks / (len(splitters) + 1)), 1), crowd=crowd)

@@ -50,7 +50,7 @@ _PLAIN = {alike: letter for letter, alikes in LOOK_ALIKES.items() for alike in a
 _SIGN_RUN = re.compile(r"[@$!|]+")
 
 
-class Folder(dict):
+class Folding(dict):
     """Folds texts. As a mapping, it is the translation table of the characters met so far."""
 
     def __missing__(self, code: int) -> str:
@@ -82,9 +82,9 @@ class Matcher:
     """A lexicon as an automaton over folded words, each with a space on both sides."""
 
     def __init__(self, lexicon: Lexicon):
-        self._folder, self._automaton = Folder(), ahocorasick.Automaton()
+        self._folding, self._automaton = Folding(), ahocorasick.Automaton()
         for entry, weight in [*sorted(lexicon.weights.items()), *((phrase, None) for phrase in lexicon.exceptions)]:
-            if words := self._folder.words(entry):
+            if words := self._folding.words(entry):
                 pattern = " " + " ".join(words) + ("" if entry.endswith("*") else " ")
                 self._automaton.add_word(pattern, (len(pattern), weight))
         self._automaton.make_automaton()
@@ -93,7 +93,7 @@ class Matcher:
         """The matched weight per word. Of the entries that start at one word, the longest counts."""
         if not len(self._automaton):
             return 0.0
-        words, weights, excused = self._folder.words(text), {}, set()
+        words, weights, excused = self._folding.words(text), {}, set()
         for last, (length, weight) in self._automaton.iter(f" {' '.join(words)} "):
             if weight is None:
                 excused.update(range(last - length + 1, last))
@@ -137,11 +137,11 @@ def _entries_in(words: Iterable[str]) -> set[str]:
 
 def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold the texts and give each a `family`, its lowest hash of five words, which near copies mostly share."""
-    folder = Folder()
+    folding = Folding()
     for batch in batches:
         texts, families = [], []
         for text in batch["text"]:
-            words = folder.words(text.as_py())
+            words = folding.words(text.as_py())
             texts.append(" ".join(words))
             shingles = (" ".join(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
             families.append(min(zlib.crc32(shingle.encode()) for shingle in shingles))
