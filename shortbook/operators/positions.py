@@ -9,6 +9,7 @@ A series has at most one span per calendar day, which bounds every window here.
 """
 
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -120,9 +121,15 @@ def expand_calendar(spans: DataFrame, *further_columns: str) -> DataFrame:
 
 
 def spread_and_expand(spans: DataFrame, *further_columns: str) -> DataFrame:
-    """`expand_calendar` in all tasks. Left to itself, Spark gives few tasks to the few bytes that spans take."""
-    needed = spans.select(*PANEL_COLUMNS, "valid_to", *further_columns)
-    return expand_calendar(needed.repartition(task_count(spans), *SERIES), *further_columns)
+    """`expand_calendar` in many tasks. Left to itself, Spark gives few tasks to the few bytes that spans take.
+
+    Each month goes to an eighth of the tasks, so that a task writes a few large files and not one for every month.
+    """
+    tasks, month = task_count(spans), F.year("date") * 12 + F.month("date")
+    per_month = ceil(tasks / 8)
+    pieces = split_by_month(spans.select(*PANEL_COLUMNS, "valid_to", *further_columns))
+    spread = pieces.repartitionById(tasks, month % 8 * per_month + F.pmod(F.hash(*SERIES), F.lit(per_month)))
+    return expand_calendar(spread, *further_columns)
 
 
 def compare_panels(old: DataFrame, new: DataFrame, end: date) -> DataFrame:
