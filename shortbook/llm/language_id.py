@@ -99,7 +99,8 @@ def train_text_model(docs: DataFrame, max_examples: int = 20_000) -> TextModel:
     Without any, the model knows only the language `und`.
     """
     language = F.regexp_extract(F.lower(text_or_empty("lang")), "[a-z]+", 0)
-    labelled = docs.select("doc_id", language.alias("lang"), text_or_empty().alias("text")).where("lang <> ''")
+    text = F.make_valid_utf8(text_or_empty())
+    labelled = docs.select("doc_id", language.alias("lang"), text.alias("text")).where("lang <> ''")
     examples = bounded_sample(labelled, max_examples).drop("doc_id")
     languages = sorted(row[0] for row in examples.select("lang").distinct().collect()) or [UNDETERMINED]
     if len(languages) > MAX_LANGUAGES:
@@ -168,6 +169,8 @@ def _host_table(
     """For each `host`: its summed beliefs `in_host`, and the prior that the rest of the corpus gives it.
 
     However many pages a host has, its `vote` on the levels above counts for less than `strength` of them.
+    So one host cannot outweigh what its suffix's country says. It can decide its domain, which has one
+    owner and therefore leans on the suffix only half as much.
     """
     count = len(languages)
     by_host = evidence.where(F.isnotnull("host")).groupBy("suffix", "domain", "host")
@@ -183,7 +186,7 @@ def _host_table(
             tilted = (1 - SUFFIX_TRUST) * corpus + SUFFIX_TRUST * np.eye(count)[number]
             expected = F.when(F.col("suffix").isin(own), doubles(tilted)).otherwise(expected)
     by_suffix = _smoothed("in_suffix", "in_domain", expected, strength)
-    by_domain = _smoothed("in_domain", "vote", by_suffix, strength)
+    by_domain = _smoothed("in_domain", "vote", by_suffix, strength / 2)
     table = in_suffixes.select("host", "in_host", by_domain.alias("by_domain"), F.col("pages").alias("row_count"))
     return materialize(table, "host-priors")
 

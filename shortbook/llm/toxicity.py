@@ -109,7 +109,7 @@ def _density(text: Column, lexicon: Lexicon) -> Column:
         for texts in batches:
             yield pa.array([max(matcher.density(text.as_py()), 0.0) for text in texts], pa.float64())
 
-    return density(text)
+    return density(F.make_valid_utf8(text))
 
 
 def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
@@ -204,7 +204,7 @@ def learn_lexicon(
     Without both toxic and clean examples the lexicon is empty.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     labelled = texts.join(F.broadcast(bounded_sample(known, max_examples)), "doc_id")
     folded = labelled.mapInArrow(_fold_examples, "text string, family long, toxic boolean")
     examples = materialize(folded.groupBy("family", "toxic").agg(F.min("text").alias("text")), "toxicity-examples")

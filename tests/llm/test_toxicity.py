@@ -47,6 +47,12 @@ def test_odd_rows(documents, odd_rows):
     assert Counter(drop_toxic(docs, LEXICON).collect()) == harmless
 
 
+def test_bytes_that_are_no_text_end_a_word(documents):
+    # The text is corrupted on purpose.
+    docs = documents([(1, b"\xffidiot\xc3")], "doc_id long, text binary")
+    assert score_toxicity(docs, LEXICON).first().score > 0.7
+
+
 def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(documents):
     rows = [(doc_id, prose(doc_id, 40) + " grumbo" * 3 * (doc_id % 10 == 0)) for doc_id in range(200)]
     rows += [(doc_id, rows[0][1] + " bystander") for doc_id in range(1000, 1500, 10)]
