@@ -9,7 +9,7 @@ from shortbook.operators.holders import canonical_by_key, spelling_counts
 from shortbook.operators.issuers import lookup_tickers
 from shortbook.operators.joins import counted_lookup, lookup, task_count, with_totals
 from shortbook.operators.numbering import number_rows
-from shortbook.operators.transliteration import transliterate
+from shortbook.operators.transliteration import OTHER_CONVENTIONS, transliterate
 from shortbook.scratch import materialize
 
 # In a shorter name key, one edit too often gives another firm's name.
@@ -75,12 +75,18 @@ def security_families(disclosures: DataFrame, directory: DataFrame) -> DataFrame
 
 
 def match_across_scripts(spellings: DataFrame) -> DataFrame:
-    """Each raw spelling in ASCII, with that form's name key and the most used Latin spelling that has the same key."""
+    """Each raw spelling in ASCII, with that form's name key and the most used Latin spelling that has the same key.
+
+    Where there is none, the keys of the other ways to romanize the name are tried in turn.
+    """
     rendered = spellings.join(transliterate(spellings, "org_name"), "org_name").withColumns(
         {"clr_name": name_key(F.col("ascii_name")), "transliterated": F.col("ascii_name") != F.col("org_name")}
     )
     rendered = materialize(rendered, "ascii-names")
-    latin = spelling_counts(rendered.where(~F.col("transliterated")))
-    return lookup(rendered, materialize(canonical_by_key(latin), "latin-names"), "clr_name").select(
-        "raw_name", "ascii_name", "clr_name", "transliterated", F.col("key_name").alias("latin_name"), "row_count"
-    )
+    latin = materialize(canonical_by_key(spelling_counts(rendered.where(~F.col("transliterated")))), "latin-names")
+    other_keys = (name_key(F.get("other_names", number)) for number in range(len(OTHER_CONVENTIONS)))
+    matched = rendered.withColumn("latin_name", F.lit(None))
+    for key in F.col("clr_name"), *other_keys:
+        found = lookup(matched.withColumn("key", key), latin.selectExpr("clr_name AS key", "key_name"), "key")
+        matched = found.withColumn("latin_name", F.coalesce("latin_name", "key_name")).drop("key_name")
+    return matched.select("raw_name", "ascii_name", "clr_name", "transliterated", "latin_name", "row_count")

@@ -5,6 +5,7 @@ readings come from the ICU library that ships with Spark. Only the distinct unit
 that, and the scripts' alphabets bound their number, however many names there are.
 """
 
+import re
 import unicodedata
 from collections.abc import Callable
 
@@ -43,6 +44,22 @@ CYRILLIC_READINGS = {
     "я": "ia",
 }
 
+# Other conventions, by the letters that they spell differently: German for Cyrillic together with
+# classical Greek, and modern Greek.
+OTHER_CONVENTIONS = (
+    {
+        "в": "w", "ж": "sch", "з": "s", "й": "j", "х": "ch", "ц": "z", "ч": "tsch", "ш": "sch", "щ": "schtsch",
+        "ю": "ju", "я": "ja", "υ": "u", "χ": "kh",
+    },
+    {"β": "v", "η": "i", "φ": "f"},
+)
+
+# Where the Kunrei spelling of kana differs from Hepburn's.
+KUNREI = {
+    "shi": "si", "chi": "ti", "tsu": "tu", "fu": "hu", "jji": "zzi", "ji": "zi",
+    "sh": "sy", "ch": "ty", "jj": "zzy", "j": "zy",
+}
+
 
 def _reading(unit: str, to_latin: Callable[[str], str]) -> str:
     """A unit's ASCII form. A letter without one keeps its code point, so different names stay different."""
@@ -56,6 +73,15 @@ def _reading(unit: str, to_latin: Callable[[str], str]) -> str:
     return (plain.replace("~", "") or f"U{ord(unit[0]):04X}") if is_letter else plain
 
 
+def _readings(unit: str, to_latin: Callable[[str], str]) -> list[str]:
+    """A unit's usual reading, and then that of each other convention."""
+    usual, letter = _reading(unit, to_latin), unit.lower()
+    if re.search("HIRAGANA|KATAKANA", unicodedata.name(unit[0], "")):
+        return [usual, *[re.sub("|".join(KUNREI), lambda found: KUNREI[found[0]], usual)] * len(OTHER_CONVENTIONS)]
+    bare = "".join(part for part in unicodedata.normalize("NFD", letter) if not unicodedata.combining(part))
+    return [usual, *(convention.get(letter) or convention.get(bare, usual) for convention in OTHER_CONVENTIONS)]
+
+
 def _in_capitals(units: Column, place: Column) -> Column:
     """Whether a unit is a capital among capitals, so that all letters of its reading are."""
 
@@ -66,7 +92,7 @@ def _in_capitals(units: Column, place: Column) -> Column:
 
 
 def transliterate(names: DataFrame, column: str) -> DataFrame:
-    """Each distinct value of `column` with its `ascii_name`."""
+    """Each distinct value of `column` with its `ascii_name`, and its `other_names` by the other conventions."""
     spark = names.sparkSession
     names = names.select(column).distinct()
     plain = is_ascii(F.col(column))
@@ -80,14 +106,19 @@ def transliterate(names: DataFrame, column: str) -> DataFrame:
     used = [row.unit for row in units.select("unit").distinct().collect()]
     to_latin = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(ICU_RULES).transliterate
     readings = pa.table(
-        {"unit": used, "reading": [_reading(unit, to_latin) for unit in used]},
-        pa.schema([("unit", pa.string()), ("reading", pa.string())]),
-    )
-    reading = F.when(F.col("in_capitals"), F.upper("reading")).otherwise(F.col("reading"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", reading.alias("reading"))))
-    spelled = (
-        lookup(units, materialize(spark.createDataFrame(readings), "readings"), "unit")
-        .groupBy(column)
-        .agg(F.array_join(in_order["reading"], "").alias("ascii_name"))
+        {"unit": used, "readings": [_readings(unit, to_latin) for unit in used]},
+        pa.schema([("unit", pa.string()), ("readings", pa.list_(pa.string()))]),
     )
-    return spelled.unionByName(names.where(plain).withColumn("ascii_name", F.col(column)))
+    read = lookup(units, materialize(spark.createDataFrame(readings), "readings"), "unit")
+    in_order = read.groupBy(column).agg(F.sort_array(F.collect_list(F.struct("place", "in_capitals", "readings"))))
+
+    def spelled(convention: int) -> Column:
+        def reading(unit: Column) -> Column:
+            return F.when(unit.in_capitals, F.upper(unit.readings[convention])).otherwise(unit.readings[convention])
+
+        return F.array_join(F.transform("units", reading), "")
+
+    usual, *others = map(spelled, range(1 + len(OTHER_CONVENTIONS)))
+    rendered = in_order.toDF(column, "units").select(column, usual, F.array(*others))
+    unchanged = names.where(plain).select(column, F.col(column).alias("ascii_name"), F.array())
+    return rendered.union(unchanged).toDF(column, "ascii_name", "other_names")

@@ -163,7 +163,15 @@ def test_scripts_are_read_in_context(spark, tmp_path):
 
 
 def test_foreign_holders_meet_their_most_used_latin_spelling(spark, tmp_path):
-    names = ["Самялев Капитал", "Samialev Kapital", "Samialev Kapital", "SAMIALEV KAPITAL", "ミハケク ストック"]
+    expected = {
+        "Самялев Капитал": "Samialev Kapital",
+        "Дежяхев Холдинг": "Deschjachew Cholding",
+        "Συμμετοχές": "Summetokhes",
+        "Ήβη Κεφάλαια": "Ivi Kefalaia",
+        "シャ クレジット": "Sya Kurezitto",
+        "ミハケク ストック": None,
+    }
+    names = [*expected, *filter(None, expected.values()), "Samialev Kapital", "SAMIALEV KAPITAL"]
     data_dir = write_feeds(tmp_path, foreign_disclosures=[filing(name, "DE1", "1", date(2013, 1, 2)) for name in names])
-    found = {row.raw_name: row.latin_name for row in networks.foreign_holder_matches(spark, data_dir).collect()}
-    assert found == dict.fromkeys(names[:4], "Samialev Kapital") | {names[4]: None}
+    found = networks.foreign_holder_matches(spark, data_dir).where("transliterated").collect()
+    assert {row.raw_name: row.latin_name for row in found} == expected
