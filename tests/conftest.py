@@ -1,6 +1,7 @@
 """The Spark session and the folders of feeds that all tests share."""
 
 import os
+import sys
 from functools import cache
 
 import pytest
@@ -15,10 +16,14 @@ from tests.made_up import awkward_feeds, write_feeds
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": "4",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         # The jobs here are too short to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=512m "
+            + ("-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+        ),
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

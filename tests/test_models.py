@@ -95,6 +95,13 @@ def test_few_distinct_points_each_get_a_style(spark, positions):
     assert {(row.cluster, row.median_position) for row in found.collect()} == set(enumerate(sorted(set(positions))))
 
 
+def test_styles_fail_loudly_when_no_start_succeeds(spark, monkeypatch):
+    monkeypatch.setattr("shortbook.models.styles.SEEDS", ())
+    rows = [(f"H{n}", "DE1", date(2013, 1, 1), float(n)) for n in (1, 2)]
+    with pytest.raises(RuntimeError, match="filled all 2 clusters"):
+        holder_styles(frame(spark, "holder string, isin string, date date, position double", rows))
+
+
 @pytest.fixture(scope="module")
 def sectors():
     """Three groups of holders with their own securities, one security that all hold, and a holder of nearly all."""
