@@ -18,8 +18,7 @@ MESSAGE = "part int, block int, payload binary, first long, is_note boolean"
 class Message(NamedTuple):
     """`first` is the block's own number for the first item of the payload.
 
-    A note is what a block will need along with the answers. It is passed on unread, which spares
-    computing the block a second time.
+    A note is what a block will need along with the answers. It spares computing the block a second time.
     """
 
     part: int

@@ -80,12 +80,14 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
     return map(pa.Table.from_batches, batched_by(slices, lambda rows: pc.sum(rows["size"]).as_py(), block_bytes))
 
 
-def _ask_for_chunks(docs: pa.Table, parts: int, block: int, first: int) -> Iterator[Message]:
-    """Send each part its share of the block's dictionary, and note the codes.
+def _ask_for_chunks(docs: pa.Table, parts: int, first: int) -> Iterator[Message]:
+    """Send each part its share of the block's dictionary, and send the codes ahead to where the answers will go.
 
+    That is the block's own address, which lies beyond those of the parts. `first` tells blocks apart that share one.
     A code is the chunk's place in its part's share times `parts`, plus the part. Frequent chunks come
     first, so that most codes are small and compress well.
     """
+    block = parts + zlib.crc32(first.to_bytes(8, "little")) % (1 << 30)
     coded = pc.list_flatten(docs["chunks"]).dictionary_encode().combine_chunks()
     chunks, positions = coded.dictionary, coded.indices.to_numpy()
     ranking = pa.table({"count": np.bincount(positions), "chunk": chunks})
@@ -97,22 +99,21 @@ def _ask_for_chunks(docs: pa.Table, parts: int, block: int, first: int) -> Itera
         yield Message(part, block, _pack_strings(chunks.take(order[places])), first)
     doc_ids, lengths = docs["doc_id"], pc.list_value_length(docs["chunks"])
     note = pack(doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy(), lengths.to_numpy(), codes[positions])
-    yield Message(zlib.crc32(note) % parts, block, note, first, is_note=True)
+    yield Message(block, block, note, first, is_note=True)
 
 
 def _segment(received: pa.Table, model: bytes) -> pa.Table:
     """Segment each distinct chunk of a part once, and answer every request with the ids of its chunks."""
-    messages = messages_in(received)
-    requests = [message for message in messages if not message.is_note]
+    requests = messages_in(received.filter(~pc.field("is_note")))
     if not requests:
-        return as_table(messages)
+        return as_table([])
     asked = pa.chunked_array([_unpack_strings(request.payload) for request in requests]).dictionary_encode()
     distinct, processor = asked.chunks[-1].dictionary, SentencePieceProcessor(model_proto=model)
     pieces = pa.concat_arrays(
         pa.array(processor.encode(distinct.slice(start, _CHUNKS_AT_ONCE).to_pylist(), num_threads=1), _IDS)
         for start in range(0, len(distinct), _CHUNKS_AT_ONCE)
     )
-    answers = [message for message in messages if message.is_note]
+    answers = []
     for request, coded in zip(requests, asked.chunks, strict=True):
         ids = pieces.take(coded.indices)
         answers.append(request._replace(payload=pack(ids.value_lengths().to_numpy(), ids.flatten().to_numpy())))
@@ -124,15 +125,15 @@ def _decode(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
     return pa.array(texts, pa.string(), size=len(ids))
 
 
-def _join_by_position(received: pa.Table, parts: int) -> pa.Table:
-    *answers, note = sorted(messages_in(received), key=lambda message: (message.is_note, message.part))
+def _join_by_position(note: Message, received: pa.Table, parts: int) -> pa.RecordBatch:
+    answers = messages_in(received.filter(pc.field("first") == note.first))
     doc_ids, no_id, lengths, codes = unpack(note.payload, np.int64, np.bool_, np.int32, np.int64)
     shares = [_unpack_ids(answer.payload) for answer in answers]
     starts = np.zeros(parts, np.int32)
     starts[[answer.part for answer in answers]] = _offsets([len(share) for share in shares])[:-1]
     by_position = pa.concat_arrays(shares).take(starts[codes % parts] + codes // parts)
     ids = pa.ListArray.from_arrays(by_position.offsets.take(_offsets(lengths)), by_position.values)
-    return pa.table({"doc_id": pa.array(doc_ids, mask=no_id), "ids": ids})
+    return pa.record_batch({"doc_id": pa.array(doc_ids, mask=no_id), "ids": ids})
 
 
 def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20) -> DataFrame:
@@ -145,19 +146,24 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20) ->
     parts = max(ceil(text_bytes(docs) / (4 * block_bytes) / tasks), 1) * tasks
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = 0
+        first = TaskContext.get().partitionId() << 32
         for block in _blocks(batches, block_bytes):
-            yield from as_table(_ask_for_chunks(block, parts, TaskContext.get().partitionId(), first)).to_batches()
+            yield from as_table(_ask_for_chunks(block, parts, first)).to_batches()
             first += len(block)
 
+    def assemble(sent: pa.Table, answers: pa.Table) -> pa.Table:
+        blocks = [_join_by_position(note, answers, parts) for note in messages_in(sent.filter(pc.field("is_note")))]
+        return pa.Table.from_batches(blocks, pa.schema({"doc_id": pa.int64(), "ids": _IDS}))
+
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     size, chunks = F.octet_length("text").cast("long") + 16, F.split("text", CHUNK_BREAK)
     # In a fixed order, so that a task which is run again makes the same blocks.
     chunked = texts.sortWithinPartitions("doc_id", "text").select("doc_id", size.alias("size"), chunks.alias("chunks"))
-    requests = chunked.mapInArrow(ask, MESSAGE)
-    answers = by_address(requests, "part").applyInArrow(lambda received: _segment(received, model), MESSAGE)
-    by_block = answers.repartition(tasks, "block", "first").groupBy("block", "first")
-    return by_block.applyInArrow(lambda received: _join_by_position(received, parts), "doc_id long, ids array<int>")
+    sent = chunked.mapInArrow(ask, MESSAGE).repartitionById(tasks, "part")
+    answers = sent.groupBy("part").applyInArrow(lambda received: _segment(received, model), MESSAGE)
+    # This reads the same shuffle of `sent` again, so the codes are stored just once.
+    reunited = sent.toDF(*sent.columns).groupBy("part").cogroup(by_address(answers, "block"))
+    return reunited.applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode_pieces(ids: Column | str, model: bytes) -> Column:

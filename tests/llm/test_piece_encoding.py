@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from shortbook.llm.piece_encoding import decode_pieces, encode_pieces, load_model
 from shortbook.llm.queries import PIECE_MODEL, piece_round_trip
+from tests.llm.conftest import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -49,10 +50,12 @@ def test_a_model_with_pieces_across_words_is_refused(model, tmp_path):
         load_model("crossing.model", str(tmp_path))
 
 
-def test_the_query(spark, small_dir, sample_texts, library):
+def test_the_query_is_exact_and_splits_the_texts_once(spark, small_dir, sample_texts, library, capsys):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
     encoded = [(doc_id, library.encode(text)) for doc_id, text in sample_texts]
     expected = [(key, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids))) for key, ids in encoded]
-    assert sorted(piece_round_trip(spark, small_dir).collect()) == sorted(expected)
+    result = piece_round_trip(spark, small_dir)
+    assert sorted(result.collect()) == sorted(expected)
+    assert plan_of(result, capsys).split("Initial Plan")[0].count("FileScan") == 1
