@@ -120,7 +120,7 @@ def _segment(received: pa.Table, model: bytes) -> pa.Table:
     return as_table(answers)
 
 
-def _decode(ids: pa.Array, processor: SentencePieceProcessor) -> pa.Array:
+def _decode(ids: pa.Array | pa.ChunkedArray, processor: SentencePieceProcessor) -> pa.Array:
     texts = (processor.decode(row.values.drop_null().to_numpy().tolist()) if row.is_valid else None for row in ids)
     return pa.array(texts, pa.string(), size=len(ids))
 
@@ -136,11 +136,14 @@ def _join_by_position(note: Message, received: pa.Table, parts: int) -> pa.Recor
     return pa.record_batch({"doc_id": pa.array(doc_ids, mask=no_id), "ids": ids})
 
 
-def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20, with_decoded: bool = False) -> DataFrame:
     """`doc_id` and the `ids` of each row's whole text, exactly as the model encodes it, without begin or end ids.
 
     A null or empty text has no ids. Ids of documents are only carried along, so null and repeated ones
     come back as they were. An empty table gives an empty result. A task holds about `block_bytes` at a time.
+
+    `with_decoded` adds `decoded`, the text that the ids decode to. Applying `decode_pieces` to the
+    result gives the same, but takes a second Python worker in every task.
     """
     tasks = task_count(docs)
     parts = max(ceil(text_bytes(docs) / (4 * block_bytes) / tasks), 1) * tasks
@@ -153,7 +156,10 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20) ->
 
     def assemble(sent: pa.Table, answers: pa.Table) -> pa.Table:
         blocks = [_join_by_position(note, answers, parts) for note in messages_in(sent.filter(pc.field("is_note")))]
-        return pa.Table.from_batches(blocks, pa.schema({"doc_id": pa.int64(), "ids": _IDS}))
+        encoded = pa.Table.from_batches(blocks, pa.schema({"doc_id": pa.int64(), "ids": _IDS}))
+        if not with_decoded:
+            return encoded
+        return encoded.append_column("decoded", _decode(encoded["ids"], SentencePieceProcessor(model_proto=model)))
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     size, chunks = F.octet_length("text").cast("long") + 16, F.split("text", CHUNK_BREAK)
@@ -163,7 +169,7 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20) ->
     answers = sent.groupBy("part").applyInArrow(lambda received: _segment(received, model), MESSAGE)
     # This reads the same shuffle of `sent` again, so the codes are stored just once.
     reunited = sent.toDF(*sent.columns).groupBy("part").cogroup(by_address(answers, "block"))
-    return reunited.applyInArrow(assemble, "doc_id long, ids array<int>")
+    return reunited.applyInArrow(assemble, "doc_id long, ids array<int>" + (", decoded string" if with_decoded else ""))
 
 
 def decode_pieces(ids: Column | str, model: bytes) -> Column:

@@ -11,7 +11,7 @@ from shortbook.llm import mixing, secret_scan, toxicity
 from shortbook.llm.columns import text_or_empty
 from shortbook.llm.embedding_dedup import embedding_groups
 from shortbook.llm.language_id import identify_languages, train_text_model
-from shortbook.llm.piece_encoding import decode_pieces, encode_pieces, load_model
+from shortbook.llm.piece_encoding import encode_pieces, load_model
 from shortbook.llm.sharding import write_shards
 from shortbook.llm.simhash_dedup import simhash_groups
 from shortbook.llm.suffix_dedup import remove_repeats
@@ -100,12 +100,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its SentencePiece ids, their digest, and that of the text they decode to."""
-    model = load_model(PIECE_MODEL)
-    return encode_pieces(read_table(spark, data_dir, "documents"), model).select(
+    return encode_pieces(read_table(spark, data_dir, "documents"), load_model(PIECE_MODEL), with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
