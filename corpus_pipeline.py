@@ -13,7 +13,7 @@ from shortbook.scratch import ScratchSteps, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the folder's labels finds toxic. Each row is judged by its text."""
+    """Drop the rows whose texts are toxic by a lexicon learned from the folder's labels, whatever their ids."""
     return toxicity.drop_toxic(docs, queries.corpus_lexicon(spark, sf_dir))
 
 
@@ -38,10 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For every row, repeats included: `doc_id`, its `ids`, their number, and a digest of the text they decode to."""
-    model = piece_encoding.load_model(queries.PIECE_MODEL)
-    decoded = piece_encoding.decode_pieces("ids", model)
-    encoded = piece_encoding.encode_pieces(docs, model)
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)})
+    encoded = piece_encoding.encode_pieces(docs, piece_encoding.load_model(queries.PIECE_MODEL), with_decoded=True)
+    n_tokens, digest = F.size("ids").cast("long"), F.sha2("decoded", 256)
+    return encoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), digest.alias("decoded_sha256"))
 
 
 STAGES = [
