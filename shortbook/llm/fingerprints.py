@@ -22,9 +22,9 @@ SAMPLE_DIGITS = 4
 _HOPELESS = 20.0
 
 
-def _uniform(bits: str, first: int, width: int) -> Column:
-    """A number in (0, 1) from `width` of the random `bits`."""
-    return (F.shiftrightunsigned(bits, first).bitwiseAND((1 << width) - 1) + 0.5) * 2.0**-width
+def _uniform(bits: Column, first: int) -> Column:
+    """A number in (0, 1) from 32 of the random `bits`."""
+    return (F.shiftrightunsigned(bits, first).bitwiseAND(2**32 - 1) + 0.5) * 2.0**-32
 
 
 def _term_counts(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,22 +43,27 @@ def _term_counts(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _winning_scores(terms: DataFrame, keys: Sequence[str], samples: int) -> DataFrame:
-    """The lowest `score` for each document and `sample`."""
-    drawn = (
-        terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-        .withColumn("bits", F.xxhash64("term", "sample"))
-        .withColumn("more_bits", F.xxhash64("bits"))
+    """The lowest `score` for each document and `sample`.
+
+    The sum of two exponential variates is Gamma(2, 1), and the share of either in it is uniform and
+    independent of it. So three of them, e1 to e3, give c = e1 + e2, r = e3 + ln(c / e1) and b = e3 / r.
+    The score is then e1 exp(-r t): just e1 for a weight of 1, and never below e1 exp(-e3) / S.
+    As e1 is at least 1 - exp(-e1), most terms are ruled out without a logarithm.
+    """
+    drawn = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+    bits, weight = F.xxhash64("term", "sample"), F.col("weight")
+    exp_minus_e1, exp_minus_e2, exp_minus_e3 = _uniform(bits, 0), _uniform(F.xxhash64(bits), 0), _uniform(bits, 32)
+    least_factor = F.when(weight == 1, 1.0).otherwise(exp_minus_e3)
+    hopeful = drawn.where((1 - exp_minus_e1) * least_factor * F.col("total") <= _HOPELESS * weight)
+
+    e1, c, exp_minus_r = F.col("e1"), -F.ln(exp_minus_e1 * exp_minus_e2), F.col("exp_minus_r")
+    t = F.floor(F.ln(exp_minus_e3 / weight) / F.ln(exp_minus_r))
+    return (
+        hopeful.withColumn("e1", -F.ln(exp_minus_e1))
+        .withColumn("exp_minus_r", F.when(weight > 1, exp_minus_e3 * e1 / c))
+        .groupBy(*keys, "sample")
+        .agg(F.min(F.when(weight > 1, e1 * F.pow(exp_minus_r, t)).otherwise(e1)).alias("score"))
     )
-    # A Gamma(2, 1) variate is minus the logarithm of the product of two uniform ones.
-    exp_minus_r = _uniform("bits", 0, 32) * _uniform("bits", 32, 32)
-    exp_minus_c = _uniform("more_bits", 0, 21) * _uniform("more_bits", 21, 21)
-    b, r, weight = _uniform("more_bits", 42, 22), F.col("r"), F.col("weight")
-
-    # A score is at least c exp(-r) / S, and c at least 1 - exp(-c). This bound takes no logarithm.
-    hopeful = drawn.where((1 - exp_minus_c) * exp_minus_r * F.col("total") <= _HOPELESS * weight)
-    t = F.when(weight == 1, 0).otherwise(F.floor(F.ln(weight) / r + b))
-    score = -F.ln(exp_minus_c) * F.exp(-r * (t - b + 1))
-    return hopeful.withColumn("r", -F.ln(exp_minus_r)).groupBy(*keys, "sample").agg(F.min(score).alias("score"))
 
 
 def weighted_fingerprints(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 64) -> DataFrame:
