@@ -16,7 +16,7 @@ MESSAGE = "part int, block int, payload binary, first long, is_note boolean"
 
 
 class Message(NamedTuple):
-    """`first` is the block's own number for the first item of the payload.
+    """`first` is a number of the block's own choosing, by which it recognises the answer.
 
     A note is what a block will need along with the answers. It spares computing the block a second time.
     """

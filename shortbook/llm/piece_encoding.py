@@ -80,14 +80,16 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
     return map(pa.Table.from_batches, batched_by(slices, lambda rows: pc.sum(rows["size"]).as_py(), block_bytes))
 
 
-def _ask_for_chunks(docs: pa.Table, parts: int, first: int) -> Iterator[Message]:
-    """Send each part its share of the block's dictionary, and send the codes ahead to where the answers will go.
+def _ask_for_chunks(docs: pa.Table, parts: int, task: int, number: int) -> Iterator[Message]:
+    """Send each part its share of a block's dictionary, and send the codes ahead to where the answers will go.
+
+    That address lies beyond those of the parts. It is consecutive over the tasks' blocks of one `number`,
+    which deals them evenly, and `first` tells apart the rare blocks that share one.
 
-    That is the block's own address, which lies beyond those of the parts. `first` tells blocks apart that share one.
     A code is the chunk's place in its part's share times `parts`, plus the part. Frequent chunks come
     first, so that most codes are small and compress well.
     """
-    block = parts + zlib.crc32(first.to_bytes(8, "little")) % (1 << 30)
+    block, first = parts + (task + number * 1_000_003) % (1 << 30), task << 32 | number
     coded = pc.list_flatten(docs["chunks"]).dictionary_encode().combine_chunks()
     chunks, positions = coded.dictionary, coded.indices.to_numpy()
     ranking = pa.table({"count": np.bincount(positions), "chunk": chunks})
@@ -149,10 +151,8 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20, wi
     parts = max(ceil(text_bytes(docs) / (4 * block_bytes) / tasks), 1) * tasks
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for block in _blocks(batches, block_bytes):
-            yield from as_table(_ask_for_chunks(block, parts, first)).to_batches()
-            first += len(block)
+        for number, block in enumerate(_blocks(batches, block_bytes)):
+            yield from as_table(_ask_for_chunks(block, parts, TaskContext.get().partitionId(), number)).to_batches()
 
     def assemble(sent: pa.Table, answers: pa.Table) -> pa.Table:
         blocks = [_join_by_position(note, answers, parts) for note in messages_in(sent.filter(pc.field("is_note")))]
