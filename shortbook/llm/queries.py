@@ -32,9 +32,9 @@ def is_held_out() -> Column:
 
 
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
-    """The lexicon learned from the labels that are not held out."""
+    """The lexicon learned from the labels that are not held out, starting from the common insults."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return toxicity.learn_lexicon(read_table(spark, data_dir, "documents"), labels)
+    return toxicity.learn_lexicon(read_table(spark, data_dir, "documents"), labels, presumed=toxicity.COMMON_INSULTS)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
