@@ -18,10 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.llm.columns import text_or_empty
+from shortbook.llm.columns import text_or_empty, unpack_record
 from shortbook.llm.tiles import Tile, compare_in_tiles
 from shortbook.operators.graphs import connected_components
-from shortbook.operators.joins import counted_lookup, task_count
+from shortbook.operators.joins import broadcast_if_few, counted_lookup, lookup, task_count, union_all
 from shortbook.scratch import materialize
 
 SHINGLE_SEED = 42
@@ -134,7 +134,19 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The document with the smallest id of each of the `simhash_groups`, once, and all rows without an id."""
-    firsts = simhash_groups(docs, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(firsts.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return docs.where(F.isnull("doc_id")).unionByName(kept)
+    """The document with the smallest id of each of the `simhash_groups`, once, and all rows without an id.
+
+    Of several rows with that id, the one whose text is first in code-point order stays. Such rows are
+    reduced where they lie, so an id may repeat any number of times.
+    """
+    totals = F.count("*").alias("count"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    by_id = simhash_groups(docs, shingle_words, max_distance).groupBy("doc_id").agg(*totals)
+    firsts = materialize(by_id.where("is_first"), "kept-ids")
+    unique_ids = broadcast_if_few(firsts.where("count = 1").select("doc_id"))
+    repeated_ids = materialize(firsts.where("count > 1").select("doc_id"), "repeated-ids")
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("record"))
+    first_text = F.min_by("record", text_or_empty("record.text")).alias("record")
+    repeated = lookup(rows, repeated_ids, "doc_id", "left_semi").groupBy("doc_id").agg(first_text)
+    kept = rows.where(F.isnull("doc_id")), rows.join(unique_ids, "doc_id", "left_semi"), repeated
+    return unpack_record(union_all(kept))

@@ -84,6 +84,15 @@ def test_one_row_of_each_group_stays(documents):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 5, 6, None])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_an_id_with_several_texts_keeps_the_first(documents, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    texts = sorted(prose(seed, 50) for seed in range(8))
+    rows = [(1, texts[7]), *((2, text) for text in reversed(texts)), *[(2, texts[3])] * 500]
+    kept = drop_near_duplicates(documents(rows)).select("doc_id", "text")
+    assert sorted(kept.collect()) == [(1, texts[7]), (2, texts[0])]
+
+
 def test_no_documents(documents):
     assert drop_near_duplicates(documents([])).collect() == []
 
