@@ -8,7 +8,7 @@ inside a harmless phrase, are divided by its length. The lexicon can be given, o
 import re
 import unicodedata
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -52,9 +52,6 @@ COMMON_INSULTS = (
     "scumbag", "shithead", "stupid", "trash", "vermin", "worthless",
 )
 
-# The shares of a text's words from which an entry is tried as a sign of toxicity. The first is any mention.
-_DOSES = (0.0, 0.0025, 0.005, 0.01)
-
 _STEM_LENGTHS = range(4, 10)
 _PLAIN = {alike: letter for letter, alikes in LOOK_ALIKES.items() for alike in alikes}
 _SIGN_RUN = re.compile(r"[@$!|]+")
@@ -140,18 +137,9 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return docs.where(toxicity_score(text_or_empty(), lexicon) < TOXIC_SCORE)
 
 
-def _doses_in(words: Sequence[str]) -> Iterator[tuple[float, Iterable[str]]]:
-    """Each of `_DOSES` with the words and stems that reach it in a text."""
-    counts = Counter(words)
-    for word, count in list(counts.items()):
-        for length in _STEM_LENGTHS:
-            if length > len(word):
-                break
-            counts[word[:length] + "*"] += count
-    for dose in _DOSES:
-        least = dose * (len(words) + LENGTH_PRIOR)
-        counts = {entry: count for entry, count in counts.items() if count >= least}
-        yield dose, counts.keys()
+def _entries_in(words: Iterable[str]) -> set[str]:
+    distinct = set(words)
+    return distinct.union(word[:length] + "*" for length in _STEM_LENGTHS for word in distinct if len(word) >= length)
 
 
 def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,43 +159,40 @@ def _fold_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 2000):
-            counts = defaultdict(Counter)
+            counts = {True: Counter(), False: Counter()}
             for example in batch.slice(start, 2000).to_pylist():
-                for dose, entries in _doses_in(example["text"].split()):
-                    counts[dose, example["toxic"]].update(entries)
-            for (dose, toxic), found in counts.items():
+                counts[example["toxic"]].update(_entries_in(example["text"].split()))
+            for toxic, found in counts.items():
                 if found:
-                    shared = {"dose": pa.repeat(dose, len(found)), "toxic": pa.repeat(toxic, len(found))}
-                    yield pa.record_batch({"entry": [*found], **shared, "texts": [*found.values()]})
+                    columns = {"entry": [*found], "toxic": [toxic] * len(found), "texts": [*found.values()]}
+                    yield pa.record_batch(columns)
 
 
 def _entry_counts(examples: DataFrame) -> DataFrame:
-    """For each `entry` and `dose`: the `texts` that reach it, and the `hits`, the toxic ones among them."""
-    counted = examples.mapInArrow(_count_entries, "entry string, dose double, toxic boolean, texts long")
+    """For each `entry`: the `texts` that have it, and the `hits`, the toxic ones among them."""
+    counted = examples.mapInArrow(_count_entries, "entry string, toxic boolean, texts long")
     sums = F.sum(F.when(F.col("toxic"), F.col("texts")).otherwise(0)).alias("hits"), F.sum("texts").alias("texts")
-    return materialize(counted.groupBy("entry", "dose").agg(*sums), "entry-counts")
+    return materialize(counted.groupBy("entry").agg(*sums), "entry-counts")
 
 
 def _telling_entries(entries: DataFrame, min_precision: float, min_evidence: float, limit: int) -> dict[str, float]:
-    """The entries that, at their most telling dose, mark toxic texts far beyond chance, weighted by how reliably."""
+    """The entries that occur in toxic texts far more often than by chance, weighted by how reliably they do."""
     all_hits, all_texts = entries.agg(F.sum("hits"), F.sum("texts")).first()
     if not all_hits or all_hits == all_texts:
         return {}
     chance, hits, texts = all_hits / all_texts, F.col("hits"), F.col("texts")
     surprise_of_misses = F.coalesce((texts - hits) * F.ln((1 - hits / texts) / (1 - chance)), F.lit(0.0))
-    evidence = (hits * F.ln(hits / texts / chance) + surprise_of_misses).alias("evidence")
-    weight = (((hits + chance) / (texts + 1) - chance) / (1 - chance)).alias("weight")
-    precise = entries.where(hits / texts >= max(min_precision, chance)).select("entry", evidence, weight)
-    telling = precise.where(F.col("evidence") >= min_evidence)
-    best = telling.groupBy("entry").agg(F.max(F.struct("evidence", "weight")).alias("best"))
-    return dict(best.orderBy(F.desc("best.evidence"), "entry").select("entry", "best.weight").limit(limit).collect())
+    evidence = hits * F.ln(hits / texts / chance) + surprise_of_misses
+    weight = ((hits + chance) / (texts + 1) - chance) / (1 - chance)
+    telling = entries.where((hits / texts >= max(min_precision, chance)) & (evidence >= min_evidence))
+    return dict(telling.orderBy(evidence.desc(), "entry").select("entry", weight).limit(limit).collect())
 
 
 def _unrefuted_entries(entries: DataFrame, presumed: Sequence[str], min_precision: float) -> dict[str, float]:
     """The `presumed` entries that are precise enough once each is credited with one toxic text, weighted by that."""
     folding = Folding()
     weights = {" ".join(folding.words(entry)) + "*" * entry.endswith("*"): 1.0 for entry in presumed}
-    mentioned = entries.where((F.col("dose") == 0) & F.col("entry").isin(list(weights)))
+    mentioned = entries.where(F.col("entry").isin(list(weights)))
     weights.update(mentioned.selectExpr("entry", "(hits + 1) / (texts + 1)").collect())
     return {entry: weight for entry, weight in weights.items() if weight >= min_precision}
 
@@ -235,7 +220,6 @@ def learn_lexicon(
 
     A word or stem becomes an entry if at least `min_precision` of the texts with it are toxic, and the
     log-likelihood ratio against chance is `min_evidence` or more. The `max_entries` with most evidence stay.
-    One that clean texts mention in passing can still qualify by the texts that are dense with it.
     The `presumed` entries need no evidence, and stay unless the labels speak against them.
 
     Copies and near copies of a text count once for each label. Null labels and null ids are ignored.

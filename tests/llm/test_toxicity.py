@@ -61,13 +61,6 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(documents):
     assert lexicon.weights.keys() == {"grumbo", "grum*", "grumb*", "grumbo*"}
 
 
-def test_a_word_that_clean_texts_mention_in_passing_is_learned_by_its_density(documents):
-    labels = [(doc_id, int(doc_id % 10 == 0)) for doc_id in range(200)]
-    docs = documents((doc_id, prose(doc_id, 200) + " grumbo" * (8 if toxic else 1)) for doc_id, toxic in labels)
-    kept = drop_toxic(docs, learn_lexicon(docs, documents(labels, LABELS)))
-    assert {row.doc_id for row in kept.collect()} == {doc_id for doc_id, toxic in labels if not toxic}
-
-
 def test_presumed_entries_stay_unless_the_labels_refute_them(documents):
     docs = documents([(1, "take out the trash"), (2, "what a l0ser"), (3, "good morning")])
     labels = documents([(1, 0), (2, 1), (3, 0)], LABELS)
