@@ -29,6 +29,12 @@ def groups_of(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
+def is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
 def hash_rows(matrix: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of a byte matrix."""
     words = np.pad(matrix, ((0, 0), (0, -matrix.shape[1] % 8))).view("<u8")

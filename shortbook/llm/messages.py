@@ -2,18 +2,29 @@
 
 A row for every suffix or word would cost many times the bytes that it carries. So a block sends each
 part one row with everything it has for that part, and gets one row back.
+
+That alone would make blocks times parts rows. Where the parts are many, requests therefore travel over
+*relays*, each of which pools those of many senders, keeps one of equal items and passes them on. No task
+then writes to or hears from more than a few thousand others, however large the corpus or frequent an item.
 """
 
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple, Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
+from shortbook.llm.arrays import groups_of
 from shortbook.operators.joins import task_count
 
 MESSAGE = "part int, block int, payload binary, first long, is_note boolean"
 
+# The most addresses that a block or relay writes to. With one level of relays, that reaches four million parts.
+FAN_OUT = 2048
+
 
 class Message(NamedTuple):
     """`first` is a number of the block's own choosing, by which it recognises the answer.
@@ -28,6 +39,43 @@ class Message(NamedTuple):
     is_note: bool = False
 
 
+@dataclass(frozen=True)
+class Routes:
+    """Addresses of `levels` digits to the base `fan`. Each hop sets one digit to that of the destination."""
+
+    fan: int
+    levels: int
+
+    @classmethod
+    def reaching(cls, parts: int, fan_out: int) -> "Routes":
+        """The fewest levels, and then the narrowest, that have at least `parts` addresses."""
+        if fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+        levels = next(levels for levels in count(1) if fan_out**levels >= parts)
+        return cls(next(fan for fan in count(1) if fan**levels >= parts), levels)
+
+    @property
+    def addresses(self) -> int:
+        return self.fan**self.levels
+
+    def hop(self, sender: int, destinations: np.ndarray, level: int = 0) -> np.ndarray:
+        """Where items go next on their way to `destinations`. Blocks send at level 0."""
+        here, digit = sender % self.addresses, self.fan**level
+        return here + (destinations.astype(np.int64) // digit % self.fan - here // digit % self.fan) * digit
+
+
+class Pool(Protocol):
+    """The distinct items of some requests, with the part that can answer for each."""
+
+    destinations: np.ndarray
+
+    def request(self, items: np.ndarray) -> bytes:
+        """The payload that asks for the items at these ascending indexes."""
+
+    def pass_back(self, answers: list[bytes], places: np.ndarray) -> Iterable[Message]:
+        """Answer the pooled requests. Through all `answers`, the items were asked for at these `places`."""
+
+
 def as_table(messages: Iterable[Message]) -> pa.Table:
     types = pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.bool_()
     return pa.Table.from_pylist([message._asdict() for message in messages], pa.schema(zip(Message._fields, types)))
@@ -37,6 +85,52 @@ def messages_in(table: pa.Table) -> list[Message]:
     return [Message(**row) for row in table.to_pylist()]
 
 
+def deliver(messages: DataFrame, address: str) -> DataFrame:
+    """Shuffle by `part` or `block`. These go to the tasks in turn; hashing so few keys would deal them unevenly."""
+    return messages.repartitionById(task_count(messages), address)
+
+
 def by_address(messages: DataFrame, address: str) -> GroupedData:
-    """Group by `part` or `block`. These go to the tasks in turn; hashing so few keys would deal them unevenly."""
-    return messages.repartitionById(task_count(messages), address).groupBy(address)
+    return deliver(messages, address).groupBy(address)
+
+
+def consult(
+    delivered: DataFrame,
+    routes: Routes,
+    pool: Callable[[list[Message]], Pool],
+    answer: Callable[[Pool], Iterable[Message]],
+    level: int = 1,
+) -> DataFrame:
+    """The answers to messages that were delivered by `part` after `level` hops.
+
+    Notes come back with the answers, except those sent beyond the routes' addresses, which stay there.
+    A relay pools its requests once on the way out and again, from the same shuffle, on the way back.
+    It sorts them first, so that it finds the same items in the same order even when a task is run again.
+    """
+
+    def opened(key: tuple, received: pa.Table) -> tuple[Pool | None, list[Message]]:
+        messages = sorted(messages_in(received)) if key[0].as_py() < routes.addresses else []
+        requests = [message for message in messages if not message.is_note]
+        return pool(requests) if requests else None, [message for message in messages if message.is_note]
+
+    def settle(key: tuple, received: pa.Table) -> pa.Table:
+        pooled, notes = opened(key, received)
+        return as_table([*answer(pooled), *notes] if pooled else notes)
+
+    def pass_on(key: tuple, received: pa.Table) -> pa.Table:
+        (pooled, _), relay = opened(key, received), key[0].as_py()
+        shares = groups_of(routes.hop(relay, pooled.destinations, level)) if pooled else ()
+        return as_table(Message(part, relay, pooled.request(items)) for part, items in shares)
+
+    def pass_back(key: tuple, received: pa.Table, answers: pa.Table) -> pa.Table:
+        pooled, notes = opened(key, received)
+        if not answers.num_rows:
+            return as_table(notes)
+        asked = np.argsort(routes.hop(key[0].as_py(), pooled.destinations, level), kind="stable")
+        return as_table([*pooled.pass_back(answers.sort_by("part")["payload"].to_pylist(), np.argsort(asked)), *notes])
+
+    if level == routes.levels:
+        return delivered.groupBy("part").applyInArrow(settle, MESSAGE)
+    passed_on = deliver(delivered.groupBy("part").applyInArrow(pass_on, MESSAGE), "part")
+    returned = by_address(consult(passed_on, routes, pool, answer, level + 1), "block")
+    return delivered.toDF(*delivered.columns).groupBy("part").cogroup(returned).applyInArrow(pass_back, MESSAGE)

@@ -5,7 +5,8 @@ then falls into *chunks*, each a word with the markers before it, and its ids ar
 
 1. A block of documents becomes a dictionary of its distinct chunks and a code for each position.
 2. The dictionaries are dealt to parts by the hash of the chunk, where each distinct chunk of the whole
-   corpus is segmented once. However frequent a word is, its part hears of it once per block.
+   corpus is segmented once. However frequent a word is, its part hears of it once per block, or in a
+   large corpus once per relay (see `messages`).
 3. The ids go back to the blocks and are joined to the codes, position by position.
 """
 
@@ -26,7 +27,17 @@ from sentencepiece import SentencePieceProcessor
 
 from shortbook.llm.arrays import batched_by, groups_of, pack, unpack
 from shortbook.llm.columns import text_bytes, text_or_empty
-from shortbook.llm.messages import MESSAGE, Message, as_table, by_address, messages_in
+from shortbook.llm.messages import (
+    FAN_OUT,
+    MESSAGE,
+    Message,
+    Routes,
+    as_table,
+    by_address,
+    consult,
+    deliver,
+    messages_in,
+)
 from shortbook.operators.joins import task_count
 
 # The first marker of a run, unless it begins or ends the text. The model puts it back before each chunk.
@@ -80,46 +91,62 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
     return map(pa.Table.from_batches, batched_by(slices, lambda rows: pc.sum(rows["size"]).as_py(), block_bytes))
 
 
-def _ask_for_chunks(docs: pa.Table, parts: int, task: int, number: int) -> Iterator[Message]:
+def _parts_of(chunks: pa.Array, parts: int) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, chunks.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64) % parts
+
+
+def _ask_for_chunks(docs: pa.Table, routes: Routes, task: int, number: int) -> Iterator[Message]:
     """Send each part its share of a block's dictionary, and send the codes ahead to where the answers will go.
 
     That address lies beyond those of the parts. It is consecutive over the tasks' blocks of one `number`,
     which deals them evenly, and `first` tells apart the rare blocks that share one.
 
-    A code is the chunk's place in its part's share times `parts`, plus the part. Frequent chunks come
-    first, so that most codes are small and compress well.
+    A code is the chunk's place in its share times the number of shares, plus the share's own number.
+    Frequent chunks come first, so that most codes are small and compress well.
     """
-    block, first = parts + (task + number * 1_000_003) % (1 << 30), task << 32 | number
+    block, first = routes.addresses + (task + number * 1_000_003) % (1 << 30), task << 32 | number
     coded = pc.list_flatten(docs["chunks"]).dictionary_encode().combine_chunks()
     chunks, positions = coded.dictionary, coded.indices.to_numpy()
     ranking = pa.table({"count": np.bincount(positions), "chunk": chunks})
     order = pc.sort_indices(ranking, [("count", "descending"), ("chunk", "ascending")]).to_numpy()
-    hashes = np.fromiter(map(zlib.crc32, chunks.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.int64)
     codes = np.empty(len(chunks), np.int64)
-    for part, places in groups_of(hashes[order] % parts):
-        codes[order[places]] = np.arange(len(places)) * parts + part
+    for part, places in groups_of(routes.hop(block, _parts_of(chunks, routes.addresses)[order])):
+        codes[order[places]] = np.arange(len(places)) * routes.fan + part % routes.fan
         yield Message(part, block, _pack_strings(chunks.take(order[places])), first)
     doc_ids, lengths = docs["doc_id"], pc.list_value_length(docs["chunks"])
     note = pack(doc_ids.fill_null(0).to_numpy(), doc_ids.is_null().to_numpy(), lengths.to_numpy(), codes[positions])
     yield Message(block, block, note, first, is_note=True)
 
 
-def _segment(received: pa.Table, model: bytes) -> pa.Table:
-    """Segment each distinct chunk of a part once, and answer every request with the ids of its chunks."""
-    requests = messages_in(received.filter(~pc.field("is_note")))
-    if not requests:
-        return as_table([])
-    asked = pa.chunked_array([_unpack_strings(request.payload) for request in requests]).dictionary_encode()
-    distinct, processor = asked.chunks[-1].dictionary, SentencePieceProcessor(model_proto=model)
-    pieces = pa.concat_arrays(
-        pa.array(processor.encode(distinct.slice(start, _CHUNKS_AT_ONCE).to_pylist(), num_threads=1), _IDS)
-        for start in range(0, len(distinct), _CHUNKS_AT_ONCE)
-    )
-    answers = []
-    for request, coded in zip(requests, asked.chunks, strict=True):
-        ids = pieces.take(coded.indices)
-        answers.append(request._replace(payload=pack(ids.value_lengths().to_numpy(), ids.flatten().to_numpy())))
-    return as_table(answers)
+class _ChunkPool:
+    """The distinct chunks that a part or relay is asked for."""
+
+    def __init__(self, requests: list[Message], parts: int):
+        self._requests, self._parts = requests, parts
+        self._asked = pa.chunked_array([_unpack_strings(request.payload) for request in requests]).dictionary_encode()
+        self._distinct = self._asked.chunks[-1].dictionary
+
+    @property
+    def destinations(self) -> np.ndarray:
+        return _parts_of(self._distinct, self._parts)
+
+    def request(self, items: np.ndarray) -> bytes:
+        return _pack_strings(self._distinct.take(items))
+
+    def pass_back(self, answers: list[bytes], places: np.ndarray) -> Iterator[Message]:
+        return self._answers(pa.concat_arrays([_unpack_ids(answer) for answer in answers]).take(places))
+
+    def segment(self, model: bytes) -> Iterator[Message]:
+        """Segment each chunk once, and answer every request with the ids of its chunks."""
+        processor, starts = SentencePieceProcessor(model_proto=model), range(0, len(self._distinct), _CHUNKS_AT_ONCE)
+        batches = (self._distinct.slice(start, _CHUNKS_AT_ONCE).to_pylist() for start in starts)
+        pieces = [pa.array(processor.encode(batch, num_threads=1), _IDS) for batch in batches]
+        return self._answers(pa.concat_arrays(pieces))
+
+    def _answers(self, pieces: pa.Array) -> Iterator[Message]:
+        for request, coded in zip(self._requests, self._asked.chunks, strict=True):
+            ids = pieces.take(coded.indices)
+            yield request._replace(payload=pack(ids.value_lengths().to_numpy(), ids.flatten().to_numpy()))
 
 
 def _decode(ids: pa.Array | pa.ChunkedArray, processor: SentencePieceProcessor) -> pa.Array:
@@ -127,35 +154,39 @@ def _decode(ids: pa.Array | pa.ChunkedArray, processor: SentencePieceProcessor)
     return pa.array(texts, pa.string(), size=len(ids))
 
 
-def _join_by_position(note: Message, received: pa.Table, parts: int) -> pa.RecordBatch:
+def _join_by_position(note: Message, received: pa.Table, fan: int) -> pa.RecordBatch:
     answers = messages_in(received.filter(pc.field("first") == note.first))
     doc_ids, no_id, lengths, codes = unpack(note.payload, np.int64, np.bool_, np.int32, np.int64)
     shares = [_unpack_ids(answer.payload) for answer in answers]
-    starts = np.zeros(parts, np.int32)
-    starts[[answer.part for answer in answers]] = _offsets([len(share) for share in shares])[:-1]
-    by_position = pa.concat_arrays(shares).take(starts[codes % parts] + codes // parts)
+    starts = np.zeros(fan, np.int32)
+    starts[[answer.part % fan for answer in answers]] = _offsets([len(share) for share in shares])[:-1]
+    by_position = pa.concat_arrays(shares).take(starts[codes % fan] + codes // fan)
     ids = pa.ListArray.from_arrays(by_position.offsets.take(_offsets(lengths)), by_position.values)
     return pa.record_batch({"doc_id": pa.array(doc_ids, mask=no_id), "ids": ids})
 
 
-def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20, with_decoded: bool = False) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: bytes, block_bytes: int = 12 << 20, with_decoded: bool = False, fan_out: int = FAN_OUT
+) -> DataFrame:
     """`doc_id` and the `ids` of each row's whole text, exactly as the model encodes it, without begin or end ids.
 
     A null or empty text has no ids. Ids of documents are only carried along, so null and repeated ones
-    come back as they were. An empty table gives an empty result. A task holds about `block_bytes` at a time.
+    come back as they were. An empty table gives an empty result. A task holds about `block_bytes` at a time,
+    and sends their chunks to at most `fan_out` others.
 
     `with_decoded` adds `decoded`, the text that the ids decode to. Applying `decode_pieces` to the
     result gives the same, but takes a second Python worker in every task.
     """
     tasks = task_count(docs)
-    parts = max(ceil(text_bytes(docs) / (4 * block_bytes) / tasks), 1) * tasks
+    routes = Routes.reaching(max(ceil(text_bytes(docs) / (4 * block_bytes) / tasks), 1) * tasks, fan_out)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(_blocks(batches, block_bytes)):
-            yield from as_table(_ask_for_chunks(block, parts, TaskContext.get().partitionId(), number)).to_batches()
+            yield from as_table(_ask_for_chunks(block, routes, TaskContext.get().partitionId(), number)).to_batches()
 
     def assemble(sent: pa.Table, answers: pa.Table) -> pa.Table:
-        blocks = [_join_by_position(note, answers, parts) for note in messages_in(sent.filter(pc.field("is_note")))]
+        notes = messages_in(sent.filter(pc.field("is_note")))
+        blocks = [_join_by_position(note, answers, routes.fan) for note in notes]
         encoded = pa.Table.from_batches(blocks, pa.schema({"doc_id": pa.int64(), "ids": _IDS}))
         if not with_decoded:
             return encoded
@@ -165,8 +196,8 @@ def encode_pieces(docs: DataFrame, model: bytes, block_bytes: int = 12 << 20, wi
     size, chunks = F.octet_length("text").cast("long") + 16, F.split("text", CHUNK_BREAK)
     # In a fixed order, so that a task which is run again makes the same blocks.
     chunked = texts.sortWithinPartitions("doc_id", "text").select("doc_id", size.alias("size"), chunks.alias("chunks"))
-    sent = chunked.mapInArrow(ask, MESSAGE).repartitionById(tasks, "part")
-    answers = sent.groupBy("part").applyInArrow(lambda received: _segment(received, model), MESSAGE)
+    sent = deliver(chunked.mapInArrow(ask, MESSAGE), "part")
+    answers = consult(sent, routes, lambda asked: _ChunkPool(asked, routes.addresses), lambda pool: pool.segment(model))
     # This reads the same shuffle of `sent` again, so the codes are stored just once.
     reunited = sent.toDF(*sent.columns).groupBy("part").cogroup(by_address(answers, "block"))
     return reunited.applyInArrow(assemble, "doc_id long, ids array<int>" + (", decoded string" if with_decoded else ""))

@@ -9,7 +9,8 @@ Documents are dealt into *blocks* of a few megabytes, and the sorted suffixes ar
 3. Each part merges its runs in a loser tree and reads the repeats off the common prefixes.
 4. The findings go back to the blocks, which cut them out of their texts.
 
-Texts are shuffled once, and all else travels as packed arrays, one row for each block and part.
+Texts are shuffled once, and all else travels as packed arrays, one row for each block and part. In a
+large corpus the sort has several levels: relays (see `messages`) merge runs and cut them more finely.
 """
 
 from collections.abc import Iterator
@@ -22,11 +23,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.llm.arrays import batched_by, groups_of, hash_rows, pack, unpack
+from shortbook.llm.arrays import batched_by, groups_of, hash_rows, is_among, pack, unpack
 from shortbook.llm.columns import text_bytes, text_or_empty
-from shortbook.llm.messages import MESSAGE, Message, as_table, by_address, messages_in
-from shortbook.llm.string_merge import common_prefixes, front_code, front_decode, merge_runs, sort_order
-from shortbook.llm.suffixes import LATEST_ID, Anchors, Block, Windows, repeated_reach
+from shortbook.llm.messages import (
+    FAN_OUT,
+    MESSAGE,
+    Message,
+    Routes,
+    as_table,
+    by_address,
+    consult,
+    deliver,
+    messages_in,
+)
+from shortbook.llm.string_merge import common_prefixes, sort_order
+from shortbook.llm.suffix_pools import AnchorPool, RunPool, pack_run, read_verdicts
+from shortbook.llm.suffixes import LATEST_ID, Anchors, Block, Windows
 from shortbook.operators.joins import task_count
 
 # The most splitters that are sent to the tasks, and how many sampled suffixes stand behind each.
@@ -37,7 +49,6 @@ SAMPLES_PER_SPLITTER = 32
 _BATCH_SUFFIXES = 250_000
 
 _CLEANED = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-_RUN = np.uint8, np.uint8, np.int64
 _OCCURRENCES = np.int64, np.uint8, np.uint8, np.int32
 
 
@@ -50,25 +61,23 @@ def _distinct_sorted(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], place
 
 
-def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    if not len(ascending):
-        return np.zeros(len(values), bool)
-    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
-
-
 @dataclass(frozen=True)
 class _SuffixSort:
-    """What the tasks of each step do. Every range between two `splitters` is dealt over `spread` parts."""
+    """What the blocks do in each step. Every range between two `splitters` is dealt over `spread` parts."""
 
     windows: Windows
     splitters: np.ndarray
     spread: int
-    crowd: int
+    fan_out: int
 
     @property
     def parts(self) -> int:
         return (len(self.splitters) + 1) * self.spread
 
+    @property
+    def routes(self) -> Routes:
+        return Routes.reaching(self.parts, self.fan_out)
+
     def _open(self, docs: pa.Table) -> tuple[pa.ChunkedArray, Block]:
         """A block's ids and texts, in an order that does not depend on how the rows arrived."""
         docs = docs.sort_by([("doc_id", "ascending"), ("data", "ascending")])
@@ -79,40 +88,25 @@ class _SuffixSort:
         return block.anchor_hashes(anchors) % np.uint64(self.parts << 32)
 
     def announce_anchors(self, key: tuple, docs: pa.Table) -> pa.Table:
-        _, block = self._open(docs)
+        (_, block), home = self._open(docs), key[0].as_py()
         sent = []
         for batch in batched_by((self._tickets(block, anchors) for anchors in block.anchors()), len, 1 << 21):
             tickets, counts = np.unique(np.concatenate(batch), return_counts=True)
-            for part, rows in groups_of(tickets >> np.uint64(32)):
-                sent.append(Message(part, key[0].as_py(), pack(tickets[rows].astype(np.uint32), counts[rows])))
+            for part, rows in groups_of(self.routes.hop(home, tickets >> np.uint64(32))):
+                sent.append(Message(part, home, pack(tickets[rows], counts[rows])))
         return as_table(sent)
 
-    def count_anchors(self, received: pa.Table) -> pa.Table:
-        """Tell each block which of its anchors occur again, and which are crowded. A hash collision only adds work."""
-        messages = messages_in(received)
-        hashes, counts = zip(*(unpack(message.payload, np.uint32, np.int64) for message in messages))
-        which = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-        totals = np.split(np.bincount(which, np.concatenate(counts))[which], np.cumsum([*map(len, hashes)])[:-1])
-        return as_table(
-            message._replace(payload=pack(own[total > 1], own[total > self.crowd]))
-            for message, own, total in zip(messages, hashes, totals, strict=True)
-            if total.max() > 1
-        )
-
     def _suffixes(self, block: Block, answers: list[Message]) -> Iterator[tuple[Anchors, np.ndarray]]:
         """The suffixes that may repeat, with the part that each belongs to.
 
         All suffixes of an anchor must meet. Those of a crowded one would overfill a part, so there
         every window becomes a suffix by itself, which only has to meet its equals.
         """
-        shared, crowded = (
-            np.sort(np.concatenate([own + np.uint64(answer.part << 32) for answer, own in zip(answers, hashes)]))
-            for hashes in zip(*(unpack(answer.payload, np.uint32, np.uint32) for answer in answers))
-        )
+        shared, crowded = read_verdicts([answer.payload for answer in answers])
         for anchors in block.anchors():
             tickets = self._tickets(block, anchors)
-            is_crowded = _is_among(tickets, crowded)
-            usual = anchors.take(_is_among(tickets, shared) & ~is_crowded)
+            is_crowded = is_among(tickets, crowded)
+            usual = anchors.take(is_among(tickets, shared) & ~is_crowded)
             heads = block.read(usual.position, self.windows.anchor)
             ranges = np.searchsorted(self.splitters, heads.view(self.splitters.dtype).ravel())
             yield usual, ranges * self.spread + (hash_rows(heads) % np.uint64(self.spread)).astype(np.int64)
@@ -139,8 +133,8 @@ class _SuffixSort:
             entries, owners = block.entries(anchors), doc_ids[block.document_at(anchors.position)]
             firsts, place = _distinct_sorted(entries)
             numbers = np.empty(len(firsts), np.int32)
-            for part, run in groups_of(parts[firsts]):
-                payload = pack(*front_code(entries[firsts[run]]), owners[firsts[run]])
+            for part, run in groups_of(self.routes.hop(home, parts[firsts])):
+                payload = pack_run(entries[firsts[run]], owners[firsts[run]], parts[firsts[run]])
                 sent.append(Message(part, home, payload, first=numbered))
                 numbers[run] = np.arange(numbered, numbered + len(run))
                 numbered += len(run)
@@ -149,25 +143,6 @@ class _SuffixSort:
             sent.append(Message(home % self.parts, home, note, is_note=True))
         return as_table(sent)
 
-    def merge(self, received: pa.Table) -> pa.Table:
-        """Merge a part's runs, and answer each with how far its entries repeat."""
-        messages = messages_in(received)
-        runs = [message for message in messages if not message.is_note]
-        if not runs:
-            return as_table(messages)
-        columns = list(zip(*(unpack(run.payload, *_RUN) for run in runs)))
-        lengths = [len(shared) for shared in columns[0]]
-        shared, tails, doc_ids = map(np.concatenate, columns)
-
-        order, prefixes = merge_runs(shared, tails, lengths, self.windows.entry)
-        contexts = front_decode(shared, tails, self.windows.entry, first_column=self.windows.length)
-        reach = np.empty((2, len(order)), np.uint8)
-        reach[:, order] = repeated_reach(prefixes, contexts[order], doc_ids[order], self.windows)
-
-        by_run = np.split(reach, np.cumsum(lengths)[:-1], axis=1)
-        answers = [run._replace(payload=pack(*own)) for run, own in zip(runs, by_run, strict=True)]
-        return as_table([*answers, *(message for message in messages if message.is_note)])
-
     def cut(self, docs: pa.Table, received: pa.Table) -> pa.Table:
         ids, block = self._open(docs)
         starts, ends = _repeated_stretches(messages_in(received))
@@ -223,7 +198,9 @@ def _block_bytes_for(total_bytes: int) -> int:
     return min(max(isqrt(total_bytes * 40_000), 6 << 20), 64 << 20)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int | None = None, crowd: int = 10_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, block_bytes: int | None = None, crowd: int = 10_000, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Cut out every byte that lies in `length` bytes which a document with a smaller `doc_id` also has.
 
     Returns a row for each input row: `doc_id`, `n_bytes`, `removed` (the maximal removed runs, as byte
@@ -234,8 +211,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int | None =
     A null `doc_id` counts as the largest. An empty table gives an empty result.
 
     The other parameters only shape the work. A task holds the texts or the suffixes of about
-    `block_bytes` at a time; beyond a terabyte, give it as much as memory allows, since the runs get
-    short. An anchor that occurs more than `crowd` times is spread over all tasks.
+    `block_bytes` at a time, and sends runs to at most `fan_out` others. An anchor that occurs more than
+    `crowd` times is spread over all tasks.
     """
     if not 4 <= length <= 200:
         raise ValueError("length must be from 4 to 200 bytes")
@@ -244,7 +221,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int | None =
     blocks = max(ceil(total_bytes / (block_bytes or _block_bytes_for(total_bytes)) / tasks), 1) * tasks
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("data"))
     splitters = _sample_splitters(texts, total_bytes, min(blocks, MAX_SPLITTERS), windows.anchor)
-    job = _SuffixSort(windows, splitters, spread=max(round(blocks / (len(splitters) + 1)), 1), crowd=crowd)
+    job = _SuffixSort(windows, splitters, spread=max(round(blocks / (len(splitters) + 1)), 1), fan_out=fan_out)
 
     block = F.pmod(F.xxhash64("doc_id", "data"), F.lit(blocks)).cast("int")
     in_blocks = texts.withColumn("block", block).repartitionById(tasks, "block")
@@ -253,7 +230,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int | None =
         return in_blocks.toDF(*in_blocks.columns).groupBy("block").cogroup(by_address(messages, "block"))
 
     announced = in_blocks.groupBy("block").applyInArrow(lambda key, rows: job.announce_anchors(key, rows), MESSAGE)
-    counted = by_address(announced, "part").applyInArrow(lambda rows: job.count_anchors(rows), MESSAGE)
+    counted = consult(deliver(announced, "part"), job.routes, AnchorPool, lambda pool: pool.judge(crowd))
     runs = with_texts(counted).applyInArrow(lambda rows, answers: job.sort_runs(rows, answers), MESSAGE)
-    merged = by_address(runs, "part").applyInArrow(lambda rows: job.merge(rows), MESSAGE)
+    merged = consult(deliver(runs, "part"), job.routes, lambda sent: RunPool(sent, windows), RunPool.find_repeats)
     return with_texts(merged).applyInArrow(lambda rows, answers: job.cut(rows, answers), _CLEANED)

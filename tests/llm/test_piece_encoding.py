@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from shortbook.llm.messages import FAN_OUT
 from shortbook.llm.piece_encoding import decode_pieces, encode_pieces, load_model
-from shortbook.llm.queries import PIECE_MODEL, piece_round_trip
+from shortbook.llm.queries import PIECE_MODEL, piece_round_trip, read_table
 from tests.llm.conftest import plan_of
 
 
@@ -22,12 +23,13 @@ def library(model):
     return SentencePieceProcessor(model_proto=model)
 
 
-@pytest.mark.parametrize("block_bytes", [2000, 1 << 20])
-def test_odd_rows_and_every_kind_of_gap(documents, odd_rows, model, library, block_bytes):
+@pytest.mark.parametrize("block_bytes, fan_out", [(2000, FAN_OUT), (1 << 20, FAN_OUT), (2000, 6), (2000, 4)])
+def test_odd_rows_and_every_kind_of_gap(documents, odd_rows, model, library, block_bytes, fan_out):
     draw = random.Random(0)
     bits = [" ", " ", " " * 17, "▁", "\n", "\r", "\t", "\u0085", "the", "Wort", "7", ".", "😀", "𒀱", "\x00", "<s>", "�"]
     rows = [*odd_rows, *((100 + number, "".join(draw.choices(bits, k=number % 12))) for number in range(600))]
-    encoded = encode_pieces(documents(rows), model, block_bytes).withColumn("text", decode_pieces("ids", model))
+    encoded = encode_pieces(documents(rows), model, block_bytes, fan_out=fan_out)
+    encoded = encoded.withColumn("text", decode_pieces("ids", model))
     expected = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
     found = Counter((doc_id, tuple(ids), text) for doc_id, ids, text in encoded.collect())
     assert found == Counter((doc_id, tuple(ids), library.decode(ids)) for doc_id, ids in expected)
@@ -38,6 +40,12 @@ def test_only_empty_texts_and_no_documents(documents, model):
     assert encode_pieces(documents([]), model).collect() == []
 
 
+def test_relays_read_their_shuffles_again_and_not_the_texts(spark, small_dir, model, capsys):
+    encoded = encode_pieces(read_table(spark, small_dir, "documents"), model, fan_out=2)
+    encoded.collect()
+    assert plan_of(encoded, capsys).split("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_null_ids_decode_to_null(spark, model):
     ids = spark.createDataFrame([(None,), ([],)], "ids array<int>")
     assert [row[0] for row in ids.select(decode_pieces("ids", model)).collect()] == [None, ""]

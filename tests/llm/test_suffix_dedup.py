@@ -73,16 +73,29 @@ def test_matches_need_the_whole_length_and_never_cross_documents(documents):
     assert_exact(documents, rows)
 
 
-@pytest.mark.parametrize("length, crowd", [(4, 10_000), (12, 3), (50, 10_000), (50, 2), (200, 10_000)])
-def test_patchworks_of_shared_passages_in_many_blocks(documents, length, crowd):
+def patchworks(length):
     draw = random.Random(length)
     source = "".join(draw.choice("ab é") for _ in range(1500))
 
     def patchwork():
         return "".join(source[draw.randrange(1500) :][: draw.randrange(3 * length)] for _ in range(draw.randrange(6)))
 
-    rows = [(draw.randrange(200), patchwork()) for _ in range(80)]
-    assert_exact(documents, rows, length, block_bytes=1500, crowd=crowd)
+    return [(draw.randrange(200), patchwork()) for _ in range(80)]
+
+
+@pytest.mark.parametrize("length, crowd", [(4, 10_000), (12, 3), (50, 10_000), (50, 2), (200, 10_000)])
+def test_patchworks_of_shared_passages_in_many_blocks(documents, length, crowd):
+    assert_exact(documents, patchworks(length), length, block_bytes=1500, crowd=crowd)
+
+
+@pytest.mark.parametrize("fan_out, crowd", [(5, 10_000), (3, 4)])
+def test_a_sort_in_several_levels(documents, fan_out, crowd):
+    rows = [*patchworks(50), (None, prose(1, 30)), (300, prose(1, 20)), (301, None)]
+    assert_exact(documents, rows, block_bytes=800, crowd=crowd, fan_out=fan_out)
+
+
+def test_relays_without_anything_to_report(documents):
+    assert_exact(documents, [(1, prose(1, 30)), (2, prose(2, 30))], block_bytes=40, fan_out=3)
 
 
 def test_a_block_with_more_suffixes_than_one_batch(documents):
