@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortbook.llm.arrays import batched_by, groups_of, hash_rows, is_among, pack, unpack
-from shortbook.llm.columns import text_bytes, text_or_empty
+from shortbook.llm.columns import text_or_empty
 from shortbook.llm.messages import (
     FAN_OUT,
     MESSAGE,
@@ -39,7 +39,9 @@ from shortbook.llm.messages import (
 from shortbook.llm.string_merge import common_prefixes, sort_order
 from shortbook.llm.suffix_pools import AnchorPool, RunPool, pack_run, read_verdicts
 from shortbook.llm.suffixes import LATEST_ID, Anchors, Block, Windows
+from shortbook.llm.twins import number_twins
 from shortbook.operators.joins import task_count
+from shortbook.scratch import materialize
 
 # The most splitters that are sent to the tasks, and how many sampled suffixes stand behind each.
 MAX_SPLITTERS = 4096
@@ -48,6 +50,9 @@ SAMPLES_PER_SPLITTER = 32
 # A block sends its runs whenever it has gathered this many suffixes, so that a huge document is sorted in pieces.
 _BATCH_SUFFIXES = 250_000
 
+# What a row weighs in a block besides its text.
+_ROW_BYTES = 16
+
 _CLEANED = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 _OCCURRENCES = np.int64, np.uint8, np.uint8, np.int32
 
@@ -186,7 +191,7 @@ def _sample_splitters(texts: DataFrame, total_bytes: int, ranges: int, width: in
     """Strings that cut the suffixes into about equal `ranges`, from a sample at even distances through the corpus."""
     wanted = ranges * SAMPLES_PER_SPLITTER
     stride = F.lit(total_bytes // wanted + 1).cast("long")
-    first, last = F.pmod(F.xxhash64("doc_id"), stride) + 1, F.length("data") - width + 1
+    first, last = F.pmod(F.xxhash64("doc_id", "twin"), stride) + 1, F.length("data") - width + 1
     positions = texts.where(first <= last).select("data", F.explode(F.sequence(first, last, stride)).alias("position"))
     heads = positions.select(F.substring("data", F.col("position").cast("int"), width)).distinct()
     sample = sorted(bytes(row[0]) for row in heads.limit(2 * wanted).collect())
@@ -212,19 +217,23 @@ def remove_repeats(
 
     The other parameters only shape the work. A task holds the texts or the suffixes of about
     `block_bytes` at a time, and sends runs to at most `fan_out` others. An anchor that occurs more than
-    `crowd` times is spread over all tasks.
+    `crowd` times is spread over all tasks, as are the rows of a `doc_id` that would fill half a block.
     """
     if not 4 <= length <= 200:
         raise ValueError("length must be from 4 to 200 bytes")
-    windows, total_bytes = Windows(length), text_bytes(docs)
-    tasks = task_count(docs)
+    windows, tasks = Windows(length), task_count(docs)
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.select(doc_id, text_or_empty().cast("binary").alias("data"), F.xxhash64(doc_id).alias("key"))
+    totals = F.sum(F.length("data").cast("long") + _ROW_BYTES).alias("bytes"), F.count("*").alias("rows")
+    by_id = materialize(texts.groupBy("key").agg(*totals), "bytes-by-id")
+    total_bytes = by_id.agg(F.sum("bytes")).first()[0] or 0
     blocks = max(ceil(total_bytes / (block_bytes or _block_bytes_for(total_bytes)) / tasks), 1) * tasks
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("data"))
+    texts = number_twins(texts, by_id.where((F.col("rows") > 1) & (F.col("bytes") > total_bytes / blocks / 2)))
     splitters = _sample_splitters(texts, total_bytes, min(blocks, MAX_SPLITTERS), windows.anchor)
     job = _SuffixSort(windows, splitters, spread=max(round(blocks / (len(splitters) + 1)), 1), fan_out=fan_out)
 
-    block = F.pmod(F.xxhash64("doc_id", "data"), F.lit(blocks)).cast("int")
-    in_blocks = texts.withColumn("block", block).repartitionById(tasks, "block")
+    block = F.pmod(F.xxhash64("doc_id", "data", "twin"), F.lit(blocks)).cast("int")
+    in_blocks = deliver(texts.select("doc_id", "data", block.alias("block")), "block")
 
     def with_texts(messages: DataFrame):
         return in_blocks.toDF(*in_blocks.columns).groupBy("block").cogroup(by_address(messages, "block"))

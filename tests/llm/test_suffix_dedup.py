@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shortbook.llm.arrays import pack, unpack
 from shortbook.llm.queries import repeated_passages
@@ -102,6 +103,14 @@ def test_a_block_with_more_suffixes_than_one_batch(documents):
     assert_exact(documents, [(2, "z" * 300_000 + prose(4, 20)), (1, "z" * 50), (3, "ab" * 40), (4, "ba" * 150_000)])
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_most_of_the_table_is_spread_over_the_tasks(documents, doc_id):
+    rows = [*((number, prose(number, 12)) for number in range(100)), *[(doc_id, prose(3, 20))] * 400]
+    assert_exact(documents, rows)
+    by_task = remove_repeats(documents(rows)).groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in by_task) < 0.4 * len(rows)
+
+
 def test_no_documents(documents):
     assert remove_repeats(documents([])).collect() == []
 
