@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortbook.llm.columns import text_or_empty, unit_draw, unpack_record
+from shortbook.llm.twins import number_twins
 from shortbook.operators.joins import task_count
 from shortbook.scratch import materialize
 
@@ -30,8 +31,18 @@ SAMPLES_PER_RANGE = 16
 _HASH_DIGITS = 16
 
 
-def _hex_hash(value: Column | str) -> Column:
-    return F.lpad(F.hex(F.xxhash64(value)), _HASH_DIGITS, "0")
+def _hex_hash(*values: Column | str) -> Column:
+    return F.lpad(F.hex(F.xxhash64(*values)), _HASH_DIGITS, "0")
+
+
+def _measure_keys(keyed: DataFrame) -> DataFrame:
+    return materialize(keyed.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("records")), "keys")
+
+
+def _part_twins(keyed: DataFrame, overfull: DataFrame) -> DataFrame:
+    """Give each row of an `overfull` key a key of its own, still among those of its text."""
+    own = F.concat(F.substring("key", 1, _HASH_DIGITS), _hex_hash("key", "twin"))
+    return number_twins(keyed, overfull).withColumn("key", F.nvl2("twin", own, "key")).drop("twin")
 
 
 def _range_of(key: str, splitters: set[str]) -> Column:
@@ -96,8 +107,9 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.02) -> Data
     most the share `tolerance` of it, or by the largest record if that is more. Equal texts stay in one
     shard unless together they exceed that share. The rows come back partitioned by range.
 
-    A null text is empty. Rows equal in text and `doc_id`, null or not, take consecutive slots and move
-    as one record. With fewer records than shards, some shards stay empty; an empty table gives no rows.
+    A null text is empty. Rows equal in text and `doc_id`, null or not, take consecutive slots, unless they
+    too exceed that share and are parted. With fewer records than shards, some shards stay empty; an empty
+    table gives no rows.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive")
@@ -105,10 +117,14 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.02) -> Data
     key = F.concat(_hex_hash(text), _hex_hash("doc_id"))
     size = F.octet_length(text).cast("long") + RECORD_OVERHEAD
     keyed = docs.select(F.struct("*").alias("record"), key.alias("key"), size.alias("size"))
-    keys = materialize(keyed.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("records")), "keys")
-
-    total = keys.agg(F.sum("size")).first()[0] or 0
-    splitters, ranges = _cut_ranges(keys, limit=total / max(shards / tolerance, tasks))
+    keys = _measure_keys(keyed)
+    limit = (keys.agg(F.sum("size")).first()[0] or 0) / max(shards / tolerance, tasks)
+    overfull = keys.where((F.col("records") > 1) & (F.col("size") > limit))
+    if not overfull.isEmpty():
+        keyed = _part_twins(keyed, overfull)
+        keys = _measure_keys(keyed)
+
+    splitters, ranges = _cut_ranges(keys, limit)
     layout = docs.sparkSession.createDataFrame(_lay_out(ranges, shards, tasks))
     placed = keyed.withColumn("range", _range_of("key", splitters)).join(F.broadcast(layout), "range", "left")
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("task", "range").orderBy("key")) - 1

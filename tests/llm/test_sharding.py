@@ -30,6 +30,14 @@ def test_a_text_that_is_a_third_of_the_rows_is_subdivided_and_small_groups_are_n
     assert [text for text, shards in divided.items() if shards > 1] == [rows[0][1]]
 
 
+def test_repeated_rows_are_parted_when_they_overfill_a_range(documents, as_if_large):
+    rows = [*((n, prose(n, 10)) for n in range(2000)), *[(7, prose(7, 10)), (None, None)] * 2000]
+    assigned = assign_shards(documents(rows), 8).collect()
+    sizes = shard_bytes(assigned)
+    assert Counter(row[:2] for row in assigned) == Counter(rows)
+    assert all(abs(sizes[shard] * 8 / sum(sizes.values()) - 1) <= 0.02 for shard in range(8))
+
+
 def test_odd_rows_get_the_same_places_however_they_are_partitioned(documents, odd_rows):
     docs = documents(odd_rows)
     assigned = assign_shards(docs, 40).collect()
