@@ -3,7 +3,7 @@
 Every document draws a number from its id. A source is taken whole as often as its target allows, and
 once more up to a threshold on that number. The threshold is found from a histogram of the source's
 words over the draws: only the bucket in which the budget runs out is counted again, more finely,
-until it holds one document. Nothing is sorted, and applying the thresholds is a filter.
+until it holds one document. The draws are never sorted, and applying the thresholds is a filter.
 
 A document draws the same under every budget, so a smaller mix is always contained in a larger one.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortbook.llm.columns import WORD, doubles, text_or_empty, unpack_record
+from shortbook.llm.twins import number_twins
 from shortbook.operators.joins import lookup, union_all
 from shortbook.operators.numbering import number_rows
 from shortbook.scratch import materialize
@@ -22,19 +23,30 @@ _DRAW_BITS = 62
 _PLAN = "source_key", "budget", "source_size", "target", "epochs"
 
 
-def _source_key() -> Column:
+def _source_key(source: str = "source") -> Column:
     """The source as a join key under which null is a source like any other."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key")
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("source_key")
 
 
-def _draw() -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), F.col("doc_id").cast("long")), 64 - _DRAW_BITS).alias("draw")
+def _with_draws(docs: DataFrame) -> DataFrame:
+    """Each row as a `record` with its `draw`. Rows that share an id, or have none, are numbered to draw apart."""
+    key = F.xxhash64(F.lit("mix"), F.col("doc_id").cast("long"))
+    rows = docs.select(F.struct("*").alias("record"), key.alias("key"))
+    repeated = rows.groupBy("key").count().where("count > 1")
+    numbered = number_twins(rows, repeated, [F.col("record.source"), F.xxhash64("record.text")])
+    bits = F.nvl2("twin", F.xxhash64("key", "twin"), "key")
+    return numbered.select("record", F.shiftrightunsigned(bits, 64 - _DRAW_BITS).alias("draw"))
+
+
+def _measure(drawn: DataFrame) -> DataFrame:
+    size = F.regexp_count(text_or_empty("record.text"), F.lit(WORD)).cast("long")
+    source = F.col("record.source").cast("string")
+    return materialize(drawn.select("record.doc_id", source.alias("source"), size.alias("size"), "draw"), "sizes")
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """A stored table of `doc_id`, `source` and `size`, the number of words. A null text has none."""
-    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
-    return materialize(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")), "sizes")
+    """A stored table of each row's `doc_id`, `source`, `size` in words, and `draw`. A null text has no words."""
+    return _measure(_with_draws(docs))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -97,14 +109,14 @@ def plan_mix(
     Documents are taken whole, so a source misses its target by at most half of one document.
 
     Null is a source of its own. A source without words, or without a positive and finite weight, gives
-    nothing. Rows of one `doc_id`, null ones too, each count, and are taken or left together.
+    nothing. Rows of one `doc_id`, null ones too, each count, and are taken or left one by one.
     """
     if buckets < 2:
         raise ValueError("a histogram needs at least two buckets")
     targets = materialize(_targets(sizes, weights, sorted(set(budgets)), max_epochs), "targets")
     settled = [targets.where("missing = 0").select(*_PLAN, F.lit(0).cast("long").alias("threshold"))]
     searched = targets.where("missing > 0").withColumns({"low": F.lit(0), "high": F.lit((1 << _DRAW_BITS) - 1)})
-    draws = sizes.select(_source_key(), _draw(), "size")
+    draws = sizes.select(_source_key(), "draw", "size")
     while not searched.isEmpty():
         boundaries = materialize(_boundary_buckets(draws, searched, buckets), "boundaries")
         threshold = F.col("low") + (2 * F.col("missing") >= F.col("words")).cast("long")
@@ -113,21 +125,22 @@ def plan_mix(
     return union_all(settled)
 
 
-def _decide(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    planned = lookup(docs.select(F.struct("*").alias("record"), _source_key(), _draw()), plan, "source_key", "inner")
+def _decide(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+    planned = lookup(drawn.select("*", _source_key("record.source")), plan, "source_key", "inner")
     return planned.withColumn("copies", F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("long"))
 
 
-def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row once for each `budget` of the plan, with `source_size`, `target` and the number of `copies` to take.
+def with_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each row of `measure_documents` once per `budget`, with `source_size`, `target` and the `copies` to take.
 
-    Only `doc_id` and `source` are read. Sources that the plan has not seen are left out, and an empty
-    table gives an empty result.
+    Sources that the plan has not seen are left out, and an empty table gives an empty result.
     """
-    return unpack_record(_decide(docs, plan), "budget", "source_size", "target", "copies")
+    drawn = sizes.select(F.struct("*").dropFields("draw").alias("record"), "draw")
+    return unpack_record(_decide(drawn, plan), "budget", "source_size", "target", "copies")
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_epochs: int = 1) -> DataFrame:
     """The mix itself: each row of `docs`, unchanged, as many times as `plan_mix` takes it."""
-    decided = _decide(docs, plan_mix(measure_documents(docs), weights, [budget], max_epochs))
+    drawn = _with_draws(docs)
+    decided = _decide(drawn, plan_mix(_measure(drawn), weights, [budget], max_epochs))
     return unpack_record(decided.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))))

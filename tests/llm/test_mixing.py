@@ -57,6 +57,18 @@ def test_budgets_are_met_and_nested_with_a_hot_source(documents, as_if_large):
         copies = {row.doc_id: row.copies for row in own}
 
 
+def test_targets_are_met_when_most_rows_share_an_id_or_have_none(documents):
+    rows = [((n, 7, None)[n % 3], "w " * (n % 11), "ab"[n % 2]) for n in range(900)]
+
+    def mixed(docs):
+        sizes = measure_documents(docs)
+        return with_copies(sizes, plan_mix(sizes, cyclic_weights(sizes, (3, 1, 2)), [0.9], 2)).collect()
+
+    found = mixed(documents(rows, SCHEMA))
+    assert_mixed(found, 0.9)
+    assert len(found) == 900 and Counter(found) == Counter(mixed(documents(rows[::-1], SCHEMA).coalesce(1)))
+
+
 def test_odd_rows_are_repeated_unchanged(spark, documents, odd_rows):
     unweighted = [(70, "no weight", "other"), (71, "bad weight", "bad")]
     docs = documents([*((*row, None) for row in odd_rows), *unweighted], SCHEMA)
