@@ -60,15 +60,22 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many secrets each pattern finds, a digest of their spans, and the spans of all secrets."""
+    """Per document, how many secrets each pattern finds, a digest of their spans, and the spans of all secrets.
+
+    A span is the whole match, so that of an assignment begins with its name.
+    """
     docs = read_table(spark, data_dir, "documents")
     model = secret_scan.train_randomness_model(secret_scan.labelled_samples(docs))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
+    def ranked(span: Column) -> Column:
+        label = F.concat_ws(":", span.kind, span.match_start, span.end).alias("label")
+        return F.struct(span.match_start, F.array_position(F.lit(list(secret_scan.KINDS)), span.kind), label)
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(F.sort_array(F.transform(spans, ranked))["label"], ",")
 
     return secret_scan.scan_secrets(docs, model).select(
         "doc_id",

@@ -45,7 +45,7 @@ IDENTIFIER_WORDS = """
     update user utf8 v2 validate value version view warning width window with worker wrapper write x86 zone 2024
 """.split()
 
-_SPANS = "array<struct<start: int, rank: int, end: int>>"
+_SPANS = "array<struct<start: int, rank: int, end: int, match_start: int>>"
 
 
 def _states(token: Column) -> Column:
@@ -150,7 +150,7 @@ def _spans(
         return F.regexp_extract(match, pattern, group) if group else match
 
     def span(match: Column, end: Column) -> Column:
-        found = F.struct(end - F.length(secret(match)), F.lit(KINDS.index(kind)), end)
+        found = F.struct(end - F.length(secret(match)), F.lit(KINDS.index(kind)), end, end - F.length(match))
         return F.when(match.isNotNull() & accept(secret(match)), found)
 
     def locate(matches: Column) -> Column:
@@ -165,8 +165,9 @@ def _spans(
 def secret_spans(text: Column, model: RandomnessModel) -> Column:
     """The secrets in a text as `kind`, `start` and exclusive `end` in code points, by start and then by `KINDS`.
 
-    The span of an assignment is the assigned value. Spans of different kinds may overlap, but a random
-    token is left out if a pattern has found just that span.
+    The secret in an assignment is the value; `match_start` is where the name before it begins, and for other
+    kinds the same as `start`. Spans of different kinds may overlap, but a random token is left out if a
+    pattern has found just that span.
     """
     found = F.concat(
         _spans(text, "assign", ASSIGNMENT, group=2, accept=lambda value: F.length(value) >= SHORTEST_ASSIGNED),
@@ -185,7 +186,7 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
 
     def named(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rank"]]
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        return F.struct(kind.alias("kind"), *(span[name].alias(name) for name in ("start", "end", "match_start")))
 
     return F.transform(let(F.sort_array(found), without_echoes), named)
 
