@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shortbook.operators.positions import expand_calendar, position_spans
+from shortbook.period import Period
+from shortbook.plans.merges import merge_records, restated_rows
 from shortbook.warehouse.layouts import POSITIONS
 from tests.comparing import assert_same_rows
 
@@ -67,3 +69,12 @@ def test_reading_an_upserted_panel_shuffles_only_the_rows_near_the_upserts(wareh
     table.upsert(revised.where(is_revised))
     assert shuffled(table.read()) < 400
     assert_same_rows(table.read(), revised.toArrow())
+
+
+def test_restating_one_series_shuffles_no_other(warehouse, reports, shuffled_for_writes):
+    merge_records(warehouse, reports, END)
+    late = reports.where("holder = '10 Capital' AND isin = 'DE0' AND position = 1")
+    late = late.withColumns({"date": F.lit(date(2013, 1, 9)), "position": F.lit(1.5)})
+    changes, count = shuffled_for_writes(lambda: restated_rows(warehouse, late, Period(date(2013, 1, 9), END), late))
+    assert sorted((row.date.day, row.position) for row in changes.collect()) == [(9, 1.5), (10, 1.5)]
+    assert count < 400
