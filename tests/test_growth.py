@@ -1,6 +1,7 @@
 """How much the jobs shuffle, sort and broadcast for their results. The rows are made up."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from shortbook.operators.positions import expand_calendar, position_spans
 from shortbook.period import Period
 from shortbook.plans.merges import merge_records, restated_rows
+from shortbook.session import concurrently
 from shortbook.warehouse.layouts import POSITIONS
+from shortbook.warehouse.table import Table
 from tests.comparing import assert_same_rows
 
 START, END = date(2013, 1, 1), date(2013, 4, 10)
@@ -78,3 +81,26 @@ def test_restating_one_series_shuffles_no_other(warehouse, reports, shuffled_for
     changes, count = shuffled_for_writes(lambda: restated_rows(warehouse, late, Period(date(2013, 1, 9), END), late))
     assert sorted((row.date.day, row.position) for row in changes.collect()) == [(9, 1.5), (10, 1.5)]
     assert count < 400
+
+
+@pytest.mark.parametrize("own, expected", [(None, "32"), ("0", "0")])
+def test_months_are_written_without_a_sort_unless_the_session_asks_for_one(
+    spark, warehouse, reports, settings, monkeypatch, own, expected
+):
+    setting, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    settings({setting: "0"})
+    if own is None:
+        spark.conf.unset(setting)
+
+    def noting(writer, *arguments, **options):
+        seen.append(spark.conf.get(setting))
+        write(writer, *arguments, **options)
+        seen.append(spark.conf.get(setting))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    panel = expand_calendar(position_spans(reports, END))
+    tables = [Table(spark, f"{warehouse.root}/{number}", POSITIONS) for number in range(3)]
+    concurrently(spark, *(partial(table.append, panel) for table in tables))
+    assert seen == [expected] * 6
+    assert spark.conf.get(setting, None) == own
+    assert [table.read().count() for table in tables] == [40_000] * 3
