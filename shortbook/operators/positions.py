@@ -9,14 +9,13 @@ A series has at most one span per calendar day, which bounds every window here.
 """
 
 from datetime import date
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shortbook.functions.dates import months_from
 from shortbook.functions.numbers import exceeds, snap_to_zero
-from shortbook.operators.joins import task_count
+from shortbook.scratch import materialize
 
 SERIES = ("holder", "isin")
 PANEL_KEY = (*SERIES, "date")
@@ -25,6 +24,8 @@ PANEL_COLUMNS = ("date", *SERIES, "position", *FLAGS)
 
 MEAN_DECIMALS = 14
 
+SPANS_PER_FILE = 100_000
+
 
 def along_series() -> WindowSpec:
     """One holder's rows for one security, in date order."""
@@ -123,13 +124,11 @@ def expand_calendar(spans: DataFrame, *further_columns: str) -> DataFrame:
 def spread_and_expand(spans: DataFrame, *further_columns: str) -> DataFrame:
     """`expand_calendar` in many tasks. Left to itself, Spark gives few tasks to the few bytes that spans take.
 
-    Each month goes to an eighth of the tasks, so that a task writes a few large files and not one for every month.
+    The spans are stored in small files, of which a task takes only a few. That needs no shuffle, keeps
+    the days of a series together, and lets the panel be read several times from one computation.
     """
-    tasks, month = task_count(spans), F.year("date") * 12 + F.month("date")
-    per_month = ceil(tasks / 8)
-    pieces = split_by_month(spans.select(*PANEL_COLUMNS, "valid_to", *further_columns))
-    spread = pieces.repartitionById(tasks, month % 8 * per_month + F.pmod(F.hash(*SERIES), F.lit(per_month)))
-    return expand_calendar(spread, *further_columns)
+    spans = spans.select(*PANEL_COLUMNS, "valid_to", *further_columns)
+    return expand_calendar(materialize(spans, "spans", maxRecordsPerFile=SPANS_PER_FILE), *further_columns)
 
 
 def compare_panels(old: DataFrame, new: DataFrame, end: date) -> DataFrame:

@@ -18,7 +18,7 @@ from shortbook.operators.cleaning import RECORD_COLUMNS
 from shortbook.operators.issuers import unmapped_count
 from shortbook.operators.marks import after_mark
 from shortbook.operators.numbering import stamp_rows
-from shortbook.operators.positions import PANEL_COLUMNS, spread_and_expand
+from shortbook.operators.positions import spread_and_expand
 from shortbook.operators.prices import BAR_KEY
 from shortbook.period import Period
 from shortbook.plans.derivation import FirstLoad, Load, StoredTables, Update
@@ -231,7 +231,7 @@ def _append_all(run: _Run, load: Load, warehouse: Warehouse, strict: bool, after
 def _new_positions(load: Load) -> DataFrame:
     """The new panel days. They are checked and written from their spans."""
     records = load.pending_records.union(load.new_records.select(*RECORD_COLUMNS))
-    return spread_and_expand(materialize(load.spans_of(records).select(*PANEL_COLUMNS, "valid_to"), "spans"))
+    return spread_and_expand(load.spans_of(records))
 
 
 def _not_yet_quarantined(bars: DataFrame, layout: Layout, load: Load) -> DataFrame:

@@ -75,7 +75,7 @@ def _restate_absorbed(warehouse: Warehouse) -> None:
     renamed = lookup(warehouse[RECORDS].read(), members, "holder", "inner").withColumn("holder", F.col("new_name"))
     first_stored = renamed.groupBy(*RECORD_COLUMNS).agg(F.min(F.struct("id_record", "update_time")).alias("first"))
     records = materialize(first_stored.select(*RECORD_COLUMNS, "first.*"), "merged-records")
-    spans = materialize(position_spans(same_day_mean(records), warehouse.mark()), "spans")
+    spans = position_spans(same_day_mean(records), warehouse.mark())
     restated = {RECORDS: records, POSITIONS: spread_and_expand(spans)}
     require_valid(restated)
 

@@ -82,13 +82,13 @@ class ScratchSteps:
         self._previous = folder
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to a scratch table and read them back.
+def materialize(rows: DataFrame, purpose: str, **options) -> DataFrame:
+    """Write `rows` to a scratch table, with any of the Parquet writer's `options`, and read them back.
 
     This cuts the lineage and computes a shared input once. It also replaces Spark's estimate of
     the size by a measurement, so a join broadcasts the result only when it really is small.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

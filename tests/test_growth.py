@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shortbook.operators.positions import expand_calendar, position_spans
+from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
 from shortbook.period import Period
 from shortbook.plans.merges import merge_records, restated_rows
+from shortbook.scratch import materialize
 from shortbook.session import concurrently
 from shortbook.warehouse.layouts import POSITIONS
 from shortbook.warehouse.table import Table
@@ -104,3 +105,12 @@ def test_months_are_written_without_a_sort_unless_the_session_asks_for_one(
     assert seen == [expected] * 6
     assert spark.conf.get(setting, None) == own
     assert [table.read().count() for table in tables] == [40_000] * 3
+
+
+def test_spans_are_spread_over_tasks_without_a_shuffle(reports, shuffled_for_writes, monkeypatch):
+    monkeypatch.setattr("shortbook.operators.positions.SPANS_PER_FILE", 500)
+    spans = materialize(position_spans(reports, END).coalesce(1), "spans")
+    panel, count = shuffled_for_writes(lambda: spread_and_expand(spans))
+    assert count + shuffled(panel) == 0
+    assert panel.rdd.getNumPartitions() >= 4
+    assert_same_rows(panel, expand_calendar(spans).toArrow())
