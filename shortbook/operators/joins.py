@@ -4,8 +4,9 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -16,6 +17,10 @@ from shortbook.scratch import materialize
 # A table of facts with more rows is not worth measuring for a broadcast.
 BROADCAST_ROWS = 500_000
 
+# A task sorts and groups this many narrow rows in memory, and is not worth starting for fewer than the least.
+MOST_TASK_ROWS = 500_000
+LEAST_TASK_ROWS = 2_000
+
 # Over how many tasks a lookup spreads each key.
 SALTS = 32
 
@@ -39,6 +44,11 @@ def task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks should share `size` rows, so that the cores are busy and no task grows with the input."""
+    return max(ceil(size / MOST_TASK_ROWS), min(size // LEAST_TASK_ROWS, spark.sparkContext.defaultParallelism), 1)
+
+
 def _decoded_bytes(value: Column, kind: DataType) -> Column:
     """About how much memory a value takes in a row: a slot of eight bytes, and whatever that points to."""
     if isinstance(kind, StringType | BinaryType):

@@ -32,6 +32,11 @@ def along_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("date")
 
 
+def by_series(rows: DataFrame, tasks: int) -> DataFrame:
+    """Deal whole series to the tasks. Dropping repeats, taking means and forming spans then need no other shuffle."""
+    return rows.repartition(tasks, *SERIES)
+
+
 def is_held() -> Column:
     """Whether a short position is open."""
     return F.col("position") > 0

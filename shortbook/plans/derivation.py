@@ -23,10 +23,10 @@ from shortbook.operators.holders import (
     unknown_holders,
 )
 from shortbook.operators.issuers import invalidate_tickers, listed_tickers, lookup_tickers, new_isins
-from shortbook.operators.joins import not_stored, union_all
+from shortbook.operators.joins import not_stored, tasks_for, union_all
 from shortbook.operators.marks import after_mark, high_water_mark, last_id, latest_snapshot
 from shortbook.operators.numbering import number_rows
-from shortbook.operators.positions import continued_spans, same_day_mean
+from shortbook.operators.positions import by_series, continued_spans, same_day_mean
 from shortbook.operators.prices import (
     BAR_KEY,
     home_bars,
@@ -158,6 +158,13 @@ class Load(ABC):
         """The window's raw holder spellings with their numbers of rows."""
         return materialize(raw_spellings(self.parsed), "spellings")
 
+    @built_once
+    def tasks(self) -> int:
+        """How many tasks share the window's disclosures and the stored series."""
+        disclosures = self.spellings.agg(F.sum("row_count")).first()[0] or 0
+        series = latest_snapshot(self.stored(POSITIONS, self.mark), self.mark).count() if self.mark else 0
+        return tasks_for(self.feeds.spark, disclosures + series)
+
     @property
     @abstractmethod
     def names(self) -> DataFrame:
@@ -181,7 +188,7 @@ class Load(ABC):
     @built_once
     def records(self) -> DataFrame:
         """The distinct records of the window."""
-        return dedupe_records(self.resolved)
+        return dedupe_records(by_series(self.resolved, self.tasks))
 
     @built_once
     def pending_records(self) -> DataFrame:
@@ -200,7 +207,8 @@ class Load(ABC):
 
     def spans_of(self, records: DataFrame) -> DataFrame:
         """The spans by which `records` extend the stored panel to the end."""
-        return continued_spans(same_day_mean(records), self.snapshot, self.mark, self.end)
+        records, snapshot = (by_series(rows, self.tasks) for rows in (records, self.snapshot))
+        return continued_spans(same_day_mean(records), snapshot, self.mark, self.end)
 
     @built_once
     def spans(self) -> DataFrame:

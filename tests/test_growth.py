@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shortbook.operators.cleaning import RAW_COLUMNS
 from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
 from shortbook.period import Period
+from shortbook.plans.derivation import Update
+from shortbook.plans.inputs import Feeds
 from shortbook.plans.merges import merge_records, restated_rows
 from shortbook.scratch import materialize
 from shortbook.session import concurrently
@@ -114,3 +117,16 @@ def test_spans_are_spread_over_tasks_without_a_shuffle(reports, shuffled_for_wri
     assert count + shuffled(panel) == 0
     assert panel.rdd.getNumPartitions() >= 4
     assert_same_rows(panel, expand_calendar(spans).toArrow())
+
+
+@pytest.fixture
+def feeds(spark, reports):
+    raw = reports.selectExpr("holder", "issuer", "isin", "string(position)", "string(date)", "date")
+    return Feeds(spark, {"disclosures": materialize(raw.toDF(*RAW_COLUMNS, "landed_on"), "raw")}.__getitem__)
+
+
+def test_an_update_shuffles_its_disclosures_once_for_the_spans(feeds, reports):
+    stored = materialize(expand_calendar(position_spans(reports, START)), "positions")
+    spans = Update(feeds, END, {POSITIONS: stored}).spans
+    assert 0 < shuffled(spans) <= 4000
+    assert spans.count() == 4000
