@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shortbook.operators.cleaning import RAW_COLUMNS
 from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
 from shortbook.period import Period
-from shortbook.plans.derivation import Update
+from shortbook.plans.derivation import FirstLoad, Update
 from shortbook.plans.inputs import Feeds
 from shortbook.plans.merges import merge_records, restated_rows
 from shortbook.scratch import materialize
@@ -130,3 +130,12 @@ def test_an_update_shuffles_its_disclosures_once_for_the_spans(feeds, reports):
     spans = Update(feeds, END, {POSITIONS: stored}).spans
     assert 0 < shuffled(spans) <= 4000
     assert spans.count() == 4000
+
+
+def test_one_shuffle_drops_repeated_records_and_numbers_the_others(feeds, reports, shuffled_for_writes):
+    load = FirstLoad(feeds, END)
+    load.resolved = reports.union(reports.where("position = 1"))
+    numbered, count = shuffled_for_writes(lambda: load.new_records)
+    expected = reports.orderBy("date", "holder", "isin").collect()
+    assert sorted(numbered.collect()) == [(number, *row) for number, row in enumerate(expected, 1)]
+    assert count < 4500
