@@ -139,3 +139,9 @@ def test_one_shuffle_drops_repeated_records_and_numbers_the_others(feeds, report
     expected = reports.orderBy("date", "holder", "isin").collect()
     assert sorted(numbered.collect()) == [(number, *row) for number, row in enumerate(expected, 1)]
     assert count < 4500
+
+
+def test_a_first_load_gets_tasks_by_its_size_and_a_nightly_update_by_its_own(feeds, monkeypatch):
+    monkeypatch.setattr("shortbook.operators.joins.MOST_TASK_ROWS", 200)
+    assert FirstLoad(feeds, END).spans.rdd.getNumPartitions() == 20
+    assert Update(feeds, date(2013, 1, 11), mark=date(2013, 1, 10)).spans.rdd.getNumPartitions() == 2
