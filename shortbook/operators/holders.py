@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shortbook.functions.names import fold_name, name_key, name_keys
 from shortbook.operators.cleaning import is_blank
-from shortbook.operators.joins import counted_lookup, lookup
+from shortbook.operators.joins import counted_lookup, lookup, sparse_lookup
 from shortbook.scratch import materialize
 
 
@@ -95,7 +95,9 @@ def unknown_holders(names: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def apply_name_map(parsed: DataFrame, spellings: DataFrame, names: DataFrame) -> DataFrame:
-    """Set every row's `holder` to the `resolved_name` of its spelling."""
+    """Set every row's `holder` to the `resolved_name` of its spelling. Only spellings that change are looked up."""
     resolved = spellings.join(names.select("org_name", F.col("resolved_name").alias("holder")), "org_name")
-    name_map = materialize(resolved.select("raw_name", "row_count", "holder"), "name-map")
-    return counted_lookup(parsed.drop("holder"), name_map, "raw_name")
+    changed = resolved.where(F.col("holder") != F.col("raw_name"))
+    name_map = materialize(changed.select("raw_name", "row_count", "holder"), "name-map")
+    renamed = sparse_lookup(parsed.drop("holder"), name_map, "raw_name")
+    return renamed.withColumn("holder", F.coalesce("holder", "raw_name"))

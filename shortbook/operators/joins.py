@@ -144,6 +144,18 @@ def counted_lookup(
     return facts.join(busiest, keys).unionByName(others)
 
 
+def sparse_lookup(facts: DataFrame, table: DataFrame, key: str, busiest_keys: int = BUSIEST_KEYS) -> DataFrame:
+    """`counted_lookup` in a `table` that lacks the keys of most facts. Those facts skip the shuffle too."""
+    values = table.drop("row_count")
+    if _is_small(values):
+        return facts.join(F.broadcast(values), key, "left")
+    busiest = materialize(table.orderBy(F.desc("row_count"), key).limit(busiest_keys), "busiest-keys")
+    marked = sieved(facts, values, [key]).join(F.broadcast(busiest), key, "left")
+    is_open = F.col("may_match") & F.isnull("row_count")
+    others = marked.where(is_open).select(*facts.columns).join(values.hint("merge"), key, "left")
+    return marked.where(~is_open).select(*others.columns).union(others)
+
+
 def with_totals(rows: DataFrame, key: str | Sequence[str], *totals: Column) -> DataFrame:
     """Add to every row the aggregates `totals` over all rows of its `key`.
 

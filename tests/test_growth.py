@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shortbook.operators.cleaning import RAW_COLUMNS
+from shortbook.operators.holders import apply_name_map, raw_spellings
+from shortbook.operators.joins import sparse_lookup
 from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
 from shortbook.period import Period
 from shortbook.plans.derivation import FirstLoad, Update
@@ -145,3 +147,21 @@ def test_a_first_load_gets_tasks_by_its_size_and_a_nightly_update_by_its_own(fee
     monkeypatch.setattr("shortbook.operators.joins.MOST_TASK_ROWS", 200)
     assert FirstLoad(feeds, END).spans.rdd.getNumPartitions() == 20
     assert Update(feeds, date(2013, 1, 11), mark=date(2013, 1, 10)).spans.rdd.getNumPartitions() == 2
+
+
+def test_disclosures_whose_spelling_stays_are_not_shuffled_for_their_name(spark, as_if_large):
+    parsed = spark.range(30_000).selectExpr("concat('Fund ', id) AS raw_name", "id")
+    new_name = F.when(F.col("id") % 100 == 0, "Fund 1").otherwise(F.col("raw_name"))
+    names = parsed.select(F.col("raw_name").alias("org_name"), new_name.alias("resolved_name"))
+    resolved = apply_name_map(parsed, raw_spellings(parsed), names).select("id", "holder")
+    assert shuffled(resolved) < 1000
+    assert_same_rows(resolved, parsed.select("id", new_name.alias("holder")).toArrow())
+
+
+@pytest.mark.parametrize("masks", [1, 1 << 20])
+def test_a_sparse_lookup_is_exact_even_if_its_sieve_is_full(spark, as_if_large, monkeypatch, masks):
+    monkeypatch.setattr("shortbook.operators.joins.SIEVE_MASKS", masks)
+    facts = spark.range(2000).selectExpr("nullif(id % 1000, 6) AS key", "id")
+    table = facts.where("key % 3 = 0").groupBy("key").agg(F.count("*").alias("row_count"), F.max("id").alias("last"))
+    joined = sparse_lookup(facts, materialize(table, "table"), "key", busiest_keys=3)
+    assert_same_rows(joined, facts.join(table.drop("row_count"), "key", "left").toArrow())
