@@ -14,7 +14,7 @@ from shortbook.operators.positions import expand_calendar, position_spans, sprea
 from shortbook.period import Period
 from shortbook.plans.derivation import FirstLoad, Update
 from shortbook.plans.inputs import Feeds
-from shortbook.plans.merges import merge_records, restated_rows
+from shortbook.plans.merges import extend_positions, merge_records, restated_rows
 from shortbook.scratch import materialize
 from shortbook.session import concurrently
 from shortbook.warehouse.layouts import POSITIONS
@@ -165,3 +165,10 @@ def test_a_sparse_lookup_is_exact_even_if_its_sieve_is_full(spark, as_if_large,
     table = facts.where("key % 3 = 0").groupBy("key").agg(F.count("*").alias("row_count"), F.max("id").alias("last"))
     joined = sparse_lookup(facts, materialize(table, "table"), "key", busiest_keys=3)
     assert_same_rows(joined, facts.join(table.drop("row_count"), "key", "left").toArrow())
+
+
+def test_extending_the_panel_shuffles_the_stored_records_once(warehouse, reports, shuffled_for_writes):
+    merge_records(warehouse, reports, date(2013, 1, 5))
+    _, count = shuffled_for_writes(lambda: extend_positions(warehouse, END))
+    assert count <= 4000
+    assert_same_rows(warehouse[POSITIONS].read(), expand_calendar(position_spans(reports, END)).toArrow())
