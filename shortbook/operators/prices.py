@@ -53,10 +53,11 @@ def scan_prices(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """The current bars of `tickers`, from the versions in `bars`.
 
     Other tickers' bars are dropped before the first shuffle, by a sieve of at most `SIEVE_SLOTS` hashes.
+    That shuffle is by ticker alone, so it also serves the join and the windows of the panel.
     """
     slot = F.pmod(F.hash("ticker"), F.lit(SIEVE_SLOTS))
     sieve = F.broadcast(tickers.select(slot.alias("wanted_slot")).distinct())
-    likely = bars.join(sieve, slot == F.col("wanted_slot"), "left_semi")
+    likely = bars.join(sieve, slot == F.col("wanted_slot"), "left_semi").repartition("ticker")
     return latest_versions(likely).join(tickers, "ticker", "left_semi").select(*BAR_COLUMNS)
 
 

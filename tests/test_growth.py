@@ -11,6 +11,7 @@ from shortbook.operators.cleaning import RAW_COLUMNS
 from shortbook.operators.holders import apply_name_map, raw_spellings
 from shortbook.operators.joins import sparse_lookup
 from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
+from shortbook.operators.prices import BAR_VALUES, price_panel, scan_prices
 from shortbook.period import Period
 from shortbook.plans.derivation import FirstLoad, Update
 from shortbook.plans.inputs import Feeds
@@ -172,3 +173,18 @@ def test_extending_the_panel_shuffles_the_stored_records_once(warehouse, reports
     _, count = shuffled_for_writes(lambda: extend_positions(warehouse, END))
     assert count <= 4000
     assert_same_rows(warehouse[POSITIONS].read(), expand_calendar(position_spans(reports, END)).toArrow())
+
+
+@pytest.fixture
+def bars(spark):
+    """2,000 bars: 20 tickers on 100 days."""
+    values = (f"double(id) AS {name}" for name in BAR_VALUES)
+    day = f"date_add(DATE '{START}', int(id % 100)) AS date"
+    return spark.range(2000).selectExpr(day, *values, "concat('T', id DIV 100) AS ticker", "1 AS fetched_at")
+
+
+def test_bars_are_shuffled_once_on_their_way_into_the_panel(bars):
+    tickers, days = (materialize(bars.select(name).distinct(), name) for name in ("ticker", "date"))
+    panel = price_panel(scan_prices(bars, tickers), days)
+    assert shuffled(panel) < 2200
+    assert_same_rows(panel, bars.drop("fetched_at").toArrow())
