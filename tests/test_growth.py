@@ -12,6 +12,7 @@ from shortbook.operators.holders import apply_name_map, raw_spellings
 from shortbook.operators.joins import sparse_lookup
 from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
 from shortbook.operators.prices import BAR_VALUES, price_panel, scan_prices
+from shortbook.operators.statistics import daily_stats
 from shortbook.period import Period
 from shortbook.plans.derivation import FirstLoad, Update
 from shortbook.plans.inputs import Feeds
@@ -188,3 +189,9 @@ def test_bars_are_shuffled_once_on_their_way_into_the_panel(bars):
     panel = price_panel(scan_prices(bars, tickers), days)
     assert shuffled(panel) < 2200
     assert_same_rows(panel, bars.drop("fetched_at").toArrow())
+
+
+def test_statistics_shuffle_the_moves_of_a_series_once(reports):
+    spans = materialize(position_spans(reports, START).coalesce(1), "spans")
+    assert daily_stats(spans).collect() == [(START, 20, 20, 0, 400)]
+    assert shuffled(daily_stats(spans)) < 600
