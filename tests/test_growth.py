@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shortbook.operators.cleaning import RAW_COLUMNS
+from shortbook.operators.cleaning import RAW_COLUMNS, RECORD_COLUMNS
 from shortbook.operators.holders import apply_name_map, raw_spellings
 from shortbook.operators.joins import sparse_lookup
 from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
@@ -19,6 +19,7 @@ from shortbook.plans.inputs import Feeds
 from shortbook.plans.merges import extend_positions, merge_records, restated_rows
 from shortbook.scratch import materialize
 from shortbook.session import concurrently
+from shortbook.streaming.records import CLEAN_RECORDS
 from shortbook.warehouse.layouts import POSITIONS
 from shortbook.warehouse.table import Table
 from tests.comparing import assert_same_rows
@@ -195,3 +196,12 @@ def test_statistics_shuffle_the_moves_of_a_series_once(reports):
     spans = materialize(position_spans(reports, START).coalesce(1), "spans")
     assert daily_stats(spans).collect() == [(START, 20, 20, 0, 400)]
     assert shuffled(daily_stats(spans)) < 600
+
+
+def test_only_records_that_may_be_stored_are_compared(warehouse, reports, as_if_large):
+    table, is_stored = warehouse[CLEAN_RECORDS], F.expr("position = if(isin = 'DE0', 10, 1)")
+    others = reports.where("position = 1").withColumn("issuer", F.lit("Bau AG"))
+    table.append(reports.where(is_stored).union(others))
+    lacking = table.lacking(reports, RECORD_COLUMNS)
+    assert shuffled(lacking) < 2000
+    assert_same_rows(lacking, reports.where(~is_stored).toArrow())
