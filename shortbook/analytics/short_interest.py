@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shortbook.functions.dates import month_of, months_from
 from shortbook.functions.numbers import snap_to_zero
+from shortbook.operators.joins import task_count
 from shortbook.operators.positions import PANEL_KEY, SERIES, is_held, span_days, split_by_month
 
 # Short interest is rounded to this many decimals wherever it is ranked, so that noise breaks no tie.
@@ -21,11 +22,12 @@ def open_positions_as_of(spans: DataFrame, day: date) -> DataFrame:
     )
 
 
-def short_interest_daily(spans: DataFrame) -> DataFrame:
+def short_interest_daily(spans: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per security and day with open positions: their sum, number and maximum, and the Herfindahl concentration.
 
     Spans that cover the same days of a month are added up first. That leaves a security at most
     496 rows a month however many holders it has, and these are expanded to days after the last shuffle.
+    Spark would size that shuffle by its few bytes, so it goes to `tasks` tasks, or to the session's partitions.
     """
     position = F.col("position")
     stretches = (
@@ -38,7 +40,8 @@ def short_interest_daily(spans: DataFrame) -> DataFrame:
             F.sum(position * position).alias("squares"),
         )
     )
-    days = stretches.repartition("isin").withColumn("date", F.explode(F.sequence("date", "valid_to")))
+    spread = stretches.repartition(tasks or task_count(spans), "isin")
+    days = spread.withColumn("date", F.explode(F.sequence("date", "valid_to")))
     total = F.sum("total")
     return days.groupBy("isin", "date").agg(
         total.alias("short_interest"),

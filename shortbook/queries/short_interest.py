@@ -18,7 +18,8 @@ def open_positions_as_of(spark: SparkSession, data_dir: str, end: date = REPORT_
 
 def short_interest_daily(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:
     """The disclosed short interest per security and day, and how concentrated it is."""
-    return short_interest.short_interest_daily(first_load(spark, data_dir, end).spans)
+    load = first_load(spark, data_dir, end)
+    return short_interest.short_interest_daily(load.spans, load.tasks)
 
 
 def short_interest_trend(spark: SparkSession, data_dir: str, end: date = REPORT_END) -> DataFrame:

@@ -17,6 +17,7 @@ from shortbook.period import Period
 from shortbook.plans.derivation import FirstLoad, Update
 from shortbook.plans.inputs import Feeds
 from shortbook.plans.merges import extend_positions, merge_records, restated_rows
+from shortbook.queries.catalog import all_queries
 from shortbook.scratch import materialize
 from shortbook.session import concurrently
 from shortbook.streaming.records import CLEAN_RECORDS
@@ -205,3 +206,11 @@ def test_only_records_that_may_be_stored_are_compared(warehouse, reports, as_if_
     lacking = table.lacking(reports, RECORD_COLUMNS)
     assert shuffled(lacking) < 2000
     assert_same_rows(lacking, reports.where(~is_stored).toArrow())
+
+
+def test_the_trend_gets_more_tasks_as_the_disclosures_grow(spark, feeds, tmp_path, monkeypatch):
+    monkeypatch.setattr("shortbook.operators.joins.MOST_TASK_ROWS", 400)
+    feeds.disclosures.write.parquet(str(tmp_path / "disclosures.parquet"))
+    trend = all_queries()["short_interest_trend"](spark, str(tmp_path), END)
+    assert trend.rdd.getNumPartitions() == 10
+    assert trend.count() == 2000
