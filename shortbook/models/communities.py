@@ -6,6 +6,7 @@ give. Labels travel along the holdings, so holders are never paired with one ano
 security that everybody shorts pulls no more than chance explains.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from shortbook.operators.graphs import with_degrees
 from shortbook.operators.joins import counted_lookup, with_totals
 from shortbook.scratch import ScratchSteps, materialize
 
+# Every broadcast goes through the driver, and each pass makes nine lookups, so they broadcast far less than others.
+_repeated_lookup = partial(counted_lookup, busiest_keys=1_000, most_bytes=256 * 1024)
+
 
 class Communities(NamedTuple):
     """Each `holder` with its `label` and `degree`, and the modularity of that division."""
@@ -27,13 +31,13 @@ class Communities(NamedTuple):
 def with_labels(holdings: DataFrame, side: str, labelled: DataFrame, name: str = "label") -> DataFrame:
     """Add to each holding the label that the stored `labelled` gives its `side`."""
     labels = labelled.select(side, F.col("label").alias(name), F.col("degree").alias("row_count"))
-    return counted_lookup(holdings, labels, side)
+    return _repeated_lookup(holdings, labels, side)
 
 
 def with_volumes(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add the `volume` of each row's `label`: the number of holdings of the nodes that carry it."""
     volumes = materialize(labelled.groupBy("label").agg(F.sum("degree").alias("volume")), "volumes")
-    return counted_lookup(rows, volumes.withColumn("row_count", F.col("volume")), "label")
+    return _repeated_lookup(rows, volumes.withColumn("row_count", F.col("volume")), "label")
 
 
 def _best_labels(holdings: DataFrame, side: str, neighbours: DataFrame, total: int) -> DataFrame:
@@ -76,13 +80,13 @@ def _merge_labels(holdings: DataFrame, holders: DataFrame, securities: DataFrame
     by_chance = own.of_holders * (other.in_securities / total) + other.of_holders * (own.in_securities / total)
     offer = F.struct((F.col("count") - by_chance).alias("gain"), (other > own).alias("is_larger"), "partner")
     for end, name in ("label", "own"), ("partner", "other"):
-        crossing = counted_lookup(crossing, totals.toDF(end, name, "row_count"), end)
+        crossing = _repeated_lookup(crossing, totals.toDF(end, name, "row_count"), end)
     moves = (
         crossing.groupBy("label")
         .agg(F.max(offer).alias("best"), F.max("own.size").alias("row_count"))
         .where((F.col("best.gain") > 0) & F.col("best.is_larger"))
     )
-    moved = counted_lookup(securities, materialize(moves, "moves"), "label")
+    moved = _repeated_lookup(securities, materialize(moves, "moves"), "label")
     return materialize(moved.select("isin", "degree", F.coalesce("best.partner", "label").alias("label")), "merged")
 
 

@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,15 +62,15 @@ def _decoded_bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + F.expr("8L")
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Whether `table` comes from files and, once decoded, stays within the session's limit for a broadcast.
+def _is_small(table: DataFrame, most_bytes: float = inf) -> bool:
+    """Whether `table` comes from files and, once decoded, stays within `most_bytes` and the limit for a broadcast.
 
     Large files settle the question. Small ones are read, since repeated values compress to almost nothing.
     """
     spark = table.sparkSession
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").lower()
     number, unit = re.match(r"\s*(-?\d+)([kmgt]?)", setting).groups()
-    limit = int(number) * 1024 ** " kmgt".index(unit)
+    limit = min(int(number) * 1024 ** " kmgt".index(unit), most_bytes)
     uris = table.inputFiles()
     if not uris or any(total > limit for total in accumulate(files.file_size(spark, uri) for uri in uris)):
         return False
@@ -125,15 +125,20 @@ def lookup(facts: DataFrame, table: DataFrame, key: str | Sequence[str], how: st
 
 
 def counted_lookup(
-    facts: DataFrame, table: DataFrame, key: str | Sequence[str], busiest_keys: int = BUSIEST_KEYS
+    facts: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    busiest_keys: int = BUSIEST_KEYS,
+    most_bytes: float = inf,
 ) -> DataFrame:
     """Left-join `facts` to a stored `table` that has one row per `key`, with the key's `row_count` in `facts`.
 
     Of a large table only the busiest keys are broadcast. Their facts skip the shuffle and go straight
-    into the next aggregation; all others are joined as usual, and none of their keys is hot.
+    into the next aggregation; all others are joined as usual, and none of their keys is hot. A table
+    of more than `most_bytes` counts as large even if the session would broadcast it.
     """
     keys, values = _as_list(key), table.drop("row_count")
-    if _is_small(values):
+    if _is_small(values, most_bytes):
         return facts.join(F.broadcast(values), keys, "left")
     by_count = table.where(F.col("row_count") > 1).orderBy(F.desc("row_count"), *keys).select(*values.columns)
     busiest = F.broadcast(materialize(by_count.limit(busiest_keys), "busiest-keys"))

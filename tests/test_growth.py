@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shortbook.models.communities import with_labels
 from shortbook.operators.cleaning import RAW_COLUMNS, RECORD_COLUMNS
 from shortbook.operators.holders import apply_name_map, raw_spellings
 from shortbook.operators.joins import sparse_lookup
@@ -214,3 +215,10 @@ def test_the_trend_gets_more_tasks_as_the_disclosures_grow(spark, feeds, tmp_pat
     trend = all_queries()["short_interest_trend"](spark, str(tmp_path), END)
     assert trend.rdd.getNumPartitions() == 10
     assert trend.count() == 2000
+
+
+def test_a_pass_broadcasts_only_the_busiest_of_many_labels(spark):
+    labelled = materialize(spark.range(20_000).selectExpr("string(id) AS holder", "id AS label", "2L AS degree"), "all")
+    found = with_labels(labelled.select("holder"), "holder", labelled)
+    assert 0 < shuffled(found, "BroadcastExchangeExec", "numOutputRows") <= 2000
+    assert_same_rows(found, labelled.drop("degree").toArrow())
