@@ -21,7 +21,7 @@ from shortbook.plans.merges import extend_positions, merge_records, restated_row
 from shortbook.queries.catalog import all_queries
 from shortbook.scratch import materialize
 from shortbook.session import concurrently
-from shortbook.streaming.records import CLEAN_RECORDS
+from shortbook.streaming.records import CLEAN_RECORDS, _on_last_two_days
 from shortbook.warehouse.layouts import POSITIONS
 from shortbook.warehouse.table import Table
 from tests.comparing import assert_same_rows
@@ -222,3 +222,9 @@ def test_a_pass_broadcasts_only_the_busiest_of_many_labels(spark):
     found = with_labels(labelled.select("holder"), "holder", labelled)
     assert 0 < shuffled(found, "BroadcastExchangeExec", "numOutputRows") <= 2000
     assert_same_rows(found, labelled.drop("degree").toArrow())
+
+
+def test_old_days_of_a_series_are_dropped_before_the_shuffle_for_the_board(reports, as_if_large):
+    recent = _on_last_two_days(reports.union(reports.where("position = 10")))
+    assert shuffled(recent) <= 1600
+    assert_same_rows(recent, reports.where("position >= 9").toArrow())
