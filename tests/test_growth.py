@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shortbook.analytics.quality import reconcile_panels
 from shortbook.models.communities import with_labels
 from shortbook.operators.cleaning import RAW_COLUMNS, RECORD_COLUMNS
 from shortbook.operators.holders import apply_name_map, raw_spellings
@@ -228,3 +229,10 @@ def test_old_days_of_a_series_are_dropped_before_the_shuffle_for_the_board(repor
     recent = _on_last_two_days(reports.union(reports.where("position = 10")))
     assert shuffled(recent) <= 1600
     assert_same_rows(recent, reports.where("position >= 9").toArrow())
+
+
+def test_reconciling_shuffles_the_full_load_twice(feeds):
+    spans = FirstLoad(feeds, END).spans
+    report = reconcile_panels(spans, materialize(spans.where("isin = 'DE0'"), "split"), END)
+    assert shuffled(report) < 8500
+    assert report.groupBy().sum().first() == (38_000, 0, 0, 2000)
