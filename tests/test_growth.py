@@ -23,6 +23,7 @@ from shortbook.queries.catalog import all_queries
 from shortbook.scratch import materialize
 from shortbook.session import concurrently
 from shortbook.streaming.records import CLEAN_RECORDS, _on_last_two_days
+from shortbook.streaming.replay import Archive, replay
 from shortbook.warehouse.layouts import POSITIONS
 from shortbook.warehouse.table import Table
 from tests.comparing import assert_same_rows
@@ -236,3 +237,19 @@ def test_reconciling_shuffles_the_full_load_twice(feeds):
     report = reconcile_panels(spans, materialize(spans.where("isin = 'DE0'"), "split"), END)
     assert shuffled(report) < 8500
     assert report.groupBy().sum().first() == (38_000, 0, 0, 2000)
+
+
+def test_a_replayed_stream_lists_its_files_in_few_tasks(spark, reports, settings, tmp_path):
+    setting, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    settings({setting: "4"})
+    spark.conf.unset(setting)
+    archive = Archive(reports, "date", str(tmp_path / "inbox"))
+
+    def start():
+        writer = spark.readStream.schema(reports.schema).parquet(archive.inbox).writeStream.trigger(availableNow=True)
+        noting = writer.foreachBatch(lambda batch, _: seen.append(batch.sparkSession.conf.get(setting)))
+        return noting.start(checkpointLocation=str(tmp_path / "progress"))
+
+    replay(start, archive, deliveries=1)
+    assert seen == ["32"]
+    assert spark.conf.get(setting, None) is None
