@@ -59,11 +59,20 @@ def market_betas(returns: DataFrame, min_days: int = 30) -> DataFrame:
 def short_interest_with_prices(
     daily: DataFrame, issuers: DataFrame, stocks: DataFrame, markets: DataFrame
 ) -> DataFrame:
-    """Daily short interest on trading days, with the security's ticker, name, price and volume, and the index."""
+    """Daily short interest on trading days, with the security's ticker, name, price and volume, and the index.
+
+    The calendar bounds a ticker's prices and a security's days alike. So the prices go to the security
+    as one row, by month and day, and the daily rows stay in the task that made them.
+    """
     index = markets.select("date", F.col("adj_close").alias("index_close"))
-    named = lookup(daily.join(F.broadcast(index), "date"), issuers, "isin")
-    return named.join(stocks.hint("merge"), list(BAR_KEY), "left").select(
-        "isin", "date", "ticker", "name", "short_interest", "holder_count", "adj_close", "volume", "index_close"
+    days = F.map_from_entries(F.collect_list(F.struct("date", F.struct("adj_close", "volume"))))
+    months = stocks.groupBy("ticker", month_of("date").alias("month")).agg(days.alias("days"))
+    prices = months.groupBy("ticker").agg(F.map_from_entries(F.collect_list(F.struct("month", "days"))).alias("prices"))
+    priced = issuers.join(prices.hint("merge"), "ticker", "left")
+    named = daily.join(F.broadcast(index), "date").join(priced.hint("merge"), "isin", "left")
+    bar = F.try_element_at(F.try_element_at("prices", month_of("date")), F.col("date"))
+    return named.withColumn("bar", bar).select(
+        "isin", "date", "ticker", "name", "short_interest", "holder_count", "bar.*", "index_close"
     )
 
 

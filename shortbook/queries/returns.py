@@ -38,7 +38,8 @@ def short_interest_with_prices(spark: SparkSession, data_dir: str, end: date = R
     """Store short interest, issuers, stock prices and the index as one research table on trading days."""
     load, table = first_load(spark, data_dir, end), new_warehouse(spark)[RESEARCH]
     spans, issuers, stocks = _spans_issuers_and_stocks(load)
-    table.replace(returns.short_interest_with_prices(short_interest_daily(spans), issuers, stocks, load.markets))
+    daily = short_interest_daily(spans, load.tasks)
+    table.replace(returns.short_interest_with_prices(daily, issuers, stocks, load.markets))
     return table.read()
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shortbook.analytics.quality import reconcile_panels
+from shortbook.analytics.returns import short_interest_with_prices
+from shortbook.analytics.short_interest import short_interest_daily
 from shortbook.models.communities import with_labels
 from shortbook.operators.cleaning import RAW_COLUMNS, RECORD_COLUMNS
 from shortbook.operators.holders import apply_name_map, raw_spellings
@@ -253,3 +255,15 @@ def test_a_replayed_stream_lists_its_files_in_few_tasks(spark, reports, settings
     replay(start, archive, deliveries=1)
     assert seen == ["32"]
     assert spark.conf.get(setting, None) is None
+
+
+def test_daily_short_interest_is_not_shuffled_again_for_its_prices(spark, reports, bars, as_if_large):
+    daily = short_interest_daily(materialize(position_spans(reports, END), "spans"))
+    issuers = spark.range(19).selectExpr("concat('DE', id) AS isin", "concat('T', nullif(id DIV 2, 3)) AS ticker")
+    issuers = materialize(issuers.withColumn("name", F.lit("Aero AG")), "issuers")
+    stocks, markets = bars.where("volume % 7 > 0 AND ticker <> 'T1'"), bars.where("volume < 90")
+    research = short_interest_with_prices(daily, issuers, stocks, markets)
+    index = markets.selectExpr("date", "adj_close AS index_close")
+    expected = daily.join(index, "date").join(issuers, "isin", "left").join(stocks, ["ticker", "date"], "left")
+    assert_same_rows(research, expected.select(*research.columns).toArrow())
+    assert shuffled(research) - shuffled(daily) < 500
