@@ -24,6 +24,7 @@ from shortbook.plans.merges import extend_positions, merge_records, restated_row
 from shortbook.queries.catalog import all_queries
 from shortbook.scratch import materialize
 from shortbook.session import concurrently
+from shortbook.sources.csv_files import read_disclosures, write_disclosures
 from shortbook.streaming.records import CLEAN_RECORDS, _on_last_two_days
 from shortbook.streaming.replay import Archive, replay
 from shortbook.warehouse.layouts import POSITIONS
@@ -267,3 +268,12 @@ def test_daily_short_interest_is_not_shuffled_again_for_its_prices(spark, report
     expected = daily.join(index, "date").join(issuers, "isin", "left").join(stocks, ["ticker", "date"], "left")
     assert_same_rows(research, expected.select(*research.columns).toArrow())
     assert shuffled(research) - shuffled(daily) < 500
+
+
+def test_a_large_extract_is_cut_into_files_that_each_have_the_header(spark, feeds, tmp_path, monkeypatch):
+    monkeypatch.setattr("shortbook.sources.csv_files.RECORDS_PER_FILE", 1000)
+    raw = feeds.disclosures.select(*RAW_COLUMNS).withColumn("emittent", F.lit("Aero\nAG")).coalesce(1)
+    write_disclosures(raw, str(tmp_path / "extract"))
+    extract = read_disclosures(spark, str(tmp_path / "extract"))
+    assert len(extract.inputFiles()) == 4
+    assert_same_rows(extract, raw.toArrow())
