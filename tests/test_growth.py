@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shortbook.analytics.quality import reconcile_panels
 from shortbook.analytics.returns import short_interest_with_prices
 from shortbook.analytics.short_interest import short_interest_daily
-from shortbook.models.communities import with_labels
+from shortbook.models.communities import with_labels, with_volumes
 from shortbook.operators.cleaning import RAW_COLUMNS, RECORD_COLUMNS
 from shortbook.operators.holders import apply_name_map, raw_spellings
 from shortbook.operators.joins import sparse_lookup
@@ -277,3 +277,10 @@ def test_a_large_extract_is_cut_into_files_that_each_have_the_header(spark, feed
     extract = read_disclosures(spark, str(tmp_path / "extract"))
     assert len(extract.inputFiles()) == 4
     assert_same_rows(extract, raw.toArrow())
+
+
+def test_only_the_largest_of_many_communities_have_their_volume_broadcast(spark):
+    members = materialize(spark.range(20_000).selectExpr("id AS label", "id + 2 AS degree"), "members")
+    found = with_volumes(members.select("label"), members)
+    assert 0 < shuffled(found, "BroadcastExchangeExec", "numOutputRows") <= 2000
+    assert_same_rows(found, members.toDF("label", "volume").toArrow())
