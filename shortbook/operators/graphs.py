@@ -8,7 +8,7 @@ table, so a lost executor costs at most one iteration, and frees the tables of t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortbook.operators.joins import broadcast_if_few, counted_lookup, lookup, with_totals
+from shortbook.operators.joins import broadcast_if_few, counted_lookup, likely_matches, lookup, with_totals
 from shortbook.scratch import ScratchSteps, materialize
 
 
@@ -84,21 +84,32 @@ def page_rank(senders: DataFrame, receivers: DataFrame, iterations: int = 20, da
 
     A node without outgoing edges spreads its score over all nodes. So a score is what the node
     `received` along edges plus a base that is the same for all: whatever is missing to 1, divided evenly.
+
+    While scores travel, a node or hub goes by the number of its first row, which is shorter than its name.
     """
+    receivers = likely_matches(receivers, senders, ["hub"])
     roles = senders.withColumn("sends", F.lit(True)).unionByName(receivers.withColumn("sends", F.lit(False)))
     sends, receives = F.bool_or("sends").alias("sends"), F.count_if(~F.col("sends")).alias("receives")
-    roles = materialize(roles.groupBy("node", "hub").agg(sends, receives), "roles")
-    roles = with_totals(roles, "hub", F.sum("receives").alias("audience"), F.bool_or("sends").alias("is_fed"))
-    roles = materialize(roles.where("is_fed"), "roles")
-    sending, receiving = roles.where("sends AND audience > receives"), roles.where("receives > 0")
+    roles = roles.groupBy("node", "hub").agg(sends, receives)
+    roles = materialize(roles.withColumn("number", F.monotonically_increasing_id()), "roles")
+    totals = F.sum("receives").alias("audience"), F.bool_or("sends").alias("is_fed"), F.min("number").alias("first")
+    roles = with_totals(roles, "hub", *totals).where("is_fed").withColumn("hub", F.col("first"))
+    roles = materialize(roles.drop("first").withColumnRenamed("node", "name"), "roles")
 
     passes_on = F.col("audience") > F.col("receives")
-    nodes = roles.where("sends").groupBy("node").agg(
+    nodes = roles.where("sends").groupBy("name").agg(
+        F.min("number").alias("node"),
         F.sum(F.col("audience") - F.col("receives")).alias("edges"),
         F.count_if(passes_on & (F.col("receives") > 0)).alias("echoes"),
         F.count_if(passes_on).alias("row_count"),
     )
-    nodes = materialize(nodes.withColumn("received", F.lit(0.0)), "nodes")
+    names = materialize(nodes, "nodes")
+    active = roles.where(passes_on | (F.col("receives") > 0))
+    numbered = counted_lookup(active, names.select("name", "node", "row_count"), "name")
+    roles = materialize(numbered.select("node", "hub", "sends", "receives", "audience"), "roles")
+    sending, receiving = roles.where(F.col("sends") & passes_on), roles.where("receives > 0")
+
+    nodes = names.drop("name").withColumn("received", F.lit(0.0))
     size = max(nodes.count(), 1)
     base, steps = 1 / size, ScratchSteps(nodes.sparkSession)
     for _ in range(iterations):
@@ -112,7 +123,8 @@ def page_rank(senders: DataFrame, receivers: DataFrame, iterations: int = 20, da
             updated = nodes.join(gathered, "node", "left").withColumn("received", received).drop("gathered")
             nodes = materialize(updated, "scores")
         base = (1 - (nodes.agg(F.sum("received")).first()[0] or 0.0)) / size
-    return nodes.select("node", (F.col("received") + base).alias("score"))
+    named = nodes.join(names.select("node", "name").hint("merge"), "node")
+    return named.select(F.col("name").alias("node"), (F.col("received") + base).alias("score"))
 
 
 def bipartite_core(edges: DataFrame, left: str, right: str, degree: int) -> DataFrame:

@@ -12,6 +12,7 @@ from shortbook.analytics.returns import short_interest_with_prices
 from shortbook.analytics.short_interest import short_interest_daily
 from shortbook.models.communities import with_labels, with_volumes
 from shortbook.operators.cleaning import RAW_COLUMNS, RECORD_COLUMNS
+from shortbook.operators.graphs import page_rank
 from shortbook.operators.holders import apply_name_map, raw_spellings
 from shortbook.operators.joins import sparse_lookup
 from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
@@ -284,3 +285,18 @@ def test_only_the_largest_of_many_communities_have_their_volume_broadcast(spark)
     found = with_volumes(members.select("label"), members)
     assert 0 < shuffled(found, "BroadcastExchangeExec", "numOutputRows") <= 2000
     assert_same_rows(found, members.toDF("label", "volume").toArrow())
+
+
+def test_scores_travel_without_the_names_of_nodes_and_hubs(spark, monkeypatch):
+    kinds = set()
+
+    def noting(rows, purpose):
+        kinds.update(kind for _, kind in rows.dtypes if purpose in ("hubs", "scores"))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("shortbook.operators.graphs.materialize", noting)
+    senders = spark.range(4).selectExpr("concat('Fund ', id) AS node", "concat('DE', id) AS hub")
+    receivers = spark.range(4).selectExpr("concat('Fund ', id) AS node", "concat('DE', (id + 1) % 4) AS hub")
+    scores = dict(page_rank(senders, receivers, iterations=2).collect())
+    assert scores == pytest.approx({f"Fund {number}": 0.25 for number in range(4)})
+    assert kinds == {"bigint", "double"}
