@@ -300,3 +300,10 @@ def test_scores_travel_without_the_names_of_nodes_and_hubs(spark, monkeypatch):
     scores = dict(page_rank(senders, receivers, iterations=2).collect())
     assert scores == pytest.approx({f"Fund {number}": 0.25 for number in range(4)})
     assert kinds == {"bigint", "double"}
+
+
+def test_the_daily_panel_costs_one_shuffle_of_the_disclosures(spark, feeds, tmp_path, shuffled_for_writes):
+    feeds.disclosures.write.parquet(str(tmp_path / "disclosures.parquet"))
+    panel, count = shuffled_for_writes(lambda: all_queries()["position_panel"](spark, str(tmp_path), END))
+    assert panel.count() == 40_000
+    assert count < 4500
