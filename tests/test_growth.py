@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from shortbook.analytics.quality import reconcile_panels
 from shortbook.analytics.returns import short_interest_with_prices
 from shortbook.analytics.short_interest import short_interest_daily
+from shortbook.functions.names import name_keys
+from shortbook.market import HOME_MARKET
 from shortbook.models.communities import with_labels, with_volumes
 from shortbook.operators.cleaning import RAW_COLUMNS, RECORD_COLUMNS
 from shortbook.operators.graphs import page_rank
-from shortbook.operators.holders import apply_name_map, raw_spellings
+from shortbook.operators.holders import apply_name_map, match_known_holders, raw_spellings
 from shortbook.operators.joins import sparse_lookup
 from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
 from shortbook.operators.prices import BAR_VALUES, price_panel, scan_prices
@@ -21,6 +23,7 @@ from shortbook.operators.statistics import daily_stats
 from shortbook.period import Period
 from shortbook.plans.derivation import FirstLoad, Update
 from shortbook.plans.inputs import Feeds
+from shortbook.plans.loads import _Run
 from shortbook.plans.merges import extend_positions, merge_records, restated_rows
 from shortbook.queries.catalog import all_queries
 from shortbook.scratch import materialize
@@ -28,6 +31,7 @@ from shortbook.session import concurrently
 from shortbook.sources.csv_files import read_disclosures, write_disclosures
 from shortbook.streaming.records import CLEAN_RECORDS, _on_last_two_days
 from shortbook.streaming.replay import Archive, replay
+from shortbook.warehouse.constraints import layout_violations
 from shortbook.warehouse.layouts import POSITIONS
 from shortbook.warehouse.table import Table
 from tests.comparing import assert_same_rows
@@ -307,3 +311,42 @@ def test_the_daily_panel_costs_one_shuffle_of_the_disclosures(spark, feeds, tmp_
     panel, count = shuffled_for_writes(lambda: all_queries()["position_panel"](spark, str(tmp_path), END))
     assert panel.count() == 40_000
     assert count < 4500
+
+
+def test_matching_a_few_spellings_does_not_multiply_the_register(spark, shuffled_for_writes):
+    holders = spark.range(2000).selectExpr("id AS id_holder", "concat('Fund ', id) AS org_name")
+    spellings = spark.sql("VALUES ('Fund 1'), ('FUND 2'), ('Other') AS spellings(org_name)")
+    match = partial(match_known_holders, spellings, holders.withColumns(name_keys("org_name")))
+    matches, count = shuffled_for_writes(match)
+    assert sorted(matches.collect()) == [
+        ("FUND 2", "key", 2, "Fund 2"),
+        ("Fund 1", "exact", 1, "Fund 1"),
+        ("Other", "new", None, "Other"),
+    ]
+    assert count + shuffled(matches) < 6500
+
+
+def test_a_nightly_update_takes_its_range_from_the_feed_once(feeds, warehouse, reports):
+    warehouse[POSITIONS].append(expand_calendar(position_spans(reports, date(2013, 1, 10))))
+    update = _Run(date(2013, 1, 11)).plan(feeds, warehouse, HOME_MARKET)
+    for rows in update.records, update.corrections:
+        assert not set(rows.inputFiles()) & set(feeds.disclosures.inputFiles())
+    assert_same_rows(update.records, reports.where("position = 2").toArrow())
+
+
+def test_spans_are_checked_like_the_days_they_expand_to(spark):
+    spans = spark.createDataFrame(
+        [
+            (START, "A", "DE0", 1.0, 0, 1, END),
+            (date(2013, 4, 1), "A", "DE0", None, 0, 0, date(2013, 4, 12)),
+            (START, "B", "DE0", 1.0, 2, None, END),
+            (START, None, "DE0", 1.0, 0, 0, date(2013, 1, 3)),
+            (date(2013, 1, 2), "C", None, 1.0, 0, 0, START),
+            (None, "D", "DE0", 1.0, 0, 0, END),
+        ],
+        "date date, holder string, isin string, position double, covering int, increase int, valid_to date",
+    )
+    report = layout_violations(spans, POSITIONS)
+    assert_same_rows(report, layout_violations(expand_calendar(spans), POSITIONS).toArrow())
+    expected = {"date": 0, "holder": 3, "isin": 2, "position": 12, "covering": 1, "increase": 1, "key": 10}
+    assert dict(report.select("rule", "violations").collect()) == expected
