@@ -241,14 +241,17 @@ def landing_delay_report(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_panels(full: DataFrame, split: DataFrame, end: date) -> DataFrame:
-    """Per month, how many daily rows two panels share, disagree on, or have alone. Both are given as spans."""
+def reconcile_panels(full: DataFrame, split: DataFrame, end: date, tasks: int | None = None) -> DataFrame:
+    """Per month, how many daily rows two panels share, disagree on, or have alone.
+
+    Both are given as spans. If their series are dealt to the same number of `tasks`, naming it saves a shuffle.
+    """
     in_full, in_split = F.col("position"), F.col("old_position")
     shared_days = F.when(in_full.isNotNull() & in_split.isNotNull(), span_days()).otherwise(0)
     flagged_day = F.least(F.col("flags_differ_on").eqNullSafe(F.col("date")).cast("int"), shared_days)
     different_days = F.when(differs(in_full, in_split), shared_days).otherwise(flagged_day)
     return (
-        split_by_month(compare_panels(split, full, end))
+        split_by_month(compare_panels(split, full, end, tasks))
         .groupBy("month")
         .agg(
             F.sum(F.when(in_split.isNull(), span_days()).otherwise(0)).alias("only_full"),

@@ -141,11 +141,12 @@ def spread_and_expand(spans: DataFrame, *further_columns: str) -> DataFrame:
     return expand_calendar(spread_spans(spans, *further_columns), *further_columns)
 
 
-def compare_panels(old: DataFrame, new: DataFrame, end: date) -> DataFrame:
+def compare_panels(old: DataFrame, new: DataFrame, end: date, tasks: int | None = None) -> DataFrame:
     """Lay two panels side by side without expanding either. Each is given by the days on which it may change.
 
     The result is spans, cut at the days of both, with the values of `new`, the `old_position`, and
     the first day as `flags_differ_on` if the flags differ there. A position is null before its series starts.
+    Panels that `by_series` has both dealt to `tasks` tasks are compared where they lie, without a shuffle.
     """
     old_values = [F.col(name).alias(f"old_{name}") for name in ("position", *FLAGS)]
     both = new.select(*PANEL_COLUMNS).unionByName(old.select(*PANEL_KEY, *old_values), allowMissingColumns=True)
@@ -154,7 +155,7 @@ def compare_panels(old: DataFrame, new: DataFrame, end: date) -> DataFrame:
     carried = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("position", "old_position")}
     old_flags = [f"old_{flag}" for flag in FLAGS]
     return (
-        both.repartition(*SERIES)
+        (by_series(both, tasks) if tasks else both.repartition(*SERIES))
         .groupBy(*PANEL_KEY)
         .agg(*values)
         .withColumns({**carried, "valid_to": in_force_until(end)})

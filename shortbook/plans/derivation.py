@@ -357,12 +357,14 @@ class WarehouseUpdate(Update):
         return materialize(super().match(holders), "matches")
 
 
-def records_of_split_load(feeds: Feeds, first_end: date, *later_ends: date) -> DataFrame:
-    """The records that a first load and the updates after it would store, without building a warehouse."""
-    load = FirstLoad(feeds, first_end)
-    records, holders = [load.records], []
+def records_of_split_load(feeds: Feeds, first_end: date, *later_ends: date, tasks: int | None = None) -> DataFrame:
+    """The records that a first load and the updates after it would store, without building a warehouse.
+
+    The loads share no day, so one shuffle by series, over `tasks` tasks, drops the repeats of them all.
+    """
+    loads = [FirstLoad(feeds, first_end)]
     for end in later_ends:
-        holders.append(load.new_holders)
-        load = Update(feeds, end, {HOLDERS: union_all(holders)}, mark=load.end)
-        records.append(load.records)
-    return union_all(records)
+        holders = union_all(load.new_holders for load in loads)
+        loads.append(Update(feeds, end, {HOLDERS: holders}, mark=loads[-1].end))
+    rows = union_all(load.resolved.select(*RECORD_COLUMNS) for load in loads)
+    return dedupe_records(by_series(rows, tasks or sum(load.tasks for load in loads)))

@@ -89,5 +89,7 @@ def split_load_reconciliation(spark: SparkSession, data_dir: str, end: date = RE
     """How far the panel of a warehouse kept by updates has drifted from that of a fresh full load."""
     load = first_load(spark, data_dir, end)
     ends = (min(FIRST_LOAD_END, end), min(MIDYEAR_END, end), end)
-    full, split = concurrently(spark, lambda: load.spans, lambda: records_of_split_load(load.feeds, *ends))
-    return quality.reconcile_panels(full, position_spans(same_day_mean(split), end), end)
+    full, split = concurrently(
+        spark, lambda: load.spans, lambda: records_of_split_load(load.feeds, *ends, tasks=load.tasks)
+    )
+    return quality.reconcile_panels(full, position_spans(same_day_mean(split), end), end, load.tasks)

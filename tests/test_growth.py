@@ -350,3 +350,11 @@ def test_spans_are_checked_like_the_days_they_expand_to(spark):
     assert_same_rows(report, layout_violations(expand_calendar(spans), POSITIONS).toArrow())
     expected = {"date": 0, "holder": 3, "isin": 2, "position": 12, "covering": 1, "increase": 1, "key": 10}
     assert dict(report.select("rule", "violations").collect()) == expected
+
+
+def test_reconciling_shuffles_the_disclosures_once_for_each_panel(spark, feeds, tmp_path, as_if_large):
+    over_three_loads = F.expr(f"string(date_add(DATE '2012-12-01', 4 * datediff(landed_on, DATE '{START}')))")
+    feeds.disclosures.withColumn("datum", over_three_loads).write.parquet(str(tmp_path / "disclosures.parquet"))
+    report = all_queries()["split_load_reconciliation"](spark, str(tmp_path))
+    assert report.groupBy().sum().first() == (0, 0, 0, 400 * 396)
+    assert shuffled(report) < 8500
