@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortbook.models.communities import find_communities, with_labels, with_volumes
-from shortbook.operators.joins import lookup, task_count
+from shortbook.operators.joins import lookup, not_stored, task_count
 from shortbook.operators.numbering import number_rows, number_within
 from shortbook.operators.positions import SERIES
 from shortbook.scratch import materialize
@@ -57,12 +57,12 @@ class CandidateModel:
         return lookup(places, entries, [*group, "place"], "inner").select(*SERIES, "score")
 
     def _best(self, entries: DataFrame) -> DataFrame:
-        unheld = entries.join(self.history, list(SERIES), "left_anti")
+        unheld = not_stored(entries, self.history, SERIES)
         candidates = unheld.groupBy(*SERIES).agg(F.max("score").alias("score"))
         place = F.row_number().over(Window.partitionBy("holder").orderBy(F.desc("score"), "isin"))
         return candidates.select("holder", place.alias("place"), "isin", "score").where(F.col("place") <= self.top)
 
 
 def count_hits(candidates: DataFrame, later: DataFrame) -> int:
-    """How many of the predicted pairs did open a short in `later`."""
-    return candidates.join(later, list(SERIES), "left_semi").count()
+    """How many of the predicted pairs did open a short in `later`, which is not broadcast however well it packs."""
+    return candidates.join(later.hint("merge"), list(SERIES), "left_semi").count()

@@ -12,6 +12,7 @@ from shortbook.analytics.returns import short_interest_with_prices
 from shortbook.analytics.short_interest import short_interest_daily
 from shortbook.functions.names import name_keys
 from shortbook.market import HOME_MARKET
+from shortbook.models.candidates import CandidateModel, count_hits
 from shortbook.models.communities import with_labels, with_volumes
 from shortbook.operators.cleaning import RAW_COLUMNS, RECORD_COLUMNS
 from shortbook.operators.graphs import page_rank
@@ -358,3 +359,16 @@ def test_reconciling_shuffles_the_disclosures_once_for_each_panel(spark, feeds,
     report = all_queries()["split_load_reconciliation"](spark, str(tmp_path))
     assert report.groupBy().sum().first() == (0, 0, 0, 400 * 396)
     assert shuffled(report) < 8500
+
+
+def test_candidates_are_picked_and_judged_without_broadcasting_the_pairs(spark, monkeypatch):
+    broadcast_rows, counted = ("BroadcastExchangeExec", "numOutputRows"), []
+    pairs = spark.range(5000).selectExpr("concat('Fund ', id DIV 10) AS holder", "concat('DE', id % 20) AS isin")
+    history = materialize(pairs, "history")
+    candidates = CandidateModel(history).by_popularity()
+    assert shuffled(candidates, *broadcast_rows) <= 20
+
+    candidates, count = materialize(candidates, "candidates"), type(pairs).count
+    monkeypatch.setattr(type(pairs), "count", lambda rows: counted.append(rows) or count(rows))
+    assert [count_hits(candidates, later) for later in (history, candidates)] == [0, 5000]
+    assert [shuffled(rows, *broadcast_rows) for rows in counted] == [0, 0]
