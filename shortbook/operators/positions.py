@@ -131,9 +131,12 @@ def spread_spans(spans: DataFrame, *further_columns: str) -> DataFrame:
 
     The spans are stored in small files, of which a task takes only a few. That needs no shuffle, keeps
     the days of a series together, and lets the panel be read several times from one computation.
+    A span's end is stored as its distance from the start, which takes fewer bits than a second date.
     """
     spans = spans.select(*PANEL_COLUMNS, "valid_to", *further_columns)
-    return materialize(spans, "spans", maxRecordsPerFile=SPANS_PER_FILE)
+    lengths = spans.withColumn("valid_to", F.datediff("valid_to", "date"))
+    stored = materialize(lengths, "spans", maxRecordsPerFile=SPANS_PER_FILE, compression="zstd")
+    return stored.withColumn("valid_to", F.date_add("date", "valid_to"))
 
 
 def spread_and_expand(spans: DataFrame, *further_columns: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shortbook.analytics.quality import reconcile_panels
 from shortbook.analytics.returns import short_interest_with_prices
 from shortbook.analytics.short_interest import short_interest_daily
+from shortbook.files import file_size
 from shortbook.functions.names import name_keys
 from shortbook.market import HOME_MARKET
 from shortbook.models.candidates import CandidateModel, count_hits
@@ -18,7 +19,7 @@ from shortbook.operators.cleaning import RAW_COLUMNS, RECORD_COLUMNS
 from shortbook.operators.graphs import page_rank
 from shortbook.operators.holders import apply_name_map, match_known_holders, raw_spellings
 from shortbook.operators.joins import sparse_lookup
-from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand
+from shortbook.operators.positions import expand_calendar, position_spans, spread_and_expand, spread_spans
 from shortbook.operators.prices import BAR_VALUES, price_panel, scan_prices
 from shortbook.operators.statistics import daily_stats
 from shortbook.period import Period
@@ -372,3 +373,17 @@ def test_candidates_are_picked_and_judged_without_broadcasting_the_pairs(spark,
     monkeypatch.setattr(type(pairs), "count", lambda rows: counted.append(rows) or count(rows))
     assert [count_hits(candidates, later) for later in (history, candidates)] == [0, 5000]
     assert [shuffled(rows, *broadcast_rows) for rows in counted] == [0, 0]
+
+
+def test_spread_spans_take_less_room_than_a_plain_copy(spark):
+    observations = spark.range(100_000).selectExpr(
+        "concat('Fund ', id DIV 50, ' Capital Management') AS holder",
+        "'DE0' AS isin",
+        "date_add(DATE '2012-01-01', pmod(hash(id DIV 50), 300) + int(id % 50) * 3 + pmod(hash(id), 3)) AS date",
+        "pmod(hash(id, 1), 100) / 100 AS position",
+    )
+    plain = materialize(position_spans(observations, END).drop("previous_position").coalesce(1), "plain")
+    spread = spread_spans(plain)
+    plain_size, size = (sum(file_size(spark, uri) for uri in rows.inputFiles()) for rows in (plain, spread))
+    assert size < 0.8 * plain_size
+    assert_same_rows(spread, plain.select(*spread.columns).toArrow())
